@@ -1,0 +1,149 @@
+"""Figures laid on the calendar, so that days and months without orders show.
+
+The windows without partitions in this module run over one row per calendar day or month.
+"""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from starloom.functions.dates import utc_date, year_month
+from starloom.functions.measures import or_zero, to_cents
+from starloom.functions.orders import DELIVERY, ESTIMATE, PURCHASE, is_called_off, is_kept
+from starloom.sources.raw import open_raw
+from starloom.star.calendar import FIRST_DAY, LAST_DAY, calendar_days
+from starloom.star.facts import order_facts
+from starloom.star.monthly import SALES_MEASURES, measures, per_month
+from starloom.star.persons import PERSON
+
+ACTIVE_DAYS = 28
+
+
+def lay_months_on_calendar(monthly: DataFrame, days: DataFrame) -> DataFrame:
+    """One row for each month of `days`, with the sales of `monthly` where it has any."""
+    months = days.groupBy(F.trunc("date", "month").alias("month_start")).agg(
+        F.count("*").alias("days_in_month")
+    )
+    has_orders = F.isnotnull("total_orders")
+    trading_month = F.when(has_orders, F.col("month_start"))
+    all_months = Window.partitionBy()
+    in_trading_period = F.col("month_start").between(
+        F.min(trading_month).over(all_months), F.max(trading_month).over(all_months)
+    )
+    return months.join(monthly, "month_start", "left").select(
+        "month_start",
+        year_month("month_start").alias("year_month"),
+        "days_in_month",
+        or_zero("total_orders").alias("total_orders"),
+        has_orders.alias("has_orders"),
+        "gmv",
+        F.coalesce(in_trading_period & ~has_orders, F.lit(False)).alias("is_gap"),
+    )
+
+
+def _daily_changes(rows: DataFrame, first: date, **periods: tuple[Column, Column]) -> DataFrame:
+    """Per `date`, by how much the number of rows inside each named period changes.
+
+    A period includes its start and excludes its end; a null start never comes and a null end never
+    ends it. A row adds one at the start and takes one away at the end, so the work doesn't grow with
+    the length of the periods. Whatever happened before `first` is booked on that day.
+    """
+    events = []
+    for name, (start, end) in periods.items():
+        lasts = start.isNotNull() & (end.isNull() | (start < end))
+        for day, step in ((start, 1), (end, -1)):
+            steps = (F.lit(step if other == name else 0).alias(other) for other in periods)
+            events.append(F.struct(F.when(lasts, day).alias("date"), *steps))
+    return (
+        rows.select(F.inline(F.array(*events)))
+        .where(F.isnotnull("date"))
+        .groupBy(F.greatest("date", F.lit(first)).alias("date"))
+        .agg(*(F.sum(name).alias(name) for name in periods))
+    )
+
+
+def _level(changes: str) -> Column:
+    """The count that daily changes add up to."""
+    return or_zero(F.sum(changes).over(Window.orderBy("date"))).alias(changes)
+
+
+def count_backlog(orders: DataFrame, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
+    """For each day, the orders that are under way at its end, and those past their promise."""
+    purchased, arrived, promised = utc_date(PURCHASE), utc_date(DELIVERY), utc_date(ESTIMATE)
+    overdue_from = F.when(promised.isNotNull(), F.greatest(purchased, F.date_add(promised, 1)))
+    changes = _daily_changes(
+        orders.where(is_kept() & F.isnotnull(PURCHASE) & ~is_called_off()),
+        first,
+        open_orders=(purchased, arrived),
+        overdue_orders=(overdue_from, arrived),
+    )
+    days = calendar_days(orders.sparkSession, first, last).join(changes, "date", "left")
+    return days.select("date", _level("open_orders"), _level("overdue_orders"))
+
+
+def daily_sales(
+    orders: DataFrame,
+    customers: DataFrame,
+    items: DataFrame,
+    first: date = FIRST_DAY,
+    last: date = LAST_DAY,
+) -> DataFrame:
+    """Each day's sales, with trailing and year-to-date GMV and the exact number of recent buyers."""
+    in_calendar = F.col("purchase_date").between(first, last)
+    sales = (
+        order_facts(orders, items=items)
+        .where(in_calendar)
+        .groupBy(F.col("purchase_date").alias("date"))
+        .agg(*measures(*SALES_MEASURES))
+    )
+    visits = (
+        order_facts(orders, customers=customers)
+        .where(in_calendar & F.isnotnull(PERSON))
+        .select(PERSON, "purchase_date")
+        .distinct()
+    )
+    # A purchase counts its person until it ages out or their next one takes over, so no person is
+    # counted twice. A person has at most one row per calendar day in this window.
+    next_visit = F.lead("purchase_date").over(Window.partitionBy(PERSON).orderBy("purchase_date"))
+    expiry = F.least(next_visit, F.date_add("purchase_date", ACTIVE_DAYS))
+    buyers = _daily_changes(
+        visits.withColumn("expiry", expiry),
+        first,
+        customers_28d=(F.col("purchase_date"), F.col("expiry")),
+    )
+
+    days = calendar_days(orders.sparkSession, first, last)
+    gmv = or_zero("gmv")
+    week = Window.orderBy("date").rowsBetween(-6, Window.currentRow)
+    year_to_date = Window.partitionBy(F.year("date")).orderBy("date")
+    return (
+        days.join(sales, "date", "left")
+        .join(buyers, "date", "left")
+        .select(
+            "date",
+            or_zero("total_orders").alias("total_orders"),
+            to_cents(gmv).alias("gmv"),
+            to_cents(F.sum(gmv).over(week)).alias("gmv_7d"),
+            to_cents(F.sum(gmv).over(year_to_date)).alias("gmv_ytd"),
+            _level("customers_28d"),
+        )
+    )
+
+
+def month_spine(spark: SparkSession, source: str) -> DataFrame:
+    """Show sales for every month of the calendar, and flag the gaps between trading months."""
+    raw = open_raw(spark, source)
+    monthly = per_month(order_facts(raw.orders, items=raw.items), *measures(*SALES_MEASURES))
+    return lay_months_on_calendar(monthly, calendar_days(spark))
+
+
+def open_order_backlog(spark: SparkSession, source: str) -> DataFrame:
+    """Count the open and the overdue orders on every day of the calendar."""
+    return count_backlog(open_raw(spark, source).orders)
+
+
+def daily_sales_calendar(spark: SparkSession, source: str) -> DataFrame:
+    """Give sales for every day of the calendar, with 7-day, 28-day and year-to-date figures."""
+    raw = open_raw(spark, source)
+    return daily_sales(raw.orders, raw.customers, raw.items)

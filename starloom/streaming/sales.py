@@ -1,0 +1,80 @@
+"""Live sales tables from arriving orders and item rows."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from starloom.functions.dates import utc_date
+from starloom.functions.measures import item_value
+from starloom.functions.orders import PURCHASE, is_kept
+from starloom.operators.joins import union_all
+from starloom.session import materialize_measured
+from starloom.sources.raw import RawTables, open_raw
+from starloom.sources.schemas import ITEMS, ORDERS
+from starloom.sources.warehouse import KeyedTable, Warehouse
+from starloom.star.facts import build_fact_order_items
+from starloom.streaming.runner import catch_up, for_each_batch, read_stream
+
+
+def _daily_gmv(warehouse: Warehouse) -> KeyedTable:
+    return warehouse.keyed_table("daily_gmv", "purchase_date")
+
+
+def maintain_daily_gmv(orders: DataFrame, items: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Keep `daily_gmv` from two streams, in which an item row may come long before its order.
+
+    A join of the streams would keep every item row for good. Instead both feed one aggregate, whose
+    state is a date, a count and a sum per order. An order shows once its date is known.
+    """
+    dates = orders.where(is_kept()).select("order_id", utc_date(PURCHASE).alias("purchase_date"))
+    lines = items.select("order_id", F.lit(True).alias("is_item"), item_value().alias("value"))
+    per_order = (
+        union_all([dates, lines])
+        .groupBy("order_id")
+        .agg(
+            F.max("purchase_date").alias("purchase_date"),
+            F.count("is_item").alias("item_rows"),
+            F.sum("value").alias("gmv"),
+        )
+        .where(F.isnotnull("purchase_date"))
+    )
+    totals = warehouse.keyed_table("order_totals", "purchase_date", "order_id")
+
+    def store(batch: DataFrame, _: str) -> None:
+        changed, seen = materialize_measured(batch, "changed_orders", days=F.collect_set("purchase_date"))
+        totals.upsert(changed.sortWithinPartitions("purchase_date"))
+        touched = totals.read().where(F.col("purchase_date").isin(seen["days"]))
+        days = touched.groupBy("purchase_date").agg(
+            F.count("*").alias("total_orders"),
+            F.sum("item_rows").alias("item_rows"),
+            F.sum("gmv").alias("gmv"),
+        )
+        _daily_gmv(warehouse).upsert(days)
+
+    return for_each_batch(per_order, warehouse, "daily_gmv", store)
+
+
+def maintain_item_fact(items: DataFrame, raw: RawTables, warehouse: Warehouse) -> DataStreamWriter:
+    """Append each arriving item row to `fact_order_items`, exactly once."""
+    table = warehouse.table("fact_order_items")
+
+    def store(batch: DataFrame, label: str) -> None:
+        table.append(build_fact_order_items(batch, raw.products, raw.translations, raw.sellers), label)
+
+    return for_each_batch(items, warehouse, "item_fact", store)
+
+
+def stream_daily_gmv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Catch up with arriving orders and item rows, and return orders and GMV per purchase date."""
+    warehouse = Warehouse(spark, target)
+    orders, items = read_stream(spark, source, ORDERS), read_stream(spark, source, ITEMS)
+    catch_up(maintain_daily_gmv(orders, items, warehouse))
+    return _daily_gmv(warehouse).read()
+
+
+def stream_item_fact(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Catch up with arriving item rows, and return the line item fact that they have built."""
+    warehouse = Warehouse(spark, target)
+    items = read_stream(spark, source, ITEMS)
+    catch_up(maintain_item_fact(items, open_raw(spark, source), warehouse))
+    return warehouse.table("fact_order_items").read()
