@@ -19,14 +19,14 @@ from starloom.sources.warehouse import Table, Warehouse
 Write = Callable[[Table, DataFrame], None]
 
 
+def _header_names(files: DataFrame) -> DataFrame:
+    loadable = files.where(F.isnotnull("table_name"))
+    return loadable.select("table_name", F.posexplode("header").alias("place", "name"))
+
+
 def table_layouts(files: DataFrame) -> dict[str, list[str]]:
     """Each table that the loadable files name, with all names in their headers, leftmost first."""
-    names = (
-        files.where(F.isnotnull("table_name"))
-        .select("table_name", F.posexplode("header").alias("place", "name"))
-        .groupBy("table_name", "name")
-        .agg(F.avg("place").alias("place"))
-    )
+    names = _header_names(files).groupBy("table_name", "name").agg(F.avg("place").alias("place"))
     layouts: dict[str, list[str]] = {}
     for stem, _, name in sorted(names.select("table_name", "place", "name").collect()):
         layouts.setdefault(stem, []).append(name)
@@ -67,26 +67,24 @@ def load_text_tables(landing: Landing, warehouse: Warehouse, write: Write) -> Da
 
 def report_tables(files: DataFrame, staged: DataFrame) -> DataFrame:
     """Per table, its files and columns, the rows that were loaded and rejected, and its nulls."""
-    sizes = (
-        files.where(F.isnotnull("table_name"))
-        .select("table_name", F.posexplode("header").alias("place", "name"))
-        .groupBy("table_name")
-        .agg(
-            F.count_if(F.col("place") == 0).alias("file_count"),
-            F.count_distinct("name").alias("column_count"),
-        )
-    )
     filled_cells = F.size(F.filter("cells", lambda cell: csv.filled(cell).isNotNull()))
-    counts = (
-        union_all([staged, sizes.select("table_name")])
+    outcomes = staged.groupBy("table_name").agg(
+        *staging.outcome_counts(),
+        F.sum(F.when(F.isnull("reject_reason"), filled_cells)).alias("filled_cells"),
+    )
+    columns = F.count_distinct("name")
+    loaded, rejected, filled = (or_zero(F.sum(name)) for name in outcomes.columns[1:])
+    return (
+        union_all([_header_names(files), outcomes])
         .groupBy("table_name")
         .agg(
-            *staging.outcome_counts(),
-            or_zero(F.sum(F.when(F.isnull("reject_reason"), filled_cells))).alias("filled"),
+            F.count_if(F.col("place") == 0).alias("file_count"),
+            columns.alias("column_count"),
+            loaded.alias("rows_loaded"),
+            rejected.alias("rows_rejected"),
+            (loaded * columns - filled).alias("null_cells"),
         )
     )
-    null_cells = F.col("rows_loaded") * F.col("column_count") - F.col("filled")
-    return sizes.join(counts, "table_name").withColumn("null_cells", null_cells).drop("filled")
 
 
 def load_csv_folders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
