@@ -15,7 +15,7 @@ from starloom.operators.joins import lookup, union_all, with_keys, without_keys
 from starloom.session import materialize
 from starloom.sources.feed import apply_changes, latest_updates, surviving_orders
 from starloom.sources.raw import RawTables, open_raw
-from starloom.sources.warehouse import FIRST_VERSION, KeyedTable, PartitionedTable, Warehouse
+from starloom.sources.warehouse import KeyedTable, PartitionedTable, Warehouse
 from starloom.star.dimensions import ADDRESS, build_dim_customers
 from starloom.star.facts import build_fact_orders, order_facts
 from starloom.star.monthly import build_agg_order_monthly
@@ -153,7 +153,7 @@ def restate_monthly(spark: SparkSession, source: str, target: str | None = None)
         facts = order_facts(raw.orders, customers=raw.customers, reviews=raw.reviews, items=raw.items)
         table.replace(build_agg_order_monthly(facts))
     restate_months(table, raw)
-    return compare_months(table.read(FIRST_VERSION), table.read())
+    return compare_months(table.read(table.commit().origin), table.read())
 
 
 def incremental_dim_customers(

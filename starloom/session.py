@@ -42,7 +42,7 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(name, value)
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
+def shared_path(spark: SparkSession, name: str) -> str:
     """Return an unused path in the shared folder that `spark.checkpoint.dir` names."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -60,7 +60,7 @@ def materialize(rows: DataFrame, name: str, partition_by: str | None = None) ->
     The copy has no lineage, outlives any executor, and has a known size that Spark checks before
     it broadcasts it.
     """
-    path = scratch_path(rows.sparkSession, name)
+    path = shared_path(rows.sparkSession, name)
     rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

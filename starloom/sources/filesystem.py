@@ -14,6 +14,10 @@ class Folder:
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._files.makeQualified(given)
 
+    def address(self) -> str:
+        """The folder's absolute path, with the scheme of its file system."""
+        return self._root.toString()
+
     def depth(self) -> int:
         """The number of names in the folder's absolute path."""
         return self._root.depth()

@@ -9,27 +9,37 @@ time.
 import json
 import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.operators.joins import without_keys
-from starloom.session import scratch_path
+from starloom.session import shared_path
 from starloom.sources.filesystem import Folder
 
-FIRST_VERSION = 1
-
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table. `label` names the run or micro-batch that wrote it."""
+    """One version of a table: the rows in `folders`, overlaid by `key` with those in `upserts`.
+
+    `origin` is the version that last replaced the table whole. `label` names the run or
+    micro-batch that wrote this one.
+    """
 
     version: int
-    folders: list[str]
-    schema: dict
+    origin: int
     label: str | None
+    schema: dict
+    folders: list[str]
+    upserts: list[str] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
+
+    @property
+    def struct(self) -> StructType:
+        """The table's schema."""
+        return StructType.fromJson(self.schema)
 
 
 class Table:
@@ -62,7 +72,7 @@ class Table:
 
     def columns(self) -> list[str]:
         """The names of the table's columns; none before its first commit."""
-        return StructType.fromJson(self.commit().schema).names if self.exists() else []
+        return self.commit().struct.names if self.exists() else []
 
     def has_applied(self, label: str | None) -> bool:
         """Whether the latest commit carries this label."""
@@ -71,23 +81,39 @@ class Table:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the latest. Later commits don't change the result."""
         commit = self.commit(version)
-        return self._scan(commit.folders, StructType.fromJson(commit.schema))
+        rows = self._scan(commit.folders, commit.struct)
+        if not commit.upserts:
+            return rows
+        marked = commit.struct.add("_version", "long").add("_removed", "boolean")
+        changes = self._scan(commit.upserts, marked)
+        # A key has at most one row per upsert, so this window's groups are tiny.
+        newest_first = Window.partitionBy(*commit.key).orderBy(F.desc("_version"))
+        newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        present = newest.where(~F.col("_removed")).drop("_version", "_removed", "_age")
+        return without_keys(rows, changes, commit.key).unionByName(present)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the table's contents."""
         if not self.has_applied(label):
-            self._publish(self.version() + 1, self._write(rows), rows.schema, label)
+            version = self.version() + 1
+            self._publish(Commit(version, version, label, rows.schema.jsonValue(), self._write(rows)))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add `rows`. A column that only the old or only the new rows have is null in the rest."""
         if not self.exists():
             self.replace(rows, label)
         elif not self.has_applied(label):
+            if self.commit().upserts:
+                self.compact()
             latest = self.commit()
-            known = StructType.fromJson(latest.schema)
-            added = [field for field in rows.schema if field.name not in known.names]
-            folders = latest.folders + self._write(rows)
-            self._publish(latest.version + 1, folders, StructType(known.fields + added), label)
+            added = [column for column in rows.schema if column.name not in latest.struct.names]
+            schema = StructType(latest.struct.fields + added).jsonValue()
+            self._amend(latest, label, schema=schema, folders=latest.folders + self._write(rows))
+
+    def compact(self) -> None:
+        """Rewrite the same rows as one folder, with the upserts folded in."""
+        latest = self.commit()
+        self._amend(latest, latest.label, folders=self._write(self.read()), upserts=[])
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = _new_folder()
@@ -97,11 +123,11 @@ class Table:
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
-    def _publish(
-        self, version: int, folders: list[str], schema: StructType, label: str | None
-    ) -> None:
-        commit = Commit(version, folders, schema.jsonValue(), label)
-        self._folder.publish_text(_commit_file(version), json.dumps(asdict(commit)))
+    def _amend(self, latest: Commit, label: str | None, **changes) -> None:
+        self._publish(replace(latest, version=latest.version + 1, label=label, **changes))
+
+    def _publish(self, commit: Commit) -> None:
+        self._folder.publish_text(_commit_file(commit.version), json.dumps(asdict(commit)))
 
 
 class PartitionedTable(Table):
@@ -113,15 +139,22 @@ class PartitionedTable(Table):
 
     def read_partitions(self, values: Collection[str]) -> DataFrame:
         """The rows of some partitions, without opening the others."""
-        latest = self.commit()
+        latest = self._partitioned_commit()
         folders = [folder for folder in latest.folders if _partition_of(folder) in values]
-        return self._scan(folders, StructType.fromJson(latest.schema))
+        return self._scan(folders, latest.struct)
 
     def replace_partitions(self, values: Collection[str], rows: DataFrame) -> None:
         """Swap some partitions for `rows` in one commit; the files of the others stay in place."""
-        latest = self.commit()
+        latest = self._partitioned_commit()
         kept = [folder for folder in latest.folders if _partition_of(folder) not in values]
-        self._publish(latest.version + 1, kept + self._write(rows), rows.schema, None)
+        self._amend(latest, None, folders=kept + self._write(rows))
+
+    def _partitioned_commit(self) -> Commit:
+        """The latest commit, after partitioning a table that another job has written whole."""
+        latest = self.commit()
+        if latest.upserts or not all(map(_partition_of, latest.folders)):
+            self.compact()
+        return self.commit()
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = _new_folder()
@@ -135,54 +168,41 @@ class KeyedTable(Table):
     """A table with one row per `key`, in which null is a value like any other.
 
     An upsert writes only the changed rows, and reading lays them over the older ones. Once
-    `MAX_PENDING` upserts have piled up, the next one first folds them into a fresh copy.
+    `MAX_UPSERTS` have piled up, the next one first folds them into a fresh copy.
     """
 
-    MAX_PENDING = 16
+    MAX_UPSERTS = 16
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
         super().__init__(spark, path)
         self.key = list(key)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        commit = self.commit(version)
-        base, *pending = commit.folders
-        schema = StructType.fromJson(commit.schema)
-        rows = self._scan([base], schema)
-        if not pending:
-            return rows
-        change_schema = StructType(list(schema)).add("_version", "long").add("_removed", "boolean")
-        changes = self._scan(pending, change_schema)
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-        current = changes.withColumn("_age", F.row_number().over(newest_first))
-        current = current.where((F.col("_age") == 1) & ~F.col("_removed")).select(*schema.names)
-        return without_keys(rows, changes, self.key).unionByName(current)
-
     def upsert(self, rows: DataFrame, removed: str | None = None, label: str | None = None) -> None:
         """Insert or overwrite `rows`, which hold each key at most once.
 
         `removed` names a boolean column that isn't stored; where it is true, the key is deleted.
         """
-        rows = rows.withColumn("_removed", F.col(removed) if removed else F.lit(False))
-        rows = rows.drop(removed) if removed else rows
+        if removed:
+            rows = rows.withColumnRenamed(removed, "_removed")
+        else:
+            rows = rows.withColumn("_removed", F.lit(False))
         if not self.exists():
             self.replace(rows.where(~F.col("_removed")).drop("_removed"), label)
         elif not self.has_applied(label):
-            if len(self.commit().folders) > self.MAX_PENDING:
-                self.replace(self.read())
+            if len(self.commit().upserts) >= self.MAX_UPSERTS:
+                self.compact()
             latest = self.commit()
-            version = latest.version + 1
-            written = self._write(rows.withColumn("_version", F.lit(version).cast("long")))
-            schema = StructType.fromJson(latest.schema)
-            self._publish(version, latest.folders + written, schema, label)
+            version = F.lit(latest.version + 1).cast("long")
+            upserts = latest.upserts + self._write(rows.withColumn("_version", version))
+            self._amend(latest, label, upserts=upserts, key=self.key)
 
 
 class Warehouse:
-    """A folder of tables. Without a `target`, it is a new one in the shared scratch folder."""
+    """A folder of tables. Without a `target`, it is a new one in the cluster's shared folder."""
 
     def __init__(self, spark: SparkSession, target: str | None = None):
         self.spark = spark
-        self.path = str(target) if target else scratch_path(spark, "warehouse")
+        self.path = Folder(spark, target or shared_path(spark, "warehouse")).address()
 
     def table(self, name: str) -> Table:
         """The table of that name, whether or not it has been written yet."""
@@ -196,6 +216,11 @@ class Warehouse:
         """The table of that name, changed row by row under `key`."""
         return KeyedTable(self.spark, f"{self.path}/{name}", key)
 
+    def table_names(self) -> list[str]:
+        """The names of the tables that have been committed."""
+        names = Folder(self.spark, self.path).matching("*")
+        return [name for name in names if self.table(name).exists()]
+
     def publish(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Replace a table with `rows` and return what is stored."""
         table = self.table(name)
@@ -212,4 +237,4 @@ def _new_folder() -> str:
 
 
 def _partition_of(folder: str) -> str:
-    return folder.rpartition("/part=")[2]
+    return folder.partition("/part=")[2]
