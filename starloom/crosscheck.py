@@ -15,7 +15,12 @@ def checked_jobs() -> list[str]:
 
 
 def statement(job: str) -> str:
-    """A job's statement, preceded by the terms that all statements share."""
+    """A job's statement, ready to run."""
     (path,) = PACKAGE.glob(f"*/sql/{job}.sql")
+    return with_shared_terms(path.read_text(encoding="utf-8"))
+
+
+def with_shared_terms(query: str) -> str:
+    """A query, preceded by the named relations that all statements may use."""
     terms = (PACKAGE / "shared_terms.sql").read_text(encoding="utf-8")
-    return f"{terms}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+    return f"{terms}SELECT * FROM (\n{query})"
