@@ -87,14 +87,15 @@ def fit_ordinary(orders: DataFrame, figures: list[str]) -> Ordinary:
 
 
 def _verdict(ordinary: Ordinary) -> Column:
-    """A struct of the order's `score`, and the number and `surprise` of its oddest `figure`.
+    """A struct of the order's `score`, its oddest `figure`, and that figure's `surprise`.
 
     The score is in standard deviations, and comparable between orders that lack different figures.
     A figure's surprise is how many standard deviations it lies above what the others lead to expect.
     """
     means, deviations, correlations = ordinary.means, ordinary.deviations, ordinary.correlations
+    names = np.array(ordinary.figures, dtype=object)
 
-    @F.arrow_udf("score double, figure long, surprise double")
+    @F.arrow_udf("score double, figure string, surprise double")
     def judge(*columns: pa.Array) -> pa.Array:
         values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
         standard, known = (values - means) / deviations, ~np.isnan(values)
@@ -113,9 +114,8 @@ def _verdict(ordinary: Ordinary) -> Column:
         score = (np.cbrt(squared * shrink * 4.5) - 1 + shrink) / np.sqrt(shrink)
         figure = np.where(known, np.abs(surprises), -1).argmax(axis=1)
         surprise = surprises[np.arange(len(values)), figure]
-        return pa.StructArray.from_arrays(
-            [score, figure, surprise], ["score", "figure", "surprise"], mask=pa.array(patterns == 0)
-        )
+        fields = [pa.array(field, mask=patterns == 0) for field in (score, names[figure], surprise)]
+        return pa.StructArray.from_arrays(fields, ["score", "figure", "surprise"])
 
     return judge(*ordinary.figures)
 
@@ -129,7 +129,7 @@ def rank_unusual(described: DataFrame) -> DataFrame:
     judged = orders.select("order_id", _verdict(ordinary).alias("verdict")).select(
         "order_id",
         F.round("verdict.score", SCORE_DECIMALS).alias("score"),
-        F.lit(figures)[F.col("verdict.figure")].alias("oddest_figure"),
+        F.col("verdict.figure").alias("oddest_figure"),
         F.round("verdict.surprise", SCORE_DECIMALS).alias("surprise"),
     )
     ranked = running(materialize(judged, "judged_orders"), [], [F.desc("score"), "order_id"])

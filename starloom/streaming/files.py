@@ -18,6 +18,7 @@ from starloom.streaming.runner import ANY_FILE_AGE, catch_up, for_each_batch, re
 
 LOADED_FILES = "loaded_files"
 MAX_FILES_PER_BATCH = 10_000
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def _arrivals(spark: SparkSession, source: str) -> tuple[DataFrame, Callable[[DataFrame], Landing]]:
@@ -33,7 +34,7 @@ def _arrivals(spark: SparkSession, source: str) -> tuple[DataFrame, Callable[[Da
     reader = spark.readStream.format("binaryFile").options(
         recursiveFileLookup=True, maxFilesPerTrigger=MAX_FILES_PER_BATCH, maxFileAge=ANY_FILE_AGE
     )
-    return reader.schema("path string").load(str(source)), parse
+    return reader.schema(BINARY_FILE_SCHEMA).load(str(source)).select("path"), parse
 
 
 def maintain_raw_tables(source: str, warehouse: Warehouse) -> DataStreamWriter:
