@@ -232,7 +232,8 @@ def test_every_odd_order_is_ranked(spark, odd_source):
     ranked = sorted(unusual_orders(spark, odd_source).collect())
     orders = read_source(odd_source)["raw_orders"]
     assert [row.position for row in ranked] == list(range(1, len(orders) + 1))
-    assert [row.score for row in ranked] == sorted((row.score for row in ranked), reverse=True)
+    scores = [float("-inf") if row.score is None else row.score for row in ranked]
+    assert scores == sorted(scores, reverse=True)
 
 
 def test_planted_complaints_are_told_apart(spark, tmp_path):
