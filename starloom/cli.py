@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from starloom.jobs import JOBS
-from starloom.session import build_session
+from starloom.session import build_session, size_shuffles
 from starloom.sources.catalog import register_views
 from starloom.sources.warehouse import Warehouse
 
@@ -46,6 +46,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the job, and write its result or show the first rows."""
+    size_shuffles(spark, arguments.source)
     job = JOBS[arguments.job]
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
     result = job(spark, arguments.source, **options)

@@ -33,16 +33,19 @@ NULL_MARKS = (
     "null",
 )
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # All quantifiers are possessive, so matching takes linear time and no stack, however long a cell is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 _LINE_ENDS = r"(?:\r?\n)*+"
 
-_TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-_COUNT = r"\A[0-9]{1,18}\z"
-_AMOUNT = r"\A-?[0-9]++(\.[0-9]++)?\z"
+# How each declared type is written. Whole numbers are counts, and have no sign.
+_FORMATS = {
+    "timestamp": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z",
+    "bigint": r"\A[0-9]{1,18}\z",
+    "double": r"\A-?[0-9]++(\.[0-9]++)?\z",
+}
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -88,14 +91,13 @@ def cell_named(name: str) -> Column:
     return F.get("cells", F.array_position("header", name).cast("int") - 1)
 
 
-def parsed(cell: Column, sql_type: str) -> Column:
-    """A cell as a value of a declared type; null for a null mark or for text that isn't one.
+def converted(text: Column, sql_type: str) -> Column:
+    """Well-formed text as a value of a type, with times in UTC."""
+    return (F.concat(text, F.lit("Z")) if sql_type == "timestamp" else text).try_cast(sql_type)
+
 
-    Times read 'yyyy-MM-dd HH:mm:ss' in UTC. Whole numbers are counts, and have no sign.
-    """
+def parsed(cell: Column, sql_type: str) -> Column:
+    """A cell as a value of a declared type; null for a null mark or for text that isn't one."""
     if sql_type == "string":
         return filled(cell)
-    if sql_type == "timestamp":
-        return F.when(cell.rlike(_TIMESTAMP), F.concat(cell, F.lit("Z")).try_cast(sql_type))
-    pattern = {"bigint": _COUNT, "double": _AMOUNT}[sql_type]
-    return F.when(cell.rlike(pattern), cell.try_cast(sql_type))
+    return F.when(cell.rlike(_FORMATS[sql_type]), converted(cell, sql_type))

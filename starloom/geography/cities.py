@@ -18,12 +18,14 @@ def _commonest_city() -> Column:
 
 def main_cities(geolocation: DataFrame) -> DataFrame:
     """Each prefix's commonest city, once accents, case and spacing are evened out."""
-    # Counting first means that each spelling of a prefix is evened out once, not once per point.
+    # Each spelling of a prefix is evened out once. Empty names get no count, because Spark would
+    # move a filter on the name down to the scan and even out every point.
     spellings = zip_points(geolocation).where(F.isnotnull("city")).groupBy(ZIP, "city").count()
     cities = (
-        spellings.groupBy(ZIP, F.nullif(evened_out("city"), F.lit("")).alias("city"))
-        .agg(F.sum("count").alias("row_count"))
-        .where(F.isnotnull("city"))
+        spellings.withColumn("city", evened_out("city"))
+        .groupBy(ZIP, "city")
+        .agg(F.sum(F.when(F.col("city") != "", F.col("count"))).alias("row_count"))
+        .where(F.isnotnull("row_count"))
     )
     return cities.groupBy(ZIP).agg(
         _commonest_city().alias("city"),

@@ -1,17 +1,18 @@
-"""Loading landed files as they are: one table of text columns for each file name."""
+"""Loading landed files without a declared schema: one table for each file name."""
 
 import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import csv
 from starloom.functions.measures import or_zero
 from starloom.ingest import staging
+from starloom.ingest.inspection import infer_types
 from starloom.operators.joins import union_all
-from starloom.session import run_together
+from starloom.session import materialize, run_together
 from starloom.sources.landing import Landing, open_landing
 from starloom.sources.schemas import RAW_PREFIX
 from starloom.sources.warehouse import Table, Warehouse
@@ -46,18 +47,28 @@ def column_names(header_names: Sequence[str], existing: Sequence[str] = ()) -> d
     return columns
 
 
-def load_text_tables(landing: Landing, warehouse: Warehouse, write: Write) -> DataFrame:
+def load_text_tables(
+    landing: Landing,
+    warehouse: Warehouse,
+    write: Write,
+    types: Mapping[tuple[str, str], str] | None = None,
+) -> DataFrame:
     """`write` each stem's records to its raw table and surplus ones to the quarantine.
 
+    Columns are text, unless `types` gives each stem and header name a type that all its cells fit.
     File names and headers are settled before anything is written. Returns the staged records.
     """
     layouts = table_layouts(landing.files)
     staged = staging.stage(landing.records, F.when(staging.has_surplus_fields(), "surplus_fields"))
 
+    def cell(stem: str, name: str) -> Column:
+        text = csv.filled(csv.cell_named(name))
+        return csv.converted(text, types[stem, name]) if types else text
+
     def load(stem: str) -> None:
         table = warehouse.table(RAW_PREFIX + stem)
         columns = column_names(layouts[stem], table.columns())
-        cells = (csv.filled(csv.cell_named(name)).alias(column) for name, column in columns.items())
+        cells = (cell(stem, name).alias(column) for name, column in columns.items())
         write(table, staging.accepted(staged, stem).select(*cells))
 
     set_aside = partial(write, warehouse.table(staging.QUARANTINE), staging.rejected(staged))
@@ -92,3 +103,15 @@ def load_csv_folders(spark: SparkSession, source: str, target: str | None = None
     landing = open_landing(spark, source)
     staged = load_text_tables(landing, Warehouse(spark, target), Table.replace)
     return report_tables(landing.files, staged)
+
+
+def load_detected_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Load one raw table per file name with the column types that its cells show, and report them."""
+    landing = open_landing(spark, source)
+    detected = materialize(infer_types(landing), "detected_types")
+    types = {(row.table_name, row.column_name): row.inferred_type for row in detected.collect()}
+    staged = load_text_tables(landing, Warehouse(spark, target), Table.replace, types)
+    columns = F.sort_array(F.collect_list(F.concat_ws(" ", "column_name", "inferred_type")))
+    schemas = detected.groupBy("table_name").agg(F.array_join(columns, ", ").alias("column_types"))
+    report = materialize(report_tables(landing.files, staged), "load_report")
+    return report.join(schemas, "table_name")

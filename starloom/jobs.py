@@ -50,6 +50,7 @@ JOBS_BY_AREA = {
         inspection.landing_file_audit,
         inspection.infer_csv_schemas,
         text_tables.load_csv_folders,
+        text_tables.load_detected_tables,
         typed_tables.load_report,
         typed_tables.load_orders_validated,
         typed_tables.load_reviews_text,

@@ -4,8 +4,8 @@ The measure is the Mahalanobis distance, which knows what goes with what: a paym
 or a delivery time can be common on its own and still be wrong for the order that it belongs to.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,8 @@ from starloom.sources.raw import RawTables, open_raw
 # widen the idea of what is ordinary.
 ORDINARY_SCORE = 4.0
 
-# No mix of standardised figures is trusted to vary less than this, however closely they agree.
-LEAST_VARIANCE = 0.005
+# No figure, and no mix of standardised figures, is trusted to vary less than this.
+LEAST_DEVIATION = 0.07
 
 SCORE_DECIMALS = 3
 
@@ -74,16 +74,32 @@ def describe_figures(raw: RawTables) -> DataFrame:
 
 def fit_ordinary(orders: DataFrame, figures: list[str]) -> Ordinary:
     """Summarise `figures` in one pass. Each two are compared on the orders that have both."""
-    pairs = list(combinations_with_replacement(figures, 2))
-    means, moments = orders.select(
-        F.array(*map(F.avg, figures)), F.array(*(F.covar_pop(*pair) for pair in pairs))
-    ).first()
-    covariances = np.zeros((len(figures), len(figures)))
-    covariances[np.triu_indices(len(figures))] = np.nan_to_num(np.array(moments, dtype=float))
-    deviations = np.sqrt(np.maximum(covariances.diagonal(), LEAST_VARIANCE**2))
-    spreads, axes = np.linalg.eigh(covariances / np.outer(deviations, deviations), UPLO="U")
-    correlations = (axes * np.maximum(spreads, LEAST_VARIANCE)) @ axes.T
-    return Ordinary(figures, np.nan_to_num(np.array(means, dtype=float)), deviations, correlations)
+    counts, sums, products = _moments(orders.select(*figures))
+    means = sums / np.maximum(counts, 1)
+    covariances = products / np.maximum(counts, 1) - means * means.T
+    deviations = np.sqrt(np.maximum(covariances.diagonal(), LEAST_DEVIATION**2))
+    spreads, axes = np.linalg.eigh(covariances / np.outer(deviations, deviations))
+    correlations = (axes * np.maximum(spreads, LEAST_DEVIATION**2)) @ axes.T
+    return Ordinary(figures, means.diagonal(), deviations, correlations)
+
+
+def _moments(figures: DataFrame) -> np.ndarray:
+    """For each two columns, the rows with both, the first one's sum, and the sum of products."""
+    shape = (3, len(figures.columns), len(figures.columns))
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        totals = np.zeros(shape)
+        for batch in batches:
+            values = batch.to_tensor(null_to_nan=True).to_numpy()
+            known, filled = 1.0 - np.isnan(values), np.nan_to_num(values)
+            totals += [known.T @ known, filled.T @ known, filled.T @ filled]
+        yield pa.record_batch({"cell": np.arange(totals.size), "total": totals.ravel()})
+
+    cells = figures.mapInArrow(add_up, "cell long, total double").groupBy("cell").sum("total")
+    moments = np.zeros(shape)
+    for cell, total in cells.collect():
+        moments.flat[cell] = total
+    return moments
 
 
 def _verdict(ordinary: Ordinary) -> Column:

@@ -1,8 +1,16 @@
-"""Finding the themes of low-scoring reviews, by latent Dirichlet allocation."""
+"""Finding the themes of low-scoring reviews.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+Reviews are too short for each to show a mix of topics, so topics are learned from which words occur
+together: see Yan, Guo, Lan and Cheng, "A biterm topic model for short texts", WWW 2013. Spark sums
+that up in one pass, into a matrix whose size depends on the vocabulary alone.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,17 +22,36 @@ from starloom.session import materialize
 from starloom.sources.raw import open_raw
 
 TOPICS = 5
-PASSES = 20
 TOP_WORDS = 10
 
 # A word can shape a topic if it is in this many complaints, and among this many commonest.
 MIN_COMPLAINTS = 2
-VOCABULARY_SIZE = 20_000
+VOCABULARY_SIZE = 1_500
+
+# The fit can settle in a poor place, so the best of several starts is kept.
+STARTS = 12
+STEPS = 80
+
+# Keeps a word that a topic has never shown from ruling the topic out.
+SMOOTHING = 1e-6
 
 OUTCOMES = ("late", "punctual", "undelivered")
 
 
-def complaint_words(reviews: DataFrame, orders: DataFrame, language: str = "english") -> DataFrame:
+@dataclass(frozen=True)
+class Topics:
+    """`chances` has a row for each word of `vocabulary`, and a column for each topic."""
+
+    vocabulary: list[str]
+    chances: np.ndarray
+
+    def names(self) -> list[str]:
+        """Each topic's likeliest words."""
+        likeliest = np.argsort(-self.chances.round(9), axis=0, kind="stable")[:TOP_WORDS].T
+        return [", ".join(self.vocabulary[word] for word in topic) for topic in likeliest]
+
+
+def complaint_words(reviews: DataFrame, orders: DataFrame, language: str) -> DataFrame:
     """The distinct `words` of each low-scoring review with text, and the `outcome` of its order.
 
     Title and message are read whole, less the language's stop words. Copies of a review count once.
@@ -42,30 +69,49 @@ def complaint_words(reviews: DataFrame, orders: DataFrame, language: str = "engl
     return lookup(complaints, orders.select("order_id", outcome.alias("outcome")), "order_id")
 
 
-def assign_topics(complaints: DataFrame, topics: int = TOPICS, seed: int = 0) -> DataFrame:
-    """Add the `top_words` of each complaint's main topic; null if all its words are too rare."""
-    # A fixed order of rows lets the seed give the same topics on a rerun.
-    ordered = complaints.repartition("review_id", "order_id").sortWithinPartitions(complaints.columns)
-    complaints = materialize(ordered, "complaints")
+def learn_topics(complaints: DataFrame, count: int = TOPICS) -> Topics | None:
+    """So many topics in the `words` of stored complaints; None if no word is common enough."""
     counts = complaints.select(F.explode("words").alias("word")).groupBy("word").count()
     common = counts.where(F.col("count") >= MIN_COMPLAINTS).orderBy(F.desc("count"), "word")
     vocabulary = [row.word for row in common.take(VOCABULARY_SIZE)]
     if not vocabulary:
-        return complaints.withColumn("top_words", F.lit(None).cast("string"))
+        return None
+    marks = CountVectorizerModel.from_vocabulary(vocabulary, "words", "marks").transform(complaints)
+    # At unit length, a very long review doesn't drown out the short ones.
+    vectors = Normalizer(inputCol="marks", outputCol="vector").transform(marks).select("vector")
+    gram = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors)).computeGramianMatrix()
+    fits = (_fit_mixture(gram.toArray(), count, seed) for seed in range(STARTS))
+    return Topics(vocabulary, max(fits, key=lambda fit: fit[0])[1])
+
+
+def _fit_mixture(together: np.ndarray, count: int, seed: int) -> tuple[float, np.ndarray]:
+    """Expectation-maximisation from a random start: its log likelihood and the words' chances."""
+    weights = np.random.default_rng(seed).random((len(together), count))
+    for _ in range(STEPS):
+        chances = weights / weights.sum(axis=0)
+        expected = weights @ chances.T
+        weights = weights * ((together / expected) @ chances) + SMOOTHING
+    return float((together * np.log(expected)).sum()), chances
 
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(complaints)
-    # Each pass reads every complaint, so it can move the topics far further than a sample could.
-    allocation = LDA(
-        k=topics, seed=seed, maxIter=PASSES, subsamplingRate=1.0, learningOffset=0.01, learningDecay=0.1
+
+def assign_topics(complaints: DataFrame, topics: Topics | None) -> DataFrame:
+    """The `outcome` and the likeliest topic's `top_words` for each numbered `complaint`.
+
+    A complaint has no topic if all its words are too rare.
+    """
+    if topics is None:
+        return complaints.select("outcome", F.lit(None).cast("string").alias("top_words"))
+    evidence = zip(topics.vocabulary, np.log(topics.chances + SMOOTHING).tolist())
+    known = complaints.sparkSession.createDataFrame(evidence, "word string, fit array<double>")
+    words = complaints.select("complaint", "outcome", F.explode_outer("words").alias("word"))
+    offers = (
+        F.struct(F.sum(F.get("fit", number)).alias("fit"), F.lit(name).alias("name"))
+        for number, name in enumerate(topics.names())
     )
-    model = allocation.fit(vectors)
-    names = [
-        ", ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in model.describeTopics(TOP_WORDS).collect()
-    ]
-    mixed = model.transform(vectors).withColumn("mix", vector_to_array("topicDistribution"))
-    main = F.lit(names)[F.array_position("mix", F.array_max("mix")) - 1]
-    return mixed.select(*complaints.columns, F.when(F.array_max("mix") > 0, main).alias("top_words"))
+    best = F.when(F.count("fit") > 0, F.array_max(F.array(*offers))["name"])
+    # `VOCABULARY_SIZE` bounds the broadcast.
+    weighed = words.join(F.broadcast(known), "word", "left")
+    return weighed.groupBy("complaint", "outcome").agg(best.alias("top_words"))
 
 
 def compare_topics(assigned: DataFrame) -> DataFrame:
@@ -86,7 +132,12 @@ def compare_topics(assigned: DataFrame) -> DataFrame:
     return compared.select("topic_no", *compared.drop("topic_no").columns)
 
 
-def review_complaint_topics(spark: SparkSession, source: str, topics: int = TOPICS) -> DataFrame:
+def review_complaint_topics(
+    spark: SparkSession, source: str, topics: int = TOPICS, language: str = "english"
+) -> DataFrame:
     """Discover what poor reviews complain of, and how that differs when the order came late."""
     raw = open_raw(spark, source)
-    return compare_topics(assign_topics(complaint_words(raw.reviews, raw.orders), topics))
+    complaints = complaint_words(raw.reviews, raw.orders, language)
+    numbered = complaints.withColumn("complaint", F.monotonically_increasing_id())
+    stored = materialize(numbered, "complaints")
+    return compare_topics(assign_topics(stored, learn_topics(stored, topics)))

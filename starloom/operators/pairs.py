@@ -21,8 +21,12 @@ def tiled_pairs(rows: DataFrame, group: str, member: Sequence[str], tile: int) -
         .groupBy(group, "chunks", F.pmod(F.xxhash64(member[0]), "chunks").alias("chunk"))
         .agg(F.collect_list(F.struct(*member)).alias("members"))
     )
-    sent = chunks.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    meetings = sent.groupBy(group, F.least("chunk", "partner"), F.greatest("chunk", "partner"))
+    partner = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
+    meeting = F.least("chunk", "partner") * F.col("chunks") + F.greatest("chunk", "partner")
+    sent = chunks.withColumn("partner", partner).withColumn("meeting", meeting)
+    # Left to itself, Spark would keep a group's tiles together: their input is small.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    meetings = sent.repartition(partitions, group, "meeting").groupBy(group, "meeting")
     tiles = meetings.agg(F.collect_list("members").alias("sides")).select(
         F.element_at("sides", 1).alias("these"),
         F.element_at("sides", -1).alias("those"),

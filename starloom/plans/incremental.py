@@ -1,25 +1,43 @@
 """Refreshing stored tables of the star schema from the change feed, without rebuilding them.
 
 Each job first stores its table as built from the exported orders, unless the target has it already.
-It then recomputes what the feed touches from the sources, never from differences, and swaps that in
-with one commit. So a rerun, a restart or a longer feed all end in the table of a full rebuild.
+Spark keeps track of the feed's files that the table has seen. What the new ones touch is recomputed
+from the sources, never from differences, and swapped in with one commit. So a restart or a longer
+feed end in the table of a full rebuild, and a rerun without new files writes nothing.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import utc_date, utc_month, year_month
 from starloom.functions.measures import or_zero
 from starloom.functions.orders import PURCHASE, is_kept
-from starloom.operators.joins import lookup, union_all, with_keys, without_keys
+from starloom.operators.joins import lookup, union_all, with_keys
 from starloom.session import materialize
 from starloom.sources.feed import apply_changes, latest_updates, surviving_orders
 from starloom.sources.raw import RawTables, open_raw
-from starloom.sources.warehouse import KeyedTable, PartitionedTable, Warehouse
+from starloom.sources.schemas import UPDATES
+from starloom.sources.warehouse import KeyedTable, PartitionedTable, Table, Warehouse
 from starloom.star.dimensions import ADDRESS, build_dim_customers
 from starloom.star.facts import build_fact_orders, order_facts
 from starloom.star.monthly import build_agg_order_monthly
 from starloom.star.persons import PERSON
+from starloom.streaming.runner import catch_up, read_stream
+
+
+def follow_feed(source: str, table: Table, refresh: Callable[..., None]) -> None:
+    """Call `refresh` with the table, the raw tables and the `order_id`s that unseen updates name."""
+    raw = open_raw(table.spark, source)
+
+    def on_batch(updates: DataFrame, _: int) -> None:
+        refresh(table, raw, materialize(updates.select("order_id").distinct(), "named_orders"))
+
+    # A table that has been rebuilt from the export has to see the whole feed again.
+    progress = f"{table.path}/progress/since-version-{table.commit().origin}"
+    writer = read_stream(table.spark, source, UPDATES).writeStream.foreachBatch(on_batch)
+    catch_up(writer.option("checkpointLocation", progress))
 
 
 def purchase_month() -> Column:
@@ -31,39 +49,40 @@ def _of_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
     return lookup(rows, orders, "order_id", how="left_semi")
 
 
-def _every_version(raw: RawTables) -> DataFrame:
-    """All that the orders in the feed have ever been, any of which an earlier run may have stored."""
-    return union_all([_of_orders(raw.orders, raw.updates.select("order_id").distinct()), raw.updates])
+def _every_version(raw: RawTables, named: DataFrame) -> DataFrame:
+    """All that the named orders have ever been, any of which an earlier run may have stored."""
+    return _of_orders(union_all([raw.orders, raw.updates]), named)
 
 
-def refresh_fact_orders(table: PartitionedTable, raw: RawTables, changes: DataFrame) -> None:
-    """Apply `changes`, one per order, and rewrite only the months that orders leave or enter."""
-    orders = surviving_orders(changes)
+def refresh_fact_orders(table: PartitionedTable, raw: RawTables, named: DataFrame) -> None:
+    """Recompute the `named` orders, and rewrite only the months that they leave or enter."""
+    orders = surviving_orders(latest_updates(_of_orders(raw.updates, named)))
+    orders = materialize(orders.where(is_kept()), "changed_orders")
     fresh = order_facts(
         orders,
         customers=raw.customers,
-        reviews=_of_orders(raw.reviews, orders),
-        payments=_of_orders(raw.payments, orders),
-        items=_of_orders(raw.items, orders),
+        reviews=_of_orders(raw.reviews, named),
+        payments=_of_orders(raw.payments, named),
+        items=_of_orders(raw.items, named),
     )
-    entering = orders.where(is_kept()).select(utc_date(PURCHASE).alias("purchase_date"))
-    leaving = _of_orders(table.read(), changes)
-    touched = union_all([entering, leaving]).select(purchase_month()).distinct()
-    months = {month for (month,) in touched.collect()}
+    entering = orders.select(utc_date(PURCHASE).alias("purchase_date"))
+    touched = union_all([entering, _of_orders(table.read(), named)]).select(purchase_month())
+    months = {month for (month,) in touched.distinct().collect()}
     if months:
-        unchanged = table.read_partitions(months).join(changes, "order_id", "left_anti")
+        unchanged = table.read_partitions(months).join(named, "order_id", "left_anti")
         table.replace_partitions(months, unchanged.unionByName(fresh))
 
 
-def describe_changes(changes: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """What became of each changed order between two versions of the order fact."""
+def describe_changes(updates: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """What became of each order in `updates` between two versions of the order fact."""
     was, now = F.isnotnull("was"), F.isnotnull("now")
     month = year_month("purchase_date")
     old = before.select("order_id", F.lit(True).alias("was"), month.alias("old_month"))
     new = after.withColumns({"now": F.lit(True), "new_month": month})
     action = F.when(was & now, "updated").when(was, "removed").when(now, "inserted")
     return (
-        changes.select("order_id")
+        updates.select("order_id")
+        .distinct()
         .join(old, "order_id", "left")
         .join(new, "order_id", "left")
         .select(
@@ -79,19 +98,18 @@ def describe_changes(changes: DataFrame, before: DataFrame, after: DataFrame) ->
     )
 
 
-def restate_months(table: KeyedTable, raw: RawTables) -> None:
-    """Recompute the months that the feed touches, and remove those that are left without orders."""
+def _monthly(raw: RawTables, orders: DataFrame) -> DataFrame:
+    facts = order_facts(orders, customers=raw.customers, reviews=raw.reviews, items=raw.items)
+    return build_agg_order_monthly(facts)
+
+
+def restate_months(table: KeyedTable, raw: RawTables, named: DataFrame) -> None:
+    """Recompute the months of the `named` orders, and remove those that are left without orders."""
     month = utc_month(PURCHASE).alias("month_start")
-    touched = materialize(_every_version(raw).select(month).dropna().distinct(), "touched_months")
-    current = apply_changes(raw.orders, latest_updates(raw.updates))
-    orders = materialize(with_keys(current.select("*", month), touched, table.key), "month_orders")
-    facts = order_facts(
-        orders,
-        customers=raw.customers,
-        reviews=_of_orders(raw.reviews, orders),
-        items=_of_orders(raw.items, orders),
-    )
-    restated = touched.join(build_agg_order_monthly(facts), "month_start", "left")
+    touched = _every_version(raw, named).select(month).dropna().distinct()
+    touched = materialize(touched, "touched_months")
+    current = apply_changes(raw.orders, raw.updates).select("*", month)
+    restated = touched.join(_monthly(raw, with_keys(current, touched, table.key)), table.key, "left")
     table.upsert(restated.withColumn("is_empty", F.isnull("total_orders")), removed="is_empty")
 
 
@@ -114,20 +132,25 @@ def compare_months(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def refresh_dim_customers(table: KeyedTable, raw: RawTables, changes: DataFrame) -> None:
-    """Recompute and upsert the persons whom the feed touches, from their current orders."""
-    checkouts = _every_version(raw).select("customer_id").distinct()
-    persons = raw.customers.join(checkouts, "customer_id", "left_semi").select(PERSON).distinct()
+def refresh_dim_customers(table: KeyedTable, raw: RawTables, named: DataFrame) -> None:
+    """Recompute, from all their current orders, the persons to whom a `named` order has belonged."""
+    persons = _owners(raw.customers, _every_version(raw, named))
     customers = materialize(with_keys(raw.customers, persons, [PERSON]), "touched_customers")
-    orders = lookup(apply_changes(raw.orders, changes), customers, "customer_id", how="left_semi")
+    current = apply_changes(raw.orders, raw.updates)
+    orders = materialize(lookup(current, customers, "customer_id", how="left_semi"), "their_orders")
     table.upsert(build_dim_customers(customers, orders, _of_orders(raw.items, orders)))
 
 
-def flag_affected_persons(persons: DataFrame, raw: RawTables, changes: DataFrame) -> DataFrame:
-    """Add `was_affected`: whether a changed order was the person's in the export, or is now."""
-    owned = union_all([_of_orders(raw.orders, changes), surviving_orders(changes)])
-    owners = raw.customers.join(owned.select("customer_id").distinct(), "customer_id", "left_semi")
-    affected = owners.select(F.col(PERSON).alias("owner"), F.lit(True).alias("found")).distinct()
+def _owners(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    checkouts = orders.select("customer_id").distinct()
+    return customers.join(checkouts, "customer_id", "left_semi").select(PERSON).distinct()
+
+
+def flag_affected_persons(persons: DataFrame, raw: RawTables) -> DataFrame:
+    """Add `was_affected`: whether an order in the feed was the person's in the export, or is now."""
+    exported = raw.orders.join(raw.updates.select("order_id").distinct(), "order_id", "left_semi")
+    owned = union_all([exported, surviving_orders(latest_updates(raw.updates))])
+    affected = _owners(raw.customers, owned).toDF("owner").withColumn("found", F.lit(True))
     flagged = persons.join(affected, F.equal_null(PERSON, "owner"), "left")
     return flagged.select(*persons.columns, F.isnotnull("found").alias("was_affected"))
 
@@ -140,9 +163,8 @@ def incremental_fact_orders(
     table = Warehouse(spark, target).partitioned_table("fact_orders", purchase_month())
     if not table.exists():
         table.replace(build_fact_orders(raw))
-    changes = materialize(latest_updates(raw.updates), "changes")
-    refresh_fact_orders(table, raw, changes)
-    return describe_changes(changes, order_facts(raw.orders), table.read())
+    follow_feed(source, table, refresh_fact_orders)
+    return describe_changes(raw.updates, order_facts(raw.orders), table.read())
 
 
 def restate_monthly(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -150,20 +172,18 @@ def restate_monthly(spark: SparkSession, source: str, target: str | None = None)
     raw = open_raw(spark, source)
     table = Warehouse(spark, target).keyed_table("agg_order_monthly", "month_start")
     if not table.exists():
-        facts = order_facts(raw.orders, customers=raw.customers, reviews=raw.reviews, items=raw.items)
-        table.replace(build_agg_order_monthly(facts))
-    restate_months(table, raw)
+        table.replace(_monthly(raw, raw.orders))
+    follow_feed(source, table, restate_months)
     return compare_months(table.read(table.commit().origin), table.read())
 
 
 def incremental_dim_customers(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Bring the stored customer dimension up to date, and flag the persons whom the feed affects."""
+    """Bring the stored customer dimension up to date, and flag the persons that the feed affects."""
     raw = open_raw(spark, source)
     table = Warehouse(spark, target).keyed_table("dim_customers", PERSON)
     if not table.exists():
         table.replace(build_dim_customers(raw.customers, raw.orders, raw.items))
-    changes = materialize(latest_updates(raw.updates), "changes")
-    refresh_dim_customers(table, raw, changes)
-    return flag_affected_persons(table.read().drop(*ADDRESS), raw, changes)
+    follow_feed(source, table, refresh_dim_customers)
+    return flag_affected_persons(table.read().drop(*ADDRESS), raw)

@@ -21,7 +21,7 @@ from starloom.sources.warehouse import Warehouse
 from starloom.star import dimensions
 from starloom.star.calendar import build_dim_date, calendar_days
 from starloom.star.facts import build_fact_order_items, build_fact_orders
-from starloom.star.monthly import build_agg_order_monthly, month_over_month
+from starloom.star.monthly import build_agg_order_monthly, mom_revenue_growth
 
 # The tables of the star schema, each with the column that holds its share of the sales, if any.
 STAR_TABLES = {
@@ -63,41 +63,27 @@ def check_raw_columns(spark: SparkSession, source: str) -> None:
         raise MissingColumnsError(f"Missing columns in {source}: {', '.join(missing)}")
 
 
-def rebuild_star(
-    raw: RawTables,
-    warehouse: Warehouse,
-    run_id: str | None = None,
-    unique_orders: DataFrame | None = None,
-) -> None:
-    """Replace all tables of the star schema; those that don't depend on each other side by side.
-
-    If `raw.orders` may repeat an order, `unique_orders` keeps persons from counting it twice.
-    """
-    orders = raw.orders if unique_orders is None else unique_orders
-    chains: list[dict[str, Callable[[], DataFrame]]] = [
-        {
-            "fact_orders": lambda: build_fact_orders(raw),
-            "agg_order_monthly": lambda: build_agg_order_monthly(
-                warehouse.table("fact_orders").read()
-            ),
-        },
-        {
-            "fact_order_items": lambda: build_fact_order_items(
-                raw.items, raw.products, raw.translations, raw.sellers
-            )
-        },
-        {"dim_customers": lambda: dimensions.build_dim_customers(raw.customers, orders, raw.items)},
-        {"dim_geolocation": lambda: dimensions.build_dim_geolocation(raw.geolocation)},
-        {"dim_products": lambda: dimensions.build_dim_products(raw.products, raw.translations)},
-        {"dim_sellers": lambda: dimensions.build_dim_sellers(raw.sellers)},
-        {"dim_date": lambda: build_dim_date(calendar_days(warehouse.spark))},
-    ]
+def rebuild_star(raw: RawTables, warehouse: Warehouse, run_id: str | None = None) -> None:
+    """Replace all tables of the star schema; those that don't depend on each other side by side."""
+
+    def store(name: str, build: Callable[..., DataFrame], *inputs) -> DataFrame:
+        return warehouse.publish(name, build(*inputs), run_id)
 
-    def write_in_order(chain: dict[str, Callable[[], DataFrame]]) -> None:
-        for name, build in chain.items():
-            warehouse.table(name).replace(build(), run_id)
+    def store_order_tables() -> None:
+        facts = store("fact_orders", build_fact_orders, raw)
+        store("agg_order_monthly", build_agg_order_monthly, facts)
 
-    run_together(warehouse.spark, [partial(write_in_order, chain) for chain in chains])
+    orders = _one_row_per_key(raw.orders, schemas.ORDERS) if raw.orders_repeat else raw.orders
+    catalogue = raw.products, raw.translations
+    others = [
+        ("fact_order_items", build_fact_order_items, raw.items, *catalogue, raw.sellers),
+        ("dim_customers", dimensions.build_dim_customers, raw.customers, orders, raw.items),
+        ("dim_geolocation", dimensions.build_dim_geolocation, raw.geolocation),
+        ("dim_products", dimensions.build_dim_products, *catalogue),
+        ("dim_sellers", dimensions.build_dim_sellers, raw.sellers),
+        ("dim_date", build_dim_date, calendar_days(warehouse.spark)),
+    ]
+    run_together(warehouse.spark, [store_order_tables, *(partial(store, *step) for step in others)])
 
 
 def manifest(warehouse: Warehouse) -> DataFrame:
@@ -128,7 +114,7 @@ def _loaded_tables(warehouse: Warehouse) -> RawTables:
         is_lookup = export in (schemas.CUSTOMERS, schemas.PRODUCTS, schemas.SELLERS)
         return _one_row_per_key(rows, export) if is_lookup else rows
 
-    return RawTables(read)
+    return RawTables(read, orders_repeat=True)
 
 
 def full_refresh(
@@ -147,6 +133,5 @@ def csv_to_growth_report(
     """Load and validate the landed files, rebuild the star schema, and report monthly growth."""
     warehouse = Warehouse(spark, target)
     load_typed_tables(open_landing(spark, source), warehouse, RAW_EXPORTS, run_id)
-    raw = _loaded_tables(warehouse)
-    rebuild_star(raw, warehouse, run_id, _one_row_per_key(raw.orders, schemas.ORDERS))
-    return month_over_month(warehouse.table("agg_order_monthly").read()).orderBy("month_start")
+    rebuild_star(_loaded_tables(warehouse), warehouse, run_id)
+    return mom_revenue_growth(spark, source, warehouse.path)

@@ -4,6 +4,8 @@ Percentiles here are exact. They are taken over whole hours, so the distinct val
 for a group are bounded by the calendar and not by the number of orders.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +18,24 @@ PERCENTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 STAGE_COLUMNS = {stage: f"{stage}_stage_hours" for stage in STAGES}
 
 
+def _histogram(facts: DataFrame, columns: Mapping[str, str], *by: str) -> DataFrame:
+    """The `orders` for each value of `by`, each `stage` in `columns` and each number of `hours`."""
+    stages = [F.col(column).alias(stage) for stage, column in columns.items()]
+    return (
+        facts.unpivot(list(by), stages, "stage", "hours")
+        .where(F.isnotnull("hours"))
+        .groupBy(*by, "stage", "hours")
+        .agg(F.count("*").alias("orders"))
+    )
+
+
 def blame_late_stages(facts: DataFrame) -> DataFrame:
     """For each late order, the stage that exceeded its median among punctual orders the most."""
     delivered = facts.where(is_delivered())
-    medians = (F.median(column).alias(stage) for stage, column in STAGE_COLUMNS.items())
-    usual = delivered.where(F.col("is_late") == 0).select(F.struct(*medians)).scalar()
-    late = delivered.where(F.col("is_late") == 1).withColumn("usual", usual)
+    punctual = _histogram(delivered.where(F.col("is_late") == 0), STAGE_COLUMNS)
+    median = F.percentile("hours", 0.5, F.col("orders"))
+    usual = punctual.groupBy().pivot("stage", list(STAGES)).agg(median).select(F.struct("*"))
+    late = delivered.where(F.col("is_late") == 1).withColumn("usual", usual.scalar())
 
     excess = {stage: F.col(name) - F.col("usual")[stage] for stage, name in STAGE_COLUMNS.items()}
     worst = F.greatest(*excess.values())
@@ -34,16 +48,9 @@ def blame_late_stages(facts: DataFrame) -> DataFrame:
 def stage_percentiles(facts: DataFrame) -> DataFrame:
     """Mean and percentile hours of each stage and of the whole delivery, by purchase month."""
     columns = {**STAGE_COLUMNS, "total": "total_delivery_hours"}
-    delivered = facts.where(is_delivered() & F.isnotnull("purchase_date")).select(
-        F.trunc("purchase_date", "month").alias("month"),
-        *(F.col(column).alias(stage) for stage, column in columns.items()),
-    )
-    histogram = (
-        delivered.unpivot("month", list(columns), "stage", "hours")
-        .where(F.isnotnull("hours"))
-        .groupBy("month", "stage", "hours")
-        .agg(F.count("*").alias("orders"))
-    )
+    delivered = facts.where(is_delivered() & F.isnotnull("purchase_date"))
+    dated = delivered.withColumn("month", F.trunc("purchase_date", "month"))
+    histogram = _histogram(dated, columns, "month")
     orders = F.col("orders")
     percentiles = F.percentile("hours", list(PERCENTILES.values()), orders)
     return histogram.groupBy(year_month("month").alias("year_month"), "stage").agg(

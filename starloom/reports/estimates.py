@@ -1,6 +1,6 @@
-"""Approximate reports from sketches: summaries of a fixed size that Spark merges across tasks."""
+"""Reports from small summaries that tasks build apart and Spark then merges."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.orders import is_delivered
@@ -19,23 +19,31 @@ from starloom.star.persons import PERSON
 # Sketches with 2^14 slots count distinct values with a standard error of 0.8%.
 SKETCH_LOG_SLOTS = 14
 
-# A percentile's rank is off by at most one part in this many.
-PERCENTILE_ACCURACY = 2_000
-
 # With this many counters a frequent item's count is off by less than 0.04% of all rows. So a cut at
 # 0.15% keeps every id with 0.2% of the rows, and none with less than 0.1%.
 FREQUENT_ITEM_COUNTERS = 10_000
 HEAVY_SHARE = 0.0015
 
+# Every task makes a sketch for each group. They are first merged in this many lanes, so that no
+# single task has to read them all.
+MERGE_LANES = 256
+
+
+def _with_lane(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+
 
 def sketch_customers(facts: DataFrame) -> DataFrame:
     """One HyperLogLog sketch of persons for each purchase month and customer state."""
-    return per_month(
-        facts.where(F.isnotnull(PERSON)),
-        F.count("*").alias("total_orders"),
+    lanes = per_month(
+        _with_lane(facts.where(F.isnotnull(PERSON))),
+        F.count("*").alias("orders"),
         F.hll_sketch_agg(F.xxhash64(PERSON), SKETCH_LOG_SLOTS).alias("sketch"),
-        by=["customer_state"],
-    ).drop("month_start")
+        by=["customer_state", "lane"],
+    )
+    return lanes.groupBy("year_month", "customer_state").agg(
+        F.sum("orders").alias("total_orders"), F.hll_union_agg("sketch").alias("sketch")
+    )
 
 
 def merge_customer_sketches(sketches: DataFrame) -> DataFrame:
@@ -50,45 +58,51 @@ def merge_customer_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def estimate_delivery_percentiles(facts: DataFrame) -> DataFrame:
-    """Percentiles of the hours from purchase to delivery, per customer state and overall."""
+    """Percentiles of the hours from purchase to delivery, per customer state and overall.
+
+    The summary is a histogram of whole hours, which the calendar bounds and which loses nothing.
+    """
     hours = "total_delivery_hours"
-    percentiles = F.percentile_approx(hours, list(PERCENTILES.values()), PERCENTILE_ACCURACY)
-    summary = (
+    histogram = (
         facts.where(is_delivered() & F.isnotnull(hours))
-        .rollup("customer_state")
-        .agg(
-            grouping_label({"state": "customer_state"}),
-            F.count("*").alias("order_count"),
-            *(percentiles[index].alias(name) for index, name in enumerate(PERCENTILES)),
-        )
+        .groupingSets([["customer_state", hours], [hours]], "customer_state", hours)
+        .agg(grouping_label({"state": "customer_state"}), F.count("*").alias("orders"))
+    )
+    group = Window.partitionBy("grouped_by", "customer_state")
+    reached = F.sum("orders").over(group.orderBy(hours)) / F.sum("orders").over(group)
+    percentiles = (
+        F.min(F.when(F.col("reached") >= share, F.col(hours))).alias(name)
+        for name, share in PERCENTILES.items()
+    )
+    return (
+        histogram.withColumn("reached", reached)
+        .groupBy("grouped_by", "customer_state")
+        .agg(F.sum("orders").alias("order_count"), *percentiles)
     )
-    return summary.select("grouped_by", "customer_state", "order_count", *PERCENTILES)
 
 
 def find_heavy_hitters(items: DataFrame) -> DataFrame:
     """The sellers and products on at least `HEAVY_SHARE` of the item rows, in one pass."""
-    # Fewer ids than this can reach the share, so asking for no more of them loses none.
-    most_possible = int(2 / HEAVY_SHARE)
-    summaries = [
-        F.struct(
-            F.lit(kind).alias("kind"),
-            F.count(f"{kind}_id").alias("total_rows"),
-            F.expr(
-                f"approx_top_k({kind}_id, {most_possible}, {FREQUENT_ITEM_COUNTERS})"
-                f" FILTER (WHERE {kind}_id IS NOT NULL)"
-            ).alias("frequent"),
-        )
-        for kind in ("seller", "product")
-    ]
-    return (
-        items.select(F.array(*summaries).alias("summaries"))
-        .select(F.inline("summaries"))
-        .select("kind", F.inline("frequent").alias("id", "approx_rows"), "total_rows")
-        .where(F.col("approx_rows") >= HEAVY_SHARE * F.col("total_rows"))
+    kinds = [F.col(f"{kind}_id").alias(kind) for kind in ("seller", "product")]
+    ids = items.unpivot([], kinds, "kind", "id").where(F.isnotnull("id"))
+    counters = F.lit(FREQUENT_ITEM_COUNTERS)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("id"), counters)
+    lanes = _with_lane(ids).groupBy("kind", "lane")
+    lanes = lanes.agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+    merged = lanes.groupBy("kind").agg(
+        F.sum("rows").alias("total_rows"),
+        F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
     )
+    # Fewer ids than this can reach the share, so asking for no more of them loses none.
+    most_possible = F.lit(int(2 / HEAVY_SHARE))
+    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), most_possible)
+    listed = merged.select("kind", F.inline(frequent).alias("id", "approx_rows"), "total_rows")
+    return listed.where(F.col("approx_rows") >= HEAVY_SHARE * F.col("total_rows"))
 
 
-def estimate_category_overlap(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+def estimate_category_overlap(
+    items: DataFrame, orders: DataFrame, customers: DataFrame
+) -> DataFrame:
     """For each two categories of `items`, the persons who bought in either and in both.
 
     Each category's buyers shrink to one theta sketch. Only sketches are paired, never purchases.
@@ -96,14 +110,17 @@ def estimate_category_overlap(items: DataFrame, orders: DataFrame, customers: Da
     buyers = lookup(orders, customers.where(F.isnotnull(PERSON)), "customer_id", how="inner")
     buyers = buyers.select("order_id", F.xxhash64(PERSON).alias("buyer"))
     sketches = (
-        lookup(items, buyers, "order_id", how="inner")
-        .groupBy("product_category")
+        _with_lane(lookup(items, buyers, "order_id", how="inner"))
+        .groupBy("product_category", "lane")
         .agg(F.theta_sketch_agg("buyer", SKETCH_LOG_SLOTS).alias("sketch"))
+        .groupBy("product_category")
+        .agg(F.theta_union_agg("sketch", SKETCH_LOG_SLOTS).alias("sketch"))
     )
     categories = materialize(sketches.withColumn("catalogue", F.lit(0)), "category_buyers")
+    pairs = tiled_pairs(categories, "catalogue", ["product_category", "sketch"], tile=16)
     either = F.theta_sketch_estimate(F.theta_union("a.sketch", "b.sketch", SKETCH_LOG_SLOTS))
     both = F.theta_sketch_estimate(F.theta_intersection("a.sketch", "b.sketch"))
-    estimates = tiled_pairs(categories, "catalogue", ["product_category", "sketch"], tile=16).select(
+    estimates = pairs.select(
         F.col("a.product_category").alias("category_a"),
         F.col("b.product_category").alias("category_b"),
         either.alias("approx_either"),

@@ -11,7 +11,8 @@ from starloom.functions.orders import APPROVAL, CARRIER, DELIVERY, PURCHASE
 from starloom.reports.reviews import weighted_review, with_scores
 from starloom.sources.raw import open_raw
 from starloom.star.facts import order_facts
-from starloom.star.monthly import measures, on_time_pct, per_month
+from starloom.star.monthly import measures, per_month
+from starloom.star.persons import PERSON
 
 CUBE_AXES = {"year": "purchase_year", "state": "customer_state", "status": "order_status"}
 
@@ -24,14 +25,32 @@ def grouping_label(axes: Mapping[str, str]) -> Column:
 
 
 def build_kpi_cube(facts: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The headline figures for every subset of purchase year, customer state and order status."""
-    orders = with_scores(facts, reviews).withColumn(
-        "purchase_year", F.year("purchase_date").cast("bigint")
+    """The headline figures for every subset of purchase year, customer state and order status.
+
+    A distinct count would shuffle each person once per subset. But most persons fall in a single
+    cell of the cube and can simply be added up, so only the others are counted that way.
+    """
+    year = F.year("purchase_date").cast("bigint")
+    cells = (
+        with_scores(facts.withColumn("purchase_year", year), reviews)
+        .groupBy(PERSON, *CUBE_AXES.values())
+        .agg(
+            *measures("total_orders", "delivered_orders", "gmv"),
+            *(F.sum(name).alias(name) for name in ("is_late", "scores", "score_sum")),
+        )
     )
-    cube = orders.cube(*CUBE_AXES.values()).agg(
+    # A person has at most one row for each cell in this window.
+    cells = cells.withColumn("is_only_cell", F.count("*").over(Window.partitionBy(PERSON)) == 1)
+    person, is_only_cell = F.col(PERSON), F.col("is_only_cell")
+    persons = F.count(F.when(is_only_cell, person))
+    persons += F.count_distinct(F.when(~is_only_cell, person))
+    delivered = F.sum("delivered_orders")
+    cube = cells.cube(*CUBE_AXES.values()).agg(
         grouping_label(CUBE_AXES),
-        *measures("total_orders", "unique_customers", "gmv"),
-        on_time_pct().alias("on_time_pct"),
+        F.sum("total_orders").alias("total_orders"),
+        persons.alias("unique_customers"),
+        F.sum("gmv").alias("gmv"),
+        percent(delivered - F.sum("is_late"), delivered).alias("on_time_pct"),
         weighted_review(),
     )
     return cube.select("grouped_by", *cube.drop("grouped_by").columns)

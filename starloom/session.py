@@ -9,6 +9,8 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from starloom.sources.filesystem import Folder
+
 T = TypeVar("T")
 
 # Adaptive execution splits a join partition that is twice the median size, even where the split
@@ -28,6 +30,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Compressed source data of this size makes a shuffle partition that fits a task's memory.
+SOURCE_BYTES_PER_PARTITION = 256 << 20
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's settings; `settings` add to them or override them."""
@@ -42,6 +47,17 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(name, value)
 
 
+def size_shuffles(spark: SparkSession, source: str) -> None:
+    """Give shuffles enough partitions for `source`, unless the session's owner has set a number.
+
+    Adaptive execution merges them again wherever a job shuffles less.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is None:
+        needed = Folder(spark, source).size() // SOURCE_BYTES_PER_PARTITION + 1
+        spark.conf.set(setting, max(needed, spark.sparkContext.defaultParallelism))
+
+
 def shared_path(spark: SparkSession, name: str) -> str:
     """Return an unused path in the shared folder that `spark.checkpoint.dir` names."""
     context = spark.sparkContext
@@ -58,10 +74,11 @@ def materialize(rows: DataFrame, name: str, partition_by: str | None = None) ->
     """Write `rows` to the shared folder and read them back.
 
     The copy has no lineage, outlives any executor, and has a known size that Spark checks before
-    it broadcasts it.
+    it broadcasts it. It lies in a new folder, which is removed when the application ends.
     """
     path = shared_path(rows.sparkSession, name)
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
+    Folder(rows.sparkSession, path).remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -31,7 +31,8 @@ def surviving_orders(changes: DataFrame) -> DataFrame:
     return changes.where(~F.col("is_deleted")).select(*schemas.ORDERS.columns)
 
 
-def apply_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
-    """`orders` after `changes`, one per order, have added, replaced or deleted rows."""
-    untouched = orders.join(changes.select("order_id"), "order_id", "left_anti")
-    return untouched.select(*schemas.ORDERS.columns).unionByName(surviving_orders(changes))
+def apply_changes(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """`orders` after `updates` have added, replaced or deleted rows."""
+    untouched = orders.join(updates.select("order_id").distinct(), "order_id", "left_anti")
+    changed = surviving_orders(latest_updates(updates))
+    return untouched.select(*schemas.ORDERS.columns).unionByName(changed)

@@ -22,6 +22,11 @@ class Folder:
         """The number of names in the folder's absolute path."""
         return self._root.depth()
 
+    def size(self) -> int:
+        """The bytes in all files below the folder, or below all folders that its pattern matches."""
+        matches = self._files.globStatus(self._root) or []
+        return sum(self._files.getContentSummary(found.getPath()).getLength() for found in matches)
+
     def holds(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""
         return self._files.exists(self._child(name))
@@ -54,6 +59,10 @@ class Folder:
         if self.holds(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"Another writer has published {self._child(name).toString()}.")
 
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for one that this run made."""
+        self._files.deleteOnExit(self._root)
+
     def _child(self, name: str):
         return self._new_path(self._root, name)
 

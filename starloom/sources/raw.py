@@ -21,9 +21,13 @@ def _table(export: Export) -> property:
 
 @dataclass(frozen=True)
 class RawTables:
-    """The raw tables by name. A table is opened, with `read`, only when a job asks for it."""
+    """The raw tables by name. A table is opened, with `read`, only when a job asks for it.
+
+    Exported orders are unique, but in those loaded from files `orders_repeat`.
+    """
 
     read: Callable[[Export], DataFrame]
+    orders_repeat: bool = False
 
     orders = _table(schemas.ORDERS)
     customers = _table(schemas.CUSTOMERS)

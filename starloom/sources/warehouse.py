@@ -115,6 +115,13 @@ class Table:
         latest = self.commit()
         self._amend(latest, latest.label, folders=self._write(self.read()), upserts=[])
 
+    def unused_folders(self) -> list[str]:
+        """The folders that only earlier versions or stopped writes need, for an owner to clear out."""
+        latest = self.commit()
+        used = {folder.split("/")[1] for folder in latest.folders + latest.upserts}
+        names = self._folder.matching("data/*")
+        return [f"{self.path}/data/{name}" for name in names if name not in used]
+
     def _write(self, rows: DataFrame) -> list[str]:
         folder = _new_folder()
         rows.write.parquet(f"{self.path}/{folder}")

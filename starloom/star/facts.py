@@ -21,22 +21,27 @@ def order_facts(
     reviews: DataFrame | None = None,
     payments: DataFrame | None = None,
     items: DataFrame | None = None,
+    orders_repeat: bool = False,
 ) -> DataFrame:
     """The order fact, or that part of it which the given tables supply.
 
     There is one row per kept order, with its delivery timings. The measures of reviews, payments
     and items are null for an order that has none. `is_late` is 0 for an order that was never
     delivered, so a rate of punctuality has to count delivered orders only.
+
+    If `orders_repeat`, each copy of an order gets its row, and many copies are spread over tasks.
     """
     facts = orders.select(*schemas.ORDERS.columns).where(is_kept())
     if customers is not None:
         order_columns = facts.columns[1:]
         facts = lookup(facts, customers, "customer_id")
         facts = facts.select("order_id", *CUSTOMER_COLUMNS, *order_columns)
-    # Each rollup leaves its shuffle partitioned by order, so these joins share one more shuffle.
     details = ((reviews, roll_up_reviews), (payments, roll_up_payments), (items, roll_up_items))
     for rows, roll_up in details:
-        if rows is not None:
+        if rows is not None and orders_repeat:
+            facts = lookup(facts, roll_up(rows), "order_id")
+        elif rows is not None:
+            # Each rollup leaves its shuffle partitioned by order, so these joins need just one more.
             facts = facts.join(roll_up(rows), "order_id", "left")
     return _with_timings(facts.drop("customer_id"))
 
@@ -58,6 +63,7 @@ def build_fact_orders(raw: RawTables) -> DataFrame:
         reviews=raw.reviews,
         payments=raw.payments,
         items=raw.items,
+        orders_repeat=raw.orders_repeat,
     )
 
 

@@ -116,10 +116,16 @@ def agg_order_monthly(spark: SparkSession, source: str, target: str | None = Non
     return stored.orderBy("month_start")
 
 
-def mom_revenue_growth(spark: SparkSession, source: str) -> DataFrame:
-    """Report month-over-month growth in GMV and orders, or why there is none to report."""
-    raw = open_raw(spark, source)
-    monthly = per_month(order_facts(raw.orders, items=raw.items), *measures(*SALES_MEASURES))
+def mom_revenue_growth(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Report month-over-month growth in GMV and orders, or why there is none to report.
+
+    It reads the monthly aggregate in `target`, or without one works it out. No table is changed.
+    """
+    if target:
+        monthly = Warehouse(spark, target).table("agg_order_monthly").read()
+    else:
+        raw = open_raw(spark, source)
+        monthly = per_month(order_facts(raw.orders, items=raw.items), *measures(*SALES_MEASURES))
     return month_over_month(monthly).orderBy("month_start")
 
 

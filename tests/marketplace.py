@@ -16,7 +16,7 @@ from tests.support import at
 
 ORDERS = 900
 STATUSES = ["delivered"] * 12 + ["canceled", "unavailable", "shipped", "Delivered", " delivered", ""]
-CITIES = ["Vila Azul", "VILA  AZUL ", "São Luar", "São Luar", "sao\tluar", "", " ", "\U0001f3d9"]
+CITIES = ["Vila Azul", "VILA  AZUL ", "São Luar", "Sa\u0303o Luar", "sao\tluar", "", " ", "\U0001f3d9"]
 STATES = ["AA", "BB", "CC", "aa", ""]
 CATEGORIES = ["casa", "Casa", "casa ", "", "jogos", "livros", "moda", "unknown"]
 TRANSLATIONS = [
@@ -205,7 +205,7 @@ def _csv_text(dice: Dice, columns: list[str], rows: list[dict]) -> str:
         line = io.StringIO()
         csv.writer(line, quoting=quoting).writerow(record)
         lines.append(line.getvalue().removesuffix("\r\n"))
-    return dice.choice(["", "﻿"]) + line_end.join(lines) + dice.choice(["", line_end])
+    return dice.choice(["", "\ufeff"]) + line_end.join(lines) + dice.choice(["", line_end])
 
 
 def _csv_cell(dice: Dice, value) -> str:

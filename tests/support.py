@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom import crosscheck
@@ -115,7 +116,7 @@ def settings(spark: SparkSession, chosen: Mapping[str, str]):
 
 
 @contextmanager
-def stopping_at(monkeypatch, table: str):
+def stopping_at(table: str):
     """Make a job stop after it has written a table's files, but before it commits them."""
     publish = Folder.publish_text
 
@@ -124,7 +125,7 @@ def stopping_at(monkeypatch, table: str):
             raise InterruptedError("stopped on purpose")
         publish(folder, name, text)
 
-    with monkeypatch.context() as patch:
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(Folder, "publish_text", interrupted)
         yield
 

@@ -11,7 +11,7 @@ import pytest
 
 from starloom.functions.csv import NULL_MARKS
 from starloom.ingest.inspection import infer_csv_schemas, landing_file_audit
-from starloom.ingest.text_tables import load_csv_folders
+from starloom.ingest.text_tables import load_csv_folders, load_detected_tables
 from starloom.ingest.typed_tables import load_orders_validated, load_report, load_reviews_text
 from starloom.plans.rebuild import csv_to_growth_report
 from starloom.sources import landing
@@ -22,6 +22,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     at,
+    by,
     read_source,
     settings,
     write_source,
@@ -140,6 +141,20 @@ def test_types_are_inferred_from_all_cells(spark, source):
     assert sorted(infer_csv_schemas(spark, source).collect()) == sorted(expected)
 
 
+def test_detected_types_lose_no_cell(spark, spread_out, sample, tmp_path):
+    report = by("table_name", load_detected_tables(spark, sample, tmp_path))
+    assert "customer_zip_code_prefix string" in report["customers"]["column_types"]
+    seen = set()
+    for stem, files in loadable_files(sample).items():
+        stored = Warehouse(spark, tmp_path).table(f"raw_{stem}").read()
+        assert report[stem]["column_types"] == ", ".join(sorted(map(" ".join, stored.dtypes)))
+        rows = (row for file in files for row in file.rows)
+        expected = [{name: typed(row.get(name), kind) for name, kind in stored.dtypes} for row in rows]
+        assert_same_rows(stored, expected)
+        seen |= {kind for _, kind in stored.dtypes}
+    assert seen == {"string", "bigint", "double", "timestamp"}
+
+
 def test_audit_compares_headers_with_the_declared_columns(spark, source):
     landed = read_source(source)["landing_files"]
     expected = {file["file_id"]: (None, "skipped", None, None) for file in landed}

@@ -44,9 +44,9 @@ def test_missing_columns_are_reported_before_any_write(spark, tmp_path):
     assert not (tmp_path / "target").exists()
 
 
-def test_a_restarted_refresh_writes_only_what_is_missing(spark, odd_source, tmp_path, monkeypatch):
+def test_a_restarted_refresh_writes_only_what_is_missing(spark, odd_source, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
-    with stopping_at(monkeypatch, "fact_orders"), pytest.raises(InterruptedError):
+    with stopping_at("fact_orders"):
         full_refresh(spark, odd_source, tmp_path, run_id="monday")
     assert set(STAR_TABLES) - set(warehouse.table_names()) == {"fact_orders", "agg_order_monthly"}
 
@@ -57,11 +57,11 @@ def test_a_restarted_refresh_writes_only_what_is_missing(spark, odd_source, tmp_
         assert_matches_sql(warehouse.table(name).read(), name, odd_source)
 
 
-def test_a_restarted_flow_from_files_ends_with_the_same_tables(spark, odd_source, tmp_path, monkeypatch):
+def test_a_restarted_flow_from_files_ends_with_the_same_tables(spark, odd_source, tmp_path):
     smooth, bumpy = Warehouse(spark, tmp_path / "smooth"), Warehouse(spark, tmp_path / "bumpy")
     csv_to_growth_report(spark, odd_source, smooth.path)
     for table in ("raw_order_items", "agg_order_monthly"):
-        with stopping_at(monkeypatch, table), pytest.raises(InterruptedError):
+        with stopping_at(table):
             csv_to_growth_report(spark, odd_source, bumpy.path, run_id="monday")
     csv_to_growth_report(spark, odd_source, bumpy.path, run_id="monday")
     assert set(bumpy.table_names()) == set(smooth.table_names()) > set(STAR_TABLES)
@@ -76,14 +76,18 @@ def test_a_growing_feed_and_a_stop_end_in_the_rebuilt_table(spark, rebuilt, tmp_
     source = write_source(tmp_path / "source", **(tables | {"order_updates": feed[:200]}))
     job(spark, source, target)
     add_file(tmp_path / "source", "order_updates", feed[200:])
-    with stopping_at(monkeypatch, table), pytest.raises(InterruptedError):
+    with stopping_at(table):
         job(spark, source, target)
+    stored, versions = Warehouse(spark, target).table(table), set()
     for _ in range(2):
         assert_matches_sql(job(spark, source, target), job.__name__, source)
-        assert_same_rows(Warehouse(spark, target).table(table).read(), rebuilt.table(table).read())
+        assert_same_rows(stored.read(), rebuilt.table(table).read())
+        versions.add(stored.version())
+    assert len(versions) == 1
 
 
 def test_incremental_jobs_carry_on_from_a_full_refresh(spark, odd_source, rebuilt, tmp_path):
+    incremental.restate_monthly(spark, odd_source, tmp_path)
     full_refresh(spark, odd_source, tmp_path)
     for table, job in INCREMENTAL_JOBS.items():
         job(spark, odd_source, tmp_path)

@@ -3,10 +3,9 @@
 import random
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
-from starloom.ingest.text_tables import load_csv_folders
 from starloom.functions.orders import ESTIMATE, PURCHASE
+from starloom.ingest.text_tables import load_csv_folders
 from starloom.jobs import JOBS
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.files import stream_csv_ingest
@@ -34,7 +33,7 @@ def forget_last_batch(target) -> None:
         note.unlink()
 
 
-def run_with_mishaps(spark, job, streamed, last_table, folder, monkeypatch):
+def run_with_mishaps(spark, job, streamed, last_table, folder):
     """Feed the job three shuffled batches: the second stops midway, and the third is replayed."""
     tables, source, target = odd_tables(), folder / "source", folder / "target"
     arriving = {name: random.Random(0).sample(tables[name], len(tables[name])) for name in streamed}
@@ -43,7 +42,7 @@ def run_with_mishaps(spark, job, streamed, last_table, folder, monkeypatch):
 
     for name, rows in arriving.items():
         add_file(source, name, rows[1::3])
-    with stopping_at(monkeypatch, last_table), pytest.raises(StreamingQueryException):
+    with stopping_at(last_table):
         job(spark, str(source), target)
 
     for name, rows in arriving.items():
@@ -55,13 +54,13 @@ def run_with_mishaps(spark, job, streamed, last_table, folder, monkeypatch):
 
 @pytest.mark.parametrize("job", STREAMS)
 def test_shuffled_batches_a_stop_and_a_replay(spark, odd_source, tmp_path, monkeypatch, job):
-    result = run_with_mishaps(spark, JOBS[job], *STREAMS[job], tmp_path, monkeypatch)
+    result = run_with_mishaps(spark, JOBS[job], *STREAMS[job], tmp_path)
     assert_matches_sql(result, job, odd_source)
 
 
-def test_each_landed_file_is_appended_exactly_once(spark, odd_source, tmp_path, monkeypatch):
+def test_each_landed_file_is_appended_exactly_once(spark, odd_source, tmp_path):
     job = stream_csv_ingest
-    loaded = run_with_mishaps(spark, job, ["landing_files"], "loaded_files", tmp_path, monkeypatch)
+    loaded = run_with_mishaps(spark, job, ["landing_files"], "loaded_files", tmp_path)
     assert_same_rows(loaded, stream_csv_ingest(spark, odd_source))
     streamed, whole = Warehouse(spark, tmp_path / "target"), Warehouse(spark, tmp_path / "whole")
     load_csv_folders(spark, odd_source, whole.path)

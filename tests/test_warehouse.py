@@ -23,16 +23,25 @@ def contents(table) -> list:
     return sorted(map(tuple, table.read().collect()), key=str)
 
 
-def test_a_write_that_fails_or_stops_leaves_the_old_rows(warehouse, frame, monkeypatch):
+def test_a_write_that_fails_or_stops_leaves_the_old_rows(warehouse, frame):
     table = warehouse.table("t")
     table.replace(frame(("old", 1)))
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         table.replace(frame(("a", 1), ("b", 0)).withColumn("value", 1 / F.col("value")))
-    with stopping_at(monkeypatch, "t"), pytest.raises(InterruptedError):
+    with stopping_at("t"):
         table.replace(frame(("new", 2)))
     assert contents(table) == [("old", 1)]
 
 
+def test_folders_that_the_latest_version_reads_are_never_called_unused(warehouse, frame):
+    table = warehouse.partitioned_table("t", F.col("key"))
+    table.replace(frame(("a", 1)))
+    (stale,) = table.commit().folders
+    table.replace(frame(("a", 1), ("b", 2)))
+    table.replace_partitions({"b"}, frame(("b", 3)))
+    assert table.unused_folders() == [f"{table.path}/{stale.removesuffix('/part=a')}"]
+
+
 def test_a_reader_keeps_the_version_that_it_opened(warehouse, frame):
     opened = warehouse.publish("t", frame(("old", 1)))
     assert warehouse.publish("t", frame(("new", 2))).collect() == [("new", 2)]
