@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from starloom.functions import csv
 from starloom.ingest.staging import has_surplus_fields
-from starloom.operators.joins import union_all
-from starloom.sources.landing import Landing, open_landing
+from starloom.sources.landing import open_landing
 from starloom.sources.schemas import RAW_EXPORTS
 
 # A leading zero marks a code, such as a zip prefix, which a number type would mangle.
 INTEGER = r"-?(?:0|[1-9][0-9]{0,17})"
 
+CELL_KINDS = ("integer", "decimal", "timestamp")
+
 
 def audit_files(files: DataFrame) -> DataFrame:
     """A verdict on each file's name and header, with the columns that it lacks or adds."""
@@ -38,23 +39,20 @@ def audit_files(files: DataFrame) -> DataFrame:
     )
 
 
-def infer_types(landing: Landing) -> DataFrame:
+def infer_types(records: DataFrame) -> DataFrame:
     """The narrowest type that fits all filled cells of each column, with the counts behind it."""
+    named_cells = F.inline(F.arrays_zip("header", "cells")).alias("column_name", "cell")
+    cells = records.where(~has_surplus_fields()).select("table_name", "is_header", named_cells)
     cell = F.col("cell")
-    cells = landing.records.where(~has_surplus_fields()).select(
-        "table_name", F.inline(F.arrays_zip("header", "cells")).alias("column_name", "cell")
-    )
-    # The headers alone keep the columns of tables without records in the result.
-    columns = landing.files.select("table_name", F.explode("header").alias("column_name"))
     kind = (
-        F.when(csv.filled(cell).isNull(), None)
+        F.when(F.col("is_header") | csv.filled(cell).isNull(), None)
         .when(cell.rlike(rf"\A{INTEGER}\z"), "integer")
         .when(cell.rlike(rf"\A{INTEGER}\.[0-9]++\z"), "decimal")
         .when(csv.parsed(cell, "timestamp").isNotNull(), "timestamp")
         .otherwise("text")
     )
     filled = F.count("kind")
-    count = {name: F.count_if(F.col("kind") == name) for name in ("integer", "decimal", "timestamp")}
+    count = {name: F.count_if(F.col("kind") == name) for name in CELL_KINDS}
     inferred_type = (
         F.when(filled == 0, "string")
         .when(filled == count["integer"], "bigint")
@@ -62,14 +60,11 @@ def infer_types(landing: Landing) -> DataFrame:
         .when(filled == count["timestamp"], "timestamp")
         .otherwise("string")
     )
-    return (
-        union_all([cells.withColumn("kind", kind), columns])
-        .groupBy("table_name", "column_name")
-        .agg(
-            inferred_type.alias("inferred_type"),
-            filled.alias("filled_cells"),
-            *(cells_of_kind.alias(f"{name}_cells") for name, cells_of_kind in count.items()),
-        )
+    columns = cells.withColumn("kind", kind).groupBy("table_name", "column_name")
+    return columns.agg(
+        inferred_type.alias("inferred_type"),
+        filled.alias("filled_cells"),
+        *(count[name].alias(f"{name}_cells") for name in CELL_KINDS),
     )
 
 
@@ -80,4 +75,4 @@ def landing_file_audit(spark: SparkSession, source: str) -> DataFrame:
 
 def infer_csv_schemas(spark: SparkSession, source: str) -> DataFrame:
     """Detect the type of each landed column from all of its cells, not from a sample."""
-    return infer_types(open_landing(spark, source))
+    return infer_types(open_landing(spark, source).records)

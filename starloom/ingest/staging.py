@@ -1,4 +1,4 @@
-"""What all loads share: records are parsed once, judged, and stored by table."""
+"""What all loads share: files are read once, and their records are judged and stored by table."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,25 +13,31 @@ def has_surplus_fields() -> Column:
     return F.size("cells") > F.size("header")
 
 
-def stage(records: DataFrame, reject_reason: Column) -> DataFrame:
-    """Store the records with their `reject_reason`, so that each table's load reads only its own."""
-    judged = records.withColumn("reject_reason", reject_reason)
+def is_accepted() -> Column:
+    """Whether a staged record is to be loaded."""
+    return ~F.col("is_header") & F.isnull("reject_reason")
+
+
+def stage(records: DataFrame, other_fault: Column | None = None) -> DataFrame:
+    """Store the records with their `reject_reason`, so that a table's load reads just its own."""
+    fault = F.when(has_surplus_fields(), "surplus_fields").otherwise(other_fault)
+    judged = records.withColumn("reject_reason", F.when(~F.col("is_header"), fault))
     return materialize(judged, "landed_records", partition_by="table_name")
 
 
 def accepted(staged: DataFrame, stem: str) -> DataFrame:
     """The good records of one table."""
-    return staged.where((F.col("table_name") == stem) & F.isnull("reject_reason"))
+    return staged.where((F.col("table_name") == stem) & is_accepted())
 
 
 def rejected(staged: DataFrame) -> DataFrame:
     """The bad records, each with its file, its reason, and its header and cells as they came."""
-    return staged.where(F.isnotnull("reject_reason"))
+    return staged.where(F.isnotnull("reject_reason")).drop("is_header")
 
 
 def outcome_counts() -> list[Column]:
-    """Aggregates: `rows_loaded` and `rows_rejected`. Rows that stand for files count as neither."""
+    """Aggregates over staged records: `rows_loaded` and `rows_rejected`."""
     return [
-        (F.count("cells") - F.count("reject_reason")).alias("rows_loaded"),
+        F.count_if(is_accepted()).alias("rows_loaded"),
         F.count("reject_reason").alias("rows_rejected"),
     ]

@@ -11,23 +11,15 @@ from starloom.functions import csv
 from starloom.functions.measures import or_zero
 from starloom.ingest import staging
 from starloom.ingest.inspection import infer_types
-from starloom.operators.joins import union_all
 from starloom.session import materialize, run_together
-from starloom.sources.landing import Landing, open_landing
+from starloom.sources.landing import open_landing
 from starloom.sources.schemas import RAW_PREFIX
 from starloom.sources.warehouse import Table, Warehouse
 
-Write = Callable[[Table, DataFrame], None]
 
-
-def _header_names(files: DataFrame) -> DataFrame:
-    loadable = files.where(F.isnotnull("table_name"))
-    return loadable.select("table_name", F.posexplode("header").alias("place", "name"))
-
-
-def table_layouts(files: DataFrame) -> dict[str, list[str]]:
-    """Each table that the loadable files name, with all names in their headers, leftmost first."""
-    names = _header_names(files).groupBy("table_name", "name").agg(F.avg("place").alias("place"))
+def table_layouts(staged: DataFrame) -> dict[str, list[str]]:
+    """Each table that the staged files name, with all names in their headers, leftmost first."""
+    names = _header_names(staged).groupBy("table_name", "name").agg(F.avg("place").alias("place"))
     layouts: dict[str, list[str]] = {}
     for stem, _, name in sorted(names.select("table_name", "place", "name").collect()):
         layouts.setdefault(stem, []).append(name)
@@ -47,19 +39,18 @@ def column_names(header_names: Sequence[str], existing: Sequence[str] = ()) -> d
     return columns
 
 
-def load_text_tables(
-    landing: Landing,
+def write_tables(
+    staged: DataFrame,
     warehouse: Warehouse,
-    write: Write,
+    write: Callable[[Table, DataFrame], None],
     types: Mapping[tuple[str, str], str] | None = None,
-) -> DataFrame:
-    """`write` each stem's records to its raw table and surplus ones to the quarantine.
+) -> None:
+    """`write` each stem's good records to its raw table, and the others to the quarantine.
 
     Columns are text, unless `types` gives each stem and header name a type that all its cells fit.
-    File names and headers are settled before anything is written. Returns the staged records.
+    All file names and headers are settled before any table is written.
     """
-    layouts = table_layouts(landing.files)
-    staged = staging.stage(landing.records, F.when(staging.has_surplus_fields(), "surplus_fields"))
+    layouts = table_layouts(staged)
 
     def cell(stem: str, name: str) -> Column:
         text = csv.filled(csv.cell_named(name))
@@ -73,45 +64,47 @@ def load_text_tables(
 
     set_aside = partial(write, warehouse.table(staging.QUARANTINE), staging.rejected(staged))
     run_together(warehouse.spark, [set_aside, *(partial(load, stem) for stem in layouts)])
-    return staged
 
 
-def report_tables(files: DataFrame, staged: DataFrame) -> DataFrame:
+def report_tables(staged: DataFrame) -> DataFrame:
     """Per table, its files and columns, the rows that were loaded and rejected, and its nulls."""
+    widths = _header_names(staged).groupBy("table_name")
+    widths = widths.agg(F.count_distinct("name").alias("column_count"))
     filled_cells = F.size(F.filter("cells", lambda cell: csv.filled(cell).isNotNull()))
-    outcomes = staged.groupBy("table_name").agg(
+    counts = staged.groupBy("table_name").agg(
+        F.count_if("is_header").alias("file_count"),
         *staging.outcome_counts(),
-        F.sum(F.when(F.isnull("reject_reason"), filled_cells)).alias("filled_cells"),
+        or_zero(F.sum(F.when(staging.is_accepted(), filled_cells))).alias("filled_cells"),
     )
-    columns = F.count_distinct("name")
-    loaded, rejected, filled = (or_zero(F.sum(name)) for name in outcomes.columns[1:])
-    return (
-        union_all([_header_names(files), outcomes])
-        .groupBy("table_name")
-        .agg(
-            F.count_if(F.col("place") == 0).alias("file_count"),
-            columns.alias("column_count"),
-            loaded.alias("rows_loaded"),
-            rejected.alias("rows_rejected"),
-            (loaded * columns - filled).alias("null_cells"),
-        )
+    null_cells = F.col("rows_loaded") * F.col("column_count") - F.col("filled_cells")
+    return counts.join(widths, "table_name").select(
+        "table_name",
+        "file_count",
+        "column_count",
+        "rows_loaded",
+        "rows_rejected",
+        null_cells.alias("null_cells"),
     )
 
 
+def _header_names(staged: DataFrame) -> DataFrame:
+    headers = staged.where("is_header")
+    return headers.select("table_name", F.posexplode("header").alias("place", "name"))
+
+
 def load_csv_folders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replace one raw table per file name with the landed records, and report what was loaded."""
-    landing = open_landing(spark, source)
-    staged = load_text_tables(landing, Warehouse(spark, target), Table.replace)
-    return report_tables(landing.files, staged)
+    staged = staging.stage(open_landing(spark, source).records)
+    write_tables(staged, Warehouse(spark, target), Table.replace)
+    return report_tables(staged)
 
 
 def load_detected_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load one raw table per file name with the column types that its cells show, and report them."""
-    landing = open_landing(spark, source)
-    detected = materialize(infer_types(landing), "detected_types")
+    """Load one raw table per file name with the types that its cells show, and report them."""
+    staged = staging.stage(open_landing(spark, source).records)
+    detected = materialize(infer_types(staged), "detected_types")
     types = {(row.table_name, row.column_name): row.inferred_type for row in detected.collect()}
-    staged = load_text_tables(landing, Warehouse(spark, target), Table.replace, types)
+    write_tables(staged, Warehouse(spark, target), Table.replace, types)
     columns = F.sort_array(F.collect_list(F.concat_ws(" ", "column_name", "inferred_type")))
     schemas = detected.groupBy("table_name").agg(F.array_join(columns, ", ").alias("column_types"))
-    report = materialize(report_tables(landing.files, staged), "load_report")
-    return report.join(schemas, "table_name")
+    return staged.groupBy("table_name").agg(*staging.outcome_counts()).join(schemas, "table_name")

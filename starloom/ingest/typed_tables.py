@@ -29,17 +29,16 @@ def typed_columns(export: Export) -> list[Column]:
     ]
 
 
-def reject_reason(export: Export) -> Column:
-    """The first thing that is wrong with a record, or null."""
-    reason = F.when(staging.has_surplus_fields(), "surplus_fields")
+def first_fault(export: Export) -> Column:
+    """The first way in which a record's cells break its declared schema, or null."""
+    faults = {}
     if export.required:
-        is_missing = csv.filled(csv.cell_named(export.required)).isNull()
-        reason = reason.when(is_missing, f"missing_{export.required}")
-    for sql_type, problem in STRICT_TYPES.items():
+        faults[f"missing_{export.required}"] = csv.filled(csv.cell_named(export.required)).isNull()
+    for sql_type, fault in STRICT_TYPES.items():
         names = [name for name, declared in export.columns.items() if declared == sql_type]
         if names:
-            reason = reason.when(_any_unreadable(names, sql_type), problem)
-    return reason
+            faults[fault] = _any_unreadable(names, sql_type)
+    return F.coalesce(*(F.when(applies, fault) for fault, applies in faults.items()), F.lit(None))
 
 
 def _any_unreadable(names: Sequence[str], sql_type: str) -> Column:
@@ -61,8 +60,8 @@ def load_typed_tables(
         return
     stems = [export.stem for export in exports]
     table_name = F.col("table_name")
-    reasons = (F.when(table_name == export.stem, reject_reason(export)) for export in exports)
-    staged = staging.stage(landing.records.where(table_name.isin(stems)), F.coalesce(*reasons))
+    faults = (F.when(table_name == export.stem, first_fault(export)) for export in exports)
+    staged = staging.stage(landing.records.where(table_name.isin(stems)), F.coalesce(*faults))
 
     def load(export: Export) -> None:
         rows = staging.accepted(staged, export.stem).select("file_id", *typed_columns(export))
@@ -71,13 +70,15 @@ def load_typed_tables(
     set_aside = partial(warehouse.table(staging.QUARANTINE).replace, staging.rejected(staged))
     run_together(warehouse.spark, [set_aside, *(partial(load, export) for export in exports)])
 
-    tables = warehouse.spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(stems)).alias("table_name"))
+    # A table that no file names is reported too.
+    one_row = warehouse.spark.range(0, 1, numPartitions=1)
+    tables = one_row.select(F.explode(F.lit(stems)).alias("table_name"))
     counts = union_all([staged, tables]).groupBy("table_name").agg(*staging.outcome_counts())
     report.replace(counts, run_id)
 
 
 def load_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load all declared raw tables from the landed files, and count each one's good and bad rows."""
+    """Load all declared raw tables from the landed files, and count their good and bad rows."""
     warehouse = Warehouse(spark, target)
     load_typed_tables(open_landing(spark, source), warehouse, RAW_EXPORTS)
     return warehouse.table(LOAD_REPORT).read()
@@ -101,8 +102,8 @@ def load_reviews_text(spark: SparkSession, source: str, target: str | None = Non
 
     The text is what matters here, so a bad score or time becomes null and the review stays.
     """
-    records = open_landing(spark, source).records
-    readable = records.where((F.col("table_name") == REVIEWS.stem) & ~staging.has_surplus_fields())
+    records = open_landing(spark, source).records.where(F.col("table_name") == REVIEWS.stem)
+    readable = records.where(~F.col("is_header") & ~staging.has_surplus_fields())
     reviews = readable.select("file_id", *typed_columns(REVIEWS))
     stored = Warehouse(spark, target).publish(REVIEWS.name, reviews)
     return stored.drop("review_creation_date", "review_answer_timestamp")

@@ -13,7 +13,7 @@ from starloom.models import (
     repurchase,
     review_risk,
 )
-from starloom.plans import incremental, order_merge, rebuild
+from starloom.plans import dashboard, incremental, order_merge, rebuild
 from starloom.quality import attributes, orders, tables
 from starloom.reports import (
     customers,
@@ -58,6 +58,7 @@ JOBS_BY_AREA = {
     "Refreshing": (
         rebuild.full_refresh,
         rebuild.csv_to_growth_report,
+        dashboard.dashboard_refresh,
         order_merge.upsert_orders,
         incremental.incremental_fact_orders,
         incremental.restate_monthly,

@@ -33,18 +33,13 @@ class Step:
 
 def assign(points: DataFrame, centres: list[Point]) -> DataFrame:
     """Add the index of each point's nearest `centre`, and the squared distance `gap` to it."""
-    # As one constant array the centres stay out of the generated code, which is then reused.
-    flat = F.split(F.lit(" ".join(repr(value) for centre in centres for value in centre)), " ")
-    offers = ", ".join(
-        f"named_struct('gap', pow(lat - _centres[{2 * i}], 2) + pow(lng - _centres[{2 * i + 1}], 2),"
-        f" 'centre', {i})"
-        for i in range(len(centres))
-    )
-    return (
-        points.withColumn("_centres", flat.cast("array<double>"))
-        .withColumn("_best", F.expr(f"array_min(array({offers}))"))
-        .select(*points.columns, "_best.*")
-    )
+    offers = []
+    for index, (lat, lng) in enumerate(centres):
+        north, east = F.col("lat") - lat, F.col("lng") - lng
+        gap = north * north + east * east
+        offers.append(F.struct(gap.alias("gap"), F.lit(index).alias("centre")))
+    nearest = points.withColumn("nearest", F.array_min(F.array(*offers)))
+    return nearest.select(*points.columns, "nearest.*")
 
 
 def weighted_kmeans(points: DataFrame, start: list[Point]) -> list[Point]:
@@ -59,14 +54,19 @@ def weighted_kmeans(points: DataFrame, start: list[Point]) -> list[Point]:
     return sorted(step.centres)
 
 
+def _mean_point() -> list[Column]:
+    """Aggregates: the weighted mean `lat` and `lng`, rounded so that row order can't show."""
+    return [
+        F.round(F.sum(F.col("weight") * F.col(axis)) / F.sum("weight"), 9).alias(axis)
+        for axis in ("lat", "lng")
+    ]
+
+
 def _step(points: DataFrame, centres: list[Point]) -> Step:
     """One pass of Lloyd's algorithm over all points; one row per centre is collected."""
-    weight = F.col("weight")
-    summaries = assign(points, centres).groupBy("centre").agg(
-        *((F.sum(weight * F.col(axis)) / F.sum(weight)).alias(axis) for axis in ("lat", "lng")),
-        F.sum(weight * F.col("gap")).alias("cost"),
-        F.max(F.struct("gap", "lat", "lng")).alias("farthest"),
-    )
+    cost = F.sum(F.col("weight") * F.col("gap")).alias("cost")
+    farthest = F.max(F.struct("gap", "lat", "lng")).alias("farthest")
+    summaries = assign(points, centres).groupBy("centre").agg(*_mean_point(), cost, farthest)
     clusters = sorted(summaries.collect())
     improved = [(cluster.lat, cluster.lng) for cluster in clusters]
     settled = len(improved) == len(centres) and max(map(math.dist, centres, improved)) <= TOLERANCE
@@ -80,12 +80,8 @@ def _seeds_from_grid(points: DataFrame, k: int) -> list[list[Point]]:
     """The best of several quick clusterings of a coarse summary, if that has enough cells."""
     span = F.greatest(F.max("lat") - F.min("lat"), F.max("lng") - F.min("lng"))
     edge = (points.select(span).first()[0] or 1.0) / (GRID - 1)
-    weight = F.col("weight")
-    summary = points.groupBy(F.floor(F.col("lat") / edge), F.floor(F.col("lng") / edge)).agg(
-        *(F.round(F.sum(weight * F.col(axis)) / F.sum(weight), 9) for axis in ("lat", "lng")),
-        F.sum(weight),
-    )
-    cells = np.array(sorted(summary.collect()), dtype=float)
+    grid = points.groupBy(F.floor(F.col("lat") / edge), F.floor(F.col("lng") / edge))
+    cells = np.array(sorted(grid.agg(*_mean_point(), F.sum("weight")).collect()), dtype=float)
     places, weights = cells[:, 2:4], cells[:, 4]
     if len(np.unique(places, axis=0)) <= k:
         return []

@@ -4,7 +4,7 @@ Each table is swapped in by one commit, so a stop leaves it old or new but never
 rerun simply ends with the same tables. A rerun under the same `run_id` also skips finished tables.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,8 +86,8 @@ def rebuild_star(raw: RawTables, warehouse: Warehouse, run_id: str | None = None
     run_together(warehouse.spark, [store_order_tables, *(partial(store, *step) for step in others)])
 
 
-def manifest(warehouse: Warehouse) -> DataFrame:
-    """The rows and the total value of each stored table of the star schema."""
+def manifest(warehouse: Warehouse, tables: Mapping[str, str | None]) -> DataFrame:
+    """The number of rows in some stored tables, and the total of the column given for each."""
     return union_all(
         warehouse.table(name)
         .read()
@@ -96,7 +96,7 @@ def manifest(warehouse: Warehouse) -> DataFrame:
             F.count("*").alias("row_count"),
             (F.sum(value) if value else F.lit(None).cast("double")).alias("value_total"),
         )
-        for name, value in STAR_TABLES.items()
+        for name, value in tables.items()
     )
 
 
@@ -124,7 +124,7 @@ def full_refresh(
     check_raw_columns(spark, source)
     warehouse = Warehouse(spark, target)
     rebuild_star(open_raw(spark, source), warehouse, run_id)
-    return manifest(warehouse)
+    return manifest(warehouse, STAR_TABLES)
 
 
 def csv_to_growth_report(

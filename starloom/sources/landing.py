@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions import csv
 from starloom.operators.joins import lookup, union_all
-from starloom.operators.ordered import running
 from starloom.session import SKEW_SETTINGS, materialize, set_defaults
 from starloom.sources.filesystem import Folder
+from starloom.sources.lines import first_records, join_lines, number_records
 from starloom.sources.raw import open_raw
 from starloom.sources.schemas import LANDING_FILES
 
@@ -34,7 +34,8 @@ LARGE_FILE_BYTES = 64 << 20
 class Landing:
     """`files` has the `FILE_COLUMNS` of every file; `table_name` is null unless it is loadable.
 
-    `records` has those columns and the array `cells` for each data record of the loadable files.
+    `records` has those columns and the array `cells` for each record of the loadable files. That
+    includes the first, which `is_header`, so that one pass also sees the files without data.
     """
 
     files: DataFrame
@@ -54,12 +55,14 @@ def open_landing(spark: SparkSession, source: str) -> Landing:
 
 
 def from_archive(archive: DataFrame) -> Landing:
-    """Parse files that come as rows, with `file_id`, `folder`, `file_name` and their text, `body`."""
+    """Parse files that come as rows of `file_id`, `folder`, `file_name` and the text `body`."""
     body = F.col("body")
-    files = archive.withColumns({"table_name": _table_name(), "body": csv.without_byte_order_mark(body)})
     header = F.when(F.isnotnull("table_name"), csv.split_cells(csv.first_record(body)))
-    files = files.withColumn("header", header)
-
+    files = (
+        archive.withColumn("table_name", _table_name())
+        .withColumn("body", csv.without_byte_order_mark(body))
+        .withColumn("header", header)
+    )
     is_long = F.octet_length(body) > BLOCK_BYTES
     pieces = F.when(is_long, csv.split_blocks(body, BLOCK_RECORDS)).otherwise(F.array(body))
     # Parsing costs far more than moving the text, so blocks are spread evenly before it.
@@ -68,9 +71,9 @@ def from_archive(archive: DataFrame) -> Landing:
         .select(*FILE_COLUMNS, F.posexplode(pieces).alias("block_no", "block"))
         .repartition("file_id", "block_no")
         .select("*", F.posexplode(csv.split_records("block")).alias("record_no", "record"))
-        .where(F.col("block_no") + F.col("record_no") > 0)
     )
-    return Landing(files.select(*FILE_COLUMNS), _with_cells(records))
+    is_header = F.col("block_no") + F.col("record_no") == 0
+    return Landing(files.select(*FILE_COLUMNS), _with_cells(records, is_header))
 
 
 def from_folders(
@@ -79,86 +82,60 @@ def from_folders(
     paths: Sequence[str] | None = None,
     large_file_bytes: int = LARGE_FILE_BYTES,
 ) -> Landing:
-    """Parse the UTF-8 files in the folders that `deliveries` matches, or only `paths` among them."""
+    """Parse the UTF-8 files in the folders that `deliveries` matches, or just those in `paths`."""
     set_defaults(spark, SKEW_SETTINGS)
     paths = [str(deliveries)] if paths is None else list(paths)
     identity = _file_identity(Folder(spark, deliveries).depth())
     is_large = F.col("_metadata.file_size") > large_file_bytes
 
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    bodies = listed.where(~is_large).select(*identity, F.col("content").cast("string").alias("body"))
-    small = from_archive(bodies)
+    body = F.col("content").cast("string").alias("body")
+    small = from_archive(listed.where(~is_large).select(*identity, body))
     large_files = listed.where(is_large).select(*identity).withColumn("table_name", _table_name())
     if large_files.isEmpty():
         return small
 
-    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(is_large)
-    lines = lines.select(*identity, "_metadata.file_block_start", F.col("value").alias("line"))
-    large = _from_lines(large_files, lines.where(_table_name().isNotNull()))
+    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    lines = text.where(is_large).select(_file_id(), "_metadata.file_block_start", "value")
+    large = _from_lines(large_files, lines.toDF("file_id", "block", "line"))
     return Landing(union_all([small.files, large.files]), union_all([small.records, large.records]))
 
 
 def _from_lines(files: DataFrame, lines: DataFrame) -> Landing:
-    records = _join_quoted_lines(lines)
-    first = F.min(F.struct("line_no", "record"))
-    headers = records.groupBy("file_id").agg(
-        first["line_no"].alias("header_line"), csv.split_cells(first["record"]).alias("header")
-    )
-    files = materialize(files.join(headers, "file_id", "left"), "large_files")
-    data = lookup(records, files, "file_id").where(F.col("line_no") > F.col("header_line"))
-    return Landing(files.select(*FILE_COLUMNS), _with_cells(data))
-
-
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Turn lines into records. A line break is inside a cell if an odd number of quotes precede it."""
-    line, quotes = F.col("line"), F.col("quotes")
-    counted = lines.select(
+    numbered = number_records(lines)
+    headers = first_records(numbered).select(
         "file_id",
-        "file_block_start",
-        F.monotonically_increasing_id().alias("read_no"),
-        line,
-        F.regexp_count(line, F.lit('"')).alias("quotes"),
-    )
-    numbered = running(counted, ["file_id"], ["file_block_start", "read_no"], {"seen": "quotes"})
-    is_first = F.col("position") == 1
-    flagged = numbered.select(
-        "file_id",
-        F.col("position").alias("line_no"),
-        F.when(is_first, csv.without_byte_order_mark(line)).otherwise(line).alias("line"),
-        (1 - (F.col("seen") - quotes) % 2).alias("opens"),
-        (1 - F.col("seen") % 2).alias("closes"),
-    )
-    is_whole = F.col("opens") + F.col("closes") == 2
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", line)))
-    rejoined = (
-        running(flagged.where(~is_whole), ["file_id"], ["line_no"], {"record_no": "opens"})
-        .groupBy("file_id", "record_no")
-        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order["line"], "\n").alias("line"))
-    )
-    return (
-        union_all([flagged.where(is_whole), rejoined])
-        .select("file_id", "line_no", F.regexp_replace(line, r"\r\z", "").alias("record"))
-        .where(F.col("record") != "")
+        F.col("record_no").alias("header_no"),
+        csv.split_cells(F.col("record")).alias("header"),
     )
+    files = materialize(files.join(headers, "file_id", "left"), "large_files")
+    loadable = files.where(F.isnotnull("table_name"))
+    records = lookup(join_lines(numbered), loadable, "file_id", how="inner")
+    is_header = F.col("record_no") == F.col("header_no")
+    return Landing(files.select(*FILE_COLUMNS), _with_cells(records, is_header))
 
 
-def _with_cells(records: DataFrame) -> DataFrame:
+def _with_cells(records: DataFrame, is_header: Column) -> DataFrame:
     # A filter can't pass a generator, so none gets to repeat the split for each cell that it tests.
     cells = F.explode(F.array(csv.split_cells(F.col("record"))))
-    return records.select(*FILE_COLUMNS, cells.alias("cells"))
+    return records.select(*FILE_COLUMNS, is_header.alias("is_header"), cells.alias("cells"))
 
 
 def _table_name() -> Column:
     return F.nullif(F.lower(F.regexp_extract("file_name", LOADABLE_NAME, 1)), F.lit(""))
 
 
+def _file_id() -> Column:
+    return F.xxhash64("_metadata.file_path").alias("file_id")
+
+
 def _file_identity(folder_depth: int) -> list[Column]:
     """`file_id`, `folder` and `file_name` of a file whose delivery folder lies at a given depth."""
-    address = F.col("_metadata.file_path")
-    path = F.url_decode(F.replace(F.parse_url(address, F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+    encoded = F.parse_url("_metadata.file_path", F.lit("PATH"))
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     names = F.split(path, "/", folder_depth + 2)
     return [
-        F.xxhash64(address).alias("file_id"),
+        _file_id(),
         names[folder_depth].alias("folder"),
         names[folder_depth + 1].alias("file_name"),
     ]

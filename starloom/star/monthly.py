@@ -95,6 +95,13 @@ def month_over_month(
     )
 
 
+def growth_by_state(facts: DataFrame) -> DataFrame:
+    """Month-over-month growth of the order fact within each customer state."""
+    monthly = per_month(facts, *measures(*SALES_MEASURES), by=["customer_state"])
+    growth = month_over_month(monthly, by=["customer_state"])
+    return growth.drop("year_month", "prev_total_orders", "prev_gmv", "gmv_mom_change")
+
+
 def _without_noise(amount: Column | str) -> Column:
     """Drop the last bits of a floating-point sum, which could hide a zero or tip an exact half."""
     return F.round(amount, 6)
@@ -132,7 +139,4 @@ def mom_revenue_growth(spark: SparkSession, source: str, target: str | None = No
 def mom_growth_by_state(spark: SparkSession, source: str) -> DataFrame:
     """Report month-over-month growth for each customer state, with the same guards."""
     raw = open_raw(spark, source)
-    facts = order_facts(raw.orders, customers=raw.customers, items=raw.items)
-    monthly = per_month(facts, *measures(*SALES_MEASURES), by=["customer_state"])
-    growth = month_over_month(monthly, by=["customer_state"])
-    return growth.drop("year_month", "prev_total_orders", "prev_gmv", "gmv_mom_change")
+    return growth_by_state(order_facts(raw.orders, customers=raw.customers, items=raw.items))

@@ -5,12 +5,10 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starloom.ingest.staging import outcome_counts
-from starloom.ingest.text_tables import load_text_tables
-from starloom.operators.joins import union_all
+from starloom.ingest.staging import outcome_counts, stage
+from starloom.ingest.text_tables import write_tables
 from starloom.sources.landing import Landing, from_archive, from_folders, is_archive
 from starloom.sources.schemas import LANDING_FILES
 from starloom.sources.warehouse import Table, Warehouse
@@ -42,10 +40,9 @@ def maintain_raw_tables(source: str, warehouse: Warehouse) -> DataStreamWriter:
     files, parse = _arrivals(warehouse.spark, source)
 
     def store(batch: DataFrame, label: str) -> None:
-        landing = parse(batch)
-        staged = load_text_tables(landing, warehouse, partial(Table.append, label=label))
-        loadable = landing.files.where(F.isnotnull("table_name"))
-        per_file = union_all([staged, loadable]).groupBy("file_id", "folder", "table_name")
+        staged = stage(parse(batch).records)
+        write_tables(staged, warehouse, partial(Table.append, label=label))
+        per_file = staged.groupBy("file_id", "folder", "table_name")
         warehouse.table(LOADED_FILES).append(per_file.agg(*outcome_counts()), label)
 
     return for_each_batch(files, warehouse, "csv_ingest", store)

@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         }

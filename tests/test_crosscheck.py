@@ -26,5 +26,7 @@ def test_empty_tables(spark, empty_source, job):
         assert_matches_sql(result, job, empty_source)
     elif job == "load_report":
         assert {(row.rows_loaded, row.rows_rejected) for row in result.collect()} == {(0, 0)}
+    elif job == "dashboard_refresh":
+        assert result.where("row_count > 0").collect() == [("month_spine", 36)]
     else:
         assert result.collect() == []

@@ -218,12 +218,22 @@ def test_real_folders_load_like_the_archive(spark, odd_source, tmp_path):
 def test_large_files_read_by_many_tasks_give_the_same_records(spark, spread_out, odd_source, tmp_path):
     deliveries = unpack(odd_source, tmp_path)
     whole = landing.from_folders(spark, deliveries)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "7000"}):
         split = landing.from_folders(spark, deliveries, large_file_bytes=30)
         assert_same_rows(split.files, whole.files)
         assert_same_rows(split.records, whole.records)
 
 
+def test_a_cell_may_span_whole_blocks_of_a_large_file(spark, tmp_path):
+    records = [["id", "two\nlines"], ["1", 'x\n\n""\r\n' * 30], ["2", "plain"], ["3", "\n" * 90]]
+    with open(tmp_path / "notes.csv", "w", encoding="utf-8-sig", newline="") as file:
+        csv.writer(file).writerows([[], *records])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "37"}):
+        found = landing.from_folders(spark, tmp_path, large_file_bytes=1).records.collect()
+    assert sorted(row.cells for row in found) == sorted(records)
+    assert [row.cells for row in found if row.is_header] == [found[-1].header] == records[:1]
+
+
 def test_a_huge_cell_and_a_long_file_survive_whole(spark, tmp_path):
     message = 'a "quote", a line\r\n' * 100_000
     text = io.StringIO()

@@ -5,6 +5,7 @@ import pytest
 
 from starloom.functions.orders import PURCHASE
 from starloom.plans import incremental, order_merge
+from starloom.plans.dashboard import dashboard_refresh
 from starloom.plans.rebuild import STAR_TABLES, MissingColumnsError, csv_to_growth_report, full_refresh
 from starloom.sources.raw import open_raw
 from starloom.sources.warehouse import Warehouse
@@ -94,6 +95,15 @@ def test_incremental_jobs_carry_on_from_a_full_refresh(spark, odd_source, rebuil
         assert_same_rows(Warehouse(spark, tmp_path).table(table).read(), rebuilt.table(table).read())
 
 
+def test_reports_from_the_stored_star_equal_those_from_raw_tables(spark, odd_source, tmp_path):
+    counts = dict(dashboard_refresh(spark, odd_source, tmp_path).collect())
+    assert len(counts) == 14
+    for name, rows in counts.items():
+        stored = Warehouse(spark, tmp_path).table(name).read()
+        assert stored.count() == rows
+        assert_matches_sql(stored, name, odd_source)
+
+
 def test_an_order_that_moves_empties_its_month_and_spares_the_others(spark, tmp_path):
     def order(name: str, day: str) -> dict:
         return {"order_id": name, "order_status": "shipped", PURCHASE: at(day)}
