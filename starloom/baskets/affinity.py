@@ -42,11 +42,8 @@ def mine_category_sets(
 ) -> DataFrame:
     """The frequent sets of `product_category` per order, by parallel FP-growth."""
     # A basket holds each category once, so the list of categories bounds its size.
-    baskets, measured = materialize_measured(
-        items.groupBy("order_id").agg(F.collect_set("product_category").alias("items")).select("items"),
-        "category_baskets",
-        count=F.count("*"),
-    )
+    orders = items.groupBy("order_id").agg(F.collect_set("product_category").alias("items"))
+    baskets, measured = materialize_measured(orders.select("items"), "baskets", count=F.count("*"))
     total = max(measured["count"], 1)
     needed = max(min_baskets, math.ceil(min_support * total))
     # FP-growth turns a share back into a count by rounding up; half a basket of slack keeps

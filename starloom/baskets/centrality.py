@@ -1,6 +1,6 @@
 """Weighted PageRank of products, linked by the orders that they share.
 
-The scores solve `score - DAMPING * spread(score) = 1 - DAMPING`, where `spread` hands each product's
+The scores solve `score - DAMPING * spread(score) = 1 - DAMPING`, where `spread` hands a product's
 value to its neighbours by link weight. Links are symmetric, so conjugate gradients apply and need
 about a quarter of the passes of plain iteration. The variant of Chronopoulos and Gear (1989) takes
 all its sums at one point, so each pass is a single write.
@@ -71,8 +71,8 @@ def _with_residual_effect(state: DataFrame, members: DataFrame) -> DataFrame:
     pots = lookup(members, offers, "product").groupBy("basket").agg(F.sum("offer").alias("pot"))
     takings = lookup(members, pots, "basket").groupBy("product").agg(F.sum("pot").alias("taken"))
     received = F.col("taken") - F.col("shares") * per_link
-    applied = state.join(takings, "product").withColumn("effect", F.col("residual") - DAMPING * received)
-    return applied.drop("taken")
+    effect = F.col("residual") - DAMPING * received
+    return state.join(takings, "product").withColumn("effect", effect).drop("taken")
 
 
 def _reach() -> Column:

@@ -35,7 +35,7 @@ NULL_MARKS = (
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# All quantifiers are possessive, so matching takes linear time and no stack, however long a cell is.
+# All quantifiers are possessive, so matching takes linear time and no stack, however long the cell.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 _LINE_ENDS = r"(?:\r?\n)*+"
@@ -78,7 +78,8 @@ def split_cells(record: Column) -> Column:
 
     terminated = F.concat(record, F.lit(","))
     fields = F.regexp_extract_all(terminated, F.lit(rf"((?:{_QUOTED})?+[^,]*+),"), 1)
-    return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(record, ","))
+    has_quotes = record.contains('"')
+    return F.when(has_quotes, F.transform(fields, unquoted)).otherwise(F.split(record, ","))
 
 
 def filled(cell: Column) -> Column:

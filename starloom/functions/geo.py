@@ -16,6 +16,6 @@ def great_circle_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
 
 
 def unit_vector(lat: str, lng: str) -> dict[str, Column]:
-    """A point's x, y and z on the unit sphere, where poles and the date line are nothing special."""
+    """A point's x, y and z on the unit sphere, where poles and the date line aren't special."""
     north, east = F.radians(lat), F.radians(lng)
     return {"x": F.cos(north) * F.cos(east), "y": F.cos(north) * F.sin(east), "z": F.sin(north)}

@@ -42,13 +42,14 @@ def group_spellings(geolocation: DataFrame) -> DataFrame:
     spellings = uses.groupBy("state", "city").agg(F.sum("count").alias("row_count"))
     spellings = materialize(spellings.withColumn("node", F.monotonically_increasing_id()), "cities")
 
-    # Tying each spelling of a prefix to one of them connects them all with a linear number of edges.
+    # Tying each spelling of a prefix to one of them connects them with a linear number of edges.
     members = lookup(uses, spellings, "state", "city")
     anchors = members.groupBy("state", ZIP).agg(F.min("node").alias("b"))
     edges = lookup(members, anchors, "state", ZIP).select(F.col("node").alias("a"), "b")
 
     grouped = spellings.join(connected_components(edges), "node", "left")
-    grouped = materialize(grouped.withColumn("component", F.coalesce("component", "node")), "groups")
+    own_or_shared = F.coalesce("component", "node")
+    grouped = materialize(grouped.withColumn("component", own_or_shared), "groups")
     groups = grouped.groupBy("component").agg(
         _commonest_city().alias("main_city"), F.count("*").alias("group_size")
     )
@@ -61,5 +62,5 @@ def zip_main_city(spark: SparkSession, source: str) -> DataFrame:
 
 
 def city_spelling_groups(spark: SparkSession, source: str) -> DataFrame:
-    """Group the city spellings that shared zip prefixes tie together, and propose a name for each."""
+    """Group the city spellings that shared zip prefixes tie together, and name each group."""
     return group_spellings(open_raw(spark, source).geolocation)

@@ -17,7 +17,11 @@ HUBS = 8
 
 
 def with_shipping_km(
-    items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame, centres: DataFrame
+    items: DataFrame,
+    orders: DataFrame,
+    customers: DataFrame,
+    sellers: DataFrame,
+    centres: DataFrame,
 ) -> DataFrame:
     """The item rows of `orders`, with order, customer and seller columns and the `km` shipped."""
     destinations = lookup(orders, with_centre(customers, centres, "customer"), "customer_id")
@@ -71,7 +75,8 @@ def place_hubs(
     """
     addressed = lookup(orders, customers, "customer_id", how="inner")
     demand = materialize(_located_counts(addressed, "customer", centres, "order_count"), "demand")
-    places = demand.groupBy("lat", "lng").agg(F.min(F.struct(-F.col("order_count"), ZIP)).alias("rank"))
+    rank = F.min(F.struct(-F.col("order_count"), ZIP))
+    places = demand.groupBy("lat", "lng").agg(rank.alias("rank"))
     busiest = [(place.lat, place.lng) for place in places.orderBy("rank").take(hubs)]
     weighted = demand.withColumnRenamed("order_count", "weight")
     sites = weighted_kmeans(weighted, busiest) if busiest else [(0.0, 0.0)]

@@ -5,7 +5,8 @@ WITH RECURSIVE uses AS (
 ), spellings AS (
     SELECT state, city, sum(n)::BIGINT AS row_count FROM uses GROUP BY ALL
 ), links AS (
-    SELECT DISTINCT state, a.city AS other, b.city AS next FROM uses a JOIN uses b USING (zip, state)
+    SELECT DISTINCT state, a.city AS other, b.city AS next
+    FROM uses a JOIN uses b USING (zip, state)
 ), reach (state, city, other) AS (
     SELECT state, city, city FROM spellings
     UNION SELECT state, city, next FROM reach JOIN links USING (state, other)

@@ -1,7 +1,7 @@
 """Ranking orders by how far their figures, taken together, lie from those of ordinary orders.
 
-The measure is the Mahalanobis distance, which knows what goes with what: a payment, a freight charge
-or a delivery time can be common on its own and still be wrong for the order that it belongs to.
+The measure is the Mahalanobis distance, which knows what goes with what: a payment, a freight
+charge or a delivery time can be common on its own and still be wrong for its order.
 """
 
 from collections.abc import Iterable
@@ -41,7 +41,7 @@ class Ordinary:
 
 
 def describe_figures(raw: RawTables) -> DataFrame:
-    """Each order's figures, null where unknown, on a scale that is logarithmic on both sides of 0."""
+    """Each order's figures, null where unknown, on a logarithmic scale that allows negatives."""
     price = F.asinh("price")
     usual_prices = raw.items.groupBy("product_id").agg(F.avg(price).alias("usual_price"))
     products = usual_prices.join(raw.products, "product_id", "left")
@@ -106,7 +106,7 @@ def _verdict(ordinary: Ordinary) -> Column:
     """A struct of the order's `score`, its oddest `figure`, and that figure's `surprise`.
 
     The score is in standard deviations, and comparable between orders that lack different figures.
-    A figure's surprise is how many standard deviations it lies above what the others lead to expect.
+    A figure's surprise is how many standard deviations it lies above what the others suggest.
     """
     means, deviations, correlations = ordinary.means, ordinary.deviations, ordinary.correlations
     names = np.array(ordinary.figures, dtype=object)

@@ -15,7 +15,8 @@ from starloom.session import materialize, materialize_measured
 from starloom.sources.raw import open_raw
 
 LABEL = "product_category_name"
-MEASURES = ("product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm", "price")
+SIZES = ("product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")
+MEASURES = (*SIZES, "price")
 
 # A measure is held as its natural logarithm, counted in steps of one over this.
 STEPS = 100
@@ -49,7 +50,7 @@ def describe_products(products: DataFrame, items: DataFrame) -> DataFrame:
         "product_id",
         LABEL,
         "offer.seller_id",
-        *(scaled(name).alias(name) for name in MEASURES if name != "price"),
+        *(scaled(name).alias(name) for name in SIZES),
         "offer.price",
     )
 

@@ -118,7 +118,7 @@ def fit_delivery_model(delivered: DataFrame, with_lateness: bool = False) -> Del
 
 
 def _seller_records(delivered: DataFrame) -> DataFrame:
-    """Each seller's number of handoffs to the carrier, and their total `excess` over the `usual`."""
+    """Each seller's `handoffs` to the carrier, and their total `excess` over the `usual` time."""
     timed = delivered.select("seller_id", "outcome.handoff").dropna()
     sellers = timed.groupBy("seller_id").agg(
         F.count("*").alias("handoffs"), F.sum("handoff").alias("total")
@@ -133,7 +133,8 @@ def _with_pace_of_other_orders(delivered: DataFrame, records: DataFrame) -> Data
     own = F.col("outcome.handoff") - F.col("usual")
     others = F.col("handoffs") - own.isNotNull().cast("int")
     pace = (F.col("excess") - F.coalesce(own, F.lit(0))) / (others + SELLER_PRIOR_ORDERS)
-    return lookup(delivered, records, "seller_id").select(*NUMBERS[1:], "tags", "outcome", pace.alias("seller_pace"))
+    paced = lookup(delivered, records, "seller_id").withColumn("seller_pace", pace)
+    return paced.select(*NUMBERS, "tags", "outcome")
 
 
 def split_at(shipments: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:

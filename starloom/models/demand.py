@@ -58,7 +58,9 @@ def forecast_totals(history: DataFrame, weeks_known: int, weeks_ahead: int) -> C
     return history.select(F.array(*totals)).scalar()
 
 
-def forecast_states(weekly: DataFrame, first_week: date, weeks_ahead: int = WEEKS_AHEAD) -> DataFrame:
+def forecast_states(
+    weekly: DataFrame, first_week: date, weeks_ahead: int = WEEKS_AHEAD
+) -> DataFrame:
     """Forecast and actual orders for each state with earlier orders, from `weekly_orders`."""
     week, orders = F.col("week"), F.col("orders")
     weekly, seen = materialize_measured(weekly, "weekly", first=F.least(F.min(week), F.lit(-1)))

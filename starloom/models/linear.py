@@ -1,6 +1,6 @@
 """Generalised linear models over numbers and tags, as Spark ML pipelines that can be saved.
 
-They are fitted by reweighted least squares. That takes a handful of passes over the data and has one
+They are fitted by reweighted least squares. That takes a few passes over the data and has one
 solution, so a rerun gives the same model however the rows are partitioned.
 """
 

@@ -68,7 +68,7 @@ def first_free_ranks(owned: DataFrame, count: int) -> DataFrame:
         F.count("*").alias("owned"), F.array(*free_ranks).alias("ranks")
     )
     # Gathering a person's lists first spares their many more candidates a shuffle.
-    return lists.repartition(PERSON).select(PERSON, "list", "owned", F.explode("ranks").alias("rank"))
+    return lists.repartition(PERSON).withColumn("rank", F.explode("ranks")).drop("ranks")
 
 
 def recommend(history: DataFrame, products: DataFrame, per_person: int = PER_PERSON) -> DataFrame:

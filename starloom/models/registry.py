@@ -1,7 +1,7 @@
 """Saving trained pipelines in a warehouse, together with the tables that they score with.
 
-Each save goes to a new folder. A one-row table names the current one and is replaced last, so a save
-that stops midway leaves the previous model in use.
+Each save goes to a new folder. A one-row table names the current one and is replaced last, so a
+save that stops midway leaves the previous model in use.
 """
 
 import uuid
@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from starloom.sources.warehouse import Warehouse
 
 
-def save_model(warehouse: Warehouse, name: str, pipeline: PipelineModel, **tables: DataFrame) -> None:
+def save_model(
+    warehouse: Warehouse, name: str, pipeline: PipelineModel, **tables: DataFrame
+) -> None:
     """Make `pipeline`, with its `tables`, the warehouse's model of that name."""
     folder = f"{name}/saved/{uuid.uuid4().hex}"
     pipeline.save(f"{warehouse.path}/{folder}/stages")

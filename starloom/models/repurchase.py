@@ -23,7 +23,7 @@ NUMBERS = ("recency", "frequency", "tenure", "momentum", "order_value")
 
 
 def snapshots(placed: DataFrame, days: Sequence[date], horizon_days: int) -> DataFrame:
-    """Each person's record before each `day`, and whether they `ordered_again` within the horizon."""
+    """Each person's record before each `day`, and whether they `ordered_again` in the horizon."""
     age = days_between("purchase_date", "day") / horizon_days
     past_age = F.when(age > 0, age)
     return (

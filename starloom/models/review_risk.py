@@ -54,8 +54,9 @@ def score_review_risk(facts: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     """Learn from the reviewed orders before `cutoff`, and give each later one a probability."""
     orders = describe_experiences(facts)
     is_earlier = F.col("purchase_date") < cutoff
-    model = fit_linear(orders.where(is_earlier), F.col("was_low"), NUMBERS, "tags", "binomial", "risk")
-    return model.transform(orders.where(~is_earlier)).select(
+    earlier, later = orders.where(is_earlier), orders.where(~is_earlier)
+    model = fit_linear(earlier, F.col("was_low"), NUMBERS, "tags", "binomial", "risk")
+    return model.transform(later).select(
         "order_id", F.round("risk", DECIMALS).alias("low_probability"), "was_low"
     )
 

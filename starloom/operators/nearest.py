@@ -74,7 +74,7 @@ def _depth(sites: DataFrame) -> int:
 
 
 def _cells(sites: DataFrame, level: int) -> DataFrame:
-    """The occupied cells of a level under their parent `cell`, each with its sites' bounding box."""
+    """The occupied cells of a level under their parent `cell`, with their sites' bounding box."""
 
     def corner(extreme) -> Column:
         return F.struct(*(extreme(F.col("at")[axis]).alias(axis) for axis in AXES))

@@ -2,7 +2,8 @@
 
 A plain window sends all rows of a group to one task. Here the rows are first cut into slices of
 even size by range partitioning, so a large group spans several slices. Windows run inside the
-slices, and what crosses a border is repaired from a table with at most two rows per slice.
+slices, and what crosses a border is repaired from a table with at most two rows per slice. The
+number of shuffle partitions thus bounds that table, which is why it may be broadcast.
 """
 
 from collections.abc import Mapping, Sequence
@@ -66,7 +67,9 @@ def running(
     return joined.withColumns(repaired).drop(SLICE, "_next", "_carry")
 
 
-def versions(rows: DataFrame, key: str, time: str, tiebreak: str, state: Sequence[str]) -> DataFrame:
+def versions(
+    rows: DataFrame, key: str, time: str, tiebreak: str, state: Sequence[str]
+) -> DataFrame:
     """Collapse each key's consecutive rows with the same `state` into one version.
 
     Returns the key, `version_no`, the state, `valid_from`, `valid_to` (null for the last version)

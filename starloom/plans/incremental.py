@@ -28,7 +28,7 @@ from starloom.streaming.runner import catch_up, read_stream
 
 
 def follow_feed(source: str, table: Table, refresh: Callable[..., None]) -> None:
-    """Call `refresh` with the table, the raw tables and the `order_id`s that unseen updates name."""
+    """Call `refresh` with the table, the raw tables and the orders that unseen updates name."""
     raw = open_raw(table.spark, source)
 
     def on_batch(updates: DataFrame, _: int) -> None:
@@ -109,13 +109,18 @@ def restate_months(table: KeyedTable, raw: RawTables, named: DataFrame) -> None:
     touched = _every_version(raw, named).select(month).dropna().distinct()
     touched = materialize(touched, "touched_months")
     current = apply_changes(raw.orders, raw.updates).select("*", month)
-    restated = touched.join(_monthly(raw, with_keys(current, touched, table.key)), table.key, "left")
+    recomputed = _monthly(raw, with_keys(current, touched, table.key))
+    restated = touched.join(recomputed, table.key, "left")
     table.upsert(restated.withColumn("is_empty", F.isnull("total_orders")), removed="is_empty")
 
 
 def compare_months(before: DataFrame, after: DataFrame) -> DataFrame:
     """The main figures of two versions of the monthly aggregate, side by side."""
-    counts = {"orders": "total_orders", "canceled": "canceled_orders", "customers": "unique_customers"}
+    counts = {
+        "orders": "total_orders",
+        "canceled": "canceled_orders",
+        "customers": "unique_customers",
+    }
     sides = ("old", "new")
     return (
         before.alias("old")
@@ -133,7 +138,7 @@ def compare_months(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def refresh_dim_customers(table: KeyedTable, raw: RawTables, named: DataFrame) -> None:
-    """Recompute, from all their current orders, the persons to whom a `named` order has belonged."""
+    """Recompute, from their current orders, the persons to whom a `named` order has belonged."""
     persons = _owners(raw.customers, _every_version(raw, named))
     customers = materialize(with_keys(raw.customers, persons, [PERSON]), "touched_customers")
     current = apply_changes(raw.orders, raw.updates)
@@ -147,7 +152,7 @@ def _owners(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def flag_affected_persons(persons: DataFrame, raw: RawTables) -> DataFrame:
-    """Add `was_affected`: whether an order in the feed was the person's in the export, or is now."""
+    """Add `was_affected`: whether an updated order was the person's in the export, or is now."""
     exported = raw.orders.join(raw.updates.select("order_id").distinct(), "order_id", "left_semi")
     owned = union_all([exported, surviving_orders(latest_updates(raw.updates))])
     affected = _owners(raw.customers, owned).toDF("owner").withColumn("found", F.lit(True))
@@ -180,7 +185,7 @@ def restate_monthly(spark: SparkSession, source: str, target: str | None = None)
 def incremental_dim_customers(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Bring the stored customer dimension up to date, and flag the persons that the feed affects."""
+    """Bring the stored customer dimension up to date, and flag the persons the feed affects."""
     raw = open_raw(spark, source)
     table = Warehouse(spark, target).keyed_table("dim_customers", PERSON)
     if not table.exists():

@@ -27,7 +27,8 @@ def open_orders_table(warehouse: Warehouse, exported: DataFrame) -> KeyedTable:
 def merge_batch(table: KeyedTable, updates: DataFrame) -> None:
     """Commit those of `updates` that are newer than what is stored, all or none."""
     version = F.struct(*VERSION)
-    stored = table.read().where(F.isnotnull("update_id")).select("order_id", version.alias("stored"))
+    updated_before = table.read().where(F.isnotnull("update_id"))
+    stored = updated_before.select("order_id", version.alias("stored"))
     compared = latest_updates(updates).join(stored, "order_id", "left")
     table.upsert(compared.where(F.isnull("stored") | (version > F.col("stored"))).drop("stored"))
 

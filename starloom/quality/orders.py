@@ -50,7 +50,7 @@ def find_dropped_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def audit_stage_times(orders: DataFrame) -> DataFrame:
-    """Per purchase month and stage, the kept orders by why their stage hours are null, if they are."""
+    """Per purchase month and stage, the kept orders by whether and why their hours are null."""
     stages = []
     for stage, (start, end) in STAGES.items():
         elapsed = micros_between(start, end)

@@ -1,4 +1,4 @@
-"""Reports by product and category. Their `items` carry a `product_category`, as in the item fact."""
+"""Reports by product and category. Their `items` have a `product_category`, like the item fact."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from starloom.star.monthly import measures, on_time_pct, per_month
 
 
 def slice_orders_by_category(items: DataFrame, facts: DataFrame) -> DataFrame:
-    """Order-level measures per category; an order counts once, and whole, in each one it touches."""
+    """Order-level measures per category; an order counts once, and whole, in each it touches."""
     touched = items.select("order_id", "product_category").distinct()
     return (
         touched.join(facts, "order_id")

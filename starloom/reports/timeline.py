@@ -46,8 +46,8 @@ def _daily_changes(rows: DataFrame, first: date, **periods: tuple[Column, Column
     """Per `date`, by how much the number of rows inside each named period changes.
 
     A period includes its start and excludes its end; a null start never comes and a null end never
-    ends it. A row adds one at the start and takes one away at the end, so the work doesn't grow with
-    the length of the periods. Whatever happened before `first` is booked on that day.
+    ends it. A row adds one at the start and takes one away at the end, so the work doesn't grow
+    with the length of the periods. Whatever happened before `first` is booked on that day.
     """
     events = []
     for name, (start, end) in periods.items():
@@ -89,7 +89,7 @@ def daily_sales(
     first: date = FIRST_DAY,
     last: date = LAST_DAY,
 ) -> DataFrame:
-    """Each day's sales, with trailing and year-to-date GMV and the exact number of recent buyers."""
+    """Each day's sales, with trailing and year-to-date GMV and an exact count of recent buyers."""
     in_calendar = F.col("purchase_date").between(first, last)
     sales = (
         order_facts(orders, items=items)

@@ -23,7 +23,7 @@ class Folder:
         return self._root.depth()
 
     def size(self) -> int:
-        """The bytes in all files below the folder, or below all folders that its pattern matches."""
+        """The bytes in all files below the folder, or below the folders that it matches."""
         matches = self._files.globStatus(self._root) or []
         return sum(self._files.getContentSummary(found.getPath()).getLength() for found in matches)
 

@@ -53,7 +53,7 @@ def first_records(numbered: DataFrame) -> DataFrame:
 
 
 def _count_within_blocks(lines: DataFrame) -> DataFrame:
-    """Add the `parity` of the quotes before each line, and how often it has been `odd` or `even`."""
+    """Add the `parity` of the quotes before each line, and how often it was `odd` or `even`."""
     quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
     so_far = Window.partitionBy(*BLOCK).orderBy("read_no")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)

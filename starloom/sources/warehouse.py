@@ -95,8 +95,8 @@ class Table:
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the table's contents."""
         if not self.has_applied(label):
-            version = self.version() + 1
-            self._publish(Commit(version, version, label, rows.schema.jsonValue(), self._write(rows)))
+            version, schema = self.version() + 1, rows.schema.jsonValue()
+            self._publish(Commit(version, version, label, schema, self._write(rows)))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add `rows`. A column that only the old or only the new rows have is null in the rest."""
@@ -116,7 +116,7 @@ class Table:
         self._amend(latest, latest.label, folders=self._write(self.read()), upserts=[])
 
     def unused_folders(self) -> list[str]:
-        """The folders that only earlier versions or stopped writes need, for an owner to clear out."""
+        """The folders that only earlier versions or stopped writes need, for an owner to clear."""
         latest = self.commit()
         used = {folder.split("/")[1] for folder in latest.folders + latest.upserts}
         names = self._folder.matching("data/*")

@@ -71,7 +71,7 @@ def build_dim_sellers(sellers: DataFrame) -> DataFrame:
 
 
 def build_dim_geolocation(geolocation: DataFrame) -> DataFrame:
-    """One row per zip prefix: its mean point, and the city and state it is most often listed with."""
+    """One row per zip prefix: its mean point, and its most often listed city and state."""
     places = geolocation.groupBy(
         F.col("geolocation_zip_code_prefix").alias("zip_code_prefix"),
         F.col("geolocation_city").alias("city"),

@@ -41,7 +41,7 @@ def order_facts(
         if rows is not None and orders_repeat:
             facts = lookup(facts, roll_up(rows), "order_id")
         elif rows is not None:
-            # Each rollup leaves its shuffle partitioned by order, so these joins need just one more.
+            # Each rollup comes partitioned by order, so all these joins need only one shuffle.
             facts = facts.join(roll_up(rows), "order_id", "left")
     return _with_timings(facts.drop("customer_id"))
 

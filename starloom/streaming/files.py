@@ -49,7 +49,7 @@ def maintain_raw_tables(source: str, warehouse: Warehouse) -> DataStreamWriter:
 
 
 def stream_csv_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Catch up with the landed files, and return the good and bad rows of each one loaded so far."""
+    """Catch up with the landed files, and count the good and bad rows of each loaded so far."""
     warehouse = Warehouse(spark, target)
     catch_up(maintain_raw_tables(source, warehouse))
     return warehouse.table(LOADED_FILES).read()

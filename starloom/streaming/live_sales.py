@@ -8,7 +8,7 @@ from starloom.functions.dates import utc_date
 from starloom.functions.measures import item_value
 from starloom.functions.orders import PURCHASE, is_kept
 from starloom.operators.joins import union_all
-from starloom.session import materialize_measured
+from starloom.session import materialize
 from starloom.sources.raw import RawTables, open_raw
 from starloom.sources.schemas import ITEMS, ORDERS
 from starloom.sources.warehouse import KeyedTable, Warehouse
@@ -20,7 +20,9 @@ def _daily_gmv(warehouse: Warehouse) -> KeyedTable:
     return warehouse.keyed_table("daily_gmv", "purchase_date")
 
 
-def maintain_daily_gmv(orders: DataFrame, items: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def maintain_daily_gmv(
+    orders: DataFrame, items: DataFrame, warehouse: Warehouse
+) -> DataStreamWriter:
     """Keep `daily_gmv` from two streams, in which an item row may come long before its order.
 
     A join of the streams would keep every item row for good. Instead both feed one aggregate, whose
@@ -41,9 +43,11 @@ def maintain_daily_gmv(orders: DataFrame, items: DataFrame, warehouse: Warehouse
     totals = warehouse.keyed_table("order_totals", "purchase_date", "order_id")
 
     def store(batch: DataFrame, _: str) -> None:
-        changed, seen = materialize_measured(batch, "changed_orders", days=F.collect_set("purchase_date"))
+        changed = materialize(batch, "changed_orders")
         totals.upsert(changed.sortWithinPartitions("purchase_date"))
-        touched = totals.read().where(F.col("purchase_date").isin(seen["days"]))
+        # The calendar bounds this list. As a filter, it lets the scan skip the other days.
+        touched_days = [day for (day,) in changed.select("purchase_date").distinct().collect()]
+        touched = totals.read().where(F.col("purchase_date").isin(touched_days))
         days = touched.groupBy("purchase_date").agg(
             F.count("*").alias("total_orders"),
             F.sum("item_rows").alias("item_rows"),
@@ -59,7 +63,8 @@ def maintain_item_fact(items: DataFrame, raw: RawTables, warehouse: Warehouse) -
     table = warehouse.table("fact_order_items")
 
     def store(batch: DataFrame, label: str) -> None:
-        table.append(build_fact_order_items(batch, raw.products, raw.translations, raw.sellers), label)
+        facts = build_fact_order_items(batch, raw.products, raw.translations, raw.sellers)
+        table.append(facts, label)
 
     return for_each_batch(items, warehouse, "item_fact", store)
 

@@ -48,7 +48,7 @@ def maintain_order_state(updates: DataFrame, warehouse: Warehouse) -> DataStream
         )
     )
     table = _order_state(warehouse)
-    return for_each_batch(states, warehouse, "order_state", lambda changed, _: table.upsert(changed))
+    return for_each_batch(states, warehouse, "order_state", lambda rows, _: table.upsert(rows))
 
 
 def maintain_hourly_status(updates: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -64,7 +64,7 @@ def maintain_hourly_status(updates: DataFrame, warehouse: Warehouse) -> DataStre
         )
     )
     table = _hourly_status(warehouse)
-    return for_each_batch(hours, warehouse, "hourly_status", lambda changed, _: table.upsert(changed))
+    return for_each_batch(hours, warehouse, "hourly_status", lambda rows, _: table.upsert(rows))
 
 
 def maintain_overdue_orders(updates: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -107,7 +107,7 @@ def stream_order_state(spark: SparkSession, source: str, target: str | None = No
 
 
 def stream_hourly_status(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Catch up with the change feed and return its updates, and the late ones, by hour and status."""
+    """Catch up with the change feed and count its updates, and late ones, by hour and status."""
     warehouse = Warehouse(spark, target)
     catch_up(maintain_hourly_status(read_stream(spark, source, UPDATES), warehouse))
     return _hourly_status(warehouse).read()

@@ -34,7 +34,9 @@ STATE_SETTINGS = {
 def read_stream(spark: SparkSession, source: str, export: Export) -> DataFrame:
     """A table of a source folder as a stream of the Parquet files that make it up or join it."""
     set_defaults(spark, SKEW_SETTINGS)
-    reader = spark.readStream.options(maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge=ANY_FILE_AGE)
+    reader = spark.readStream.options(
+        maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge=ANY_FILE_AGE
+    )
     # Unlike a plain path, a pattern may match a single file as well as a folder.
     return reader.schema(export.ddl).parquet(f"{source}/{{{export.name}.parquet}}")
 

@@ -1,10 +1,10 @@
 """Shopping sessions: runs of one person's orders with no long pause between them.
 
-Spark's session windows either drop late rows or emit all sessions after every batch. Here the stored
-sessions are the state, and a batch rewrites only those of the persons in it.
+Spark's session windows either drop late rows or emit all sessions after every batch. Here the
+stored sessions are the state, and a batch rewrites only those of the persons in it.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -25,7 +25,7 @@ def _sessions(warehouse: Warehouse) -> KeyedTable:
     return warehouse.keyed_table("purchase_sessions", PERSON, "session_start")
 
 
-def _spans(rows) -> DataFrame:
+def _spans(rows: GroupedData) -> DataFrame:
     return rows.agg(
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
@@ -39,7 +39,8 @@ def bursts(placed: DataFrame) -> DataFrame:
     That leaves a person at most 48 rows a day, however many orders they place.
     """
     slot = F.floor(F.unix_seconds(PURCHASE) / MAX_PAUSE_SECONDS).alias("span")
-    single = {"session_start": F.col(PURCHASE), "session_end": F.col(PURCHASE), "order_count": F.lit(1)}
+    time = F.col(PURCHASE)
+    single = {"session_start": time, "session_end": time, "order_count": F.lit(1)}
     return _spans(placed.withColumns(single).groupBy(PERSON, slot))
 
 
@@ -54,7 +55,9 @@ def unite(spans: DataFrame) -> DataFrame:
     return _spans(numbered.groupBy(PERSON, "span"))
 
 
-def maintain_sessions(orders: DataFrame, customers: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def maintain_sessions(
+    orders: DataFrame, customers: DataFrame, warehouse: Warehouse
+) -> DataStreamWriter:
     """Keep `purchase_sessions`. A late order may stretch a session or unite two."""
     table = _sessions(warehouse)
 

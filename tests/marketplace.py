@@ -1,7 +1,7 @@
 """A small marketplace that is made up for the tests, with far more dirt than a real one.
 
-Any column that may be null often is, keys repeat and dangle, and in each table one key holds about a
-third of the rows.
+Any column that may be null often is, keys repeat and dangle, and in each table one key holds about
+a third of the rows.
 """
 
 import csv
@@ -15,8 +15,10 @@ from starloom.sources.schemas import RAW_EXPORTS
 from tests.support import at
 
 ORDERS = 900
-STATUSES = ["delivered"] * 12 + ["canceled", "unavailable", "shipped", "Delivered", " delivered", ""]
-CITIES = ["Vila Azul", "VILA  AZUL ", "São Luar", "Sa\u0303o Luar", "sao\tluar", "", " ", "\U0001f3d9"]
+STATUSES = ["delivered"] * 12 + ["canceled", "unavailable", "shipped"]
+STATUSES += ["Delivered", " delivered", ""]
+CITIES = ["Vila Azul", "VILA  AZUL ", "São Luar", "Sa\u0303o Luar", "sao\tluar"]
+CITIES += ["", " ", "\U0001f3d9"]
 STATES = ["AA", "BB", "CC", "aa", ""]
 CATEGORIES = ["casa", "Casa", "casa ", "", "jogos", "livros", "moda", "unknown"]
 TRANSLATIONS = [
@@ -28,7 +30,8 @@ TRANSLATIONS = [
     ("moda", "home"),
     ("unused", "unused"),
 ]
-MESSAGES = ['came "late", twice\r\nagain', "broken \\", "\n", " NA ", "NA", "lid cracked \U0001f642", "a\rb"]
+MESSAGES = ['came "late", twice\r\nagain', "broken \\", "\n", " NA ", "NA"]
+MESSAGES += ["lid cracked \U0001f642", "a\rb"]
 BUSY_DAYS = ["2018-03-01", "2018-04-01", "2018-05-01", "2018-07-15"]
 RARE_DAYS = ["1969-12-10", "2015-12-20", "2017-03-01", "2018-12-20"]
 GAPS = [0, 1, -1, 1799, 1800, 1801, 3599.999, 3600, -5400, 86_400, 200_000, 700_000, 1_500_000]
@@ -46,7 +49,8 @@ class Dice(random.Random):
         return f"{prefix}{0 if self.random() < 1 / 3 else self.randrange(count + 3)}"
 
     def money(self) -> float | None:
-        return self.maybe(self.choice([0, -5, *(self.randrange(1, 30_000) for _ in range(9))]) / 100)
+        cents = self.choice([0, -5, *(self.randrange(1, 30_000) for _ in range(9))])
+        return self.maybe(cents / 100)
 
     def moment(self) -> datetime:
         start = at(self.choice(RARE_DAYS if self.random() < 0.08 else BUSY_DAYS))
@@ -154,7 +158,8 @@ def _point(dice: Dice) -> dict:
 
 
 def _update(dice: Dice, number: int) -> dict:
-    order_id = dice.choice([dice.key("o", 100), dice.key("o", 100), f"o{ORDERS + dice.randrange(20)}"])
+    exported = [dice.key("o", 100), dice.key("o", 100)]
+    order_id = dice.choice([*exported, f"o{ORDERS + dice.randrange(20)}"])
     changed = at("2018-05-10") + timedelta(seconds=dice.choice(GAPS))
     is_deleted = dice.random() < 0.2
     return {

@@ -36,7 +36,7 @@ def test_pagerank_is_within_a_thousandth_of_the_solved_equations(spark, request,
     source, baskets = request.getfixturevalue(fixture), defaultdict(set)
     for item in read_source(source)["raw_order_items"]:
         baskets[item["order_id"]] |= {item["product_id"]} - {None}
-    links = Counter(pair for basket in baskets.values() for pair in itertools.permutations(basket, 2))
+    links = Counter(pair for held in baskets.values() for pair in itertools.permutations(held, 2))
     index = {product: number for number, product in enumerate({a for a, _ in links})}
     weights = np.zeros((len(index), len(index)))
     for (a, b), orders in links.items():

@@ -68,7 +68,8 @@ def test_heavy_hitters(spark, source):
 
 
 def test_heavy_hitters_among_far_more_ids_than_counters(spark):
-    counts = Counter({f"rare{n}": 1 for n in range(90_000)} | {f"big{n}": 10 * n for n in range(1, 45)})
+    counts = Counter(f"rare{n}" for n in range(90_000))
+    counts.update({f"big{n}": 10 * n for n in range(1, 45)})
     ids = random.Random(0).sample([(key,) for key in counts.elements()], counts.total())
     items = spark.createDataFrame(ids, "product_id string")
     found = estimates.find_heavy_hitters(items.withColumn("seller_id", F.lit(None).cast("string")))

@@ -76,7 +76,7 @@ def judged_records(source: str, export: Export) -> list[dict]:
         for record in file.records:
             cells = file.named(record)
             row = {name: typed(cells.get(name), kind) for name, kind in export.columns.items()}
-            unreadable = {export.columns[name] for name in row if row[name] is None and name in cells}
+            unreadable = {export.columns[name] for name in row.keys() & cells if row[name] is None}
             faults = {
                 "surplus_fields": len(record) > len(file.header),
                 f"missing_{export.required}": export.required and export.required not in cells,
@@ -149,7 +149,7 @@ def test_detected_types_lose_no_cell(spark, spread_out, sample, tmp_path):
         stored = Warehouse(spark, tmp_path).table(f"raw_{stem}").read()
         assert report[stem]["column_types"] == ", ".join(sorted(map(" ".join, stored.dtypes)))
         rows = (row for file in files for row in file.rows)
-        expected = [{name: typed(row.get(name), kind) for name, kind in stored.dtypes} for row in rows]
+        expected = [{n: typed(row.get(n), kind) for n, kind in stored.dtypes} for row in rows]
         assert_same_rows(stored, expected)
         seen |= {kind for _, kind in stored.dtypes}
     assert seen == {"string", "bigint", "double", "timestamp"}
@@ -163,8 +163,10 @@ def test_audit_compares_headers_with_the_declared_columns(spark, source):
         for file in files:
             header = set(file.header)
             wanted = declared.get(stem, header)
-            missing, extra = (",".join(sorted(s)) or None for s in (wanted - header, header - wanted))
-            verdict = "missing_columns" if missing else "ok" if stem in declared else "unknown_table"
+            missing = ",".join(sorted(wanted - header)) or None
+            extra = ",".join(sorted(header - wanted)) or None
+            fit = "missing_columns" if missing else "ok"
+            verdict = fit if stem in declared else "unknown_table"
             expected[file.id] = (stem, verdict, missing, extra)
     assert {row[0]: row[1:] for row in landing_file_audit(spark, source).collect()} == expected
 
@@ -175,12 +177,14 @@ def test_each_order_is_either_loaded_or_quarantined(spark, spread_out, source, t
     reasons = Counter(row["reject_reason"] for row in expected)
     warehouse = Warehouse(spark, tmp_path)
     assert warehouse.table("raw_orders").read().count() == reasons.pop(None)
-    assert Counter(row.reject_reason for row in warehouse.table("quarantine").read().collect()) == reasons
+    quarantined = warehouse.table("quarantine").read().collect()
+    assert Counter(row.reject_reason for row in quarantined) == reasons
 
 
 def test_review_text_keeps_every_character(spark, source):
     reviews = load_reviews_text(spark, source)
-    whole = (row for row in judged_records(source, REVIEWS) if row["reject_reason"] != "surplus_fields")
+    records = judged_records(source, REVIEWS)
+    whole = (row for row in records if row["reject_reason"] != "surplus_fields")
     assert_same_rows(reviews, [{name: row[name] for name in reviews.columns} for row in whole])
 
 
@@ -215,7 +219,7 @@ def test_real_folders_load_like_the_archive(spark, odd_source, tmp_path):
     assert_same_rows(load_csv_folders(spark, deliveries), load_csv_folders(spark, odd_source))
 
 
-def test_large_files_read_by_many_tasks_give_the_same_records(spark, spread_out, odd_source, tmp_path):
+def test_files_read_by_many_tasks_give_the_same_records(spark, spread_out, odd_source, tmp_path):
     deliveries = unpack(odd_source, tmp_path)
     whole = landing.from_folders(spark, deliveries)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "7000"}):
@@ -237,9 +241,8 @@ def test_a_cell_may_span_whole_blocks_of_a_large_file(spark, tmp_path):
 def test_a_huge_cell_and_a_long_file_survive_whole(spark, tmp_path):
     message = 'a "quote", a line\r\n' * 100_000
     text = io.StringIO()
-    csv.writer(text).writerows(
-        [["review_id", "review_comment_message"], ["long", message], *([n, "x\ny"] for n in range(9_000))]
-    )
-    landed = {"file_id": 1, "folder": "f", "file_name": "order_reviews.csv", "body": text.getvalue()}
-    reviews = load_reviews_text(spark, write_source(tmp_path, landing_files=[landed]))
-    assert Counter(row.review_comment_message for row in reviews.collect()) == {message: 1, "x\ny": 9_000}
+    csv.writer(text).writerows([["review_id", "review_comment_message"], ["long", message]])
+    csv.writer(text).writerows([number, "x\ny"] for number in range(9_000))
+    landed = {"file_id": 1, "file_name": "order_reviews.csv", "body": text.getvalue()}
+    reviews = load_reviews_text(spark, write_source(tmp_path, landing_files=[landed])).collect()
+    assert Counter(row.review_comment_message for row in reviews) == {message: 1, "x\ny": 9_000}

@@ -75,7 +75,8 @@ def with_another_future(job: str) -> dict[str, list[dict]]:
     if "delivery" in job:
         outcome = dict.fromkeys((APPROVAL, CARRIER, DELIVERY), at("2018-04-02"))
         outcome["order_status"] = "delivered"
-        return tables | {"raw_orders": [o | outcome if o["order_id"] in later else o for o in orders]}
+        changed = [order | outcome if order["order_id"] in later else order for order in orders]
+        return tables | {"raw_orders": changed}
     hidden = "raw_order_reviews" if job == "low_review_risk" else "raw_orders"
     return tables | {hidden: [row for row in tables[hidden] if row["order_id"] not in later]}
 
@@ -89,14 +90,15 @@ def purchases(source: str) -> tuple[dict[str, set], dict[str, set]]:
 
 def recommended(spark, source: str) -> dict[str, list[str]]:
     lists = defaultdict(list)
-    for person, position, product in sorted(JOBS["product_recommendations"](spark, source).collect()):
+    found = recommendations.product_recommendations(spark, source)
+    for person, position, product in sorted(found.collect()):
         lists[person].append(product)
         assert len(lists[person]) == position
     return lists
 
 
 @pytest.mark.parametrize("job", PREDICTIONS)
-def test_odd_rows_all_get_a_prediction_that_ignores_the_future(spark, odd_source, tmp_path, request, job):
+def test_odd_rows_get_predictions_that_ignore_the_future(spark, odd_source, tmp_path, request, job):
     prediction, statement = PREDICTIONS[job]
     result = JOBS[job](spark, odd_source)
     assert_same_rows(result.drop(prediction), ask(odd_source, statement))
@@ -174,7 +176,8 @@ def test_recommendations_beat_the_bestsellers(spark, large_sample):
     lists, hits, baseline = recommended(spark, large_sample), 0, 0
     for person in past.keys() & later.keys():
         hits += not later[person].isdisjoint(lists[person])
-        baseline += not later[person].isdisjoint([p for p in bestsellers if p not in past[person]][:10])
+        unowned = [product for product in bestsellers if product not in past[person]]
+        baseline += not later[person].isdisjoint(unowned[:10])
     assert hits >= 2 * baseline > 0
 
 
@@ -219,9 +222,11 @@ def test_planted_errors_rank_first_even_where_each_figure_is_common(spark, sprea
         order = {"order_id": name}
         tables["raw_orders"].append(order | {k: bought + timedelta(v) for k, v in times.items()})
         tables["raw_order_items"].append(order | {"price": price, "freight_value": 10})
-        tables["raw_order_payments"].append(order | {"payment_value": paid if number < 390 else None})
+        if number < 390:
+            tables["raw_order_payments"].append(order | {"payment_value": paid})
     tables["raw_orders"].append({"order_id": "blank"})
-    first, second, *others, last = sorted(unusual_orders(spark, write_source(tmp_path, **tables)).collect())
+    ranked = unusual_orders(spark, write_source(tmp_path, **tables))
+    first, second, *others, last = sorted(ranked.collect())
     blamed = {row.order_id: row.oddest_figure for row in (first, second)}
     assert blamed["0"] in ("paid", "value") and blamed["1"] in ("shipping_time", "promised_time")
     assert second.score > 2 * others[0].score
@@ -238,7 +243,10 @@ def test_every_odd_order_is_ranked(spark, odd_source):
 
 def test_planted_complaints_are_told_apart(spark, tmp_path):
     # The review texts are made up for the test.
-    themes = {"2018-01-20": "courier depot waiting tracking", "2018-01-05": "cracked lid bent frame"}
+    themes = {
+        "2018-01-20": "courier depot waiting tracking",
+        "2018-01-05": "cracked lid bent frame",
+    }
     dice, orders, reviews = random.Random(0), [], []
     for number in range(120):
         arrival, words = list(themes.items())[number % 3 == 0]

@@ -25,7 +25,9 @@ def skewed_keys(dice: random.Random, count: int) -> list[str]:
 def test_running_figures_cross_the_borders_of_slices(spark):
     dice = random.Random(1)
     keys = [*skewed_keys(dice, 500), *[None] * 150]
-    rows = [(key, at, dice.randrange(-9, 99), dice.choice(["x", None])) for at, key in enumerate(keys)]
+    rows = [
+        (key, at, dice.randrange(-9, 99), dice.choice(["x", None])) for at, key in enumerate(keys)
+    ]
     expected, so_far = set(), {}
     for key, at, amount, note in rows:
         position, total, last_note = so_far.get(key, (0, 0, None))
@@ -91,7 +93,7 @@ def test_nearest_site_across_poles_the_date_line_and_a_dense_town(spark):
     sites = [*places(100), (0.0, 179.99), (89.99, 0.0), (5.0, 11.0), (5.0, 9.0), (5.0, 9.0)]
     points = [*places(60), (0.0, -179.99), (89.99, 180.0), (5.0, 10.0), sites[3]]
     frames = (
-        spark.createDataFrame([(n, *p) for n, p in enumerate(rows)], f"{name} long, lat double, lng double")
+        spark.createDataFrame([(n, *place) for n, place in enumerate(rows)], [name, "lat", "lng"])
         for name, rows in (("point", points), ("site", sites))
     )
     found = {row.point: row for row in nearest_sites(*frames).collect()}
@@ -105,6 +107,7 @@ def test_nearest_site_across_poles_the_date_line_and_a_dense_town(spark):
 def test_null_is_a_key_in_key_filters_but_not_in_lookups(spark):
     rows = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "key string, id long")
     table = spark.createDataFrame([("a", "x"), (None, "y")], "key string, note string")
-    assert {row.id: row.note for row in lookup(rows, table, "key").collect()} == {1: "x", 2: None, 3: None}
+    notes = {row.id: row.note for row in lookup(rows, table, "key").collect()}
+    assert notes == {1: "x", 2: None, 3: None}
     assert {row.id for row in with_keys(rows, table, ["key"]).collect()} == {1, 3}
     assert {row.id for row in without_keys(rows, table, ["key"]).collect()} == {2}

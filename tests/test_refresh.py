@@ -6,7 +6,12 @@ import pytest
 from starloom.functions.orders import PURCHASE
 from starloom.plans import incremental, order_merge
 from starloom.plans.dashboard import dashboard_refresh
-from starloom.plans.rebuild import STAR_TABLES, MissingColumnsError, csv_to_growth_report, full_refresh
+from starloom.plans.rebuild import (
+    STAR_TABLES,
+    MissingColumnsError,
+    csv_to_growth_report,
+    full_refresh,
+)
 from starloom.sources.raw import open_raw
 from starloom.sources.warehouse import Warehouse
 from tests.marketplace import odd_tables
@@ -71,7 +76,7 @@ def test_a_restarted_flow_from_files_ends_with_the_same_tables(spark, odd_source
 
 
 @pytest.mark.parametrize("table", INCREMENTAL_JOBS)
-def test_a_growing_feed_and_a_stop_end_in_the_rebuilt_table(spark, rebuilt, tmp_path, monkeypatch, table):
+def test_a_growing_feed_and_a_stop_end_in_the_rebuilt_table(spark, rebuilt, tmp_path, table):
     job, tables, target = INCREMENTAL_JOBS[table], odd_tables(), tmp_path / "target"
     feed = tables["order_updates"]
     source = write_source(tmp_path / "source", **(tables | {"order_updates": feed[:200]}))
@@ -92,7 +97,8 @@ def test_incremental_jobs_carry_on_from_a_full_refresh(spark, odd_source, rebuil
     full_refresh(spark, odd_source, tmp_path)
     for table, job in INCREMENTAL_JOBS.items():
         job(spark, odd_source, tmp_path)
-        assert_same_rows(Warehouse(spark, tmp_path).table(table).read(), rebuilt.table(table).read())
+        stored = Warehouse(spark, tmp_path).table(table)
+        assert_same_rows(stored.read(), rebuilt.table(table).read())
 
 
 def test_reports_from_the_stored_star_equal_those_from_raw_tables(spark, odd_source, tmp_path):

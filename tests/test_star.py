@@ -13,7 +13,7 @@ from starloom.star.facts import fact_order_items, fact_orders
 from starloom.star.monthly import agg_order_monthly, mom_revenue_growth, month_over_month
 from tests.support import at, by, rows_of, write_source
 
-# Status, then approval, carrier, delivery and estimate in 2017. All were bought on 10 January at ten.
+# Status, then approval, carrier, delivery and estimate in 2017, after a purchase on 01-10 at 10:00.
 EDGE_ORDERS = {
     "same_day": ("delivered", "01-10 10:30", "01-10 09:00", "01-20 23:59:59", "01-20"),
     "no_arrival": ("delivered", "01-10 12:00", None, None, "01-20"),
@@ -66,7 +66,7 @@ EDGE_MONTHS = [
 
 
 def item(order_id: str, price: float | None, freight: float | None = 1.0, **more) -> dict:
-    return {"order_id": order_id, "order_item_id": 1, "price": price, "freight_value": freight, **more}
+    return {"order_id": order_id, "price": price, "freight_value": freight, **more}
 
 
 @pytest.fixture
@@ -103,13 +103,14 @@ def edge_source(tmp_path):
 
 def test_delivery_timings_at_every_border(spark, edge_source):
     facts = fact_orders(spark, edge_source)
-    first, last = (facts.columns.index(n) for n in ("days_to_deliver_actual", "total_delivery_hours"))
+    first, last = map(facts.columns.index, ("days_to_deliver_actual", "total_delivery_hours"))
     assert {row.order_id: row[first : last + 1] for row in facts.collect()} == EDGE_TIMINGS
 
 
 def test_details_neither_multiply_orders_nor_turn_into_zeros(spark, edge_source):
     facts = fact_orders(spark, edge_source)
-    details = {row.order_id: row[facts.columns.index("avg_review_score") :] for row in facts.collect()}
+    first = facts.columns.index("avg_review_score")
+    details = {row.order_id: row[first:] for row in facts.collect()}
     assert details["same_day"] == (3.5, 3, 25.0, 3, 3, "credit_card,voucher", 3, 2, 1, 27, 2, 22)
     assert details["canceled"] == (None, None, None, 1, None, None, 1, 0, 0, 99, 1, 100)
     assert details["late_3"] == (None,) * 12
@@ -117,7 +118,7 @@ def test_details_neither_multiply_orders_nor_turn_into_zeros(spark, edge_source)
 
 def test_monthly_rates_count_delivered_orders_and_gmv_counts_canceled_ones(spark, edge_source):
     (month,) = rows_of(agg_order_monthly(spark, edge_source))
-    assert (month["total_orders"], month["delivered_orders"], month["canceled_orders"]) == (12, 9, 1)
+    assert [month[f"{kind}_orders"] for kind in ("total", "delivered", "canceled")] == [12, 9, 1]
     assert (month["gmv"], month["avg_order_value"], month["on_time_pct"]) == (122.0, 61.0, 55.56)
 
 
@@ -154,7 +155,8 @@ def test_calendar_weeks_start_on_sunday(spark):
         date(2018, 12, 31): (2, 52, "Monday"),
     }
     for day, expected in spots.items():
-        assert (days[day]["day_of_week"], days[day]["week_of_year"], days[day]["day_name"]) == expected
+        row = days[day]
+        assert (row["day_of_week"], row["week_of_year"], row["day_name"]) == expected
 
 
 def test_person_lives_at_the_address_of_their_latest_order(spark, tmp_path):
@@ -162,7 +164,8 @@ def test_person_lives_at_the_address_of_their_latest_order(spark, tmp_path):
     source = write_source(
         tmp_path,
         raw_customers=[
-            {"customer_id": c, "customer_unique_id": "u", "customer_city": city, "customer_state": state}
+            {"customer_id": c, "customer_unique_id": "u"}
+            | {"customer_city": city, "customer_state": state}
             for c, (city, state) in homes.items()
         ],
         raw_orders=[
@@ -179,14 +182,14 @@ def test_category_falls_back_and_a_second_translation_multiplies_nothing(spark,
     names = {"twice": "jogos", "unlisted": "casa", "empty": "", "missing": None}
     source = write_source(
         tmp_path,
-        raw_products=[{"product_id": p, "product_category_name": name} for p, name in names.items()],
+        raw_products=[{"product_id": p, "product_category_name": n} for p, n in names.items()],
         raw_category_translation=[
             {"product_category_name": "jogos", "product_category_name_english": english}
             for english in ("toys", "games", None)
         ],
     )
-    found = sorted(dim_products(spark, source).select("product_id", "product_category").collect())
-    assert found == [("empty", ""), ("missing", "unknown"), ("twice", "games"), ("unlisted", "casa")]
+    found = dict(dim_products(spark, source).select("product_id", "product_category").collect())
+    assert found == {"empty": "", "missing": "unknown", "twice": "games", "unlisted": "casa"}
 
 
 def test_prefix_takes_each_mean_on_its_own_and_its_commonest_city(spark, tmp_path):

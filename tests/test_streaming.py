@@ -12,7 +12,14 @@ from starloom.streaming.files import stream_csv_ingest
 from starloom.streaming.order_feed import stream_overdue_orders
 from starloom.streaming.sessions import stream_purchase_sessions
 from tests.marketplace import odd_tables
-from tests.support import add_file, assert_matches_sql, assert_same_rows, at, stopping_at, write_source
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    stopping_at,
+    write_source,
+)
 
 # For each job, the tables that it streams, and the one that it commits last in a batch.
 STREAMS = {
@@ -83,7 +90,10 @@ def test_a_late_order_unites_two_sessions(spark, tmp_path):
     source = write_source(tmp_path, raw_customers=[{"customer_id": "c", "customer_unique_id": "u"}])
 
     def sessions_after(*times: str) -> list[int]:
-        orders = [{"order_id": t, "customer_id": "c", PURCHASE: at(f"2018-01-01 {t}")} for t in times]
+        orders = [
+            {"order_id": time, "customer_id": "c", PURCHASE: at(f"2018-01-01 {time}")}
+            for time in times
+        ]
         add_file(tmp_path, "raw_orders", orders)
         found = stream_purchase_sessions(spark, source, tmp_path / "target")
         return [row.order_count for row in found.orderBy("session_start").collect()]
