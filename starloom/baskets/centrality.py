@@ -8,7 +8,7 @@ all its sums at one point, so each pass is a single write.
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.baskets.graph import BasketGraph, build_basket_graph, neighbour_counts
@@ -20,6 +20,9 @@ DAMPING = 0.85
 TOLERANCE = 0.0009
 MAX_PASSES = 100
 
+# A basket with more products than this is never brought together in one task.
+LARGEST_WINDOW = 10_000
+
 
 def pagerank(graph: BasketGraph, tolerance: float = TOLERANCE) -> DataFrame:
     """The `score` of each linked `product`, each within a share `tolerance` of its true value."""
@@ -36,7 +39,7 @@ def pagerank(graph: BasketGraph, tolerance: float = TOLERANCE) -> DataFrame:
     last_norm, step = math.inf, 1.0
     for _ in range(MAX_PASSES):
         state, sums = materialize_measured(
-            _with_residual_effect(state, graph.members),
+            _with_residual_effect(state, graph),
             "pagerank",
             norm=F.sum(residual * residual / strength),
             curvature=F.sum(effect * residual / strength),
@@ -61,20 +64,30 @@ def pagerank(graph: BasketGraph, tolerance: float = TOLERANCE) -> DataFrame:
     raise RuntimeError(f"PageRank did not converge in {MAX_PASSES} passes.")
 
 
-def _with_residual_effect(state: DataFrame, members: DataFrame) -> DataFrame:
+def _with_residual_effect(state: DataFrame, graph: BasketGraph) -> DataFrame:
     """Add `effect`, the equation's left side applied to the residual.
 
     Values flow from products into baskets and back, and each product takes its own part out again.
     """
     per_link = F.col("residual") / F.col("strength")
-    offers = state.select("product", per_link.alias("offer"))
-    pots = lookup(members, offers, "product").groupBy("basket").agg(F.sum("offer").alias("pot"))
-    takings = lookup(members, pots, "basket").groupBy("product").agg(F.sum("pot").alias("taken"))
+    offers = lookup(graph.members, state.select("product", per_link.alias("offer")), "product")
+    takings = _with_pot(offers, graph).groupBy("product").agg(F.sum("pot").alias("taken"))
     received = F.col("taken") - F.col("shares") * per_link
     effect = F.col("residual") - DAMPING * received
     return state.join(takings, "product").withColumn("effect", effect).drop("taken")
 
 
+def _with_pot(offers: DataFrame, graph: BasketGraph) -> DataFrame:
+    """Add the sum of each basket's offers. A window does it in one shuffle, but in one task."""
+    is_small = F.col("size") <= LARGEST_WINDOW
+    pot = F.sum("offer")
+    small = offers.where(is_small).withColumn("pot", pot.over(Window.partitionBy("basket")))
+    if graph.largest_basket <= LARGEST_WINDOW:
+        return small
+    large = offers.where(~is_small)
+    return small.unionByName(lookup(large, large.groupBy("basket").agg(pot.alias("pot")), "basket"))
+
+
 def _reach() -> Column:
     """By how many times a score's relative error can exceed the largest relative residual.
 

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.measures import or_zero
 from starloom.operators.joins import lookup
 from starloom.operators.pairs import tiled_pairs
 from starloom.session import materialize, materialize_measured
@@ -18,7 +19,7 @@ from starloom.session import materialize, materialize_measured
 class BasketGraph:
     """Stored tables in which products and baskets go by numbers instead of their long ids.
 
-    `members` pairs each `basket` of two or more products with each `product` in it. `products` has
+    `members` pairs each `basket` of `size` two or more with each `product` in it. `products` has
     each product's `product_id`, its number of `orders`, how many of them it `shares` with another
     product, its `strength` (the total weight of its links) and its largest basket, its `home`.
     """
@@ -26,6 +27,7 @@ class BasketGraph:
     members: DataFrame
     products: DataFrame
     basket_count: int
+    largest_basket: int
 
 
 def build_basket_graph(items: DataFrame) -> BasketGraph:
@@ -34,7 +36,10 @@ def build_basket_graph(items: DataFrame) -> BasketGraph:
     contents = materialize(contents, "basket_contents")
     sizes = contents.groupBy("order_id").agg(F.count("*").alias("size"))
     baskets, measured = materialize_measured(
-        sizes.withColumn("basket", F.monotonically_increasing_id()), "baskets", count=F.count("*")
+        sizes.withColumn("basket", F.monotonically_increasing_id()),
+        "baskets",
+        basket_count=F.count("*"),
+        largest_basket=or_zero(F.max("size")),
     )
     placed = lookup(contents, baskets, "order_id", how="inner").drop("order_id")
     products = placed.groupBy("product_id").agg(
@@ -45,8 +50,8 @@ def build_basket_graph(items: DataFrame) -> BasketGraph:
     )
     products = materialize(products.withColumn("product", F.monotonically_increasing_id()), "sold")
     members = lookup(placed.where(F.col("size") > 1), products, "product_id")
-    members = materialize(members.select("basket", "product"), "basket_members")
-    return BasketGraph(members, products, measured["count"])
+    members = materialize(members.select("basket", "size", "product"), "basket_members")
+    return BasketGraph(members, products, **measured)
 
 
 def repeated_pairs(graph: BasketGraph) -> DataFrame:
@@ -73,7 +78,7 @@ def repeated_pairs(graph: BasketGraph) -> DataFrame:
         .agg(F.count("*").alias("away"))
     )
     checked = lookup(met, graph.members.withColumn("at_home", F.lit(1)), "basket", "product")
-    together = F.col("away") + F.coalesce("at_home", F.lit(0))
+    together = F.col("away") + or_zero("at_home")
     return checked.select("a", "b", together.alias("together")).where(F.col("together") > 1)
 
 
@@ -86,5 +91,5 @@ def neighbour_counts(graph: BasketGraph) -> DataFrame:
         .agg(F.sum(F.col("together") - 1).alias("repeats"))
     )
     linked = graph.products.where(F.col("strength") > 0).join(repeats, "product", "left")
-    distinct = F.col("strength") - F.coalesce("repeats", F.lit(0))
+    distinct = F.col("strength") - or_zero("repeats")
     return linked.select("product", "product_id", distinct.alias("neighbour_count"))

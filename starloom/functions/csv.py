@@ -10,6 +10,8 @@ doubled quotes. Empty lines carry nothing.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starloom.functions.text import word_list
+
 # What exporting tools write for a missing value. A cell is null if it is exactly one of these.
 NULL_MARKS = (
     "",
@@ -84,7 +86,7 @@ def split_cells(record: Column) -> Column:
 
 def filled(cell: Column) -> Column:
     """A cell's text, or null for a null mark."""
-    return F.when(~cell.isin(*NULL_MARKS), cell)
+    return F.when(~F.array_contains(word_list(NULL_MARKS), cell), cell)
 
 
 def cell_named(name: str) -> Column:

@@ -21,6 +21,7 @@ STAGES = {
     "carrier_handoff": (APPROVAL, CARRIER),
     "shipping": (CARRIER, DELIVERY),
 }
+STAGE_COLUMNS = {stage: f"{stage}_stage_hours" for stage in STAGES}
 
 # Delay labels, each with the greatest delay in days that it covers. They sort by severity.
 DELAY_BUCKETS = {
@@ -91,6 +92,6 @@ def timing_columns() -> dict[str, Column]:
         "delay_days": F.when(delivered, days_past_promise),
         "is_late": F.when(delivered & (days_past_promise > 0), 1).otherwise(0).cast("bigint"),
         "delay_bucket": delay_bucket(days_past_promise),
-        **{f"{stage}_stage_hours": stage_hours(stage) for stage in STAGES},
+        **{column: stage_hours(stage) for stage, column in STAGE_COLUMNS.items()},
         "total_delivery_hours": hours_between(PURCHASE, DELIVERY),
     }

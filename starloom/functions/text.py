@@ -1,4 +1,6 @@
-"""Evening out hand-typed names."""
+"""Names and words."""
+
+from collections.abc import Iterable
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,3 +19,8 @@ def evened_out(name: Column | str) -> Column:
 
     plain = F.lower(F.regexp_replace(decomposed(name), r"\p{M}", ""))
     return F.trim(F.regexp_replace(plain, r"[ \t\r\n]+", " "))
+
+
+def word_list(words: Iterable[str]) -> Column:
+    """A constant array of words without commas. `F.lit` would call the JVM once for each word."""
+    return F.split(F.lit(",".join(words)), ",")

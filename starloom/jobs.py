@@ -14,7 +14,7 @@ from starloom.models import (
     review_risk,
 )
 from starloom.plans import dashboard, incremental, order_merge, rebuild
-from starloom.quality import attributes, orders, tables
+from starloom.quality import attributes, orders, stored_star, tables
 from starloom.reports import (
     customers,
     delivery,
@@ -75,6 +75,7 @@ JOBS_BY_AREA = {
         tables.raw_column_profile,
         attributes.ambiguous_locations,
         attributes.translation_gaps,
+        stored_star.star_integrity,
     ),
     "Reports": (
         timeline.month_spine,

@@ -76,14 +76,12 @@ def guess_categories(described: DataFrame) -> DataFrame:
         .withColumn("scores", F.transform(candidates, _score))
         .withColumn("best", F.array_max("scores"))
     )
-    odds = F.aggregate(
-        "scores", F.lit(0.0), lambda total, one: total + F.exp(one["score"] - F.col("best.score"))
-    )
+    total = F.aggregate("scores.chance", F.lit(0.0), lambda so_far, chance: so_far + chance)
     return judged.select(
         "product_id",
         LABEL,
         F.col("best.label").alias("guessed_category"),
-        F.round(F.try_divide(F.lit(1), odds), DECIMALS).alias("confidence"),
+        F.round(F.try_divide("best.chance", total), DECIMALS).alias("confidence"),
     )
 
 
@@ -105,7 +103,7 @@ def _parts() -> dict[str, Column]:
 
 
 def _profile(overall: dict[str, int]) -> Column:
-    """From a category's totals, the mean and variance to expect of a further product's measures."""
+    """From a category's totals, the mean and width of a further product's likely measures."""
     fields = [F.col(LABEL).alias("label"), F.col("products")]
     for name in MEASURES:
         measured = max(overall[f"{name}_count"], 1)
@@ -117,20 +115,20 @@ def _profile(overall: dict[str, int]) -> Column:
         scatter = F.col(f"{name}_squares") + PRIOR_MEAN_PRODUCTS * centre**2 - weight * mean * mean
         assumed = PRIOR_VARIANCE_PRODUCTS * PRIOR_VARIANCE_SHARE * variance
         spread = (scatter + assumed) / (count + PRIOR_VARIANCE_PRODUCTS) * (1 + 1 / weight)
-        fields += [mean.alias(f"{name}_mean"), spread.alias(f"{name}_variance")]
+        fields += [mean.alias(f"{name}_mean"), F.sqrt(TAIL_FREEDOM * spread).alias(f"{name}_width")]
     return F.struct(*fields)
 
 
 def _score(profile: Column) -> Column:
-    """A category's label, behind the log probability of the product under it, up to a constant."""
+    """A category's `label`, behind a number in proportion to its `chance` of being right."""
     label = profile["label"]
     in_range = or_zero(F.col("range")[label] - label.eqNullSafe(F.col(LABEL)).cast("int"))
-    score = F.log(in_range + SELLER_PRIOR_PRODUCTS * profile["products"] / F.col("peers"))
+    chance = in_range + SELLER_PRIOR_PRODUCTS * profile["products"] / F.col("peers")
     for name in MEASURES:
-        miss, variance = F.col(name) - profile[f"{name}_mean"], profile[f"{name}_variance"]
-        surprise = (TAIL_FREEDOM + 1) * F.log1p(miss * miss / variance / TAIL_FREEDOM)
-        score -= or_zero((F.log(variance) + surprise) / 2)
-    return F.struct(score.alias("score"), label.alias("label"))
+        width = profile[f"{name}_width"]
+        miss = (F.col(name) - profile[f"{name}_mean"]) / width
+        chance /= F.coalesce(width * (1 + miss**2) ** ((TAIL_FREEDOM + 1) / 2), F.lit(1.0))
+    return F.struct(chance.alias("chance"), label.alias("label"))
 
 
 def missing_category_guess(spark: SparkSession, source: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.measures import percent
 from starloom.functions.orders import is_delivered, timing_columns
+from starloom.functions.text import word_list
 from starloom.operators.joins import lookup
 from starloom.reports.reviews import LOW_SCORE
 from starloom.session import materialize
@@ -58,7 +59,7 @@ def complaint_words(reviews: DataFrame, orders: DataFrame, language: str) -> Dat
     """
     text = F.lower(F.concat_ws(" ", "review_comment_title", "review_comment_message"))
     words = F.regexp_extract_all(text, F.lit(r"\p{L}[\p{L}\p{M}']++"), 0)
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords(language))), " ")
+    stop_words = word_list(StopWordsRemover.loadDefaultStopWords(language))
     complaints = (
         reviews.where((F.col("review_score") <= LOW_SCORE) & text.rlike(r"\S"))
         .select("review_id", "order_id", F.array_except(words, stop_words).alias("words"))

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans.rebuild import STAR_TABLES, full_refresh, manifest
+from starloom.plans.rebuild import manifest, stored_star
 from starloom.reports import delivery, products, reviews, sales, sellers, timeline
 from starloom.session import run_together
 from starloom.sources.raw import open_raw
@@ -16,9 +16,8 @@ from starloom.sources.warehouse import Warehouse
 from starloom.star.monthly import growth_by_state, month_over_month
 
 
-def dashboard_reports(warehouse: Warehouse, raw_reviews: DataFrame) -> dict[str, DataFrame]:
+def dashboard_reports(star: dict[str, DataFrame], raw_reviews: DataFrame) -> dict[str, DataFrame]:
     """The reports by table name. Those that weigh single scores also need the raw reviews."""
-    star = {name: warehouse.table(name).read() for name in STAR_TABLES}
     orders, items, months = star["fact_orders"], star["fact_order_items"], star["agg_order_monthly"]
     return {
         "mom_revenue_growth": month_over_month(months),
@@ -46,8 +45,6 @@ def dashboard_refresh(
     The star schema is built first only if the target lacks it.
     """
     warehouse = Warehouse(spark, target)
-    if not set(STAR_TABLES) <= set(warehouse.table_names()):
-        full_refresh(spark, source, warehouse.path, run_id)
-    reports = dashboard_reports(warehouse, open_raw(spark, source).reviews)
+    reports = dashboard_reports(stored_star(source, warehouse), open_raw(spark, source).reviews)
     run_together(spark, [partial(warehouse.publish, *report, run_id) for report in reports.items()])
     return manifest(warehouse, dict.fromkeys(reports)).drop("value_total")

@@ -100,6 +100,13 @@ def manifest(warehouse: Warehouse, tables: Mapping[str, str | None]) -> DataFram
     )
 
 
+def stored_star(source: str, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The stored tables of the star schema by name, built from `source` if any is missing."""
+    if not all(warehouse.table(name).exists() for name in STAR_TABLES):
+        full_refresh(warehouse.spark, source, warehouse.path)
+    return {name: warehouse.table(name).read() for name in STAR_TABLES}
+
+
 def _one_row_per_key(rows: DataFrame, export: Export) -> DataFrame:
     """Of the rows that share a key, the greatest, so that every run picks the same."""
     picked = rows.groupBy(*export.grain).agg(F.max(F.struct(*export.columns)).alias("row"))

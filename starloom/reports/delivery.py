@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import year_month
-from starloom.functions.orders import STAGES, is_delivered
+from starloom.functions.orders import STAGE_COLUMNS, STAGES, is_delivered
 from starloom.sources.raw import open_raw
 from starloom.star.facts import order_facts
 
 PERCENTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
-STAGE_COLUMNS = {stage: f"{stage}_stage_hours" for stage in STAGES}
 
 
 def _histogram(facts: DataFrame, columns: Mapping[str, str], *by: str) -> DataFrame:

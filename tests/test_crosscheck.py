@@ -28,5 +28,7 @@ def test_empty_tables(spark, empty_source, job):
         assert {(row.rows_loaded, row.rows_rejected) for row in result.collect()} == {(0, 0)}
     elif job == "dashboard_refresh":
         assert result.where("row_count > 0").collect() == [("month_spine", 36)]
+    elif job == "star_integrity":
+        assert {row.violations for row in result.collect()} == {0}
     else:
         assert result.collect() == []

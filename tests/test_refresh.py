@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.functions.orders import PURCHASE
 from starloom.plans import incremental, order_merge
@@ -12,6 +13,7 @@ from starloom.plans.rebuild import (
     csv_to_growth_report,
     full_refresh,
 )
+from starloom.quality.stored_star import star_integrity
 from starloom.sources.raw import open_raw
 from starloom.sources.warehouse import Warehouse
 from tests.marketplace import odd_tables
@@ -110,6 +112,24 @@ def test_reports_from_the_stored_star_equal_those_from_raw_tables(spark, odd_sou
         assert_matches_sql(stored, name, odd_source)
 
 
+def test_integrity_checks_notice_a_corrupted_order(spark, sample, tmp_path):
+    def breaches() -> dict[str, int]:
+        found = star_integrity(spark, sample, tmp_path).collect()
+        return {row.rule: row.violations for row in found if row.violations}
+
+    assert breaches() == {}
+    orders = Warehouse(spark, tmp_path).table("fact_orders")
+    faults = {
+        "status_fits_delivery": ("order_delivered_customer_date", F.lit(None).cast("timestamp")),
+        "stage_hours_are_positive": ("approve_stage_hours", F.lit(0).cast("bigint")),
+        "person_is_listed": ("customer_unique_id", F.lit("stranger")),
+        "date_is_listed": ("purchase_date", F.lit("1999-01-01").cast("date")),
+        "value_matches_items": ("total_order_value", F.lit(-1.0)),
+    }
+    orders.append(orders.read().where("is_late = 1").limit(1).withColumns(dict(faults.values())))
+    assert breaches() == dict.fromkeys([*faults, "key_is_unique", "sales_match_orders"], 1)
+
+
 def test_an_order_that_moves_empties_its_month_and_spares_the_others(spark, tmp_path):
     def order(name: str, day: str) -> dict:
         return {"order_id": name, "order_status": "shipped", PURCHASE: at(day)}
