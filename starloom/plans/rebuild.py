@@ -4,7 +4,7 @@ Each table is swapped in by one commit, so a stop leaves it old or new but never
 rerun simply ends with the same tables. A rerun under the same `run_id` also skips finished tables.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from starloom.ingest.typed_tables import load_typed_tables
 from starloom.operators.joins import union_all
 from starloom.session import run_together
-from starloom.sources import schemas
 from starloom.sources.landing import open_landing
-from starloom.sources.raw import RawTables, export_path, open_raw
-from starloom.sources.schemas import RAW_EXPORTS, Export
+from starloom.sources.raw import RawTables, open_loaded, open_raw, stored_columns
+from starloom.sources.schemas import ORDERS, RAW_EXPORTS, Export
 from starloom.sources.warehouse import Warehouse
 from starloom.star import dimensions
 from starloom.star.calendar import build_dim_date, calendar_days
@@ -54,7 +53,7 @@ def check_raw_columns(spark: SparkSession, source: str) -> None:
     """Raise one error that names every needed column that a raw table lacks."""
 
     def lacking(export: Export) -> list[str]:
-        present = {*spark.read.parquet(export_path(source, export)).columns, *UNREAD_COLUMNS}
+        present = {*stored_columns(spark, source, export), *UNREAD_COLUMNS}
         return [f"{export.name}.{name}" for name in export.columns if name not in present]
 
     checks = run_together(spark, [partial(lacking, export) for export in RAW_EXPORTS])
@@ -63,27 +62,26 @@ def check_raw_columns(spark: SparkSession, source: str) -> None:
         raise MissingColumnsError(f"Missing columns in {source}: {', '.join(missing)}")
 
 
-def rebuild_star(raw: RawTables, warehouse: Warehouse, run_id: str | None = None) -> None:
+def rebuild_star(
+    raw: RawTables, warehouse: Warehouse, run_id: str | None = None, every_record: bool = False
+) -> None:
     """Replace all tables of the star schema; those that don't depend on each other side by side."""
 
-    def store(name: str, build: Callable[..., DataFrame], *inputs) -> DataFrame:
-        return warehouse.publish(name, build(*inputs), run_id)
-
     def store_order_tables() -> None:
-        facts = store("fact_orders", build_fact_orders, raw)
-        store("agg_order_monthly", build_agg_order_monthly, facts)
-
-    orders = _one_row_per_key(raw.orders, schemas.ORDERS) if raw.orders_repeat else raw.orders
-    catalogue = raw.products, raw.translations
-    others = [
-        ("fact_order_items", build_fact_order_items, raw.items, *catalogue, raw.sellers),
-        ("dim_customers", dimensions.build_dim_customers, raw.customers, orders, raw.items),
-        ("dim_geolocation", dimensions.build_dim_geolocation, raw.geolocation),
-        ("dim_products", dimensions.build_dim_products, *catalogue),
-        ("dim_sellers", dimensions.build_dim_sellers, raw.sellers),
-        ("dim_date", build_dim_date, calendar_days(warehouse.spark)),
-    ]
-    run_together(warehouse.spark, [store_order_tables, *(partial(store, *step) for step in others)])
+        facts = warehouse.publish("fact_orders", build_fact_orders(raw, every_record), run_id)
+        warehouse.publish("agg_order_monthly", build_agg_order_monthly(facts), run_id)
+
+    items, products, translations, sellers = raw.items, raw.products, raw.translations, raw.sellers
+    others = {
+        "fact_order_items": build_fact_order_items(items, products, translations, sellers),
+        "dim_customers": dimensions.build_dim_customers(raw.customers, raw.orders, items),
+        "dim_geolocation": dimensions.build_dim_geolocation(raw.geolocation),
+        "dim_products": dimensions.build_dim_products(products, translations),
+        "dim_sellers": dimensions.build_dim_sellers(sellers),
+        "dim_date": build_dim_date(calendar_days(warehouse.spark)),
+    }
+    steps = [partial(warehouse.table(name).replace, rows, run_id) for name, rows in others.items()]
+    run_together(warehouse.spark, [store_order_tables, *steps])
 
 
 def manifest(warehouse: Warehouse, tables: Mapping[str, str | None]) -> DataFrame:
@@ -107,23 +105,6 @@ def stored_star(source: str, warehouse: Warehouse) -> dict[str, DataFrame]:
     return {name: warehouse.table(name).read() for name in STAR_TABLES}
 
 
-def _one_row_per_key(rows: DataFrame, export: Export) -> DataFrame:
-    """Of the rows that share a key, the greatest, so that every run picks the same."""
-    picked = rows.groupBy(*export.grain).agg(F.max(F.struct(*export.columns)).alias("row"))
-    return picked.select("row.*")
-
-
-def _loaded_tables(warehouse: Warehouse) -> RawTables:
-    """The raw tables of a load. Files may repeat a key, which in a lookup would multiply facts."""
-
-    def read(export: Export) -> DataFrame:
-        rows = warehouse.table(export.name).read().select(*export.columns)
-        is_lookup = export in (schemas.CUSTOMERS, schemas.PRODUCTS, schemas.SELLERS)
-        return _one_row_per_key(rows, export) if is_lookup else rows
-
-    return RawTables(read, orders_repeat=True)
-
-
 def full_refresh(
     spark: SparkSession, source: str, target: str | None = None, run_id: str | None = None
 ) -> DataFrame:
@@ -137,8 +118,11 @@ def full_refresh(
 def csv_to_growth_report(
     spark: SparkSession, source: str, target: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Load and validate the landed files, rebuild the star schema, and report monthly growth."""
+    """Load and validate the landed files, rebuild the star schema, and report monthly growth.
+
+    An order that was sent twice counts twice here; `star_integrity` reports such orders.
+    """
     warehouse = Warehouse(spark, target)
     load_typed_tables(open_landing(spark, source), warehouse, RAW_EXPORTS, run_id)
-    rebuild_star(_loaded_tables(warehouse), warehouse, run_id)
+    rebuild_star(open_loaded(warehouse), warehouse, run_id, every_record=True)
     return mom_revenue_growth(spark, source, warehouse.path)

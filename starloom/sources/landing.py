@@ -16,7 +16,7 @@ from starloom.operators.joins import lookup, union_all
 from starloom.session import SKEW_SETTINGS, materialize, set_defaults
 from starloom.sources.filesystem import Folder
 from starloom.sources.lines import first_records, join_lines, number_records
-from starloom.sources.raw import open_raw
+from starloom.sources.raw import read_export
 from starloom.sources.schemas import LANDING_FILES
 
 LOADABLE_NAME = r"\A([A-Za-z0-9_]+)\.csv\z"
@@ -50,7 +50,7 @@ def is_archive(spark: SparkSession, source: str) -> bool:
 def open_landing(spark: SparkSession, source: str) -> Landing:
     """Open a folder with the archive table, one delivery folder, or a glob pattern of several."""
     if is_archive(spark, source):
-        return from_archive(open_raw(spark, source).read(LANDING_FILES))
+        return from_archive(read_export(spark, source, LANDING_FILES))
     return from_folders(spark, source)
 
 

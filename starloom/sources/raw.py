@@ -1,51 +1,99 @@
-"""Access to the raw tables in a source folder, which holds one `<name>.parquet` for each."""
+"""Access to the raw tables of a source.
+
+A source is a folder with one exported `<name>.parquet` for each table, or a warehouse into which a
+loading job has put the tables from CSV files.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starloom.functions import csv
 from starloom.session import SKEW_SETTINGS, set_defaults
 from starloom.sources import schemas
-from starloom.sources.schemas import Export
-
+from starloom.sources.filesystem import Folder
+from starloom.sources.schemas import RAW_PREFIX, Export
+from starloom.sources.warehouse import Warehouse
 
-def export_path(source: str, export: Export) -> str:
-    """Where a table lies in a source folder, as one Parquet file or a folder of them."""
-    return f"{source}/{export.name}.parquet"
 
+def _table(export: Export, is_keyed: bool = False) -> property:
+    def rows(raw: "RawTables") -> DataFrame:
+        stored = raw.read(export)
+        return _one_row_per_key(stored, export) if is_keyed and raw.keys_repeat else stored
 
-def _table(export: Export) -> property:
-    return property(lambda raw: raw.read(export), doc=f"The rows of {export.name}.")
+    return property(rows, doc=f"The rows of {export.name}.")
 
 
 @dataclass(frozen=True)
 class RawTables:
-    """The raw tables by name. A table is opened, with `read`, only when a job asks for it.
+    """The raw tables by name. `read` gives all stored rows of one, and opens it only then.
 
-    Exported orders are unique, but in those loaded from files `orders_repeat`.
+    Jobs rely on one row per order, customer, product and seller. Exports have that; where
+    `keys_repeat`, as in landed files, one row is picked.
     """
 
     read: Callable[[Export], DataFrame]
-    orders_repeat: bool = False
+    keys_repeat: bool = False
 
-    orders = _table(schemas.ORDERS)
-    customers = _table(schemas.CUSTOMERS)
+    orders = _table(schemas.ORDERS, is_keyed=True)
+    customers = _table(schemas.CUSTOMERS, is_keyed=True)
+    products = _table(schemas.PRODUCTS, is_keyed=True)
+    sellers = _table(schemas.SELLERS, is_keyed=True)
     items = _table(schemas.ITEMS)
     payments = _table(schemas.PAYMENTS)
     reviews = _table(schemas.REVIEWS)
-    products = _table(schemas.PRODUCTS)
     translations = _table(schemas.TRANSLATIONS)
-    sellers = _table(schemas.SELLERS)
     geolocation = _table(schemas.GEOLOCATION)
     updates = _table(schemas.UPDATES)
 
 
 def open_raw(spark: SparkSession, source: str) -> RawTables:
-    """Open a source folder with the declared schemas, and ready the session for its hot keys."""
+    """Open a source with the declared schemas, and ready the session for its hot keys."""
     set_defaults(spark, SKEW_SETTINGS)
+    if _is_warehouse(spark, source):
+        return open_loaded(Warehouse(spark, source))
+    return RawTables(partial(read_export, spark, source))
+
+
+def open_loaded(warehouse: Warehouse) -> RawTables:
+    """Open the raw tables in a warehouse, whether they were loaded as text or with types."""
+    set_defaults(warehouse.spark, SKEW_SETTINGS)
 
     def read(export: Export) -> DataFrame:
-        return spark.read.schema(export.ddl).parquet(export_path(source, export))
+        rows = warehouse.table(export.name).read()
+        return rows.select(*(_as_declared(rows, *column) for column in export.columns.items()))
+
+    return RawTables(read, keys_repeat=True)
+
+
+def read_export(spark: SparkSession, source: str, export: Export) -> DataFrame:
+    """An exported table, which is one Parquet file or a folder of them."""
+    return spark.read.schema(export.ddl).parquet(f"{source}/{export.name}.parquet")
+
+
+def stored_columns(spark: SparkSession, source: str, export: Export) -> list[str]:
+    """The columns that a table really has. A declared one that it lacks is read as null."""
+    if _is_warehouse(spark, source):
+        return Warehouse(spark, source).table(export.name).columns()
+    return spark.read.parquet(f"{source}/{export.name}.parquet").columns
+
+
+def _is_warehouse(spark: SparkSession, source: str) -> bool:
+    names = Folder(spark, source).matching(f"{RAW_PREFIX}*")
+    return bool(names) and not any(name.endswith(".parquet") for name in names)
+
+
+def _as_declared(rows: DataFrame, name: str, sql_type: str) -> Column:
+    stored_type = dict(rows.dtypes).get(name)
+    if stored_type == "string" and sql_type != "string":
+        return csv.parsed(F.col(name), sql_type).alias(name)
+    return (F.col(name) if stored_type else F.lit(None)).cast(sql_type).alias(name)
+
 
-    return RawTables(read)
+def _one_row_per_key(rows: DataFrame, export: Export) -> DataFrame:
+    """Of the rows that share a key, the greatest, so that every run picks the same."""
+    picked = rows.groupBy(*export.grain).agg(F.max(F.struct(*export.columns)).alias("row"))
+    return picked.select(*(n if n in export.grain else f"row.{n}" for n in export.columns))

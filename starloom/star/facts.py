@@ -55,15 +55,15 @@ def _with_timings(facts: DataFrame) -> DataFrame:
     return facts.select(*names[:at], *computed, *names[at + 1 :])
 
 
-def build_fact_orders(raw: RawTables) -> DataFrame:
-    """The order fact with all its columns."""
+def build_fact_orders(raw: RawTables, every_record: bool = False) -> DataFrame:
+    """The order fact with all its columns; with `every_record`, the copies of an order stay."""
     return order_facts(
-        raw.orders,
+        raw.read(schemas.ORDERS) if every_record else raw.orders,
         customers=raw.customers,
         reviews=raw.reviews,
         payments=raw.payments,
         items=raw.items,
-        orders_repeat=raw.orders_repeat,
+        orders_repeat=every_record,
     )
 
 

@@ -3,6 +3,7 @@
 import csv
 import io
 import re
+import shutil
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 from pathlib import Path
@@ -14,6 +15,8 @@ from starloom.ingest.inspection import infer_csv_schemas, landing_file_audit
 from starloom.ingest.text_tables import load_csv_folders, load_detected_tables
 from starloom.ingest.typed_tables import load_orders_validated, load_report, load_reviews_text
 from starloom.plans.rebuild import csv_to_growth_report
+from starloom.quality.stored_star import star_integrity
+from starloom.quality.tables import grain_audit, raw_column_profile
 from starloom.sources import landing
 from starloom.sources.schemas import ITEMS, ORDERS, RAW_EXPORTS, REVIEWS, Export
 from starloom.sources.warehouse import Warehouse
@@ -88,6 +91,11 @@ def judged_records(source: str, export: Export) -> list[dict]:
     return judged
 
 
+def readable_records(source: str, export: Export) -> list[dict]:
+    records = judged_records(source, export)
+    return [row for row in records if row["reject_reason"] != "surplus_fields"]
+
+
 def unpack(source: str, folder: Path) -> str:
     """Write an archive's files into delivery folders, and return the pattern that matches them."""
     for landed in read_source(source)["landing_files"]:
@@ -183,8 +191,7 @@ def test_each_order_is_either_loaded_or_quarantined(spark, spread_out, source, t
 
 def test_review_text_keeps_every_character(spark, source):
     reviews = load_reviews_text(spark, source)
-    records = judged_records(source, REVIEWS)
-    whole = (row for row in records if row["reject_reason"] != "surplus_fields")
+    whole = readable_records(source, REVIEWS)
     assert_same_rows(reviews, [{name: row[name] for name in reviews.columns} for row in whole])
 
 
@@ -205,6 +212,24 @@ def test_growth_from_files_equals_growth_from_their_good_records(spark, source,
     assert_matches_sql(report, "mom_revenue_growth", write_source(tmp_path, **good))
 
 
+@pytest.mark.parametrize("load", [load_csv_folders, load_detected_tables])
+def test_a_loaded_warehouse_is_a_source_for_other_jobs(spark, sample, tmp_path, load):
+    loaded = str(tmp_path / "loaded")
+    load(spark, sample, loaded)
+    tables = {export.name: readable_records(sample, export) for export in RAW_EXPORTS}
+    exported = write_source(tmp_path / "exported", **tables)
+    assert_matches_sql(raw_column_profile(spark, loaded), "raw_column_profile", exported)
+    assert_matches_sql(grain_audit(spark, loaded), "grain_audit", exported)
+
+
+def test_jobs_see_one_row_per_key_of_a_loaded_warehouse(spark, odd_source, tmp_path):
+    deliveries = unpack(odd_source, tmp_path / "landing")
+    shutil.copytree(tmp_path / "landing" / "delivery-1", tmp_path / "landing" / "sent-again")
+    load_report(spark, deliveries, tmp_path / "mart")
+    checks = star_integrity(spark, str(tmp_path / "mart"), tmp_path / "mart")
+    assert {row.rule for row in checks.collect() if row.violations} == {"date_is_listed"}
+
+
 def test_streamed_files_are_counted_one_by_one(spark, source):
     expected = [
         (file.id, file.folder, stem, len(file.rows), len(file.records) - len(file.rows))
