@@ -102,7 +102,7 @@ def nearest_seller_zip(spark: SparkSession, source: str) -> DataFrame:
     return find_nearest_sellers(raw.customers, raw.sellers, centres)
 
 
-def delivery_hub_sites(spark: SparkSession, source: str) -> DataFrame:
+def delivery_hub_sites(spark: SparkSession, source: str, hubs: int = HUBS) -> DataFrame:
     """Site eight delivery hubs near the demand, and give each customer prefix its nearest."""
     raw = open_raw(spark, source)
-    return place_hubs(raw.orders, raw.customers, zip_centres(raw.geolocation))
+    return place_hubs(raw.orders, raw.customers, zip_centres(raw.geolocation), hubs)

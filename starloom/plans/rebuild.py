@@ -5,6 +5,7 @@ rerun simply ends with the same tables. A rerun under the same `run_id` also ski
 """
 
 from collections.abc import Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,10 @@ from starloom.operators.joins import union_all
 from starloom.session import run_together
 from starloom.sources.landing import open_landing
 from starloom.sources.raw import RawTables, open_loaded, open_raw, stored_columns
-from starloom.sources.schemas import ORDERS, RAW_EXPORTS, Export
+from starloom.sources.schemas import RAW_EXPORTS, Export
 from starloom.sources.warehouse import Warehouse
 from starloom.star import dimensions
-from starloom.star.calendar import build_dim_date, calendar_days
+from starloom.star.calendar import FIRST_DAY, LAST_DAY, build_dim_date, calendar_days
 from starloom.star.facts import build_fact_order_items, build_fact_orders
 from starloom.star.monthly import build_agg_order_monthly, mom_revenue_growth
 
@@ -63,7 +64,11 @@ def check_raw_columns(spark: SparkSession, source: str) -> None:
 
 
 def rebuild_star(
-    raw: RawTables, warehouse: Warehouse, run_id: str | None = None, every_record: bool = False
+    raw: RawTables,
+    days: DataFrame,
+    warehouse: Warehouse,
+    run_id: str | None = None,
+    every_record: bool = False,
 ) -> None:
     """Replace all tables of the star schema; those that don't depend on each other side by side."""
 
@@ -78,7 +83,7 @@ def rebuild_star(
         "dim_geolocation": dimensions.build_dim_geolocation(raw.geolocation),
         "dim_products": dimensions.build_dim_products(products, translations),
         "dim_sellers": dimensions.build_dim_sellers(sellers),
-        "dim_date": build_dim_date(calendar_days(warehouse.spark)),
+        "dim_date": build_dim_date(days),
     }
     steps = [partial(warehouse.table(name).replace, rows, run_id) for name, rows in others.items()]
     run_together(warehouse.spark, [store_order_tables, *steps])
@@ -106,17 +111,28 @@ def stored_star(source: str, warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def full_refresh(
-    spark: SparkSession, source: str, target: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    run_id: str | None = None,
+    first_day: date = FIRST_DAY,
+    last_day: date = LAST_DAY,
 ) -> DataFrame:
     """Check the raw tables, rebuild the star schema from them, and list what is now stored."""
     check_raw_columns(spark, source)
     warehouse = Warehouse(spark, target)
-    rebuild_star(open_raw(spark, source), warehouse, run_id)
+    days = calendar_days(spark, first_day, last_day)
+    rebuild_star(open_raw(spark, source), days, warehouse, run_id)
     return manifest(warehouse, STAR_TABLES)
 
 
 def csv_to_growth_report(
-    spark: SparkSession, source: str, target: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    run_id: str | None = None,
+    first_day: date = FIRST_DAY,
+    last_day: date = LAST_DAY,
 ) -> DataFrame:
     """Load and validate the landed files, rebuild the star schema, and report monthly growth.
 
@@ -124,5 +140,6 @@ def csv_to_growth_report(
     """
     warehouse = Warehouse(spark, target)
     load_typed_tables(open_landing(spark, source), warehouse, RAW_EXPORTS, run_id)
-    rebuild_star(open_loaded(warehouse), warehouse, run_id, every_record=True)
+    days = calendar_days(spark, first_day, last_day)
+    rebuild_star(open_loaded(warehouse), days, warehouse, run_id, every_record=True)
     return mom_revenue_growth(spark, source, warehouse.path)

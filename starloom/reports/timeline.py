@@ -131,19 +131,25 @@ def daily_sales(
     )
 
 
-def month_spine(spark: SparkSession, source: str) -> DataFrame:
+def month_spine(
+    spark: SparkSession, source: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
     """Show sales for every month of the calendar, and flag the gaps between trading months."""
     raw = open_raw(spark, source)
     monthly = per_month(order_facts(raw.orders, items=raw.items), *measures(*SALES_MEASURES))
-    return lay_months_on_calendar(monthly, calendar_days(spark))
+    return lay_months_on_calendar(monthly, calendar_days(spark, first_day, last_day))
 
 
-def open_order_backlog(spark: SparkSession, source: str) -> DataFrame:
+def open_order_backlog(
+    spark: SparkSession, source: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
     """Count the open and the overdue orders on every day of the calendar."""
-    return count_backlog(open_raw(spark, source).orders)
+    return count_backlog(open_raw(spark, source).orders, first_day, last_day)
 
 
-def daily_sales_calendar(spark: SparkSession, source: str) -> DataFrame:
+def daily_sales_calendar(
+    spark: SparkSession, source: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
     """Give sales for every day of the calendar, with 7-day, 28-day and year-to-date figures."""
     raw = open_raw(spark, source)
-    return daily_sales(raw.orders, raw.customers, raw.items)
+    return daily_sales(raw.orders, raw.customers, raw.items, first_day, last_day)

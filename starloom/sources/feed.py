@@ -1,5 +1,9 @@
 """Reading the order change feed, whose rows arrive late, out of order and more than once."""
 
+from collections.abc import Iterable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +18,18 @@ def update_status() -> Column:
     return F.when(F.col("is_deleted"), "deleted").otherwise(F.col("order_status"))
 
 
+def first_deliveries(updates: DataFrame) -> DataFrame:
+    """A stream of updates, each once, however often and however much later it comes again."""
+
+    # On a stream, Spark sends all copies of a row to one task, so each batch is thinned out first.
+    def without_copies(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["update_id"], return_index=True)
+            yield batch.take(firsts)
+
+    return updates.mapInArrow(without_copies, updates.schema).dropDuplicates(["update_id"])
+
+
 def newest(*columns: str) -> Column:
     """Aggregate: a struct of `VERSION` and `columns`, all from the group's newest update."""
     return F.max(F.struct(*VERSION, *columns))

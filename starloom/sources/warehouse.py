@@ -106,8 +106,7 @@ class Table:
             if self.commit().upserts:
                 self.compact()
             latest = self.commit()
-            added = [column for column in rows.schema if column.name not in latest.struct.names]
-            schema = StructType(latest.struct.fields + added).jsonValue()
+            schema = _widened(latest.struct, rows.schema).jsonValue()
             self._amend(latest, label, schema=schema, folders=latest.folders + self._write(rows))
 
     def compact(self) -> None:
@@ -235,6 +234,15 @@ class Warehouse:
         return table.read()
 
 
+def _widened(stored: StructType, arriving: StructType) -> StructType:
+    columns = {column.name: column for column in stored}
+    for column in arriving:
+        known = columns.setdefault(column.name, column)
+        if known.simpleString() != column.simpleString():
+            raise TypeError(f"Can't append {column.simpleString()} to {known.simpleString()}.")
+    return StructType(list(columns.values()))
+
+
 def _commit_file(version: int) -> str:
     return f"commits/{version:010d}.json"
 

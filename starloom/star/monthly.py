@@ -123,7 +123,12 @@ def agg_order_monthly(spark: SparkSession, source: str, target: str | None = Non
     return stored.orderBy("month_start")
 
 
-def mom_revenue_growth(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def mom_revenue_growth(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    min_orders: int = MIN_ORDERS_FOR_GROWTH,
+) -> DataFrame:
     """Report month-over-month growth in GMV and orders, or why there is none to report.
 
     It reads the monthly aggregate in `target`, or without one works it out. No table is changed.
@@ -133,7 +138,7 @@ def mom_revenue_growth(spark: SparkSession, source: str, target: str | None = No
     else:
         raw = open_raw(spark, source)
         monthly = per_month(order_facts(raw.orders, items=raw.items), *measures(*SALES_MEASURES))
-    return month_over_month(monthly).orderBy("month_start")
+    return month_over_month(monthly, min_orders=min_orders).orderBy("month_start")
 
 
 def mom_growth_by_state(spark: SparkSession, source: str) -> DataFrame:

@@ -60,13 +60,15 @@ def maintain_daily_gmv(
 
 def maintain_item_fact(items: DataFrame, raw: RawTables, warehouse: Warehouse) -> DataStreamWriter:
     """Append each arriving item row to `fact_order_items`, exactly once."""
-    table = warehouse.table("fact_order_items")
+    table, stream = warehouse.table("fact_order_items"), "item_fact"
+    if table.exists() and not (table.commit().label or "").startswith(stream):
+        raise ValueError(f"Another job wrote {table.path}; appending to it would double its rows.")
 
     def store(batch: DataFrame, label: str) -> None:
         facts = build_fact_order_items(batch, raw.products, raw.translations, raw.sellers)
         table.append(facts, label)
 
-    return for_each_batch(items, warehouse, "item_fact", store)
+    return for_each_batch(items, warehouse, stream, store)
 
 
 def stream_daily_gmv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

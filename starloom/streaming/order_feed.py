@@ -19,7 +19,7 @@ from starloom.functions.dates import (
 from starloom.functions.orders import DELIVERED, DELIVERY, ESTIMATE, has_status, is_called_off
 from starloom.operators.joins import union_all
 from starloom.session import materialize
-from starloom.sources.feed import newest, update_status
+from starloom.sources.feed import VERSION, first_deliveries, newest, update_status
 from starloom.sources.schemas import UPDATES
 from starloom.sources.warehouse import KeyedTable, Warehouse
 from starloom.streaming.runner import catch_up, for_each_batch, read_stream
@@ -35,14 +35,15 @@ def _hourly_status(warehouse: Warehouse) -> KeyedTable:
 
 def maintain_order_state(updates: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep `order_state`: each order's newest update, and how many it has had since when."""
-    latest = newest("is_deleted", "order_status", DELIVERY)
+    shown = ("is_deleted", "order_status", DELIVERY)
+    latest = newest(*shown)
     states = (
-        updates.dropDuplicates(["update_id"])
+        first_deliveries(updates.select("order_id", *VERSION, *shown))
         .groupBy("order_id")
         .agg(
             latest["update_id"].alias("last_update_id"),
             latest["changed_at"].alias("last_changed_at"),
-            *(latest[name].alias(name) for name in ("is_deleted", "order_status", DELIVERY)),
+            *(latest[name].alias(name) for name in shown),
             F.count("*").alias("update_count"),
             F.min("changed_at").alias("first_changed_at"),
         )
@@ -55,8 +56,8 @@ def maintain_hourly_status(updates: DataFrame, warehouse: Warehouse) -> DataStre
     """Keep `hourly_status`. A late update corrects the hour in which it happened."""
     lag = ("changed_at", "received_at")
     hours = (
-        updates.dropDuplicates(["update_id"])
-        .groupBy(utc_hour("changed_at").alias("hour_start"), update_status().alias("status"))
+        first_deliveries(updates.select("update_id", *lag, update_status().alias("status")))
+        .groupBy(utc_hour("changed_at").alias("hour_start"), "status")
         .agg(
             F.count("*").alias("update_count"),
             F.count_if(micros_between(*lag) > MICROS_PER_HOUR).alias("late_updates"),

@@ -6,6 +6,7 @@ import re
 import shutil
 from collections import Counter, defaultdict
 from dataclasses import dataclass
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,7 @@ from starloom.functions.csv import NULL_MARKS
 from starloom.ingest.inspection import infer_csv_schemas, landing_file_audit
 from starloom.ingest.text_tables import load_csv_folders, load_detected_tables
 from starloom.ingest.typed_tables import load_orders_validated, load_report, load_reviews_text
-from starloom.plans.rebuild import csv_to_growth_report
+from starloom.plans.rebuild import csv_to_growth_report, full_refresh
 from starloom.quality.stored_star import star_integrity
 from starloom.quality.tables import grain_audit, raw_column_profile
 from starloom.sources import landing
@@ -225,9 +226,10 @@ def test_a_loaded_warehouse_is_a_source_for_other_jobs(spark, sample, tmp_path,
 def test_jobs_see_one_row_per_key_of_a_loaded_warehouse(spark, odd_source, tmp_path):
     deliveries = unpack(odd_source, tmp_path / "landing")
     shutil.copytree(tmp_path / "landing" / "delivery-1", tmp_path / "landing" / "sent-again")
-    load_report(spark, deliveries, tmp_path / "mart")
-    checks = star_integrity(spark, str(tmp_path / "mart"), tmp_path / "mart")
-    assert {row.rule for row in checks.collect() if row.violations} == {"date_is_listed"}
+    mart = str(tmp_path / "mart")
+    load_report(spark, deliveries, mart)
+    full_refresh(spark, mart, mart, first_day=date(1969, 1, 1), last_day=date(2019, 12, 31))
+    assert {row.violations for row in star_integrity(spark, mart, mart).collect()} == {0}
 
 
 def test_streamed_files_are_counted_one_by_one(spark, source):

@@ -144,6 +144,13 @@ def test_monthly_reports_come_in_month_order(spark, spread_out, odd_source, job)
     assert len(months) > 5 and months == sorted(months)
 
 
+def test_growth_from_a_stored_aggregate_takes_another_floor(spark, odd_source, tmp_path):
+    agg_order_monthly(spark, odd_source, tmp_path)
+    growth = mom_revenue_growth(spark, "never read", tmp_path, min_orders=100_000)
+    statuses = {row.growth_status for row in growth.collect()}
+    assert statuses == {"no_prior_month", "gap_in_months", "below_100000_order_floor"}
+
+
 def test_calendar_weeks_start_on_sunday(spark):
     days = by("date", build_dim_date(calendar_days(spark)))
     assert len(days) == 1096 and sum(day["is_weekend"] for day in days.values()) == 314

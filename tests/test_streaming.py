@@ -75,6 +75,12 @@ def test_each_landed_file_is_appended_exactly_once(spark, odd_source, tmp_path):
         assert_same_rows(streamed.table(name).read(), whole.table(name).read())
 
 
+def test_item_rows_are_not_appended_to_a_fact_that_has_them_already(spark, odd_source, tmp_path):
+    JOBS["fact_order_items"](spark, odd_source, tmp_path)
+    with pytest.raises(ValueError, match="double its rows"):
+        JOBS["stream_item_fact"](spark, odd_source, tmp_path)
+
+
 def test_files_that_land_in_new_folders_are_picked_up(spark, tmp_path):
     for number, folder in enumerate(["day 1", "day [2]"], 1):
         (tmp_path / "in" / folder).mkdir(parents=True)

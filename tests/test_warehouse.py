@@ -56,6 +56,8 @@ def test_a_replayed_append_is_skipped_and_new_columns_join(warehouse, frame):
     table.append(frame(("a", 1)), label="batch:0")
     table.append(frame(("b", 2)).withColumnRenamed("value", "other"), label="batch:1")
     assert contents(table) == [("a", 1, None), ("b", None, 2)]
+    with pytest.raises(TypeError, match="value:string to value:bigint"):
+        table.append(frame(("c", 3)).withColumn("value", F.lit("text")))
 
 
 def test_upserts_overwrite_delete_and_revive_across_compactions(warehouse, frame, monkeypatch):
