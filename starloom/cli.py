@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -61,6 +62,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def main() -> None:
     """The `starloom` command."""
     arguments = parse_arguments()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("starloom").setLevel(logging.INFO)
     with build_session() as spark:
         run(spark, arguments)
 

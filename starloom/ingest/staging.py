@@ -1,9 +1,12 @@
 """What all loads share: files are read once, and their records are judged and stored by table."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.session import materialize
+from starloom.sources.warehouse import Table
 
 QUARANTINE = "quarantine"
 
@@ -35,6 +38,15 @@ def rejected(staged: DataFrame) -> DataFrame:
     return staged.where(F.isnotnull("reject_reason")).drop("is_header")
 
 
+def replace_entries(
+    log: Table, stems: Collection[str], entries: DataFrame, label: str | None = None
+) -> None:
+    """Replace what the quarantine or a report says of some tables, and keep the rest."""
+    if log.exists():
+        entries = entries.unionByName(log.read().where(~F.col("table_name").isin(list(stems))))
+    log.replace(entries, label)
+
+
 def outcome_counts() -> list[Column]:
     """Aggregates over staged records: `rows_loaded` and `rows_rejected`."""
     return [

@@ -1,7 +1,7 @@
 """Loading landed files without a declared schema: one table for each file name."""
 
 import zlib
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,7 @@ from starloom.ingest.inspection import infer_types
 from starloom.session import materialize, run_together
 from starloom.sources.landing import open_landing
 from starloom.sources.schemas import RAW_PREFIX
-from starloom.sources.warehouse import Table, Warehouse
+from starloom.sources.warehouse import Warehouse
 
 
 def table_layouts(staged: DataFrame) -> dict[str, list[str]]:
@@ -42,13 +42,14 @@ def column_names(header_names: Sequence[str], existing: Sequence[str] = ()) -> d
 def write_tables(
     staged: DataFrame,
     warehouse: Warehouse,
-    write: Callable[[Table, DataFrame], None],
     types: Mapping[tuple[str, str], str] | None = None,
+    append_as: str | None = None,
 ) -> None:
-    """`write` each stem's good records to its raw table, and the others to the quarantine.
+    """Write each stem's good records to its raw table, and the others to the quarantine.
 
     Columns are text, unless `types` gives each stem and header name a type that all its cells fit.
-    All file names and headers are settled before any table is written.
+    Tables are replaced, unless the records are to be appended under the label `append_as`. All file
+    names and headers are settled before any table is written.
     """
     layouts = table_layouts(staged)
 
@@ -60,9 +61,16 @@ def write_tables(
         table = warehouse.table(RAW_PREFIX + stem)
         columns = column_names(layouts[stem], table.columns())
         cells = (cell(stem, name).alias(column) for name, column in columns.items())
-        write(table, staging.accepted(staged, stem).select(*cells))
+        write = table.append if append_as else table.replace
+        write(staging.accepted(staged, stem).select(*cells), append_as)
+
+    def set_aside() -> None:
+        quarantine = warehouse.table(staging.QUARANTINE)
+        if append_as:
+            quarantine.append(staging.rejected(staged), append_as)
+        else:
+            staging.replace_entries(quarantine, layouts, staging.rejected(staged))
 
-    set_aside = partial(write, warehouse.table(staging.QUARANTINE), staging.rejected(staged))
     run_together(warehouse.spark, [set_aside, *(partial(load, stem) for stem in layouts)])
 
 
@@ -95,7 +103,7 @@ def _header_names(staged: DataFrame) -> DataFrame:
 def load_csv_folders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replace one raw table per file name with the landed records, and report what was loaded."""
     staged = staging.stage(open_landing(spark, source).records)
-    write_tables(staged, Warehouse(spark, target), Table.replace)
+    write_tables(staged, Warehouse(spark, target))
     return report_tables(staged)
 
 
@@ -104,7 +112,7 @@ def load_detected_tables(spark: SparkSession, source: str, target: str | None =
     staged = staging.stage(open_landing(spark, source).records)
     detected = materialize(infer_types(staged), "detected_types")
     types = {(row.table_name, row.column_name): row.inferred_type for row in detected.collect()}
-    write_tables(staged, Warehouse(spark, target), Table.replace, types)
+    write_tables(staged, Warehouse(spark, target), types)
     columns = F.sort_array(F.collect_list(F.concat_ws(" ", "column_name", "inferred_type")))
     schemas = detected.groupBy("table_name").agg(F.array_join(columns, ", ").alias("column_types"))
     return staged.groupBy("table_name").agg(*staging.outcome_counts()).join(schemas, "table_name")

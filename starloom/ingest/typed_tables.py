@@ -67,14 +67,15 @@ def load_typed_tables(
         rows = staging.accepted(staged, export.stem).select("file_id", *typed_columns(export))
         warehouse.table(export.name).replace(rows)
 
-    set_aside = partial(warehouse.table(staging.QUARANTINE).replace, staging.rejected(staged))
+    quarantine = warehouse.table(staging.QUARANTINE)
+    set_aside = partial(staging.replace_entries, quarantine, stems, staging.rejected(staged))
     run_together(warehouse.spark, [set_aside, *(partial(load, export) for export in exports)])
 
     # A table that no file names is reported too.
     one_row = warehouse.spark.range(0, 1, numPartitions=1)
     tables = one_row.select(F.explode(F.lit(stems)).alias("table_name"))
     counts = union_all([staged, tables]).groupBy("table_name").agg(*staging.outcome_counts())
-    report.replace(counts, run_id)
+    staging.replace_entries(report, stems, counts, run_id)
 
 
 def load_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -88,7 +89,8 @@ def load_orders_validated(spark: SparkSession, source: str, target: str | None =
     """Load the landed orders and quarantine the bad ones; return both, with the reasons."""
     warehouse = Warehouse(spark, target)
     load_typed_tables(open_landing(spark, source), warehouse, [ORDERS])
-    quarantined = warehouse.table(staging.QUARANTINE).read()
+    quarantine = warehouse.table(staging.QUARANTINE).read()
+    quarantined = quarantine.where(F.col("table_name") == ORDERS.stem)
     return union_all(
         [
             warehouse.table(ORDERS.name).read(),

@@ -133,6 +133,7 @@ JOBS_BY_AREA = {
     "Models": (
         delivery_time.delivery_days_estimate,
         delivery_time.late_delivery_risk,
+        delivery_time.open_order_risk,
         review_risk.low_review_risk,
         repurchase.repurchase_propensity,
         category_guess.missing_category_guess,

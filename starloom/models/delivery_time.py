@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import hours_between, utc_date
 from starloom.functions.geo import great_circle_km
-from starloom.functions.orders import DELIVERY, PURCHASE, is_delivered, timing_columns
+from starloom.functions.orders import (
+    DELIVERY,
+    PURCHASE,
+    is_called_off,
+    is_delivered,
+    is_kept,
+    timing_columns,
+)
 from starloom.geography.centres import with_centre, zip_centres
 from starloom.models.linear import DECIMALS, computed, fit_linear, log_size, tags
 from starloom.models.registry import load_model, save_model
@@ -29,7 +36,7 @@ SELLER_PRIOR_ORDERS = 3
 NUMBERS = ("seller_pace", "distance", "root_distance", "promise", "deadline", "weight", "freight")
 
 
-def describe_shipments(raw: RawTables) -> DataFrame:
+def describe_shipments(orders: DataFrame, raw: RawTables) -> DataFrame:
     """One row per dated order: what is known of it at purchase, and apart from that its `outcome`.
 
     The seller of an order's first line stands for all its sellers.
@@ -49,7 +56,7 @@ def describe_shipments(raw: RawTables) -> DataFrame:
         F.min(F.struct("payment_sequential", "payment_type"))["payment_type"].alias("payment_type")
     )
     centres = materialize(zip_centres(raw.geolocation), "centres")
-    orders = raw.orders.where(F.isnotnull(PURCHASE))
+    orders = orders.where(F.isnotnull(PURCHASE))
     orders = lookup(orders, with_centre(raw.customers, centres, "customer"), "customer_id")
     orders = orders.join(parcels, "order_id", "left").join(payments, "order_id", "left")
     orders = lookup(orders, with_centre(raw.sellers, centres, "seller"), "seller_id")
@@ -137,8 +144,9 @@ def _with_pace_of_other_orders(delivered: DataFrame, records: DataFrame) -> Data
     return paced.select(*NUMBERS, "tags", "outcome")
 
 
-def split_at(shipments: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
+def shipments_around(raw: RawTables, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """The shipments that were over before `cutoff`, and those purchased from then on."""
+    shipments = materialize(describe_shipments(raw.orders, raw), "shipments")
     is_earlier = F.col("purchase_date") < cutoff
     finished = shipments.where(is_earlier & (F.col("outcome.arrival") < cutoff))
     return finished, shipments.where(~is_earlier)
@@ -152,8 +160,7 @@ def load_late_delivery_model(warehouse: Warehouse) -> DeliveryModel:
 
 def delivery_days_estimate(spark: SparkSession, source: str, cutoff: date = CUTOFF) -> DataFrame:
     """Learn how many days deliveries took before `cutoff`, and estimate them for later orders."""
-    shipments = materialize(describe_shipments(open_raw(spark, source)), "shipments")
-    finished, recent = split_at(shipments, cutoff)
+    finished, recent = shipments_around(open_raw(spark, source), cutoff)
     estimated = fit_delivery_model(finished).predict(recent)
     return estimated.select(
         "order_id",
@@ -166,8 +173,7 @@ def late_delivery_risk(
     spark: SparkSession, source: str, target: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Train and save a model of late deliveries, and score the orders from `cutoff` on."""
-    shipments = materialize(describe_shipments(open_raw(spark, source)), "shipments")
-    finished, recent = split_at(shipments, cutoff)
+    finished, recent = shipments_around(open_raw(spark, source), cutoff)
     model = fit_delivery_model(finished.where(F.isnotnull("outcome.was_late")), with_lateness=True)
     warehouse = Warehouse(spark, target)
     save_model(warehouse, LATE_DELIVERY_MODEL, model.pipeline, seller_records=model.seller_records)
@@ -176,3 +182,19 @@ def late_delivery_risk(
         F.round("late_probability", DECIMALS).alias("late_probability"),
         "outcome.was_late",
     )
+
+
+def open_order_risk(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Score the orders that are still under way with the saved model of late deliveries.
+
+    The model is trained first only if the target lacks it.
+    """
+    raw, warehouse = open_raw(spark, source), Warehouse(spark, target)
+    if not warehouse.table(LATE_DELIVERY_MODEL).exists():
+        late_delivery_risk(spark, source, warehouse.path)
+    under_way = raw.orders.where(is_kept() & F.isnull(DELIVERY) & ~is_called_off())
+    scored = load_late_delivery_model(warehouse).predict(describe_shipments(under_way, raw))
+    predictions = ("predicted_days", "late_probability")
+    return scored.select(
+        "order_id", "purchase_date", *(F.round(name, DECIMALS).alias(name) for name in predictions)
+    )

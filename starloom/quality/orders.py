@@ -43,9 +43,7 @@ def find_dropped_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
     dropped = orders.where(~is_kept()).select(
         "order_id", reason.alias("reason"), utc_date(PURCHASE).alias("purchase_date")
     )
-    # Few orders are dropped, so their items are picked out before anything is summed.
-    values = order_values(lookup(items, dropped, "order_id", how="left_semi"))
-    valued = dropped.join(values, "order_id", "left")
+    valued = dropped.join(order_values(items), "order_id", "left")
     return valued.withColumnRenamed("total_order_value", "order_value")
 
 

@@ -7,6 +7,7 @@ time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -19,6 +20,8 @@ from starloom.operators.joins import without_keys
 from starloom.session import shared_path
 from starloom.sources.filesystem import Folder
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -134,6 +137,7 @@ class Table:
 
     def _publish(self, commit: Commit) -> None:
         self._folder.publish_text(_commit_file(commit.version), json.dumps(asdict(commit)))
+        logger.info("Committed version %d of %s", commit.version, self.path)
 
 
 class PartitionedTable(Table):

@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,7 +10,7 @@ from starloom.ingest.staging import outcome_counts, stage
 from starloom.ingest.text_tables import write_tables
 from starloom.sources.landing import Landing, from_archive, from_folders, is_archive
 from starloom.sources.schemas import LANDING_FILES
-from starloom.sources.warehouse import Table, Warehouse
+from starloom.sources.warehouse import Warehouse
 from starloom.streaming.runner import ANY_FILE_AGE, catch_up, for_each_batch, read_stream
 
 LOADED_FILES = "loaded_files"
@@ -41,7 +40,7 @@ def maintain_raw_tables(source: str, warehouse: Warehouse) -> DataStreamWriter:
 
     def store(batch: DataFrame, label: str) -> None:
         staged = stage(parse(batch).records)
-        write_tables(staged, warehouse, partial(Table.append, label=label))
+        write_tables(staged, warehouse, append_as=label)
         per_file = staged.groupBy("file_id", "folder", "table_name")
         warehouse.table(LOADED_FILES).append(per_file.agg(*outcome_counts()), label)
 

@@ -190,6 +190,14 @@ def test_each_order_is_either_loaded_or_quarantined(spark, spread_out, source, t
     assert Counter(row.reject_reason for row in quarantined) == reasons
 
 
+def test_loading_one_table_keeps_the_quarantine_of_the_others(spark, odd_source, tmp_path):
+    load_report(spark, odd_source, tmp_path)
+    load_orders_validated(spark, odd_source, tmp_path)
+    for name in ("quarantine", "load_report"):
+        log = Warehouse(spark, tmp_path).table(name)
+        assert_same_rows(log.read(version=2), log.read(version=1))
+
+
 def test_review_text_keeps_every_character(spark, source):
     reviews = load_reviews_text(spark, source)
     whole = readable_records(source, REVIEWS)

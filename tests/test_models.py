@@ -14,7 +14,6 @@ from starloom.models.anomalies import unusual_orders
 from starloom.models.category_guess import missing_category_guess
 from starloom.models.complaints import review_complaint_topics
 from starloom.models.demand import weekly_demand_forecast
-from starloom.sources.raw import open_raw
 from starloom.sources.warehouse import Warehouse
 from tests.marketplace import odd_tables
 from tests.support import ask, assert_same_rows, at, by, read_source, rows_of, write_source
@@ -73,8 +72,8 @@ def with_another_future(job: str) -> dict[str, list[dict]]:
     later = {o["order_id"] for o in orders if o[PURCHASE] and o[PURCHASE] >= at(cutoff)}
     assert later
     if "delivery" in job:
-        outcome = dict.fromkeys((APPROVAL, CARRIER, DELIVERY), at("2018-04-02"))
-        outcome["order_status"] = "delivered"
+        times = {APPROVAL: at("2018-04-01"), CARRIER: at("2018-04-20"), DELIVERY: at("2018-04-25")}
+        outcome = times | {"order_status": "delivered"}
         changed = [order | outcome if order["order_id"] in later else order for order in orders]
         return tables | {"raw_orders": changed}
     hidden = "raw_order_reviews" if job == "low_review_risk" else "raw_orders"
@@ -132,10 +131,14 @@ def test_delivery_days_beat_the_median(spark, large_sample):
 
 def test_the_saved_model_scores_like_the_trained_one(spark, sample, tmp_path):
     scored = by("order_id", delivery_time.late_delivery_risk(spark, sample, tmp_path))
-    model = delivery_time.load_late_delivery_model(Warehouse(spark, tmp_path))
-    again = model.predict(delivery_time.describe_shipments(open_raw(spark, sample)))
-    chances = dict(again.select("order_id", "late_probability").collect())
-    assert all(round(chances[order], 6) == row["late_probability"] for order, row in scored.items())
+    query = """SELECT order_id FROM kept_orders WHERE bought_on IS NOT NULL AND arrived_on IS NULL
+        AND order_status NOT IN ('canceled', 'unavailable')"""
+    again = by("order_id", delivery_time.open_order_risk(spark, sample, tmp_path))
+    assert again.keys() == by("order_id", ask(sample, query)).keys()
+    assert Warehouse(spark, tmp_path).table(delivery_time.LATE_DELIVERY_MODEL).version() == 1
+    assert len(again.keys() & scored.keys()) > 50
+    for order in again.keys() & scored.keys():
+        assert again[order]["late_probability"] == scored[order]["late_probability"]
 
 
 @pytest.mark.parametrize("first_week", [date(2017, 9, 3), date(2018, 4, 8), date(2018, 7, 29)])
