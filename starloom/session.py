@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from starloom.sources.filesystem import Folder
 
@@ -22,11 +22,11 @@ SKEW_SETTINGS = {
 }
 
 SESSION_SETTINGS = {
-    **SKEW_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -37,7 +37,9 @@ SOURCE_BYTES_PER_PARTITION = 256 << 20
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's settings; `settings` add to them or override them."""
     chosen = {**SESSION_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("starloom").config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName("starloom").config(map=chosen).getOrCreate()
+    set_defaults(spark, SKEW_SETTINGS)
+    return spark
 
 
 def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
@@ -85,10 +87,10 @@ def materialize(rows: DataFrame, name: str, partition_by: str | None = None) ->
 def materialize_measured(
     rows: DataFrame, name: str, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `materialize`, and also return aggregates that are taken during the write."""
-    observation = Observation()
-    observed = rows.observe(observation, *(value.alias(key) for key, value in measures.items()))
-    return materialize(observed, name), observation.get
+    """Like `materialize`, and also return some aggregates of the stored rows."""
+    stored = materialize(rows, name)
+    totals = stored.agg(*(value.alias(key) for key, value in measures.items()))
+    return stored, totals.first().asDict()
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:

@@ -2,7 +2,8 @@
 
 They come from folders, each of which is one delivery, or from an archive table with one row per
 file. A file is loadable if it lies directly in its folder and has a plain name that ends in a
-lower-case '.csv'. That name's lower-cased stem is its `table_name`.
+lower-case '.csv'. That name's lower-cased stem is its `table_name`. In folders, Spark doesn't list
+empty files, or names that start with '.' or '_'.
 """
 
 from collections.abc import Sequence
