@@ -26,7 +26,15 @@ LARGEST_WINDOW = 10_000
 
 def pagerank(graph: BasketGraph, tolerance: float = TOLERANCE) -> DataFrame:
     """The `score` of each linked `product`, each within a share `tolerance` of its true value."""
-    state = _first_guess(graph)
+    state = graph.products.where(F.col("strength") > 0).select(
+        "product",
+        "shares",
+        "strength",
+        F.lit(0.0).alias("score"),
+        F.lit(1 - DAMPING).alias("residual"),
+        F.lit(0.0).alias("direction"),
+        F.lit(0.0).alias("direction_effect"),
+    )
     residual, effect, strength = F.col("residual"), F.col("effect"), F.col("strength")
     last_norm, step = math.inf, 1.0
     for _ in range(MAX_PASSES):
@@ -56,22 +64,6 @@ def pagerank(graph: BasketGraph, tolerance: float = TOLERANCE) -> DataFrame:
     raise RuntimeError(f"PageRank did not converge in {MAX_PASSES} passes.")
 
 
-def _first_guess(graph: BasketGraph) -> DataFrame:
-    """Scores in proportion to strength. `spread` leaves those alone, so their residual is known."""
-    linked = graph.products.where(F.col("strength") > 0)
-    (mean_strength,) = linked.select(F.avg("strength")).first()
-    score = F.col("strength") / F.lit(mean_strength)
-    return linked.select(
-        "product",
-        "shares",
-        "strength",
-        score.alias("score"),
-        ((1 - DAMPING) * (1 - score)).alias("residual"),
-        F.lit(0.0).alias("direction"),
-        F.lit(0.0).alias("direction_effect"),
-    )
-
-
 def _with_residual_effect(state: DataFrame, graph: BasketGraph) -> DataFrame:
     """Add `effect`, the equation's left side applied to the residual.
 
