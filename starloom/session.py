@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -33,6 +35,8 @@ SESSION_SETTINGS = {
 # Compressed source data of this size makes a shuffle partition that fits a task's memory.
 SOURCE_BYTES_PER_PARTITION = 256 << 20
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's settings; `settings` add to them or override them."""
@@ -80,10 +84,22 @@ def materialize(rows: DataFrame, name: str, partition_by: str | None = None) ->
     """
     path = shared_path(rows.sparkSession, name)
     rows.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
-    Folder(rows.sparkSession, path).remove_at_exit()
+    made_here = Folder(rows.sparkSession, path)
+    if cleanup := _cleanup.get():
+        cleanup.callback(made_here.remove)
+    else:
+        made_here.remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_copies() -> Iterator[None]:
+    """Remove the copies that `materialize` makes in this block as soon as the block ends."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def materialize_measured(
     rows: DataFrame, name: str, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:

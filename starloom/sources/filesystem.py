@@ -59,6 +59,10 @@ class Folder:
         if self.holds(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"Another writer has published {self._child(name).toString()}.")
 
+    def remove(self) -> None:
+        """Remove the folder. Only for one that this run made."""
+        self._files.delete(self._root, True)
+
     def remove_at_exit(self) -> None:
         """Have the folder removed when the application ends. Only for one that this run made."""
         self._files.deleteOnExit(self._root)

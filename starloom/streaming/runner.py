@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from starloom.session import SKEW_SETTINGS, set_defaults
+from starloom.session import SKEW_SETTINGS, set_defaults, short_lived_copies
 from starloom.sources.schemas import Export
 from starloom.sources.warehouse import Warehouse
 
@@ -49,11 +49,13 @@ def for_each_batch(
     A batch that was cut short is replayed under the same label.
     """
     set_defaults(rows.sparkSession, STATE_SETTINGS)
-    return (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.path}/progress/{name}")
-        .foreachBatch(lambda batch, number: store(batch, f"{name}:{number}"))
-    )
+
+    @short_lived_copies()
+    def on_batch(batch: DataFrame, number: int) -> None:
+        store(batch, f"{name}:{number}")
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(on_batch)
+    return writer.option("checkpointLocation", f"{warehouse.path}/progress/{name}")
 
 
 def catch_up(writer: DataStreamWriter) -> None:

@@ -1,6 +1,7 @@
 """Streams end with the batch result, however rows are cut into batches and wherever a run stops."""
 
 import random
+from pathlib import Path
 
 import pytest
 
@@ -8,7 +9,7 @@ from starloom.functions.orders import ESTIMATE, PURCHASE
 from starloom.ingest.text_tables import load_csv_folders
 from starloom.jobs import JOBS
 from starloom.sources.warehouse import Warehouse
-from starloom.streaming.files import stream_csv_ingest
+from starloom.streaming.files import maintain_raw_tables, stream_csv_ingest
 from starloom.streaming.order_feed import stream_overdue_orders
 from starloom.streaming.sessions import stream_purchase_sessions
 from tests.marketplace import odd_tables
@@ -92,6 +93,25 @@ def test_files_that_land_in_new_folders_are_picked_up(spark, tmp_path):
     assert found == [("day 1", "sellers", 1, 1), ("day [2]", "sellers", 1, 1)]
 
 
+def test_a_running_stream_leaves_no_staged_copies_behind(spark, tmp_path):
+    warehouse, inbox = Warehouse(spark, tmp_path / "mart"), tmp_path / "in"
+    inbox.mkdir()
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    query = maintain_raw_tables(str(inbox), warehouse).start()
+    try:
+        for number, name in enumerate(["first.csv", "second.csv"], 1):
+            (tmp_path / name).write_text("id\n1\n")
+            (tmp_path / name).rename(inbox / name)
+            # The first wait may end with a listing that began before the file landed.
+            for _ in range(2):
+                query.processAllAvailable()
+            assert warehouse.table("loaded_files").read().count() == number
+            assert set(shared.glob("*/*")) == before
+    finally:
+        query.stop()
+
+
 def test_a_late_order_unites_two_sessions(spark, tmp_path):
     source = write_source(tmp_path, raw_customers=[{"customer_id": "c", "customer_unique_id": "u"}])
 
