@@ -112,7 +112,7 @@ def _verdict(ordinary: Ordinary) -> Column:
     names = np.array(ordinary.figures, dtype=object)
 
     @F.arrow_udf("score double, figure string, surprise double")
-    def judge(*columns: pa.Array) -> pa.Array:
+    def assess(*columns: pa.Array) -> pa.Array:
         values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
         standard, known = (values - means) / deviations, ~np.isnan(values)
         squared, surprises = np.zeros(len(values)), np.zeros(values.shape)
@@ -133,7 +133,7 @@ def _verdict(ordinary: Ordinary) -> Column:
         fields = [pa.array(field, mask=patterns == 0) for field in (score, names[figure], surprise)]
         return pa.StructArray.from_arrays(fields, ["score", "figure", "surprise"])
 
-    return judge(*ordinary.figures)
+    return assess(*ordinary.figures)
 
 
 def rank_unusual(described: DataFrame) -> DataFrame:
