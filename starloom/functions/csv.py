@@ -86,7 +86,8 @@ def split_cells(record: Column) -> Column:
 
 def filled(cell: Column) -> Column:
     """A cell's text, or null for a null mark."""
-    return F.when(~F.array_contains(word_list(NULL_MARKS), cell), cell)
+    is_longer = F.octet_length(cell) > max(map(len, NULL_MARKS))
+    return F.when(is_longer | ~F.array_contains(word_list(NULL_MARKS), cell), cell)
 
 
 def cell_named(name: str) -> Column:

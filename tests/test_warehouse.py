@@ -1,9 +1,11 @@
 """Stored tables: atomic commits, upserts, partitions and catalog views."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.session import materialize
+from starloom.session import materialize, shared_path
 from starloom.sources.catalog import register_views
 from starloom.sources.warehouse import KeyedTable, Warehouse
 from tests.support import stopping_at
@@ -107,3 +109,9 @@ def test_views_show_each_kind_of_table_until_registered_again(spark, warehouse,
 def test_intermediate_results_go_to_the_shared_folder(spark, frame):
     files = materialize(frame(("a", 1)), "rows").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_path(SimpleNamespace(sparkContext=context, conf={}), "rows")
