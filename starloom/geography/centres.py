@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.geo import great_circle_km
 from starloom.functions.orders import is_kept
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, salted_lookup
 from starloom.operators.quantiles import medians
 from starloom.sources.raw import open_raw
 from starloom.star.monthly import measures
@@ -64,7 +64,7 @@ def median_centres(geolocation: DataFrame) -> DataFrame:
 
     is_stray = great_circle_km("lat", "lng", "centre_lat", "centre_lng") > STRAY_KM
     spread = (
-        lookup(points, centres, ZIP)
+        salted_lookup(points, centres, ZIP)
         .groupBy(*centres.columns)
         .agg(
             F.count("*").alias("point_count"),

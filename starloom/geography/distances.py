@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.geo import great_circle_km
 from starloom.functions.orders import is_delivered, timing_columns
 from starloom.geography.centres import ZIP, with_centre, zip_centres
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, salted_lookup
 from starloom.operators.kmeans import assign, weighted_kmeans
 from starloom.operators.nearest import nearest_sites
 from starloom.session import materialize
@@ -25,9 +25,10 @@ def with_shipping_km(
 ) -> DataFrame:
     """The item rows of `orders`, with order, customer and seller columns and the `km` shipped."""
     destinations = lookup(orders, with_centre(customers, centres, "customer"), "customer_id")
-    origins = lookup(items, with_centre(sellers, centres, "seller"), "seller_id")
+    sent = salted_lookup(items, with_centre(sellers, centres, "seller"), "seller_id")
     km = great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
-    return lookup(origins, destinations, "order_id", how="inner").withColumn("km", km)
+    shipped = salted_lookup(sent, destinations, "order_id", how="inner", origin=items)
+    return shipped.withColumn("km", km)
 
 
 def band_shipments(raw: RawTables, band_km: int = BAND_KM) -> DataFrame:
@@ -73,7 +74,7 @@ def place_hubs(
 
     The result is never worse than putting the hubs in the busiest prefixes.
     """
-    addressed = lookup(orders, customers, "customer_id", how="inner")
+    addressed = salted_lookup(orders, customers, "customer_id", how="inner")
     demand = materialize(_located_counts(addressed, "customer", centres, "order_count"), "demand")
     rank = F.min(F.struct(-F.col("order_count"), ZIP))
     places = demand.groupBy("lat", "lng").agg(rank.alias("rank"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import MICROS_PER_HOUR, micros_between
 from starloom.functions.measures import item_value
 from starloom.functions.orders import ESTIMATE, PURCHASE, STAGES
-from starloom.operators.joins import lookup
+from starloom.operators.joins import salted_lookup
 from starloom.operators.ordered import running
 from starloom.session import materialize
 from starloom.sources.raw import RawTables, open_raw
@@ -48,7 +48,7 @@ def describe_figures(raw: RawTables) -> DataFrame:
     markup = price - F.col("usual_price")
     highest, lowest = F.max(markup), F.min(markup)
     goods = (
-        lookup(raw.items, products, "product_id")
+        salted_lookup(raw.items, products, "product_id")
         .groupBy("order_id")
         .agg(
             F.asinh(F.count("*")).alias("items"),

@@ -20,7 +20,7 @@ from starloom.functions.orders import (
 from starloom.geography.centres import with_centre, zip_centres
 from starloom.models.linear import DECIMALS, computed, fit_linear, log_size, tags
 from starloom.models.registry import load_model, save_model
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, salted_lookup
 from starloom.session import materialize
 from starloom.sources.raw import RawTables, open_raw
 from starloom.sources.warehouse import Warehouse
@@ -43,7 +43,7 @@ def describe_shipments(orders: DataFrame, raw: RawTables) -> DataFrame:
     """
     first_line = F.min(F.struct("order_item_id", "seller_id", "shipping_limit_date"))
     parcels = (
-        lookup(raw.items, raw.products, "product_id")
+        salted_lookup(raw.items, raw.products, "product_id")
         .groupBy("order_id")
         .agg(
             first_line["seller_id"].alias("seller_id"),

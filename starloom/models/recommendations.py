@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, salted_lookup
 from starloom.operators.ordered import running
 from starloom.session import materialize, materialize_measured
 from starloom.sources.raw import open_raw
@@ -31,7 +31,7 @@ PRIOR_PRODUCTS = 5
 def purchase_history(placed: DataFrame, items: DataFrame, cutoff: date) -> DataFrame:
     """The distinct pairs of person and product in the orders before `cutoff`."""
     earlier = placed.where(F.col("purchase_date") < cutoff)
-    bought = lookup(items.where(F.isnotnull("product_id")), earlier, "order_id", how="inner")
+    bought = salted_lookup(items.where(F.isnotnull("product_id")), earlier, "order_id", how="inner")
     return bought.select(PERSON, "product_id").distinct()
 
 

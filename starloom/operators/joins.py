@@ -7,6 +7,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Hot keys are looked for in this share of the rows. The hottest so many with an estimated number
+# of rows this high are salted; any others are left to adaptive execution.
+SAMPLED_SHARE = 0.001
+HOT_ROWS = 20_000
+MAX_HOT_KEYS = 100
+
 
 def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> DataFrame:
     """Attach the columns of `table`, which has one row per key, to `rows`, where a key may be hot.
@@ -20,6 +26,28 @@ def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> D
     return joined.drop(*map(_alias, key))
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", origin: DataFrame | None = None
+) -> DataFrame:
+    """Like `lookup`, for rows of which many may be exact copies.
+
+    Adaptive execution measures compressed bytes, and so overlooks copies. Here a hot key's rows are
+    spread over salts, and its row of `table` is repeated for each. If `rows` are costly to compute,
+    hot keys are looked for in their `origin`, a stored table with the same keys.
+    """
+    origin = rows if origin is None else origin
+    hot_keys = [] if _is_small(origin) or _is_small(table) else _hot_keys(origin, key)
+    if not hot_keys:
+        return lookup(rows, table, key, how=how)
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.col(key).isin(hot_keys)
+    # Unlike a random salt, this one stays the same when a lost task is run again.
+    salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salted, repeated = rows.withColumn("_salt", salt), table.withColumn("_salt", every_salt)
+    return lookup(salted, repeated, key, "_salt", how=how).drop("_salt")
+
+
 def with_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `wanted`. Null matches null."""
     return rows.join(wanted.select(*_fresh_keys(key)), _same_key(key), "left_semi")
@@ -35,6 +63,18 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def _is_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is within its limit for a broadcast."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
+def _hot_keys(rows: DataFrame, key: str) -> list:
+    counts = rows.select(key).sample(SAMPLED_SHARE, seed=0).groupBy(key).count()
+    hot = counts.where(F.col("count") >= HOT_ROWS * SAMPLED_SHARE)
+    return [found[key] for found in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+
+
 def _fresh_keys(key: Sequence[str]) -> list[Column]:
     """Copies of the key columns whose partitioning Spark doesn't recognise.
 

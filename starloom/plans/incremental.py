@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import utc_date, utc_month, year_month
 from starloom.functions.measures import or_zero
 from starloom.functions.orders import PURCHASE, is_kept
-from starloom.operators.joins import lookup, union_all, with_keys
+from starloom.operators.joins import lookup, salted_lookup, union_all, with_keys
 from starloom.session import materialize
 from starloom.sources.feed import apply_changes, latest_updates, surviving_orders
 from starloom.sources.raw import RawTables, open_raw
@@ -46,7 +46,7 @@ def purchase_month() -> Column:
 
 
 def _of_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
-    return lookup(rows, orders, "order_id", how="left_semi")
+    return salted_lookup(rows, orders, "order_id", how="left_semi")
 
 
 def _every_version(raw: RawTables, named: DataFrame) -> DataFrame:
@@ -66,7 +66,8 @@ def refresh_fact_orders(table: PartitionedTable, raw: RawTables, named: DataFram
         items=_of_orders(raw.items, named),
     )
     entering = orders.select(utc_date(PURCHASE).alias("purchase_date"))
-    touched = union_all([entering, _of_orders(table.read(), named)]).select(purchase_month())
+    leaving = table.read().join(named, "order_id", "left_semi")
+    touched = union_all([entering, leaving]).select(purchase_month())
     months = {month for (month,) in touched.distinct().collect()}
     if months:
         unchanged = table.read_partitions(months).join(named, "order_id", "left_anti")

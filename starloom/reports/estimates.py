@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.orders import is_delivered
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, salted_lookup
 from starloom.operators.pairs import tiled_pairs
 from starloom.reports.delivery import PERCENTILES
 from starloom.reports.sales import grouping_label
 from starloom.session import materialize
-from starloom.sources.raw import open_raw
+from starloom.sources.raw import RawTables, open_raw
 from starloom.sources.warehouse import Warehouse
 from starloom.star.categories import with_category
 from starloom.star.facts import order_facts
@@ -100,17 +100,17 @@ def find_heavy_hitters(items: DataFrame) -> DataFrame:
     return listed.where(F.col("approx_rows") >= HEAVY_SHARE * F.col("total_rows"))
 
 
-def estimate_category_overlap(
-    items: DataFrame, orders: DataFrame, customers: DataFrame
-) -> DataFrame:
-    """For each two categories of `items`, the persons who bought in either and in both.
+def estimate_category_overlap(raw: RawTables) -> DataFrame:
+    """For each two categories, the persons who bought in either and in both.
 
     Each category's buyers shrink to one theta sketch. Only sketches are paired, never purchases.
     """
-    buyers = lookup(orders, customers.where(F.isnotnull(PERSON)), "customer_id", how="inner")
+    persons = raw.customers.where(F.isnotnull(PERSON))
+    buyers = lookup(raw.orders, persons, "customer_id", how="inner")
     buyers = buyers.select("order_id", F.xxhash64(PERSON).alias("buyer"))
+    items = with_category(raw.items, raw.products, raw.translations)
     sketches = (
-        _with_lane(lookup(items, buyers, "order_id", how="inner"))
+        _with_lane(salted_lookup(items, buyers, "order_id", how="inner", origin=raw.items))
         .groupBy("product_category", "lane")
         .agg(F.theta_sketch_agg("buyer", SKETCH_LOG_SLOTS).alias("sketch"))
         .groupBy("product_category")
@@ -151,6 +151,4 @@ def approx_heavy_hitters(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_category_overlap(spark: SparkSession, source: str) -> DataFrame:
     """Estimate how many buyers each two categories have in common."""
-    raw = open_raw(spark, source)
-    items = with_category(raw.items, raw.products, raw.translations)
-    return estimate_category_overlap(items, raw.orders, raw.customers)
+    return estimate_category_overlap(open_raw(spark, source))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import item_value, percent, revenue, to_cents
-from starloom.operators.joins import lookup
+from starloom.operators.joins import salted_lookup
 from starloom.session import materialize
 from starloom.sources.raw import open_raw
-from starloom.star.categories import with_category
+from starloom.star.categories import translate_category, with_category
 from starloom.star.dimensions import build_dim_products
 from starloom.star.facts import order_facts
 from starloom.star.monthly import measures, on_time_pct, per_month
@@ -60,13 +60,14 @@ def best_sellers(
     )
     # Spark applies the limit on the row number in every task before it shuffles a category.
     best_first = Window.partitionBy("product_category").orderBy(F.desc("revenue"), "product_id")
-    ranked = with_category(sales, products, translations).withColumn(
-        "position", F.row_number().over(best_first)
+    categorised = translate_category(sales.join(products, "product_id", "left"), translations)
+    ranked = categorised.select(
+        *sales.columns, "product_category", F.row_number().over(best_first).alias("position")
     )
     winners = materialize(ranked.where(F.col("position") <= per_category), "best_sellers")
     # Distinct counts are the costly part, so only the winners get them.
     reach = (
-        lookup(items, winners, "product_id", how="left_semi")
+        salted_lookup(items, winners, "product_id", how="left_semi")
         .groupBy("product_id")
         .agg(
             F.count_distinct("order_id").alias("order_count"),
@@ -87,7 +88,7 @@ def best_sellers(
 def fit_freight_to_volume(items: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Per category, the least-squares line of an item row's freight on its product's volume."""
     volume, freight = "product_volume_cm3", "freight_value"
-    shipped = lookup(
+    shipped = salted_lookup(
         items.select("product_id", freight).where(F.isnotnull(freight)),
         dim_products.where(F.isnotnull(volume)),
         "product_id",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.measures import item_value, percent, revenue, to_cents
 from starloom.functions.orders import CARRIER
-from starloom.operators.joins import lookup
+from starloom.operators.joins import salted_lookup
 from starloom.operators.ordered import running
 from starloom.sources.raw import open_raw
 from starloom.star.facts import order_facts
@@ -18,7 +18,7 @@ def _order_counts() -> list[Column]:
 
 def score_sellers(items: DataFrame, facts: DataFrame, sellers: DataFrame) -> DataFrame:
     """Sales and missed deadlines by item row; deliveries and reviews once per seller and order."""
-    sold = lookup(items.where(F.isnotnull("seller_id")), facts, "order_id", how="inner")
+    sold = salted_lookup(items.where(F.isnotnull("seller_id")), facts, "order_id", how="inner")
     per_order = sold.groupBy(
         "seller_id", "order_id", "order_status", "is_late", "avg_review_score"
     ).agg(
@@ -83,7 +83,7 @@ def seller_scorecard(spark: SparkSession, source: str) -> DataFrame:
 def state_trade_lanes(spark: SparkSession, source: str) -> DataFrame:
     """Measure volume, freight and delivery speed from each seller state to each customer state."""
     raw = open_raw(spark, source)
-    items = lookup(raw.items, raw.sellers, "seller_id")
+    items = salted_lookup(raw.items, raw.sellers, "seller_id")
     return measure_lanes(items, order_facts(raw.orders, customers=raw.customers))
 
 

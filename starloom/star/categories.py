@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, salted_lookup
 
 UNKNOWN_CATEGORY = "unknown"
 
@@ -21,7 +21,8 @@ def translate_category(rows: DataFrame, translations: DataFrame) -> DataFrame:
     return lookup(rows, english, "product_category_name").withColumn("product_category", best_name)
 
 
-def with_category(rows: DataFrame, products: DataFrame, translations: DataFrame) -> DataFrame:
-    """Add the `product_category` of each row's `product_id`; an unlisted product is 'unknown'."""
-    named = lookup(rows, products.select("product_id", "product_category_name"), "product_id")
+def with_category(items: DataFrame, products: DataFrame, translations: DataFrame) -> DataFrame:
+    """Add each item row's `product_category`; that of an unlisted product is 'unknown'."""
+    names = products.select("product_id", "product_category_name")
+    named = salted_lookup(items, names, "product_id")
     return translate_category(named, translations).drop("product_category_name")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.measures import item_value
 from starloom.functions.orders import is_kept, timing_columns
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, salted_lookup
 from starloom.sources import schemas
 from starloom.sources.raw import RawTables, open_raw
 from starloom.sources.warehouse import Warehouse
@@ -34,12 +34,13 @@ def order_facts(
     facts = orders.select(*schemas.ORDERS.columns).where(is_kept())
     if customers is not None:
         order_columns = facts.columns[1:]
-        facts = lookup(facts, customers, "customer_id")
+        attach = salted_lookup if orders_repeat else lookup
+        facts = attach(facts, customers, "customer_id")
         facts = facts.select("order_id", *CUSTOMER_COLUMNS, *order_columns)
     details = ((reviews, roll_up_reviews), (payments, roll_up_payments), (items, roll_up_items))
     for rows, roll_up in details:
         if rows is not None and orders_repeat:
-            facts = lookup(facts, roll_up(rows), "order_id")
+            facts = salted_lookup(facts, roll_up(rows), "order_id", origin=orders)
         elif rows is not None:
             # Each rollup comes partitioned by order, so all these joins need only one shuffle.
             facts = facts.join(roll_up(rows), "order_id", "left")
@@ -74,7 +75,8 @@ def build_fact_order_items(
 
     Rows of unknown or contradictory orders stay; `orphan_items` accounts for them.
     """
-    return lookup(with_category(items, products, translations), sellers, "seller_id").select(
+    categorised = with_category(items, products, translations)
+    return salted_lookup(categorised, sellers, "seller_id", origin=items).select(
         *schemas.ITEMS.columns,
         item_value().alias("total_item_value"),
         "product_category",

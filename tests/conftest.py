@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from starloom.operators import joins
 from starloom.session import build_session
 from tests.marketplace import odd_tables
 from tests.support import settings, write_source
@@ -27,8 +28,10 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def spread_out(spark):
-    """Run small data as large data runs: over many partitions, unbroadcast, and not in UTC."""
+def spread_out(spark, monkeypatch):
+    """Run small data like large data: in many partitions, salted, unbroadcast, and not in UTC."""
+    monkeypatch.setattr(joins, "SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(joins, "HOT_ROWS", 30)
     chosen = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

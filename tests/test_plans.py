@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom import session
 from starloom.jobs import JOBS
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, salted_lookup
 from starloom.operators.ordered import running
 from starloom.operators.pairs import tiled_pairs
 from tests.support import settings
@@ -54,6 +54,17 @@ def test_a_lookup_spreads_hot_keys_even_against_an_aggregate(hot_rows):
     assert used.count() == ROWS and largest_part(used, F.spark_partition_id()) < ROWS / 10
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_salting_spreads_exact_copies_and_changes_no_row(hot_rows, how):
+    copies = hot_rows.select("key")
+    table = hot_rows.where("id % 5 < 4").groupBy("key").agg(F.max("id").alias("last"))
+    salted = salted_lookup(copies, table, "key", how)
+    placed = session.materialize(salted.withColumn("task", F.spark_partition_id()), "placed")
+    plain = copies.join(table, "key", how)
+    assert placed.count() == plain.count() and placed.drop("task").exceptAll(plain).isEmpty()
+    assert largest_part(placed, F.col("task")) < ROWS / 10
+
+
 def test_running_figures_spread_hot_keys(hot_rows):
     numbered = running(hot_rows, ["key"], ["id"])
     stored = hot_rows.sparkSession.read.parquet(*numbered.inputFiles())
