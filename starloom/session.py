@@ -1,6 +1,5 @@
 """Session settings, and the shared folder that holds intermediate results."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -64,15 +63,23 @@ def size_shuffles(spark: SparkSession, source: str) -> None:
         spark.conf.set(setting, max(needed, spark.sparkContext.defaultParallelism))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_path(spark: SparkSession, name: str) -> str:
-    """Return an unused path in the shared folder that `spark.checkpoint.dir` names."""
+    """Return an unused path in the shared folder that `spark.checkpoint.dir` names.
+
+    Where that is unset, the folder lies in `spark.sql.warehouse.dir`, unless that is a local disk
+    and the session has executors on other machines.
+    """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if shared is None:
-        if not context.master.startswith("local"):
+        shared = f"{Folder(spark, spark.conf.get('spark.sql.warehouse.dir')).address()}/scratch"
+        if shared.startswith("file:") and context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        shared = tempfile.mkdtemp(prefix="starloom-")
-        context.setCheckpointDir(shared)
     return f"{shared.rstrip('/')}/starloom-{context.applicationId}/{name}-{uuid.uuid4().hex}"
 
 

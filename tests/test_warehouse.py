@@ -1,7 +1,5 @@
 """Stored tables: atomic commits, upserts, partitions and catalog views."""
 
-from types import SimpleNamespace
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,7 +109,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark, frame):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_without_a_shared_folder_the_warehouse_serves_unless_it_is_one_machines(spark, monkeypatch):
+    configured = spark.conf.get
+    folder = configured("spark.sql.warehouse.dir")
+
+    def unset(_, name, *default):
+        return None if name == "spark.checkpoint.dir" else configured(name, *default)
+
+    monkeypatch.setattr(type(spark.conf), "get", unset)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert shared_path(spark, "rows").startswith(f"{folder}/scratch/")
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_path(SimpleNamespace(sparkContext=context, conf={}), "rows")
+        shared_path(spark, "rows")
