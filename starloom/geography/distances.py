@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.geo import great_circle_km
 from starloom.functions.orders import is_delivered, timing_columns
 from starloom.geography.centres import ZIP, with_centre, zip_centres
-from starloom.operators.joins import lookup, salted_lookup
+from starloom.operators.joins import hot_keys, lookup, salted_lookup
 from starloom.operators.kmeans import assign, weighted_kmeans
 from starloom.operators.nearest import nearest_sites
 from starloom.session import materialize
@@ -27,7 +27,7 @@ def with_shipping_km(
     destinations = lookup(orders, with_centre(customers, centres, "customer"), "customer_id")
     sent = salted_lookup(items, with_centre(sellers, centres, "seller"), "seller_id")
     km = great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
-    shipped = salted_lookup(sent, destinations, "order_id", how="inner", origin=items)
+    shipped = salted_lookup(sent, destinations, "order_id", "inner", hot_keys(items, "order_id"))
     return shipped.withColumn("km", km)
 
 

@@ -3,15 +3,21 @@
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Hot keys are looked for in this share of the rows. The hottest so many with an estimated number
-# of rows this high are salted; any others are left to adaptive execution.
+from starloom.session import shuffle_partitions
+from starloom.sources.filesystem import Folder
+
+# A key is hot if it has this many rows and would fill this share of an average shuffle partition.
+HOT_ROWS = 1_000
+HOT_PARTITION_SHARE = 0.25
+# Hot keys are looked for in this share of a table's rows, unless one task can hold the table.
 SAMPLED_SHARE = 0.001
-HOT_ROWS = 20_000
-MAX_HOT_KEYS = 100
+SMALL_TABLE_BYTES = 16 << 20
 
 
 def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> DataFrame:
@@ -27,25 +33,48 @@ def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> D
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "left", origin: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "left",
+    hot: DataFrame | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
-    """Like `lookup`, for rows of which many may be exact copies.
+    """Like `lookup`, but a hot key's rows are spread over salts, each with its own row of `table`.
 
-    Adaptive execution measures compressed bytes, and so overlooks copies. Here a hot key's rows are
-    spread over salts, and its row of `table` is repeated for each. If `rows` are costly to compute,
-    hot keys are looked for in their `origin`, a stored table with the same keys.
+    Adaptive execution measures compressed bytes, and so overlooks a key whose rows are copies.
+    `hot` comes from `hot_keys` or `hot_groups`, and may be left out if `rows` are a stored table.
+    Rows are spread by their value in the column `spread_by`, or else by the task that reads them.
+    Unlike a random salt, both stay the same when a lost task is run again.
     """
-    origin = rows if origin is None else origin
-    hot_keys = [] if _is_small(origin) or _is_small(table) else _hot_keys(origin, key)
-    if not hot_keys:
-        return lookup(rows, table, key, how=how)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key).isin(hot_keys)
-    # Unlike a random salt, this one stays the same when a lost task is run again.
-    salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted, repeated = rows.withColumn("_salt", salt), table.withColumn("_salt", every_salt)
-    return lookup(salted, repeated, key, "_salt", how=how).drop("_salt")
+    hot = F.broadcast(hot_keys(rows, key) if hot is None else hot)
+    salts = shuffle_partitions(rows.sparkSession)
+    is_hot = F.isnotnull("_hot")
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot, F.xxhash64(key) == F.col("_hot"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot")
+
+    lane = F.pmod(F.hash(spread_by) if spread_by else F.spark_partition_id(), F.lit(salts))
+    every_lane = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salted = with_salt(rows, F.when(is_hot | F.isnull(key), lane).otherwise(0))
+    return lookup(salted, with_salt(table, every_lane), key, "_salt", how=how).drop("_salt")
+
+
+def hot_keys(stored: DataFrame, *keys: str) -> DataFrame:
+    """The hot values of some key columns of a stored table, from one repeatable sample of it."""
+    hashes = F.explode(F.array(*map(F.xxhash64, keys))).alias("_hot")
+    if _is_small(stored):
+        return stored.select(hashes).limit(0)
+    sample = stored.select(*keys).sample(SAMPLED_SHARE, seed=0).select(hashes)
+    sizes = sample.groupBy("_hot").agg((F.count("*") / SAMPLED_SHARE).alias("_rows"))
+    return _hot(sizes, HOT_PARTITION_SHARE / len(keys))
+
+
+def hot_groups(groups: DataFrame, key: str, size: str) -> DataFrame:
+    """The hot keys among `groups`, which have one row per key with its number of rows."""
+    sizes = groups.select(F.xxhash64(key).alias("_hot"), F.col(size).alias("_rows"))
+    return _hot(sizes, HOT_PARTITION_SHARE)
 
 
 def with_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -63,16 +92,16 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the rows' size is within its limit for a broadcast."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+def _is_small(stored: DataFrame) -> bool:
+    sizes = (Folder(stored.sparkSession, unquote(file)).size() for file in stored.inputFiles())
+    return all(total <= SMALL_TABLE_BYTES for total in accumulate(sizes, initial=0))
 
 
-def _hot_keys(rows: DataFrame, key: str) -> list:
-    counts = rows.select(key).sample(SAMPLED_SHARE, seed=0).groupBy(key).count()
-    hot = counts.where(F.col("count") >= HOT_ROWS * SAMPLED_SHARE)
-    return [found[key] for found in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+def _hot(sizes: DataFrame, share: float) -> DataFrame:
+    """All keys that fill `share` of a partition. There are at most partitions / `share` of them."""
+    per_partition = sizes.select(F.sum("_rows")).scalar() / shuffle_partitions(sizes.sparkSession)
+    least = F.greatest(F.lit(HOT_ROWS), per_partition * share)
+    return sizes.where(F.col("_rows") >= least).select("_hot")
 
 
 def _fresh_keys(key: Sequence[str]) -> list[Column]:

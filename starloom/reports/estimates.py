@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.orders import is_delivered
-from starloom.operators.joins import lookup, salted_lookup
+from starloom.operators.joins import hot_keys, lookup, salted_lookup
 from starloom.operators.pairs import tiled_pairs
 from starloom.reports.delivery import PERCENTILES
 from starloom.reports.sales import grouping_label
@@ -109,8 +109,9 @@ def estimate_category_overlap(raw: RawTables) -> DataFrame:
     buyers = lookup(raw.orders, persons, "customer_id", how="inner")
     buyers = buyers.select("order_id", F.xxhash64(PERSON).alias("buyer"))
     items = with_category(raw.items, raw.products, raw.translations)
+    hot = hot_keys(raw.items, "order_id")
     sketches = (
-        _with_lane(salted_lookup(items, buyers, "order_id", how="inner", origin=raw.items))
+        _with_lane(salted_lookup(items, buyers, "order_id", how="inner", hot=hot))
         .groupBy("product_category", "lane")
         .agg(F.theta_sketch_agg("buyer", SKETCH_LOG_SLOTS).alias("sketch"))
         .groupBy("product_category")

@@ -59,6 +59,11 @@ class Folder:
         if self.holds(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"Another writer has published {self._child(name).toString()}.")
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file a name that no other has."""
+        if self.holds(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"Can't rename {self._child(name).toString()} to {new_name}.")
+
     def remove(self) -> None:
         """Remove the folder. Only for one that this run made."""
         self._files.delete(self._root, True)

@@ -21,8 +21,13 @@ def translate_category(rows: DataFrame, translations: DataFrame) -> DataFrame:
     return lookup(rows, english, "product_category_name").withColumn("product_category", best_name)
 
 
-def with_category(items: DataFrame, products: DataFrame, translations: DataFrame) -> DataFrame:
-    """Add each item row's `product_category`; that of an unlisted product is 'unknown'."""
-    names = products.select("product_id", "product_category_name")
-    named = salted_lookup(items, names, "product_id")
-    return translate_category(named, translations).drop("product_category_name")
+def with_category(
+    items: DataFrame, products: DataFrame, translations: DataFrame, hot: DataFrame | None = None
+) -> DataFrame:
+    """Add each item row's `product_category`; that of an unlisted product is 'unknown'.
+
+    `hot` holds the items' hot keys, if the caller needs them too.
+    """
+    translated = translate_category(products, translations).select("product_id", "product_category")
+    named = salted_lookup(items, translated, "product_id", hot=hot)
+    return named.fillna(UNKNOWN_CATEGORY, "product_category")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.measures import item_value
 from starloom.functions.orders import is_kept, timing_columns
-from starloom.operators.joins import lookup, salted_lookup
+from starloom.operators.joins import hot_keys, lookup, salted_lookup
 from starloom.sources import schemas
 from starloom.sources.raw import RawTables, open_raw
 from starloom.sources.warehouse import Warehouse
@@ -40,7 +40,8 @@ def order_facts(
     details = ((reviews, roll_up_reviews), (payments, roll_up_payments), (items, roll_up_items))
     for rows, roll_up in details:
         if rows is not None and orders_repeat:
-            facts = salted_lookup(facts, roll_up(rows), "order_id", origin=orders)
+            hot = hot_keys(orders, "order_id")
+            facts = salted_lookup(facts, roll_up(rows), "order_id", hot=hot)
         elif rows is not None:
             # Each rollup comes partitioned by order, so all these joins need only one shuffle.
             facts = facts.join(roll_up(rows), "order_id", "left")
@@ -75,8 +76,9 @@ def build_fact_order_items(
 
     Rows of unknown or contradictory orders stay; `orphan_items` accounts for them.
     """
-    categorised = with_category(items, products, translations)
-    return salted_lookup(categorised, sellers, "seller_id", origin=items).select(
+    hot = hot_keys(items, "product_id", "seller_id")
+    categorised = with_category(items, products, translations, hot)
+    return salted_lookup(categorised, sellers, "seller_id", hot=hot).select(
         *schemas.ITEMS.columns,
         item_value().alias("total_item_value"),
         "product_category",

@@ -32,6 +32,7 @@ def spread_out(spark, monkeypatch):
     """Run small data like large data: in many partitions, salted, unbroadcast, and not in UTC."""
     monkeypatch.setattr(joins, "SAMPLED_SHARE", 1.0)
     monkeypatch.setattr(joins, "HOT_ROWS", 30)
+    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", -1)
     chosen = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -43,6 +44,8 @@ def spread_out(spark, monkeypatch):
 
 @pytest.fixture(scope="session")
 def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
