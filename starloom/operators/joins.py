@@ -93,8 +93,9 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def _is_small(stored: DataFrame) -> bool:
-    sizes = (Folder(stored.sparkSession, unquote(file)).size() for file in stored.inputFiles())
-    return all(total <= SMALL_TABLE_BYTES for total in accumulate(sizes, initial=0))
+    files = stored.inputFiles()
+    sizes = (Folder(stored.sparkSession, unquote(file)).size() for file in files)
+    return bool(files) and all(total <= SMALL_TABLE_BYTES for total in accumulate(sizes))
 
 
 def _hot(sizes: DataFrame, share: float) -> DataFrame:

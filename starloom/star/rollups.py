@@ -30,15 +30,23 @@ def roll_up_payments(payments: DataFrame) -> DataFrame:
 
 
 def roll_up_items(items: DataFrame) -> DataFrame:
-    """The size, variety and value of each order."""
-    return items.groupBy("order_id").agg(
+    """The size, variety and value of each order.
+
+    Sellers are counted apart, since two distinct counts in one aggregate make Spark triple every
+    item row. A report that doesn't read that count drops its scan and the join.
+    """
+    sellers = items.groupBy("order_id").agg(
+        F.count_distinct("seller_id").alias("unique_seller_count")
+    )
+    totals = items.groupBy("order_id").agg(
         F.count("*").alias("item_count"),
         F.count_distinct("product_id").alias("unique_product_count"),
-        F.count_distinct("seller_id").alias("unique_seller_count"),
         F.sum("price").alias("total_items_price"),
         F.sum("freight_value").alias("total_freight"),
         F.sum(item_value()).alias("total_order_value"),
     )
+    counts, values = totals.columns[:3], totals.columns[3:]
+    return totals.join(sellers, "order_id", "left").select(*counts, "unique_seller_count", *values)
 
 
 def order_values(items: DataFrame) -> DataFrame:

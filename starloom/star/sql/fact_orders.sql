@@ -19,11 +19,12 @@ LATERAL (
     total_delivery_hours),
 LATERAL (
     SELECT sum(payment_value), nullif(count(*), 0), max(payment_installments),
-        list_aggregate(list_sort(list_distinct(list(payment_type))), 'string_agg', ',')
+        string_agg(DISTINCT payment_type, ',' ORDER BY payment_type)
     FROM raw_order_payments p WHERE p.order_id = o.order_id
-) payments (total_payment_value, payment_count, max_installments, payment_types),
-LATERAL (
-    SELECT nullif(count(*), 0), list_unique(list(product_id))::BIGINT,
-        list_unique(list(seller_id))::BIGINT, sum(price), sum(freight_value)
-    FROM raw_order_items i WHERE i.order_id = o.order_id
+) payments (total_payment_value, payment_count, max_installments, payment_types)
+LEFT JOIN LATERAL (
+    SELECT count(*), count(DISTINCT product_id), count(DISTINCT seller_id), sum(price),
+        sum(freight_value)
+    FROM raw_order_items i WHERE i.order_id = o.order_id GROUP BY i.order_id
 ) items (item_count, unique_product_count, unique_seller_count, total_items_price, total_freight)
+    ON true

@@ -11,6 +11,8 @@ from starloom.jobs import JOBS
 from starloom.operators.joins import lookup, salted_lookup
 from starloom.operators.ordered import running
 from starloom.operators.pairs import tiled_pairs
+from starloom.sources.raw import open_raw
+from starloom.star.facts import build_fact_order_items, build_fact_orders
 from tests.support import settings
 
 ROWS = 240_000
@@ -86,6 +88,22 @@ def test_rollups_are_joined_on_the_partitioning_that_they_leave(plan_of, spread_
     assert plan_of("payment_reconciliation").count("Exchange") == 3
 
 
+def test_counting_products_and_sellers_multiplies_no_item_rows(spark, sample, capsys):
+    build_fact_orders(open_raw(spark, sample)).explain()
+    assert "Expand" not in capsys.readouterr().out
+
+
+def test_hot_keys_come_from_one_sample_that_runs_with_the_join(spark, sample, spread_out, capsys):
+    raw, jobs = open_raw(spark, sample), spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = max(jobs(), default=None)
+    facts = build_fact_order_items(raw.items, raw.products, raw.translations, raw.sellers)
+    assert max(jobs(), default=None) == before
+    facts.collect()
+    facts.explain()
+    final_plan = capsys.readouterr().out.partition("\n+- == Initial Plan")[0]
+    assert final_plan.count("- BroadcastExchange") == 1 < final_plan.count("BroadcastHashJoin")
+
+
 def test_top_products_are_cut_before_a_category_is_shuffled(spark, sample, capsys, monkeypatch):
     monkeypatch.setattr("starloom.reports.products.materialize", lambda rows, _: rows)
     JOBS["top_products_per_category"](spark, sample).explain()

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from starloom.functions.orders import APPROVAL, CARRIER, DELIVERY, ESTIMATE, PURCHASE
 from starloom.quality.orders import dropped_orders, orphan_items
-from starloom.star.calendar import build_dim_date, calendar_days
+from starloom.star.calendar import build_dim_date, calendar_days, dim_date
 from starloom.star.dimensions import dim_customers, dim_geolocation, dim_products
 from starloom.star.facts import fact_order_items, fact_orders
 from starloom.star.monthly import agg_order_monthly, mom_revenue_growth, month_over_month
+from starloom.star.rollups import item_agg, payment_agg, review_agg
 from tests.support import at, by, rows_of, write_source
 
 # Status, then approval, carrier, delivery and estimate in 2017, after a purchase on 01-10 at 10:00.
@@ -206,3 +207,35 @@ def test_prefix_takes_each_mean_on_its_own_and_its_commonest_city(spark, tmp_pat
     source = write_source(tmp_path, raw_geolocation=[dict(zip(names, point)) for point in points])
     found = sorted(dim_geolocation(spark, source).collect())
     assert found == [("01", 2.0, 8.0, "a", None), ("1", None, None, None, None)]
+
+
+def test_a_placeholder_date_adds_one_year_to_the_calendar(spark, tmp_path):
+    source = write_source(tmp_path, raw_orders=[{"order_id": "o", ESTIMATE: at("9999-12-31")}])
+    days = dict(dim_date(spark, source).groupBy("year").count().collect())
+    assert days == {2016: 366, 2017: 365, 2018: 365, 9999: 365}
+
+
+def test_repeated_reviews_count_and_null_scores_only_in_the_number(spark, tmp_path):
+    scores = [("a", 5), ("a", 5), ("a", 2), ("a", None), ("b", None)]
+    reviews = [{"order_id": order, "review_score": score} for order, score in scores]
+    found = review_agg(spark, write_source(tmp_path, raw_order_reviews=reviews))
+    assert sorted(found.collect()) == [("a", 4.0, 4), ("b", None, 1)]
+
+
+def test_payments_add_up_and_each_type_is_listed_once(spark, tmp_path):
+    names = ("order_id", "payment_type", "payment_installments", "payment_value")
+    rows = [("a", "voucher", 1, 10.0)] * 2 + [("a", "card", 6, None), ("a", None, None, 2.5)]
+    payments = [dict(zip(names, row)) for row in [*rows, ("b", None, None, None)]]
+    a, b = sorted(payment_agg(spark, write_source(tmp_path, raw_order_payments=payments)).collect())
+    assert a == ("a", 22.5, 4, 6, "card,voucher") and b == ("b", None, 1, None, None)
+
+
+def test_an_item_without_freight_adds_to_the_price_but_not_to_the_value(spark, tmp_path):
+    items = [
+        *[item("a", 10.0, product_id="p", seller_id="s")] * 2,
+        item("a", 5.0, None, product_id="q", seller_id="s"),
+        item("a", None, 3.0),
+        item("b", None, None),
+    ]
+    a, b = sorted(item_agg(spark, write_source(tmp_path, raw_order_items=items)).collect())
+    assert a == ("a", 4, 2, 1, 25.0, 5.0, 22.0) and b == ("b", 1, 0, 0, None, None, None)
