@@ -24,15 +24,14 @@ def calendar_days(spark: SparkSession, first: date = FIRST_DAY, last: date = LAS
 
 
 def days_of_order_years(orders: DataFrame) -> DataFrame:
-    """The reporting calendar, widened by whole years until every order finds its dates in it."""
+    """The reporting calendar, and each other year in which some order has a date."""
     years = [F.year(utc_date(time)) for time in (PURCHASE, DELIVERY, ESTIMATE)]
-    first = F.least(F.min(F.least(*years)), F.lit(FIRST_DAY.year))
-    last = F.greatest(F.max(F.greatest(*years)), F.lit(LAST_DAY.year))
-    span = orders.agg(
-        F.make_date(first, F.lit(1), F.lit(1)).alias("first"),
-        F.make_date(last, F.lit(12), F.lit(31)).alias("last"),
-    )
-    return span.select(F.explode(F.sequence("first", "last")).alias("date"))
+    occurring = orders.select(F.explode(F.array_distinct(F.array(*years))))
+    reported = orders.sparkSession.range(FIRST_DAY.year, LAST_DAY.year + 1, numPartitions=1)
+    year = F.col("id").cast("int")
+    new_year = F.make_date(year, F.lit(1), F.lit(1))
+    days = F.sequence(new_year, F.make_date(year, F.lit(12), F.lit(31)))
+    return reported.union(occurring).distinct().select(F.explode(days).alias("date"))
 
 
 def build_dim_date(days: DataFrame) -> DataFrame:

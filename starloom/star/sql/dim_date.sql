@@ -1,8 +1,8 @@
 WITH years AS (
     SELECT unnest([year(bought_on), year(arrived_on), year(promised_on)]) AS y FROM dated_orders
-    UNION ALL VALUES (2016), (2018)
+    UNION VALUES (2016), (2017), (2018)
 ), days AS (
-    SELECT unnest(generate_series(make_date(min(y), 1, 1), make_date(max(y), 12, 31),
+    SELECT unnest(generate_series(make_date(y, 1, 1), make_date(y, 12, 31),
         INTERVAL 1 DAY))::DATE AS date
     FROM years
 )
