@@ -8,12 +8,13 @@ all its sums at one point, so each pass is a single write.
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.baskets.graph import BasketGraph, build_basket_graph, neighbour_counts
 from starloom.operators.joins import lookup
-from starloom.session import materialize_measured
+from starloom.session import LatestCopy, shuffle_partitions
 from starloom.sources.raw import open_raw
 
 DAMPING = 0.85
@@ -22,10 +23,31 @@ MAX_PASSES = 100
 
 # A basket with more products than this is never brought together in one task.
 LARGEST_WINDOW = 10_000
+# A product's baskets are spread over lanes of about this many.
+LANE_BASKETS = 50_000
 
 
 def pagerank(graph: BasketGraph, tolerance: float = TOLERANCE) -> DataFrame:
     """The `score` of each linked `product`, each within a share `tolerance` of its true value."""
+    # The members are shuffled once and kept that way. A lost part is rebuilt from their table.
+    members = (
+        lookup(graph.members, graph.products.select("product", "shares"), "product")
+        .select("basket", "size", "product", F.pmod(F.xxhash64("basket"), _lanes()).alias("lane"))
+        .repartition(shuffle_partitions(graph.members.sparkSession), "product", "lane")
+        .sortWithinPartitions("product", "lane")
+        .persist(StorageLevel.DISK_ONLY)
+    )
+    try:
+        return _solve(graph, members, tolerance)
+    finally:
+        members.unpersist()
+
+
+def _lanes() -> Column:
+    return F.ceil(F.col("shares") / LANE_BASKETS)
+
+
+def _solve(graph: BasketGraph, members: DataFrame, tolerance: float) -> DataFrame:
     state = graph.products.where(F.col("strength") > 0).select(
         "product",
         "shares",
@@ -36,16 +58,15 @@ def pagerank(graph: BasketGraph, tolerance: float = TOLERANCE) -> DataFrame:
         F.lit(0.0).alias("direction_effect"),
     )
     residual, effect, strength = F.col("residual"), F.col("effect"), F.col("strength")
-    last_norm, step = math.inf, 1.0
+    last_norm, step, copies = math.inf, 1.0, LatestCopy("pagerank")
     for _ in range(MAX_PASSES):
-        state, sums = materialize_measured(
-            _with_residual_effect(state, graph),
-            "pagerank",
-            norm=F.sum(residual * residual / strength),
-            curvature=F.sum(effect * residual / strength),
-            miss=F.max(F.abs(residual) / F.greatest("score", F.lit(1 - DAMPING))),
-            reach=F.max(_reach()),
-        )
+        state = copies.store(_with_residual_effect(state, members, graph))
+        sums = state.select(
+            F.sum(residual * residual / strength).alias("norm"),
+            F.sum(effect * residual / strength).alias("curvature"),
+            F.max(F.abs(residual) / F.greatest("score", F.lit(1 - DAMPING))).alias("miss"),
+            F.max(_reach()).alias("reach"),
+        ).first()
         if not sums["norm"] or sums["miss"] * sums["reach"] <= tolerance:
             return state.select("product", "score")
         keep = sums["norm"] / last_norm
@@ -64,13 +85,15 @@ def pagerank(graph: BasketGraph, tolerance: float = TOLERANCE) -> DataFrame:
     raise RuntimeError(f"PageRank did not converge in {MAX_PASSES} passes.")
 
 
-def _with_residual_effect(state: DataFrame, graph: BasketGraph) -> DataFrame:
+def _with_residual_effect(state: DataFrame, members: DataFrame, graph: BasketGraph) -> DataFrame:
     """Add `effect`, the equation's left side applied to the residual.
 
     Values flow from products into baskets and back, and each product takes its own part out again.
     """
     per_link = F.col("residual") / F.col("strength")
-    offers = lookup(graph.members, state.select("product", per_link.alias("offer")), "product")
+    lane = F.explode(F.sequence(F.lit(0), _lanes() - 1)).alias("lane")
+    offered = state.select("product", lane, per_link.alias("offer"))
+    offers = members.join(offered, ["product", "lane"])
     takings = _with_pot(offers, graph).groupBy("product").agg(F.sum("pot").alias("taken"))
     received = F.col("taken") - F.col("shares") * per_link
     effect = F.col("residual") - DAMPING * received

@@ -4,7 +4,7 @@ A basket of n products stands for n squared product links. The graph keeps it as
 computations here never spell out all its links.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,13 +83,28 @@ def repeated_pairs(graph: BasketGraph) -> DataFrame:
 
 
 def neighbour_counts(graph: BasketGraph) -> DataFrame:
-    """Each linked product's `neighbour_count`: its strength, less the meetings that repeat."""
+    """Each linked product's `neighbour_count`: its strength, less the meetings that repeat.
+
+    Twins, which lie in just the same baskets, have the same count, and only one of them is paired
+    up. So two large baskets with the same products make no pairs at all.
+    """
+    # Two 64-bit hashes stand for a set of baskets.
+    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2))
+    signed = graph.members.groupBy("product").agg(F.array(*hashes).alias("baskets"))
+    linked = materialize(graph.products.join(signed, "product"), "linked_products")
+    twins = linked.groupBy("baskets").agg(
+        F.min("product").alias("product"), F.count("*").alias("twins")
+    )
+    twins = materialize(twins, "twins")
+
+    pairs = repeated_pairs(replace(graph, products=linked.join(twins, "product", "left_semi")))
+    ends = (F.named_struct(F.lit("own"), a, F.lit("product"), b) for a, b in ("ab", "ba"))
     repeats = (
-        repeated_pairs(graph)
-        .select(F.explode(F.array("a", "b")).alias("product"), "together")
-        .groupBy("product")
-        .agg(F.sum(F.col("together") - 1).alias("repeats"))
+        lookup(pairs.select(F.inline(F.array(*ends)), "together"), twins, "product")
+        .groupBy(F.col("own").alias("product"))
+        .agg(F.sum((F.col("together") - 1) * F.col("twins")).alias("repeats"))
     )
-    linked = graph.products.where(F.col("strength") > 0).join(repeats, "product", "left")
-    distinct = F.col("strength") - or_zero("repeats")
-    return linked.select("product", "product_id", distinct.alias("neighbour_count"))
+    counted = lookup(linked, twins.join(repeats, "product", "left").drop("product"), "baskets")
+    among_twins = (F.col("twins") - 1) * (F.col("shares") - 1)
+    distinct = F.col("strength") - among_twins - or_zero("repeats")
+    return counted.select("product", "product_id", distinct.alias("neighbour_count"))

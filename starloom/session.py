@@ -89,14 +89,7 @@ def materialize(rows: DataFrame, name: str, partition_by: str | None = None) ->
     The copy has no lineage, outlives any executor, and has a known size that Spark checks before
     it broadcasts it. It lies in a new folder, which is removed when the application ends.
     """
-    path = shared_path(rows.sparkSession, name)
-    rows.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
-    made_here = Folder(rows.sparkSession, path)
-    if cleanup := _cleanup.get():
-        cleanup.callback(made_here.remove)
-    else:
-        made_here.remove_at_exit()
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_copy(rows, name, partition_by)[0]
 
 
 @contextmanager
@@ -107,6 +100,22 @@ def short_lived_copies() -> Iterator[None]:
         yield
 
 
+class LatestCopy:
+    """Stores each state of an iteration, and removes the one before as soon as the next exists."""
+
+    def __init__(self, name: str):
+        self._name = name
+        self._made_last: Folder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`. What the call before returned can't be read any more."""
+        stored, made_here = _write_copy(rows, self._name)
+        if self._made_last:
+            self._made_last.remove()
+        self._made_last = made_here
+        return stored
+
+
 def materialize_measured(
     rows: DataFrame, name: str, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
@@ -121,3 +130,16 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
     with ThreadPoolExecutor(max_workers=8) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in started]
+
+
+def _write_copy(
+    rows: DataFrame, name: str, partition_by: str | None = None
+) -> tuple[DataFrame, Folder]:
+    path = shared_path(rows.sparkSession, name)
+    rows.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
+    made_here = Folder(rows.sparkSession, path)
+    if cleanup := _cleanup.get():
+        cleanup.callback(made_here.remove)
+    else:
+        made_here.remove_at_exit()
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), made_here

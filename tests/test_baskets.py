@@ -6,7 +6,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from starloom.baskets import centrality
 from starloom.baskets.affinity import products_bought_together
 from starloom.baskets.centrality import product_copurchase_rank
 from tests.support import assert_matches_sql, by, read_source, write_source
@@ -32,7 +34,8 @@ def shapes(tmp_path):
 
 
 @pytest.mark.parametrize("fixture", ["sample", "odd_source", "shapes"])
-def test_pagerank_is_within_a_thousandth_of_the_solved_equations(spark, request, fixture):
+def test_pagerank_is_within_a_thousandth_of_the_solution(spark, request, monkeypatch, fixture):
+    monkeypatch.setattr(centrality, "LANE_BASKETS", 40)
     source, baskets = request.getfixturevalue(fixture), defaultdict(set)
     for item in read_source(source)["raw_order_items"]:
         baskets[item["order_id"]] |= {item["product_id"]} - {None}
@@ -60,3 +63,18 @@ def test_one_giant_basket_is_never_paired_up(spark, tmp_path):
     assert products_bought_together(spark, source).collect() == [("p1", "p2", 2, 2, 2, 1.5)]
     counts = product_copurchase_rank(spark, source).groupBy("neighbour_count").count()
     assert dict(counts.collect()) == {1: 1, 99_999: 99_999, 100_000: 1}
+
+
+def test_two_identical_giant_baskets_are_ranked_without_pairs(spark, tmp_path):
+    size = 100_000
+    source = basket_source(tmp_path, [range(size), range(size), *[(0, size)] * 50])
+    # The equations of three kinds of product: the many, the one with an outside link, the outsider.
+    flows = np.array([[2 * (size - 2), 2, 0], [2 * (size - 1), 0, 50], [0, 50, 0]])
+    strengths = np.array([2 * (size - 1), 2 * (size - 1) + 50, 50])
+    solved = np.linalg.solve(np.eye(3) - 0.85 * flows / strengths, np.full(3, 0.15))
+
+    kinds = product_copurchase_rank(spark, source).groupBy("neighbour_count")
+    spans = kinds.agg(F.count("*"), F.min("score"), F.max("score")).collect()
+    found = {neighbours: span for neighbours, *span in spans}
+    for neighbours, products, score in zip((size - 1, size, 1), (size - 1, 1, 1), solved):
+        assert found[neighbours] == [products, *[pytest.approx(score, rel=0.001)] * 2]
