@@ -1,22 +1,13 @@
-"""Finding the themes of low-scoring reviews.
+"""Finding the themes of low-scoring reviews."""
 
-Reviews are too short for each to show a mix of topics, so topics are learned from which words occur
-together: see Yan, Guo, Lan and Cheng, "A biterm topic model for short texts", WWW 2013. Spark sums
-that up in one pass, into a matrix whose size depends on the vocabulary alone.
-"""
-
-from dataclasses import dataclass
-
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import percent
 from starloom.functions.orders import is_delivered, timing_columns
 from starloom.functions.text import word_list
+from starloom.models.topics import fit_topics
 from starloom.operators.joins import lookup
 from starloom.reports.reviews import LOW_SCORE
 from starloom.session import materialize
@@ -24,34 +15,9 @@ from starloom.sources.raw import open_raw
 
 TOPICS = 5
 TOP_WORDS = 10
-
-# A word can shape a topic if it is in this many complaints, and among this many commonest.
-MIN_COMPLAINTS = 2
-VOCABULARY_SIZE = 1_500
-
-# The fit can settle in a poor place, so the best of several starts is kept.
-STARTS = 12
-STEPS = 80
-
-# Keeps a word that a topic has never shown from ruling the topic out.
-SMOOTHING = 1e-6
-
 OUTCOMES = ("late", "punctual", "undelivered")
 
 
-@dataclass(frozen=True)
-class Topics:
-    """`chances` has a row for each word of `vocabulary`, and a column for each topic."""
-
-    vocabulary: list[str]
-    chances: np.ndarray
-
-    def names(self) -> list[str]:
-        """Each topic's likeliest words."""
-        likeliest = np.argsort(-self.chances.round(9), axis=0, kind="stable")[:TOP_WORDS].T
-        return [", ".join(self.vocabulary[word] for word in topic) for topic in likeliest]
-
-
 def complaint_words(reviews: DataFrame, orders: DataFrame, language: str) -> DataFrame:
     """The distinct `words` of each low-scoring review with text, and the `outcome` of its order.
 
@@ -70,52 +36,26 @@ def complaint_words(reviews: DataFrame, orders: DataFrame, language: str) -> Dat
     return lookup(complaints, orders.select("order_id", outcome.alias("outcome")), "order_id")
 
 
-def learn_topics(complaints: DataFrame, count: int = TOPICS) -> Topics | None:
-    """So many topics in the `words` of stored complaints; None if no word is common enough."""
-    counts = complaints.select(F.explode("words").alias("word")).groupBy("word").count()
-    common = counts.where(F.col("count") >= MIN_COMPLAINTS).orderBy(F.desc("count"), "word")
-    vocabulary = [row.word for row in common.take(VOCABULARY_SIZE)]
-    if not vocabulary:
-        return None
-    marks = CountVectorizerModel.from_vocabulary(vocabulary, "words", "marks").transform(complaints)
-    # At unit length, a very long review doesn't drown out the short ones.
-    vectors = Normalizer(inputCol="marks", outputCol="vector").transform(marks).select("vector")
-    gram = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors)).computeGramianMatrix()
-    fits = (_fit_mixture(gram.toArray(), count, seed) for seed in range(STARTS))
-    return Topics(vocabulary, max(fits, key=lambda fit: fit[0])[1])
-
-
-def _fit_mixture(together: np.ndarray, count: int, seed: int) -> tuple[float, np.ndarray]:
-    """Expectation-maximisation from a random start: its log likelihood and the words' chances."""
-    weights = np.random.default_rng(seed).random((len(together), count))
-    for _ in range(STEPS):
-        chances = weights / weights.sum(axis=0)
-        expected = weights @ chances.T
-        weights = weights * ((together / expected) @ chances) + SMOOTHING
-    return float((together * np.log(expected)).sum()), chances
-
+def count_by_topic(complaints: DataFrame, count: int = TOPICS) -> DataFrame:
+    """Find so many topics, and count the `complaints` of each `outcome` in them.
 
-def assign_topics(complaints: DataFrame, topics: Topics | None) -> DataFrame:
-    """The `outcome` and the likeliest topic's `top_words` for each numbered `complaint`.
-
-    A complaint has no topic if all its words are too rare.
+    A topic goes by its `top_words`. Complaints without any word have a null topic.
     """
-    if topics is None:
-        return complaints.select("outcome", F.lit(None).cast("string").alias("top_words"))
-    evidence = zip(topics.vocabulary, np.log(topics.chances + SMOOTHING).tolist())
-    known = complaints.sparkSession.createDataFrame(evidence, "word string, fit array<double>")
-    words = complaints.select("complaint", "outcome", F.explode_outer("words").alias("word"))
-    offers = (
-        F.struct(F.sum(F.get("fit", number)).alias("fit"), F.lit(name).alias("name"))
-        for number, name in enumerate(topics.names())
-    )
-    best = F.when(F.count("fit") > 0, F.array_max(F.array(*offers))["name"])
-    # `VOCABULARY_SIZE` bounds the broadcast.
-    weighed = words.join(F.broadcast(known), "word", "left")
-    return weighed.groupBy("complaint", "outcome").agg(best.alias("top_words"))
+    stored = materialize(complaints.withColumn("text", F.monotonically_increasing_id()), "texts")
+    uses = materialize(stored.select("text", F.explode("words").alias("word")), "word_uses")
+    topics, weights = fit_topics(uses, count)
 
+    cells = weights.select("word", F.posexplode("weights").alias("topic", "weight"))
+    heaviest_first = Window.partitionBy("topic").orderBy(F.round("weight", 9).desc(), "word")
+    ranked = cells.withColumn("place", F.row_number().over(heaviest_first))
+    leading = F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], ", ")
+    top = ranked.where(F.col("place") <= TOP_WORDS)
+    names = top.groupBy("topic").agg(leading.alias("top_words"))
+    groups = stored.join(topics, "text", "left").groupBy("topic", "outcome")
+    return groups.agg(F.count("*").alias("complaints")).join(names, "topic", "left")
 
-def compare_topics(assigned: DataFrame) -> DataFrame:
+
+def compare_topics(counts: DataFrame) -> DataFrame:
     """One row per topic, the largest first, with its share of the complaints of each outcome."""
     all_topics = Window.partitionBy()
 
@@ -123,11 +63,14 @@ def compare_topics(assigned: DataFrame) -> DataFrame:
         share = percent(count, F.sum(count).over(all_topics))
         return [count.alias(f"{name}_complaints"), share.alias(f"{name}_share_pct")]
 
-    largest_first = all_topics.orderBy(F.count("*").desc(), "top_words")
-    by_outcome = (figures(name, F.count_if(F.col("outcome") == name)) for name in OUTCOMES)
-    compared = assigned.groupBy("top_words").agg(
+    def of_outcome(name: str) -> Column:
+        return F.sum(F.when(F.col("outcome") == name, F.col("complaints")).otherwise(0))
+
+    largest_first = all_topics.orderBy(F.sum("complaints").desc(), "top_words")
+    by_outcome = (figures(name, of_outcome(name)) for name in OUTCOMES)
+    compared = counts.groupBy("top_words").agg(
         F.row_number().over(largest_first).cast("bigint").alias("topic_no"),
-        *figures("all", F.count("*")),
+        *figures("all", F.sum("complaints")),
         *(figure for pair in by_outcome for figure in pair),
     )
     return compared.select("topic_no", *compared.drop("topic_no").columns)
@@ -139,6 +82,4 @@ def review_complaint_topics(
     """Discover what poor reviews complain of, and how that differs when the order came late."""
     raw = open_raw(spark, source)
     complaints = complaint_words(raw.reviews, raw.orders, language)
-    numbered = complaints.withColumn("complaint", F.monotonically_increasing_id())
-    stored = materialize(numbered, "complaints")
-    return compare_topics(assign_topics(stored, learn_topics(stored, topics)))
+    return compare_topics(count_by_topic(complaints, topics))

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import hours_between, utc_date
@@ -20,7 +20,7 @@ from starloom.functions.orders import (
 from starloom.geography.centres import with_centre, zip_centres
 from starloom.models.linear import DECIMALS, computed, fit_linear, log_size, tags
 from starloom.models.registry import load_model, save_model
-from starloom.operators.joins import lookup, salted_lookup
+from starloom.operators.joins import hot_keys, lookup, salted_lookup
 from starloom.session import materialize
 from starloom.sources.raw import RawTables, open_raw
 from starloom.sources.warehouse import Warehouse
@@ -36,18 +36,22 @@ SELLER_PRIOR_ORDERS = 3
 NUMBERS = ("seller_pace", "distance", "root_distance", "promise", "deadline", "weight", "freight")
 
 
+def order_sellers(raw: RawTables) -> DataFrame:
+    """Each order with each of its sellers, once."""
+    return raw.items.select("order_id", "seller_id").dropna().distinct()
+
+
 def describe_shipments(orders: DataFrame, raw: RawTables) -> DataFrame:
     """One row per dated order: what is known of it at purchase, and apart from that its `outcome`.
 
-    The seller of an order's first line stands for all its sellers.
+    An order is whole only when its last parcel arrives, so its farthest seller gives its distance
+    and origin, and its latest deadline counts.
     """
-    first_line = F.min(F.struct("order_item_id", "seller_id", "shipping_limit_date"))
     parcels = (
         salted_lookup(raw.items, raw.products, "product_id")
         .groupBy("order_id")
         .agg(
-            first_line["seller_id"].alias("seller_id"),
-            first_line["shipping_limit_date"].alias("shipping_limit_date"),
+            F.max("shipping_limit_date").alias("shipping_limit_date"),
             log_size(F.sum("product_weight_g")).alias("weight"),
             log_size(F.avg("freight_value")).alias("freight"),
         )
@@ -58,11 +62,22 @@ def describe_shipments(orders: DataFrame, raw: RawTables) -> DataFrame:
     centres = materialize(zip_centres(raw.geolocation), "centres")
     orders = orders.where(F.isnotnull(PURCHASE))
     orders = lookup(orders, with_centre(raw.customers, centres, "customer"), "customer_id")
-    orders = orders.join(parcels, "order_id", "left").join(payments, "order_id", "left")
-    orders = lookup(orders, with_centre(raw.sellers, centres, "seller"), "seller_id")
+    sellers, hot = with_centre(raw.sellers, centres, "seller"), hot_keys(raw.items, "seller_id")
+    sent = salted_lookup(order_sellers(raw), sellers, "seller_id", hot=hot)
+    km = great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
+    routes = (
+        lookup(sent, orders, "order_id", how="inner")
+        .groupBy("order_id")
+        .agg(
+            (F.max(km) / 1000).alias("distance"),
+            F.max(F.struct(F.round(km, 3), "seller_state"))["seller_state"].alias("seller_state"),
+            F.every(F.col("customer_state") == F.col("seller_state")).alias("in_state"),
+        )
+    )
+    for details in (parcels, payments, routes):
+        orders = orders.join(details, "order_id", "left")
 
-    timing = timing_columns()
-    distance = great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng") / 1000
+    timing, distance = timing_columns(), F.col("distance")
     outcome = F.struct(
         utc_date(DELIVERY).alias("arrival"),
         timing["days_to_deliver_actual"].alias("days"),
@@ -71,9 +86,8 @@ def describe_shipments(orders: DataFrame, raw: RawTables) -> DataFrame:
     )
     return orders.select(
         "order_id",
-        "seller_id",
         timing["purchase_date"].alias("purchase_date"),
-        distance.alias("distance"),
+        distance,
         F.sqrt(distance).alias("root_distance"),
         log_size(timing["days_promised"]).alias("promise"),
         log_size(hours_between(PURCHASE, "shipping_limit_date")).alias("deadline"),
@@ -82,7 +96,7 @@ def describe_shipments(orders: DataFrame, raw: RawTables) -> DataFrame:
         tags(
             destination="customer_state",
             origin="seller_state",
-            in_state=F.col("customer_state") == F.col("seller_state"),
+            in_state="in_state",
             payment="payment_type",
             weekday=F.dayofweek(timing["purchase_date"]),
         ).alias("tags"),
@@ -97,22 +111,24 @@ class DeliveryModel:
     pipeline: PipelineModel
     seller_records: DataFrame
 
-    def predict(self, shipments: DataFrame) -> DataFrame:
+    def predict(self, shipments: DataFrame, raw: RawTables) -> DataFrame:
         """Add the pipeline's predictions to rows of `describe_shipments`."""
-        pace = F.col("excess") / (F.col("handoffs") + SELLER_PRIOR_ORDERS)
-        paced = lookup(shipments, self.seller_records, "seller_id").withColumn("seller_pace", pace)
-        return self.pipeline.transform(paced)
+        unknown = F.lit(None).cast("double")
+        return self.pipeline.transform(_with_pace(shipments, raw, self.seller_records, unknown))
 
 
-def fit_delivery_model(delivered: DataFrame, with_lateness: bool = False) -> DeliveryModel:
+def fit_delivery_model(
+    delivered: DataFrame, raw: RawTables, with_lateness: bool = False
+) -> DeliveryModel:
     """Learn `predicted_days` from delivered shipments and, if asked, `late_probability`.
 
     Days are fitted on a logarithmic scale, so the prediction is a median that rare long delays
     don't inflate. Few orders are late, so lateness is learned only from how much room the promise
     leaves over the predicted days.
     """
-    records = materialize(_seller_records(delivered), "seller_records")
-    examples = materialize(_with_pace_of_other_orders(delivered, records), "delivery_examples")
+    records = materialize(_seller_records(delivered, raw), "seller_records")
+    paced = _with_pace(delivered, raw, records, F.col("outcome.handoff"))
+    examples = materialize(paced.select(*NUMBERS, "tags", "outcome"), "delivery_examples")
     days = fit_linear(examples, log_size("outcome.days"), NUMBERS, "tags", "gaussian", "log_days")
     stages = [
         *days.stages,
@@ -124,9 +140,10 @@ def fit_delivery_model(delivered: DataFrame, with_lateness: bool = False) -> Del
     return DeliveryModel(PipelineModel(stages), records)
 
 
-def _seller_records(delivered: DataFrame) -> DataFrame:
+def _seller_records(delivered: DataFrame, raw: RawTables) -> DataFrame:
     """Each seller's `handoffs` to the carrier, and their total `excess` over the `usual` time."""
-    timed = delivered.select("seller_id", "outcome.handoff").dropna()
+    handoffs = delivered.select("order_id", "outcome.handoff").dropna()
+    timed = lookup(order_sellers(raw), handoffs, "order_id", how="inner")
     sellers = timed.groupBy("seller_id").agg(
         F.count("*").alias("handoffs"), F.sum("handoff").alias("total")
     )
@@ -135,13 +152,21 @@ def _seller_records(delivered: DataFrame) -> DataFrame:
     return sellers.withColumn("usual", usual).withColumn("excess", excess).drop("total")
 
 
-def _with_pace_of_other_orders(delivered: DataFrame, records: DataFrame) -> DataFrame:
-    """Add `seller_pace` without the order's own handoff, which would give its outcome away."""
-    own = F.col("outcome.handoff") - F.col("usual")
+def _with_pace(
+    shipments: DataFrame, raw: RawTables, records: DataFrame, own_handoff: Column
+) -> DataFrame:
+    """Add `seller_pace`, that of the order's slowest seller.
+
+    An `own_handoff` that went into the records is taken out, as it would give the outcome away.
+    """
+    own = F.col("own") - F.col("usual")
     others = F.col("handoffs") - own.isNotNull().cast("int")
     pace = (F.col("excess") - F.coalesce(own, F.lit(0))) / (others + SELLER_PRIOR_ORDERS)
-    paced = lookup(delivered, records, "seller_id").withColumn("seller_pace", pace)
-    return paced.select(*NUMBERS, "tags", "outcome")
+    orders = shipments.select("order_id", own_handoff.alias("own"))
+    sent = lookup(order_sellers(raw), orders, "order_id", how="inner")
+    known = salted_lookup(sent, records, "seller_id", hot=hot_keys(raw.items, "seller_id"))
+    slowest = known.groupBy("order_id").agg(F.max(pace).alias("seller_pace"))
+    return shipments.join(slowest, "order_id", "left")
 
 
 def shipments_around(raw: RawTables, cutoff: date) -> tuple[DataFrame, DataFrame]:
@@ -160,8 +185,9 @@ def load_late_delivery_model(warehouse: Warehouse) -> DeliveryModel:
 
 def delivery_days_estimate(spark: SparkSession, source: str, cutoff: date = CUTOFF) -> DataFrame:
     """Learn how many days deliveries took before `cutoff`, and estimate them for later orders."""
-    finished, recent = shipments_around(open_raw(spark, source), cutoff)
-    estimated = fit_delivery_model(finished).predict(recent)
+    raw = open_raw(spark, source)
+    finished, recent = shipments_around(raw, cutoff)
+    estimated = fit_delivery_model(finished, raw).predict(recent, raw)
     return estimated.select(
         "order_id",
         F.round("predicted_days", DECIMALS).alias("predicted_days"),
@@ -173,11 +199,13 @@ def late_delivery_risk(
     spark: SparkSession, source: str, target: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Train and save a model of late deliveries, and score the orders from `cutoff` on."""
-    finished, recent = shipments_around(open_raw(spark, source), cutoff)
-    model = fit_delivery_model(finished.where(F.isnotnull("outcome.was_late")), with_lateness=True)
+    raw = open_raw(spark, source)
+    finished, recent = shipments_around(raw, cutoff)
+    promised = finished.where(F.isnotnull("outcome.was_late"))
+    model = fit_delivery_model(promised, raw, with_lateness=True)
     warehouse = Warehouse(spark, target)
     save_model(warehouse, LATE_DELIVERY_MODEL, model.pipeline, seller_records=model.seller_records)
-    return model.predict(recent).select(
+    return model.predict(recent, raw).select(
         "order_id",
         F.round("late_probability", DECIMALS).alias("late_probability"),
         "outcome.was_late",
@@ -193,7 +221,7 @@ def open_order_risk(spark: SparkSession, source: str, target: str | None = None)
     if not warehouse.table(LATE_DELIVERY_MODEL).exists():
         late_delivery_risk(spark, source, warehouse.path)
     under_way = raw.orders.where(is_kept() & F.isnull(DELIVERY) & ~is_called_off())
-    scored = load_late_delivery_model(warehouse).predict(describe_shipments(under_way, raw))
+    scored = load_late_delivery_model(warehouse).predict(describe_shipments(under_way, raw), raw)
     predictions = ("predicted_days", "late_probability")
     return scored.select(
         "order_id", "purchase_date", *(F.round(name, DECIMALS).alias(name) for name in predictions)

@@ -7,14 +7,13 @@ solution, so a rerun gives the same model however the rows are partitioned.
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import HashingTF, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-# A tag gets a weight of its own if it is this common, and among this many commonest.
-MIN_TAG_ROWS = 5
-MAX_TAGS = 250
+# Every tag is hashed to two of this many weights, so that two tags almost never share both.
+TAG_WEIGHTS = 512
 
 # Weights are pulled toward 0 about as hard as this many examples pull them away.
 PRIOR_ROWS = 3.0
@@ -59,10 +58,11 @@ def fit_linear(
     spans = labelled.select(*map(_span, ["_label", *numbers])).first()
     size = spans["_label"].size
     stages, inputs = _number_stages({name: spans[name] for name in numbers}, output)
-    vocabulary = _vocabulary(labelled, tag_column, size) if tag_column else []
-    if vocabulary:
+    if tag_column:
+        twice = f"concat({tag_column}, transform({tag_column}, tag -> concat(tag, '#')))"
         inputs.append(f"_{output}_tags")
-        stages.append(CountVectorizerModel.from_vocabulary(vocabulary, tag_column, inputs[-1]))
+        hashing = HashingTF(numFeatures=TAG_WEIGHTS, inputCol=f"_{output}_twice")
+        stages += [computed(**{hashing.getInputCol(): twice}), hashing.setOutputCol(inputs[-1])]
     if not inputs or spans["_label"].low == spans["_label"].high:
         return PipelineModel([computed(**{output: _constant(spans["_label"], family)})])
 
@@ -105,12 +105,6 @@ def _number_stages(spans: dict[str, Row], output: str) -> tuple[list[Transformer
     return [computed(**centred)], list(centred)
 
 
-def _vocabulary(examples: DataFrame, tag_column: str, size: int) -> list[str]:
-    counts = examples.select(F.explode(tag_column).alias("tag")).groupBy("tag").count()
-    telling = counts.where(F.col("count").between(MIN_TAG_ROWS, size - 1))
-    return [row.tag for row in telling.orderBy(F.desc("count"), "tag").take(MAX_TAGS)]
-
-
 def _constant(label: Row, family: str) -> str:
     mean = label.mean or 0.0
     if family == "binomial":

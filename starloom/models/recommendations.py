@@ -67,8 +67,7 @@ def first_free_ranks(owned: DataFrame, count: int) -> DataFrame:
     lists = numbered.groupBy(PERSON, "list").agg(
         F.count("*").alias("owned"), F.array(*free_ranks).alias("ranks")
     )
-    # Gathering a person's lists first spares their many more candidates a shuffle.
-    return lists.repartition(PERSON).withColumn("rank", F.explode("ranks")).drop("ranks")
+    return lists.withColumn("rank", F.explode("ranks")).drop("ranks")
 
 
 def recommend(history: DataFrame, products: DataFrame, per_person: int = PER_PERSON) -> DataFrame:
@@ -76,9 +75,12 @@ def recommend(history: DataFrame, products: DataFrame, per_person: int = PER_PER
     history, seen = materialize_measured(history, "history", purchases=F.count("*"))
     lists = materialize(bestseller_lists(history, products), "bestsellers")
     wanted = first_free_ranks(lookup(history, lists, "product_id", how="inner"), per_person)
+    # Nearly everyone wants the same few places of the overall list, so those are hot keys.
+    place = F.struct("list", "rank").alias("place")
+    wanted = materialize(wanted.select(PERSON, "owned", place), "wanted_places")
     # On the overall list a product is scored without taste; where there is any, the greater counts.
     scored = (
-        lookup(wanted, lists, "list", "rank", how="inner")
+        salted_lookup(wanted, lists.select("*", place), "place", how="inner", spread_by=PERSON)
         .groupBy(PERSON, "product_id")
         .agg(F.max(_score(max(seen["purchases"], 1))).alias("score"))
     )

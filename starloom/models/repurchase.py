@@ -43,10 +43,13 @@ def snapshots(placed: DataFrame, days: Sequence[date], horizon_days: int) -> Dat
 
 
 def score_repurchase(
-    placed: DataFrame, cutoff: date = CUTOFF, horizon_days: int = HORIZON_DAYS
+    placed: DataFrame,
+    cutoff: date = CUTOFF,
+    horizon_days: int = HORIZON_DAYS,
+    training_periods: int = TRAINING_PERIODS,
 ) -> DataFrame:
     """Learn who came back in the periods that end at `cutoff`, and apply that to the next one."""
-    days = [cutoff - timedelta(horizon_days * back) for back in range(TRAINING_PERIODS + 1)]
+    days = [cutoff - timedelta(horizon_days * back) for back in range(training_periods + 1)]
     persons = materialize(snapshots(placed, days, horizon_days), "snapshots")
     known = persons.where(F.col("day") < cutoff)
     model = fit_linear(known, F.col("ordered_again"), NUMBERS, None, "binomial", "chance")
@@ -58,7 +61,13 @@ def score_repurchase(
     )
 
 
-def repurchase_propensity(spark: SparkSession, source: str, cutoff: date = CUTOFF) -> DataFrame:
+def repurchase_propensity(
+    spark: SparkSession,
+    source: str,
+    cutoff: date = CUTOFF,
+    training_periods: int = TRAINING_PERIODS,
+) -> DataFrame:
     """Give each past buyer the probability of another order in the 90 days from `cutoff`."""
     raw = open_raw(spark, source)
-    return score_repurchase(person_orders(raw.orders, raw.customers, raw.items), cutoff)
+    placed = person_orders(raw.orders, raw.customers, raw.items)
+    return score_repurchase(placed, cutoff, training_periods=training_periods)

@@ -1,11 +1,13 @@
 """Models beat their baselines on held-out orders, and never look at what they are to predict."""
 
+import itertools
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.functions.orders import APPROVAL, CARRIER, DELIVERY, ESTIMATE, PURCHASE
 from starloom.jobs import JOBS
@@ -14,6 +16,8 @@ from starloom.models.anomalies import unusual_orders
 from starloom.models.category_guess import missing_category_guess
 from starloom.models.complaints import review_complaint_topics
 from starloom.models.demand import weekly_demand_forecast
+from starloom.models.linear import fit_linear
+from starloom.sources.raw import open_raw
 from starloom.sources.warehouse import Warehouse
 from tests.marketplace import odd_tables
 from tests.support import ask, assert_same_rows, at, by, read_source, rows_of, write_source
@@ -267,3 +271,54 @@ def test_planted_complaints_are_told_apart(spark, tmp_path):
     assert (slow.all_complaints, slow.late_share_pct, slow.punctual_share_pct) == (80, 100, 0)
     assert (broken.all_complaints, broken.late_share_pct, broken.punctual_share_pct) == (40, 0, 100)
     assert (wordless.top_words, wordless.all_complaints) == (None, 1)
+
+
+def test_a_theme_of_the_rarest_words_gets_its_own_topic(spark, tmp_path):
+    # The review texts are made up for the test.
+    dice = random.Random(0)
+    words = ["zz" + "".join(letters) for letters in itertools.product("bcdfghjklmnpqr", repeat=3)]
+    deck = [word for _ in range(24) for word in dice.sample(words[:1_500], 1_500)]
+    common = [deck[at : at + 12] for at in range(0, len(deck), 12)]
+    rare = [dice.sample(words[1_500:2_200], 6) for _ in range(1_000)]
+    assert max(Counter(itertools.chain(*rare)).values()) < 24
+    reviews = [
+        {"order_id": str(n), "review_score": 1, "review_comment_message": " ".join(text)}
+        for n, text in enumerate(common + rare)
+    ]
+    found = review_complaint_topics(spark, write_source(tmp_path, raw_order_reviews=reviews), 2)
+    large, small = sorted(found.collect())
+    assert (large.all_complaints, small.all_complaints) == (3_000, 1_000)
+    assert set(small.top_words.split(", ")) <= set(words[1_500:])
+
+
+def test_the_rarest_of_many_tags_changes_a_prediction(spark):
+    rows = [([f"common{n % 300}"], n % 7) for n in range(6_000)] + [(["rare"], 50)] * 4
+    examples = spark.createDataFrame(rows, "tags array<string>, amount long")
+    model = fit_linear(examples, F.col("amount"), [], "tags", "gaussian", "expected")
+    expected = model.transform(examples).select(F.col("tags")[0], "expected").distinct()
+    predictions = dict(expected.collect())
+    assert predictions.pop("rare") > 35 and max(predictions.values()) < 10
+
+
+def test_every_seller_of_an_order_counts(spark, tmp_path):
+    def place(prefix: str, name: str) -> dict:
+        return {f"{prefix}_id": name, f"{prefix}_zip_code_prefix": name, f"{prefix}_state": name}
+
+    def point(name: str, lat: float) -> dict:
+        return {"geolocation_zip_code_prefix": name, "geolocation_lat": lat, "geolocation_lng": -45}
+
+    source = write_source(
+        tmp_path,
+        raw_orders=[{"order_id": "o", "customer_id": "near", PURCHASE: at("2018-01-01")}],
+        raw_customers=[place("customer", "near")],
+        raw_sellers=[place("seller", "near"), place("seller", "far")],
+        raw_geolocation=[point("near", -20), point("far", -11)],
+        raw_order_items=[
+            {"order_id": "o", "order_item_id": line, "seller_id": seller}
+            for line, seller in enumerate(["near", "far"])
+        ],
+    )
+    raw = open_raw(spark, source)
+    shipment = delivery_time.describe_shipments(raw.orders, raw).first()
+    assert shipment.distance == pytest.approx(1.0, abs=0.01)
+    assert {"origin=far", "in_state=false"} <= set(shipment.tags)
