@@ -3,21 +3,28 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
 from starloom.jobs import JOBS
 from starloom.session import build_session, size_shuffles
-from starloom.sources.catalog import register_views
 from starloom.sources.warehouse import Warehouse
 
 PREVIEW_ROWS = 40
-OPTION_TYPES = {date: date.fromisoformat, int: int}
+OPTION_TYPES = {
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    datetime | None: datetime.fromisoformat,
+    int: int,
+    Mapping[str, str] | None: lambda pairs: dict(pair.split("=") for pair in pairs.split(",")),
+}
 OPTION_HELP = {
     "target": "the warehouse folder that holds the job's tables",
     "run_id": "names the run, so that its restart skips the finished tables",
+    "mapping": "the raw table of each file stem, as in sales=raw_orders,buyers=raw_customers",
+    "hand_over": "the last landing time of the backfill, as in 2018-06-01T00:00Z",
 }
 
 
@@ -52,7 +59,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
     result = job(spark, arguments.source, **options)
     if getattr(arguments, "database", None):
-        register_views(Warehouse(spark, arguments.target), arguments.database)
+        Warehouse(spark, arguments.target).register_views(arguments.database)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

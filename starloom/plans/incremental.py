@@ -7,71 +7,106 @@ feed end in the table of a full rebuild, and a rerun without new files writes no
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import utc_date, utc_month, year_month
+from starloom.functions.dates import utc_date, year_month
 from starloom.functions.measures import or_zero
 from starloom.functions.orders import PURCHASE, is_kept
 from starloom.operators.joins import lookup, salted_lookup, union_all, with_keys
-from starloom.session import materialize
-from starloom.sources.feed import apply_changes, latest_updates, surviving_orders
+from starloom.session import materialize, run_together
+from starloom.sources.feed import latest_updates, surviving_orders
 from starloom.sources.raw import RawTables, open_raw
-from starloom.sources.schemas import UPDATES
-from starloom.sources.warehouse import KeyedTable, PartitionedTable, Table, Warehouse
+from starloom.sources.tables import KeyedTable, PartitionedTable, Table
+from starloom.sources.warehouse import Warehouse
 from starloom.star.dimensions import ADDRESS, build_dim_customers
 from starloom.star.facts import build_fact_orders, order_facts
-from starloom.star.monthly import build_agg_order_monthly
+from starloom.star.monthly import (
+    build_agg_order_monthly,
+    month_over_month,
+    rebuild_monthly,
+    refresh_monthly,
+)
 from starloom.star.persons import PERSON
-from starloom.streaming.runner import catch_up, read_stream
+from starloom.star.stored import customer_table, monthly_table, order_fact_table
+from starloom.streaming.runner import follow_feed
 
+GROWTH_COLUMNS = ("growth_status", "gmv_mom_growth_pct", "orders_mom_growth_pct", "gmv_mom_change")
 
-def follow_feed(source: str, table: Table, refresh: Callable[..., None]) -> None:
-    """Call `refresh` with the table, the raw tables and the orders that unseen updates name."""
+
+@dataclass(frozen=True)
+class Change:
+    """What one batch of the feed does to the orders that it names.
+
+    `latest` is the newest update of each of them, and `before` holds them as the table had them.
+    `applied` is the newest update that the table has seen, of any order.
+    """
+
+    latest: DataFrame
+    before: DataFrame
+    applied: DataFrame
+
+    def both_sides(self) -> DataFrame:
+        """The named orders as they were and as they are."""
+        return union_all([self.before, surviving_orders(self.latest)])
+
+
+def apply_feed(source: str, table: Table, refresh: Callable[[RawTables, Change], None]) -> None:
+    """Call `refresh` with each batch of the feed that `table` hasn't seen.
+
+    The newest applied update of each order is kept beside the table, so no file of the feed is read
+    twice. It is stored after the table, so that a replayed batch finds the same change.
+    """
     raw = open_raw(table.spark, source)
+    progress = Warehouse(table.spark, f"{table.path}/progress")
+    applied = progress.keyed_table(f"applied-since-version-{table.commit().origin}", "order_id")
 
-    def on_batch(updates: DataFrame, _: int) -> None:
-        refresh(table, raw, materialize(updates.select("order_id").distinct(), "named_orders"))
+    def on_batch(updates: DataFrame) -> None:
+        latest = materialize(latest_updates(updates), "latest_updates")
+        seen = earlier = latest.limit(0)
+        if applied.exists():
+            seen, touched = applied.read(), applied.read_partitions(applied.partitions_of(latest))
+            earlier = materialize(touched.join(latest, "order_id", "semi"), "earlier_updates")
+            latest = materialize(latest_updates(union_all([latest, earlier])), "latest_updates")
+        exported = raw.orders.join(latest, "order_id", "semi")
+        refresh(raw, Change(latest, _after(exported, earlier), seen))
+        applied.upsert(latest)
 
-    # A table that has been rebuilt from the export has to see the whole feed again.
-    progress = f"{table.path}/progress/since-version-{table.commit().origin}"
-    writer = read_stream(table.spark, source, UPDATES).writeStream.foreachBatch(on_batch)
-    catch_up(writer.option("checkpointLocation", progress))
+    follow_feed(source, table, on_batch)
 
 
-def purchase_month() -> Column:
-    """The partition of a row of the order fact."""
-    return F.coalesce(year_month("purchase_date"), F.lit("undated"))
+def _after(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """`orders` after `changes`, one per order, have added, replaced or deleted rows."""
+    return orders.join(changes, "order_id", "anti").unionByName(surviving_orders(changes))
 
 
 def _of_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
-    return salted_lookup(rows, orders, "order_id", how="left_semi")
+    return salted_lookup(rows, orders.select("order_id"), "order_id", how="left_semi")
 
 
-def _every_version(raw: RawTables, named: DataFrame) -> DataFrame:
-    """All that the named orders have ever been, any of which an earlier run may have stored."""
-    return _of_orders(union_all([raw.orders, raw.updates]), named)
+def _checkouts(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    return customers.join(orders.select("customer_id").distinct(), "customer_id", "left_semi")
 
 
-def refresh_fact_orders(table: PartitionedTable, raw: RawTables, named: DataFrame) -> None:
-    """Recompute the `named` orders, and rewrite only the months that they leave or enter."""
-    orders = surviving_orders(latest_updates(_of_orders(raw.updates, named)))
-    orders = materialize(orders.where(is_kept()), "changed_orders")
+def refresh_fact_orders(table: PartitionedTable, raw: RawTables, change: Change) -> None:
+    """Recompute the changed orders, and rewrite only the months that they leave or enter."""
+    kept = change.both_sides().where(is_kept())
+    months = table.partitions_of(kept.select(utc_date(PURCHASE).alias("purchase_date")))
+    if not months:
+        return
+    orders = surviving_orders(change.latest)
     fresh = order_facts(
         orders,
-        customers=raw.customers,
-        reviews=_of_orders(raw.reviews, named),
-        payments=_of_orders(raw.payments, named),
-        items=_of_orders(raw.items, named),
+        customers=_checkouts(raw.customers, orders),
+        reviews=_of_orders(raw.reviews, orders),
+        payments=_of_orders(raw.payments, orders),
+        items=_of_orders(raw.items, orders),
     )
-    entering = orders.select(utc_date(PURCHASE).alias("purchase_date"))
-    leaving = table.read().join(named, "order_id", "left_semi")
-    touched = union_all([entering, leaving]).select(purchase_month())
-    months = {month for (month,) in touched.distinct().collect()}
-    if months:
-        unchanged = table.read_partitions(months).join(named, "order_id", "left_anti")
-        table.replace_partitions(months, unchanged.unionByName(fresh))
+    unchanged = table.read_partitions(months).join(change.latest, "order_id", "left_anti")
+    table.replace_partitions(months, unchanged.unionByName(fresh))
 
 
 def describe_changes(updates: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
@@ -99,22 +134,6 @@ def describe_changes(updates: DataFrame, before: DataFrame, after: DataFrame) ->
     )
 
 
-def _monthly(raw: RawTables, orders: DataFrame) -> DataFrame:
-    facts = order_facts(orders, customers=raw.customers, reviews=raw.reviews, items=raw.items)
-    return build_agg_order_monthly(facts)
-
-
-def restate_months(table: KeyedTable, raw: RawTables, named: DataFrame) -> None:
-    """Recompute the months of the `named` orders, and remove those that are left without orders."""
-    month = utc_month(PURCHASE).alias("month_start")
-    touched = _every_version(raw, named).select(month).dropna().distinct()
-    touched = materialize(touched, "touched_months")
-    current = apply_changes(raw.orders, raw.updates).select("*", month)
-    recomputed = _monthly(raw, with_keys(current, touched, table.key))
-    restated = touched.join(recomputed, table.key, "left")
-    table.upsert(restated.withColumn("is_empty", F.isnull("total_orders")), removed="is_empty")
-
-
 def compare_months(before: DataFrame, after: DataFrame) -> DataFrame:
     """The main figures of two versions of the monthly aggregate, side by side."""
     counts = {
@@ -138,18 +157,24 @@ def compare_months(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def refresh_dim_customers(table: KeyedTable, raw: RawTables, named: DataFrame) -> None:
-    """Recompute, from their current orders, the persons to whom a `named` order has belonged."""
-    persons = _owners(raw.customers, _every_version(raw, named))
+def refresh_dim_customers(table: KeyedTable, raw: RawTables, change: Change) -> None:
+    """Recompute, from their current orders, the persons who had or have a changed order."""
+    persons = materialize(_owners(raw.customers, change.both_sides()), "touched_persons")
     customers = materialize(with_keys(raw.customers, persons, [PERSON]), "touched_customers")
-    current = apply_changes(raw.orders, raw.updates)
-    orders = materialize(lookup(current, customers, "customer_id", how="left_semi"), "their_orders")
+
+    def theirs(orders: DataFrame) -> DataFrame:
+        return lookup(orders, customers, "customer_id", how="left_semi")
+
+    exported = materialize(theirs(raw.orders), "their_exported_orders")
+    overriding = change.applied.join(exported, "order_id", "semi")
+    standing = exported.join(overriding, "order_id", "anti")
+    before = standing.unionByName(theirs(surviving_orders(change.applied)))
+    orders = materialize(theirs(_after(before, change.latest)), "their_orders")
     table.upsert(build_dim_customers(customers, orders, _of_orders(raw.items, orders)))
 
 
 def _owners(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    checkouts = orders.select("customer_id").distinct()
-    return customers.join(checkouts, "customer_id", "left_semi").select(PERSON).distinct()
+    return _checkouts(customers, orders).select(PERSON).distinct()
 
 
 def flag_affected_persons(persons: DataFrame, raw: RawTables) -> DataFrame:
@@ -161,35 +186,64 @@ def flag_affected_persons(persons: DataFrame, raw: RawTables) -> DataFrame:
     return flagged.select(*persons.columns, F.isnotnull("found").alias("was_affected"))
 
 
+def update_order_fact(source: str, warehouse: Warehouse) -> PartitionedTable:
+    """The stored order fact, built if it is missing, with the whole feed applied."""
+    table = order_fact_table(warehouse)
+    if not table.exists():
+        table.replace(build_fact_orders(open_raw(warehouse.spark, source)))
+    apply_feed(source, table, partial(refresh_fact_orders, table))
+    return table
+
+
+def update_monthly(source: str, warehouse: Warehouse) -> KeyedTable:
+    """The stored monthly aggregate, brought up to date through the stored order fact."""
+    facts, table = update_order_fact(source, warehouse), monthly_table(warehouse)
+    if not table.exists():
+        rebuild_monthly(warehouse, facts.commit().origin)
+    refresh_monthly(warehouse)
+    return table
+
+
+def update_customers(source: str, warehouse: Warehouse) -> KeyedTable:
+    """The stored customer dimension, built if it is missing, with the whole feed applied."""
+    raw, table = open_raw(warehouse.spark, source), customer_table(warehouse)
+    if not table.exists():
+        table.replace(build_dim_customers(raw.customers, raw.orders, raw.items))
+    apply_feed(source, table, partial(refresh_dim_customers, table))
+    return table
+
+
 def incremental_fact_orders(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Bring the stored order fact up to date, and say what the feed did to each order it names."""
-    raw = open_raw(spark, source)
-    table = Warehouse(spark, target).partitioned_table("fact_orders", purchase_month())
-    if not table.exists():
-        table.replace(build_fact_orders(raw))
-    follow_feed(source, table, refresh_fact_orders)
-    return describe_changes(raw.updates, order_facts(raw.orders), table.read())
+    raw, table = open_raw(spark, source), update_order_fact(source, Warehouse(spark, target))
+    exported = raw.orders.join(raw.updates.select("order_id").distinct(), "order_id", "left_semi")
+    return describe_changes(raw.updates, order_facts(exported), table.read())
 
 
 def restate_monthly(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Restate the stored monthly aggregate after late changes, and show it before and after."""
-    raw = open_raw(spark, source)
-    table = Warehouse(spark, target).keyed_table("agg_order_monthly", "month_start")
-    if not table.exists():
-        table.replace(_monthly(raw, raw.orders))
-    follow_feed(source, table, restate_months)
-    return compare_months(table.read(table.commit().origin), table.read())
+    warehouse = Warehouse(spark, target)
+    table, facts = update_monthly(source, warehouse), order_fact_table(warehouse)
+    first, exported = table.commit(table.commit().origin), facts.commit().origin
+    if first.based_on == exported:
+        return compare_months(table.read(first.version), table.read())
+    return compare_months(build_agg_order_monthly(facts.read(exported)), table.read())
 
 
 def incremental_dim_customers(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Bring the stored customer dimension up to date, and flag the persons the feed affects."""
-    raw = open_raw(spark, source)
-    table = Warehouse(spark, target).keyed_table("dim_customers", PERSON)
-    if not table.exists():
-        table.replace(build_dim_customers(raw.customers, raw.orders, raw.items))
-    follow_feed(source, table, refresh_dim_customers)
-    return flag_affected_persons(table.read().drop(*ADDRESS), raw)
+    table = update_customers(source, Warehouse(spark, target))
+    return flag_affected_persons(table.read().drop(*ADDRESS), open_raw(spark, source))
+
+
+def feed_to_growth_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Carry the change feed through the stored star schema, and report monthly growth from it."""
+    warehouse = Warehouse(spark, target)
+    steps = (partial(update, source, warehouse) for update in (update_monthly, update_customers))
+    months = run_together(spark, steps)[0].read()
+    growth = month_over_month(months).select("year_month", *GROWTH_COLUMNS)
+    return months.join(growth, "year_month").orderBy("month_start")

@@ -2,15 +2,19 @@
 
 Each stored order remembers the update that it came from, and a deleted one stays as a tombstone. A
 batch changes an order only with something newer, so batches may be replayed or come in any order.
+Files of the feed that have been merged aren't read again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.session import materialize
 from starloom.sources import schemas
 from starloom.sources.feed import VERSION, latest_updates
 from starloom.sources.raw import open_raw
-from starloom.sources.warehouse import KeyedTable, Warehouse
+from starloom.sources.tables import KeyedTable
+from starloom.sources.warehouse import Warehouse
+from starloom.streaming.runner import follow_feed
 
 BATCHES = 3
 
@@ -26,10 +30,10 @@ def open_orders_table(warehouse: Warehouse, exported: DataFrame) -> KeyedTable:
 
 def merge_batch(table: KeyedTable, updates: DataFrame) -> None:
     """Commit those of `updates` that are newer than what is stored, all or none."""
-    version = F.struct(*VERSION)
-    updated_before = table.read().where(F.isnotnull("update_id"))
-    stored = updated_before.select("order_id", version.alias("stored"))
-    compared = latest_updates(updates).join(stored, "order_id", "left")
+    version, latest = F.struct(*VERSION), materialize(latest_updates(updates), "latest_updates")
+    touched = table.read_partitions(table.partitions_of(latest)).where(F.isnotnull("update_id"))
+    stored = touched.join(latest, "order_id", "semi").select("order_id", version.alias("stored"))
+    compared = latest.join(stored, "order_id", "left")
     table.upsert(compared.where(F.isnull("stored") | (version > F.col("stored"))).drop("stored"))
 
 
@@ -57,8 +61,11 @@ def upsert_orders(
     spark: SparkSession, source: str, target: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Merge the change feed into the stored orders in order of arrival, and return them."""
-    raw = open_raw(spark, source)
-    table = open_orders_table(Warehouse(spark, target), raw.orders)
-    for batch in arrival_batches(raw.updates, batches):
-        merge_batch(table, batch)
+    table = open_orders_table(Warehouse(spark, target), open_raw(spark, source).orders)
+
+    def merge(updates: DataFrame) -> None:
+        for batch in arrival_batches(updates, batches):
+            merge_batch(table, batch)
+
+    follow_feed(source, table, merge)
     return current_orders(table)

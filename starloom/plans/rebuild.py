@@ -21,7 +21,8 @@ from starloom.sources.warehouse import Warehouse
 from starloom.star import dimensions
 from starloom.star.calendar import FIRST_DAY, LAST_DAY, build_dim_date, calendar_days
 from starloom.star.facts import build_fact_order_items, build_fact_orders
-from starloom.star.monthly import build_agg_order_monthly, mom_revenue_growth
+from starloom.star.monthly import mom_revenue_growth, rebuild_monthly
+from starloom.star.stored import customer_table, order_fact_table
 
 # The tables of the star schema, each with the column that holds its share of the sales, if any.
 STAR_TABLES = {
@@ -73,20 +74,24 @@ def rebuild_star(
     """Replace all tables of the star schema; those that don't depend on each other side by side."""
 
     def store_order_tables() -> None:
-        facts = warehouse.publish("fact_orders", build_fact_orders(raw, every_record), run_id)
-        warehouse.publish("agg_order_monthly", build_agg_order_monthly(facts), run_id)
+        facts = order_fact_table(warehouse)
+        facts.replace(build_fact_orders(raw, every_record), run_id)
+        rebuild_monthly(warehouse, facts.version(), run_id)
+
+    def store_customers() -> None:
+        persons = dimensions.build_dim_customers(raw.customers, raw.orders, raw.items)
+        customer_table(warehouse).replace(persons, run_id)
 
     items, products, translations, sellers = raw.items, raw.products, raw.translations, raw.sellers
     others = {
         "fact_order_items": build_fact_order_items(items, products, translations, sellers),
-        "dim_customers": dimensions.build_dim_customers(raw.customers, raw.orders, items),
         "dim_geolocation": dimensions.build_dim_geolocation(raw.geolocation),
         "dim_products": dimensions.build_dim_products(products, translations),
         "dim_sellers": dimensions.build_dim_sellers(sellers),
         "dim_date": build_dim_date(days),
     }
     steps = [partial(warehouse.table(name).replace, rows, run_id) for name, rows in others.items()]
-    run_together(warehouse.spark, [store_order_tables, *steps])
+    run_together(warehouse.spark, [store_order_tables, store_customers, *steps])
 
 
 def manifest(warehouse: Warehouse, tables: Mapping[str, str | None]) -> DataFrame:
@@ -133,13 +138,16 @@ def csv_to_growth_report(
     run_id: str | None = None,
     first_day: date = FIRST_DAY,
     last_day: date = LAST_DAY,
+    mapping: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Load and validate the landed files, rebuild the star schema, and report monthly growth.
 
-    An order that was sent twice counts twice here; `star_integrity` reports such orders.
+    An order that was sent twice counts twice in the order fact and the report, and once, as last
+    sent, in the customer dimension; `star_integrity` reports such orders. For files that aren't
+    named after their raw tables, `mapping` gives each stem's table.
     """
     warehouse = Warehouse(spark, target)
-    load_typed_tables(open_landing(spark, source), warehouse, RAW_EXPORTS, run_id)
+    load_typed_tables(open_landing(spark, source).mapped(mapping), warehouse, RAW_EXPORTS, run_id)
     days = calendar_days(spark, first_day, last_day)
     rebuild_star(open_loaded(warehouse), days, warehouse, run_id, every_record=True)
     return mom_revenue_growth(spark, source, warehouse.path)

@@ -1,30 +1,50 @@
-"""Making warehouse tables available to SQL users and dashboards, by name."""
+"""Catalog views, through which SQL users and dashboards read warehouse tables by name.
 
-from starloom.sources.warehouse import Warehouse
+No rows are copied, and readers of the views need nothing from this library.
+"""
 
+from collections.abc import Sequence
 
-def register_views(warehouse: Warehouse, database: str) -> list[str]:
-    """Point a catalog view in `database` at the current files of each table, and name the views.
+from pyspark.sql import SparkSession
 
-    No rows are copied, and readers of the views need nothing from this library. The views keep
-    showing the same versions until the next call, so a refresh goes live only once it has finished.
-    """
-    spark = warehouse.spark
+from starloom.sources.tables import Table
+
+
+def create_database(spark: SparkSession, database: str) -> None:
+    """Make a database, unless the catalog has it."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    names = warehouse.table_names()
-    for name in names:
-        table = warehouse.table(name)
-        if table.commit().upserts or not table.commit().folders:
-            table.compact()
-        latest = table.commit()
-        files = _quoted(f"{table.path}/{{{','.join(latest.folders)}}}")
-        spark.sql(
-            f"CREATE OR REPLACE VIEW {_quoted(database)}.{_quoted(name)} AS"
-            f" SELECT {', '.join(map(_quoted, latest.struct.names))} FROM parquet.{files}"
-            " WITH ('mergeSchema' = 'true', 'recursiveFileLookup' = 'true')"
+
+
+def point_view(database: str, name: str, table: Table) -> None:
+    """Make the view `database.name` show the table's latest version."""
+    latest = table.commit()
+    columns = ", ".join(map(_quoted, latest.struct.names))
+    if latest.folders:
+        query = f"SELECT {columns} FROM {_files(table, latest.folders)}"
+    else:
+        nothing = f"from_json(NULL, {_literal(latest.struct.json())})"
+        query = f"SELECT blank.* FROM (SELECT {nothing} AS blank) WHERE false"
+    if latest.upserts:
+        key, changes = [_quoted(part) for part in latest.key], _files(table, latest.upserts)
+        same_key = " AND ".join(f"stored.{part} <=> changed.{part}" for part in key)
+        age = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY _version DESC)"
+        query = (
+            f"SELECT * FROM ({query}) stored ANTI JOIN {changes} changed ON {same_key} UNION ALL"
+            f" SELECT {columns} FROM (SELECT *, {age} AS _age FROM {changes})"
+            " WHERE _age = 1 AND NOT _removed"
         )
-    return [f"{database}.{name}" for name in names]
+    create_database(table.spark, database)
+    table.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{_quoted(name)} AS {query}")
+
+
+def _files(table: Table, folders: Sequence[str]) -> str:
+    pattern = _quoted(f"{table.path}/{{{','.join(folders)}}}")
+    return f"parquet.{pattern} WITH ('mergeSchema' = 'true', 'recursiveFileLookup' = 'true')"
 
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

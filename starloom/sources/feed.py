@@ -45,10 +45,3 @@ def latest_updates(updates: DataFrame) -> DataFrame:
 def surviving_orders(changes: DataFrame) -> DataFrame:
     """The orders that `changes`, one per order, add or replace."""
     return changes.where(~F.col("is_deleted")).select(*schemas.ORDERS.columns)
-
-
-def apply_changes(orders: DataFrame, updates: DataFrame) -> DataFrame:
-    """`orders` after `updates` have added, replaced or deleted rows."""
-    untouched = orders.join(updates.select("order_id").distinct(), "order_id", "left_anti")
-    changed = surviving_orders(latest_updates(updates))
-    return untouched.select(*schemas.ORDERS.columns).unionByName(changed)

@@ -35,10 +35,10 @@ class Folder:
         """The last names of the paths that match a glob pattern, sorted."""
         return [found.getPath().getName() for found in self._glob(pattern)]
 
-    def last_matching(self, pattern: str) -> str | None:
-        """The last of `matching`, without fetching the others."""
-        found = self._glob(pattern)
-        return found[len(found) - 1].getPath().getName() if found else None
+    def file_uris(self, pattern: str) -> list[str]:
+        """The URIs of the files that match a glob pattern and aren't empty."""
+        files = (found for found in self._glob(pattern) if found.isFile() and found.getLen())
+        return [found.getPath().toUri().toString() for found in files]
 
     def read_text(self, name: str) -> str:
         """The contents of a small UTF-8 file."""

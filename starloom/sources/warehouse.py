@@ -1,210 +1,19 @@
-"""Parquet tables that readers never see half written.
+"""A folder of stored tables."""
 
-Spark's overwrite mode deletes a table before it writes the new one, so a job that stops midway
-leaves nothing. Here every write goes to a new folder, and takes effect when a small commit file
-that lists the table's folders is published. Nothing is ever deleted. A table has one writer at a
-time.
-"""
+from functools import partial
 
-import json
-import logging
-import uuid
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field, replace
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from starloom.operators.joins import without_keys
 from starloom.session import shared_path
+from starloom.sources.catalog import create_database, point_view
 from starloom.sources.filesystem import Folder
+from starloom.sources.tables import KeyedTable, PartitionedTable, Table
 
-logger = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class Commit:
-    """One version of a table: the rows in `folders`, overlaid by `key` with those in `upserts`.
-
-    `origin` is the version that last replaced the table whole. `label` names the run or
-    micro-batch that wrote this one.
-    """
-
-    version: int
-    origin: int
-    label: str | None
-    schema: dict
-    folders: list[str]
-    upserts: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-
-    @property
-    def struct(self) -> StructType:
-        """The table's schema."""
-        return StructType.fromJson(self.schema)
-
-
-class Table:
-    """A table that is replaced whole or appended to.
-
-    A write whose `label` equals that of the latest commit is skipped, which makes a restarted run
-    or a replayed micro-batch harmless.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self._folder = Folder(spark, path)
-
-    def version(self) -> int:
-        """The number of commits so far."""
-        name = self._folder.last_matching("commits/*.json")
-        return int(name.removesuffix(".json")) if name else 0
-
-    def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return self.version() > 0
-
-    def commit(self, version: int | None = None) -> Commit:
-        """The commit of a version, by default the latest."""
-        version = version or self.version()
-        if not version:
-            raise FileNotFoundError(f"No table has been committed at {self.path}.")
-        return Commit(**json.loads(self._folder.read_text(_commit_file(version))))
-
-    def columns(self) -> list[str]:
-        """The names of the table's columns; none before its first commit."""
-        return self.commit().struct.names if self.exists() else []
-
-    def has_applied(self, label: str | None) -> bool:
-        """Whether the latest commit carries this label."""
-        return label is not None and self.exists() and self.commit().label == label
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a version, by default the latest. Later commits don't change the result."""
-        commit = self.commit(version)
-        rows = self._scan(commit.folders, commit.struct)
-        if not commit.upserts:
-            return rows
-        marked = commit.struct.add("_version", "long").add("_removed", "boolean")
-        changes = self._scan(commit.upserts, marked)
-        # A key has at most one row per upsert, so this window's groups are tiny.
-        newest_first = Window.partitionBy(*commit.key).orderBy(F.desc("_version"))
-        newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        present = newest.where(~F.col("_removed")).drop("_version", "_removed", "_age")
-        return without_keys(rows, changes, commit.key).unionByName(present)
-
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Make `rows` the table's contents."""
-        if not self.has_applied(label):
-            version, schema = self.version() + 1, rows.schema.jsonValue()
-            self._publish(Commit(version, version, label, schema, self._write(rows)))
-
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add `rows`. A column that only the old or only the new rows have is null in the rest."""
-        if not self.exists():
-            self.replace(rows, label)
-        elif not self.has_applied(label):
-            if self.commit().upserts:
-                self.compact()
-            latest = self.commit()
-            schema = _widened(latest.struct, rows.schema).jsonValue()
-            self._amend(latest, label, schema=schema, folders=latest.folders + self._write(rows))
-
-    def compact(self) -> None:
-        """Rewrite the same rows as one folder, with the upserts folded in."""
-        latest = self.commit()
-        self._amend(latest, latest.label, folders=self._write(self.read()), upserts=[])
-
-    def unused_folders(self) -> list[str]:
-        """The folders that only earlier versions or stopped writes need, for an owner to clear."""
-        latest = self.commit()
-        used = {folder.split("/")[1] for folder in latest.folders + latest.upserts}
-        names = self._folder.matching("data/*")
-        return [f"{self.path}/data/{name}" for name in names if name not in used]
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = _new_folder()
-        rows.write.parquet(f"{self.path}/{folder}")
-        return [folder]
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
-
-    def _amend(self, latest: Commit, label: str | None, **changes) -> None:
-        self._publish(replace(latest, version=latest.version + 1, label=label, **changes))
-
-    def _publish(self, commit: Commit) -> None:
-        self._folder.publish_text(_commit_file(commit.version), json.dumps(asdict(commit)))
-        logger.info("Committed version %d of %s", commit.version, self.path)
-
-
-class PartitionedTable(Table):
-    """A table with one folder per value of `partition`, which must be non-null, path-safe text."""
-
-    def __init__(self, spark: SparkSession, path: str, partition: Column):
-        super().__init__(spark, path)
-        self.partition = partition
-
-    def read_partitions(self, values: Collection[str]) -> DataFrame:
-        """The rows of some partitions, without opening the others."""
-        latest = self._partitioned_commit()
-        folders = [folder for folder in latest.folders if _partition_of(folder) in values]
-        return self._scan(folders, latest.struct)
-
-    def replace_partitions(self, values: Collection[str], rows: DataFrame) -> None:
-        """Swap some partitions for `rows` in one commit; the files of the others stay in place."""
-        latest = self._partitioned_commit()
-        kept = [folder for folder in latest.folders if _partition_of(folder) not in values]
-        self._amend(latest, None, folders=kept + self._write(rows))
-
-    def _partitioned_commit(self) -> Commit:
-        """The latest commit, after partitioning a table that another job has written whole."""
-        latest = self.commit()
-        if latest.upserts or not all(map(_partition_of, latest.folders)):
-            self.compact()
-        return self.commit()
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = _new_folder()
-        # Rebalancing gathers a small partition into one file and spreads a large one over tasks.
-        balanced = rows.withColumn("part", self.partition).hint("rebalance", "part")
-        balanced.write.partitionBy("part").parquet(f"{self.path}/{folder}")
-        return [f"{folder}/{name}" for name in self._folder.matching(f"{folder}/part=*")]
-
-
-class KeyedTable(Table):
-    """A table with one row per `key`, in which null is a value like any other.
-
-    An upsert writes only the changed rows, and reading lays them over the older ones. Once
-    `MAX_UPSERTS` have piled up, the next one first folds them into a fresh copy.
-    """
-
-    MAX_UPSERTS = 16
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
-        super().__init__(spark, path)
-        self.key = list(key)
-
-    def upsert(self, rows: DataFrame, removed: str | None = None, label: str | None = None) -> None:
-        """Insert or overwrite `rows`, which hold each key at most once.
-
-        `removed` names a boolean column that isn't stored; where it is true, the key is deleted.
-        """
-        if removed:
-            rows = rows.withColumnRenamed(removed, "_removed")
-        else:
-            rows = rows.withColumn("_removed", F.lit(False))
-        if not self.exists():
-            self.replace(rows.where(~F.col("_removed")).drop("_removed"), label)
-        elif not self.has_applied(label):
-            if len(self.commit().upserts) >= self.MAX_UPSERTS:
-                self.compact()
-            latest = self.commit()
-            version = F.lit(latest.version + 1).cast("long")
-            upserts = latest.upserts + self._write(rows.withColumn("_version", version))
-            self._amend(latest, label, upserts=upserts, key=self.key)
+# A keyed table with no natural partition is cut into this many by the hash of its key.
+KEY_BUCKETS = 8
+# Holds an empty file for each database that shows the tables.
+DATABASES = "databases"
 
 
 class Warehouse:
@@ -212,24 +21,26 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, target: str | None = None):
         self.spark = spark
-        self.path = Folder(spark, target or shared_path(spark, "warehouse")).address()
+        self._folder = Folder(spark, target or shared_path(spark, "warehouse"))
+        self.path = self._folder.address()
 
     def table(self, name: str) -> Table:
         """The table of that name, whether or not it has been written yet."""
-        return Table(self.spark, f"{self.path}/{name}")
+        return self._open(Table, name)
 
     def partitioned_table(self, name: str, partition: Column) -> PartitionedTable:
         """The table of that name, stored by the value of `partition`."""
-        return PartitionedTable(self.spark, f"{self.path}/{name}", partition)
+        return self._open(PartitionedTable, name, partition)
 
-    def keyed_table(self, name: str, *key: str) -> KeyedTable:
-        """The table of that name, changed row by row under `key`."""
-        return KeyedTable(self.spark, f"{self.path}/{name}", key)
+    def keyed_table(self, name: str, *key: str, partition: Column | None = None) -> KeyedTable:
+        """The table of that name, changed row by row under `key`, which decides the `partition`."""
+        if partition is None:
+            partition = F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS))
+        return self._open(KeyedTable, name, partition, key)
 
     def table_names(self) -> list[str]:
         """The names of the tables that have been committed."""
-        names = Folder(self.spark, self.path).matching("*")
-        return [name for name in names if self.table(name).exists()]
+        return [name for name in self._folder.matching("*") if self.table(name).exists()]
 
     def publish(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Replace a table with `rows` and return what is stored."""
@@ -237,23 +48,23 @@ class Warehouse:
         table.replace(rows, label)
         return table.read()
 
+    def register_views(self, database: str) -> list[str]:
+        """Show each table as a view in `database`, and name the views.
 
-def _widened(stored: StructType, arriving: StructType) -> StructType:
-    columns = {column.name: column for column in stored}
-    for column in arriving:
-        known = columns.setdefault(column.name, column)
-        if known.simpleString() != column.simpleString():
-            raise TypeError(f"Can't append {column.simpleString()} to {known.simpleString()}.")
-    return StructType(list(columns.values()))
-
-
-def _commit_file(version: int) -> str:
-    return f"commits/{version:010d}.json"
-
-
-def _new_folder() -> str:
-    return f"data/{uuid.uuid4().hex}"
-
-
-def _partition_of(folder: str) -> str:
-    return folder.partition("/part=")[2]
+        The warehouse remembers the database. From now on every commit, of any job or running
+        stream, renews its table's view, and a new table gets one.
+        """
+        create_database(self.spark, database)
+        if not self._folder.holds(f"{DATABASES}/{database}.views"):
+            self._folder.publish_text(f"{DATABASES}/{database}.views", "")
+        names = self.table_names()
+        for name in names:
+            point_view(database, name, self.table(name))
+        return [f"{database}.{name}" for name in names]
+
+    def _open(self, kind: type[Table], name: str, *layout):
+        return kind(self.spark, f"{self.path}/{name}", partial(self._renew_views, name), *layout)
+
+    def _renew_views(self, name: str) -> None:
+        for marker in self._folder.matching(f"{DATABASES}/*.views"):
+            point_view(marker.removesuffix(".views"), name, self.table(name))

@@ -11,6 +11,7 @@ from starloom.sources.raw import open_raw
 from starloom.sources.warehouse import Warehouse
 from starloom.star.categories import translate_category
 from starloom.star.rollups import order_values
+from starloom.star.stored import customer_table
 
 ADDRESS = ("customer_zip_code_prefix", "customer_city", "customer_state")
 
@@ -95,9 +96,9 @@ def build_dim_geolocation(geolocation: DataFrame) -> DataFrame:
 
 def dim_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the person-level customer dimension, with lifetime value and repeat flag."""
-    raw = open_raw(spark, source)
-    persons = build_dim_customers(raw.customers, raw.orders, raw.items)
-    return Warehouse(spark, target).publish("dim_customers", persons)
+    raw, table = open_raw(spark, source), customer_table(Warehouse(spark, target))
+    table.replace(build_dim_customers(raw.customers, raw.orders, raw.items))
+    return table.read()
 
 
 def dim_products(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

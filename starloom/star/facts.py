@@ -10,6 +10,7 @@ from starloom.sources.raw import RawTables, open_raw
 from starloom.sources.warehouse import Warehouse
 from starloom.star.categories import with_category
 from starloom.star.rollups import roll_up_items, roll_up_payments, roll_up_reviews
+from starloom.star.stored import order_fact_table
 
 CUSTOMER_COLUMNS = ("customer_unique_id", "customer_state", "customer_city")
 
@@ -89,8 +90,9 @@ def build_fact_order_items(
 
 def fact_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the order fact: customer, delivery timings, and review, payment and item totals."""
-    facts = build_fact_orders(open_raw(spark, source))
-    return Warehouse(spark, target).publish("fact_orders", facts)
+    table = order_fact_table(Warehouse(spark, target))
+    table.replace(build_fact_orders(open_raw(spark, source)))
+    return table.read()
 
 
 def fact_order_items(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

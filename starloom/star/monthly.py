@@ -11,6 +11,7 @@ from starloom.functions.orders import CANCELED, DELIVERED, has_status
 from starloom.sources.raw import open_raw
 from starloom.sources.warehouse import Warehouse
 from starloom.star.facts import order_facts
+from starloom.star.stored import UNDATED, monthly_table, order_fact_table
 
 # Growth between months with fewer orders than this is noise, and isn't reported.
 MIN_ORDERS_FOR_GROWTH = 100
@@ -115,12 +116,41 @@ def _growth_pct(name: str) -> Column:
     return F.round(F.round(percent(_change(name), _without_noise(f"prev_{name}")), 10), 2)
 
 
+def rebuild_monthly(warehouse: Warehouse, version: int, label: str | None = None) -> None:
+    """Replace the monthly aggregate with that of a version of the stored order fact."""
+    months = build_agg_order_monthly(order_fact_table(warehouse).read(version))
+    monthly_table(warehouse).replace(months, label, based_on=version)
+
+
+def refresh_monthly(warehouse: Warehouse) -> None:
+    """Bring the monthly aggregate level with the stored order fact, reading only changed months."""
+    facts, table = order_fact_table(warehouse), monthly_table(warehouse)
+    if not table.exists() or not table.commit().based_on:
+        rebuild_monthly(warehouse, facts.version())
+    elif months := facts.changed_since(table.commit().based_on) - {UNDATED}:
+        starts = F.lit([f"{month}-01" for month in months]).cast("array<date>")
+        one_row = warehouse.spark.range(0, 1, numPartitions=1)
+        touched = one_row.select(F.explode(starts).alias("month_start"))
+        recomputed = build_agg_order_monthly(facts.read_partitions(months))
+        restated = touched.join(recomputed, "month_start", "left")
+        marked = restated.withColumn("is_empty", F.isnull("total_orders"))
+        table.upsert(marked, removed="is_empty", based_on=facts.version())
+
+
 def agg_order_monthly(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Write the monthly aggregate: volume, GMV, punctuality, reviews and unique customers."""
-    raw = open_raw(spark, source)
-    facts = order_facts(raw.orders, customers=raw.customers, reviews=raw.reviews, items=raw.items)
-    stored = Warehouse(spark, target).publish("agg_order_monthly", build_agg_order_monthly(facts))
-    return stored.orderBy("month_start")
+    """Write the monthly aggregate: volume, GMV, punctuality, reviews and unique customers.
+
+    If the target holds the order fact, it is taken from that, and the source isn't read.
+    """
+    warehouse = Warehouse(spark, target)
+    if version := order_fact_table(warehouse).version():
+        rebuild_monthly(warehouse, version)
+    else:
+        raw = open_raw(spark, source)
+        details = {"customers": raw.customers, "reviews": raw.reviews, "items": raw.items}
+        facts = order_facts(raw.orders, **details)
+        monthly_table(warehouse).replace(build_agg_order_monthly(facts))
+    return monthly_table(warehouse).read().orderBy("month_start")
 
 
 def mom_revenue_growth(

@@ -11,13 +11,15 @@ from starloom.operators.joins import union_all
 from starloom.session import materialize
 from starloom.sources.raw import RawTables, open_raw
 from starloom.sources.schemas import ITEMS, ORDERS
-from starloom.sources.warehouse import KeyedTable, Warehouse
+from starloom.sources.tables import KeyedTable
+from starloom.sources.warehouse import Warehouse
 from starloom.star.facts import build_fact_order_items
+from starloom.star.stored import purchase_month
 from starloom.streaming.runner import catch_up, for_each_batch, read_stream
 
 
 def _daily_gmv(warehouse: Warehouse) -> KeyedTable:
-    return warehouse.keyed_table("daily_gmv", "purchase_date")
+    return warehouse.keyed_table("daily_gmv", "purchase_date", partition=F.year("purchase_date"))
 
 
 def maintain_daily_gmv(
@@ -40,14 +42,17 @@ def maintain_daily_gmv(
         )
         .where(F.isnotnull("purchase_date"))
     )
-    totals = warehouse.keyed_table("order_totals", "purchase_date", "order_id")
+    totals = warehouse.keyed_table(
+        "order_totals", "purchase_date", "order_id", partition=purchase_month()
+    )
 
     def store(batch: DataFrame, _: str) -> None:
         changed = materialize(batch, "changed_orders")
-        totals.upsert(changed.sortWithinPartitions("purchase_date"))
-        # The calendar bounds this list. As a filter, it lets the scan skip the other days.
+        totals.upsert(changed)
+        # The calendar bounds this list.
         touched_days = [day for (day,) in changed.select("purchase_date").distinct().collect()]
-        touched = totals.read().where(F.col("purchase_date").isin(touched_days))
+        months = totals.read_partitions(totals.partitions_of(changed))
+        touched = months.where(F.col("purchase_date").isin(touched_days))
         days = touched.groupBy("purchase_date").agg(
             F.count("*").alias("total_orders"),
             F.sum("item_rows").alias("item_rows"),

@@ -21,7 +21,8 @@ from starloom.operators.joins import union_all
 from starloom.session import materialize
 from starloom.sources.feed import VERSION, first_deliveries, newest, update_status
 from starloom.sources.schemas import UPDATES
-from starloom.sources.warehouse import KeyedTable, Warehouse
+from starloom.sources.tables import KeyedTable
+from starloom.sources.warehouse import Warehouse
 from starloom.streaming.runner import catch_up, for_each_batch, read_stream
 
 

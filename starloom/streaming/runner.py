@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.session import SKEW_SETTINGS, set_defaults, short_lived_copies
-from starloom.sources.schemas import Export
+from starloom.sources.schemas import UPDATES, Export
+from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
 
 MAX_BYTES_PER_BATCH = 64 << 30
@@ -65,3 +66,16 @@ def catch_up(writer: DataStreamWriter) -> None:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def follow_feed(source: str, table: Table, apply: Callable[[DataFrame], None]) -> None:
+    """Hand `apply` the updates in those files of the change feed that `table` hasn't seen yet."""
+
+    @short_lived_copies()
+    def on_batch(updates: DataFrame, _: int) -> None:
+        apply(updates)
+
+    # A table that has been rebuilt from the export has to see the whole feed again.
+    progress = f"{table.path}/progress/since-version-{table.commit().origin}"
+    writer = read_stream(table.spark, source, UPDATES).writeStream.foreachBatch(on_batch)
+    catch_up(writer.option("checkpointLocation", progress))

@@ -1,20 +1,22 @@
 """Shopping sessions: runs of one person's orders with no long pause between them.
 
 Spark's session windows either drop late rows or emit all sessions after every batch. Here the
-stored sessions are the state, and a batch rewrites only those of the persons in it.
+stored sessions are the state, and a batch rewrites only those of the persons in it. Sessions are
+stored by the month in which they end, so a batch reads no month before its earliest order's reach.
 """
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starloom.functions.dates import MICROS_PER_SECOND, micros_between
+from starloom.functions.dates import MICROS_PER_SECOND, micros_between, utc_date, year_month
 from starloom.functions.orders import PURCHASE
 from starloom.operators.joins import union_all, with_keys
 from starloom.session import materialize
 from starloom.sources.raw import open_raw
 from starloom.sources.schemas import ORDERS
-from starloom.sources.warehouse import KeyedTable, Warehouse
+from starloom.sources.tables import KeyedTable
+from starloom.sources.warehouse import Warehouse
 from starloom.star.persons import PERSON, person_orders
 from starloom.streaming.runner import catch_up, for_each_batch, read_stream
 
@@ -22,7 +24,17 @@ MAX_PAUSE_SECONDS = 30 * 60
 
 
 def _sessions(warehouse: Warehouse) -> KeyedTable:
-    return warehouse.keyed_table("purchase_sessions", PERSON, "session_start")
+    key, month = (PERSON, "session_start", "session_end"), year_month(utc_date("session_end"))
+    return warehouse.keyed_table("purchase_sessions", *key, partition=month)
+
+
+def _within_reach(table: KeyedTable, arrived: DataFrame) -> DataFrame:
+    """The stored sessions of the persons in `arrived`, but for months that are too early."""
+    pause = F.make_dt_interval(secs=F.lit(MAX_PAUSE_SECONDS))
+    reach = arrived.select((F.min("session_start") - pause).alias("session_end"))
+    (earliest,) = table.partitions_of(reach)
+    months = {month for month in table.partitions() if earliest and month >= earliest}
+    return with_keys(table.read_partitions(months), arrived.select(PERSON).distinct(), [PERSON])
 
 
 def _spans(rows: GroupedData) -> DataFrame:
@@ -62,13 +74,13 @@ def maintain_sessions(
     table = _sessions(warehouse)
 
     def store(batch: DataFrame, label: str) -> None:
-        arrived = bursts(person_orders(batch, customers))
+        buyers = customers.join(batch.select("customer_id").distinct(), "customer_id", "left_semi")
+        arrived = bursts(person_orders(batch, buyers))
         if not table.exists():
             table.replace(unite(arrived), label)
         elif not table.has_applied(label):
             arrived = materialize(arrived, "bursts")
-            stored = with_keys(table.read(), arrived.select(PERSON).distinct(), [PERSON])
-            stored = materialize(stored, "stored_sessions")
+            stored = materialize(_within_reach(table, arrived), "stored_sessions")
             united = unite(union_all([stored, arrived]))
             changes = united.join(stored.select(*table.key), table.key, "full")
             absorbed = changes.withColumn("is_absorbed", F.isnull("order_count"))

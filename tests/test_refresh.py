@@ -1,5 +1,8 @@
 """Full and incremental refreshes end with the same tables, whatever stops or repeats them."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +19,7 @@ from starloom.plans.rebuild import (
 from starloom.quality.stored_star import star_integrity
 from starloom.sources.raw import open_raw
 from starloom.sources.warehouse import Warehouse
+from starloom.star.monthly import agg_order_monthly, mom_revenue_growth
 from tests.marketplace import odd_tables
 from tests.support import (
     add_file,
@@ -136,7 +140,7 @@ def test_an_order_that_moves_empties_its_month_and_spares_the_others(spark, tmp_
 
     orders = [order("stays", "2018-01-05"), order("moves", "2018-02-05")]
     source, warehouse = write_source(tmp_path, raw_orders=orders), Warehouse(spark, tmp_path / "w")
-    incremental.incremental_fact_orders(spark, source, warehouse.path)
+    full_refresh(spark, source, warehouse.path)
     before = set(warehouse.table("fact_orders").read().inputFiles())
 
     change = {"update_id": 1, "changed_at": at("2018-04-01"), "is_deleted": False}
@@ -146,9 +150,47 @@ def test_an_order_that_moves_empties_its_month_and_spares_the_others(spark, tmp_
     (spared,) = before & set(warehouse.table("fact_orders").read().inputFiles())
     assert "2018-01" in spared
 
+    # With the untouched month's file made unreadable on purpose, any read of it would fail.
+    file = Path(urlparse(spared).path)
+    contents = file.read_bytes()
+    file.write_bytes(b"unreadable")
     incremental.restate_monthly(spark, source, warehouse.path)
+    file.write_bytes(contents)
     months = warehouse.table("agg_order_monthly").read().collect()
     assert sorted(month.year_month for month in months) == ["2018-01", "2018-03"]
+    assert agg_order_monthly(spark, "no-such-source", warehouse.path).collect() == sorted(months)
+    restated = incremental.restate_monthly(spark, source, warehouse.path).collect()
+    assert [row[1:3] for row in sorted(restated)] == [(1, 1), (1, 0), (0, 1)]
+
+
+def test_the_feed_reaches_the_growth_report_across_a_stop(spark, odd_source, rebuilt, tmp_path):
+    with stopping_at("agg_order_monthly"):
+        incremental.feed_to_growth_report(spark, odd_source, tmp_path)
+    report = incremental.feed_to_growth_report(spark, odd_source, tmp_path)
+    for name in INCREMENTAL_JOBS:
+        assert_same_rows(Warehouse(spark, tmp_path).table(name).read(), rebuilt.table(name).read())
+    shared = ("year_month", "gmv", *incremental.GROWTH_COLUMNS)
+    growth = mom_revenue_growth(spark, odd_source, rebuilt.path)
+    assert_same_rows(report.select(*shared), growth.select(*shared))
+
+
+def test_a_merge_resumes_between_batches_and_a_rerun_commits_nothing(
+    spark, odd_source, tmp_path, monkeypatch
+):
+    table, merge = Warehouse(spark, tmp_path).table("orders"), order_merge.merge_batch
+
+    def stop_after_the_first(*arguments) -> None:
+        merge(*arguments)
+        raise InterruptedError("stopped on purpose")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(order_merge, "merge_batch", stop_after_the_first)
+        order_merge.upsert_orders(spark, odd_source, tmp_path)
+    assert table.version() == 2
+    for _ in range(2):
+        merged = order_merge.upsert_orders(spark, odd_source, tmp_path)
+        assert_matches_sql(merged, "upsert_orders", odd_source)
+        assert table.version() == 1 + order_merge.BATCHES
 
 
 def test_batches_may_be_merged_backward_and_twice(spark, odd_source, tmp_path):

@@ -1,11 +1,13 @@
 """Stored tables: atomic commits, upserts, partitions and catalog views."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.session import materialize, shared_path
-from starloom.sources.catalog import register_views
-from starloom.sources.warehouse import KeyedTable, Warehouse
+from starloom.session import LatestCopy, materialize, shared_path
+from starloom.sources import tables
+from starloom.sources.warehouse import Warehouse
 from tests.support import stopping_at
 
 
@@ -61,8 +63,8 @@ def test_a_replayed_append_is_skipped_and_new_columns_join(warehouse, frame):
 
 
 def test_upserts_overwrite_delete_and_revive_across_compactions(warehouse, frame, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "MAX_UPSERTS", 2)
-    table, expected = warehouse.keyed_table("t", "key"), {}
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
+    table, expected = warehouse.keyed_table("t", "key", partition=F.lit(0)), {}
     batches = [{"a": 1, None: 2, "x": None}, {"a": None, "b": 3}, {None: 4}, {"a": 5}, {None: None}]
     for batch in batches:
         table.upsert(frame(*batch.items()).withColumn("gone", F.isnull("value")), removed="gone")
@@ -71,6 +73,40 @@ def test_upserts_overwrite_delete_and_revive_across_compactions(warehouse, frame
         assert len(table.commit().upserts) <= 2
 
 
+def test_forty_tiny_upserts_rewrite_no_older_rows(spark, warehouse):
+    def rows(first: int, end: int, value: str):
+        return spark.range(first, end, numPartitions=1).selectExpr("id", f"{value} AS value")
+
+    table = warehouse.keyed_table("t", "id", partition=F.col("id") % 2)
+    table.replace(rows(0, 60_000, "xxhash64(id)"))
+    base = table.commit().folders
+    for batch in range(40):
+        table.upsert(rows(2 * (batch % 30), 2 * (batch % 30) + 1, f"{batch}L"))
+    assert table.commit().folders == base and len(table.commit().upserts) <= tables.MAX_FOLDERS
+    changed = table.read().where("value BETWEEN 0 AND 39")
+    assert sorted(row.value for row in changed.collect()) == list(range(10, 40))
+    assert table.read().count() == 60_000
+
+
+def test_large_changes_rewrite_just_their_partition(warehouse, frame, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 1)
+    table = warehouse.keyed_table("t", "key", partition=F.col("key"))
+    table.replace(frame(("a", 0), ("b", 0)))
+    for value in (1, 2):
+        table.upsert(frame(("b", value)))
+    assert table.changed_since(1) == {"b"} and not table.commit().upserts
+    assert contents(table) == [("a", 0), ("b", 2)]
+
+
+def test_appended_folders_are_merged_as_they_pile_up(warehouse, frame, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
+    table = warehouse.table("t")
+    for value in range(7):
+        table.append(frame(("a", value)))
+    assert contents(table) == [("a", value) for value in range(7)]
+    assert len(table.commit().folders) <= 3 and warehouse.table("t").version() == 7
+
+
 def test_replacing_partitions_leaves_the_files_of_the_others(warehouse, frame):
     table = warehouse.partitioned_table("t", F.col("key"))
     table.replace(frame(("a", 1), ("b", 2), ("c", 3)))
@@ -86,22 +122,29 @@ def test_a_table_written_whole_is_partitioned_on_first_use(warehouse, frame):
     assert contents(warehouse.table("t")) == [("a", 1), ("b", 20)]
 
 
-def test_views_show_each_kind_of_table_until_registered_again(spark, warehouse, frame):
+def test_views_show_each_kind_of_table_and_follow_every_commit(spark, warehouse, frame):
     warehouse.table("grown").append(frame(("a", 1)))
     warehouse.table("grown").append(frame(("b", 2)).withColumnRenamed("value", "odd `name`"))
     warehouse.partitioned_table("parts", F.col("key")).replace(frame(("a", 1), ("b", 2)))
     warehouse.partitioned_table("void", F.col("key")).replace(frame())
     for value in (1, 2):
         warehouse.keyed_table("keyed", "key").upsert(frame(("a", value)))
-    views = register_views(warehouse, "mart")
+    views = warehouse.register_views("mart")
     assert views == ["mart.grown", "mart.keyed", "mart.parts", "mart.void"]
     for name in warehouse.table_names():
         assert sorted(spark.table(f"mart.{name}").collect()) == contents(warehouse.table(name))
 
-    warehouse.publish("keyed", frame(("z", 9)))
-    assert spark.table("mart.keyed").collect() == [("a", 2)]
-    register_views(warehouse, "mart")
-    assert spark.table("mart.keyed").collect() == [("z", 9)]
+    for name in ("keyed", "later"):
+        Warehouse(spark, warehouse.path).publish(name, frame(("z", 9)))
+        assert spark.table(f"mart.{name}").collect() == [("z", 9)]
+
+
+def test_an_iteration_keeps_only_its_latest_state(spark, frame):
+    copies, state = LatestCopy("counting"), frame(("a", 0))
+    for _ in range(3):
+        state = copies.store(state.withColumn("value", F.col("value") + 1))
+    assert state.collect() == [("a", 3)]
+    assert len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/counting-*"))) == 1
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark, frame):
