@@ -4,7 +4,8 @@ Spark's CSV reader applies one header to all its files and only reads from a fil
 file has its own header, and may come as a row of a table or a stream.
 
 Commas separate cells, and LF or CRLF ends a record. A quoted cell may hold commas, line breaks and
-doubled quotes. Empty lines carry nothing.
+doubled quotes. A quote that doesn't start a cell, or is never closed, is plain text. Empty lines
+carry nothing.
 """
 
 from pyspark.sql import Column
@@ -39,15 +40,16 @@ BYTE_ORDER_MARK = "\ufeff"
 
 # All quantifiers are possessive, so matching takes linear time and no stack, however long the cell.
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n|\z))++'
 _LINE_ENDS = r"(?:\r?\n)*+"
 
-# How each declared type is written. Whole numbers are counts, and have no sign.
+# How each declared type is written. Whole numbers are counts, and as a rule have no sign.
 _FORMATS = {
     "timestamp": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z",
     "bigint": r"\A[0-9]{1,18}\z",
     "double": r"\A-?[0-9]++(\.[0-9]++)?\z",
 }
+_SIGNED_WHOLE = r"\A-?[0-9]{1,18}\z"
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -70,6 +72,16 @@ def split_blocks(text: Column, records: int) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"\G(?:{_LINE_ENDS}{_RECORD}){{1,{records}}}+"), 0)
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted cell open."""
+    return line.rlike(rf'\A(?:[^"]++|(?<![^,]){_QUOTED}|(?<=[^,])")*+"')
+
+
+def can_close_quotes(line: Column | str) -> Column:
+    """Whether a line has a quote that isn't doubled, which would end an open cell."""
+    return F.replace(line, F.lit('""')).contains('"')
+
+
 def split_cells(record: Column) -> Column:
     """The cells of a record, with their quoting undone."""
 
@@ -100,8 +112,9 @@ def converted(text: Column, sql_type: str) -> Column:
     return (F.concat(text, F.lit("Z")) if sql_type == "timestamp" else text).try_cast(sql_type)
 
 
-def parsed(cell: Column, sql_type: str) -> Column:
+def parsed(cell: Column, sql_type: str, signed: bool = False) -> Column:
     """A cell as a value of a declared type; null for a null mark or for text that isn't one."""
     if sql_type == "string":
         return filled(cell)
-    return F.when(cell.rlike(_FORMATS[sql_type]), converted(cell, sql_type))
+    pattern = _SIGNED_WHOLE if signed and sql_type == "bigint" else _FORMATS[sql_type]
+    return F.when(cell.rlike(pattern), converted(cell, sql_type))

@@ -1,14 +1,17 @@
 """What all loads share: files are read once, and their records are judged and stored by table."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.session import materialize
-from starloom.sources.warehouse import Table
+from starloom.sources.tables import Table
+from starloom.sources.warehouse import Warehouse
 
 QUARANTINE = "quarantine"
+LOADED_FILES = "loaded_files"
 
 
 def has_surplus_fields() -> Column:
@@ -53,3 +56,28 @@ def outcome_counts() -> list[Column]:
         F.count_if(is_accepted()).alias("rows_loaded"),
         F.count("reject_reason").alias("rows_rejected"),
     ]
+
+
+def file_outcomes(staged: DataFrame) -> DataFrame:
+    """The entries of `loaded_files`, by which a stream knows what any load has taken."""
+    return staged.groupBy("file_id", "folder", "table_name").agg(*outcome_counts())
+
+
+def log_steps(
+    staged: DataFrame, warehouse: Warehouse, stems: Collection[str]
+) -> list[Callable[[], None]]:
+    """The steps that renew the quarantine and `loaded_files` for tables that a load replaces."""
+    own = staged.where(F.col("table_name").isin(list(stems)))
+    logs = {QUARANTINE: rejected(own), LOADED_FILES: file_outcomes(own)}
+    return [partial(replace_entries, warehouse.table(n), stems, rows) for n, rows in logs.items()]
+
+
+def table_names(staged: DataFrame) -> set[str | None]:
+    """The tables for which there are files."""
+    return {name for (name,) in staged.select("table_name").distinct().collect()}
+
+
+def listed_tables(spark: SparkSession, stems: list[str]) -> DataFrame:
+    """One row per `table_name`, so that a report can show tables for which there is no file."""
+    names = F.explode(F.lit(stems).cast("array<string>")).alias("table_name")
+    return spark.range(0, 1, numPartitions=1).select(names)

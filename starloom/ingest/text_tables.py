@@ -13,7 +13,7 @@ from starloom.ingest import staging
 from starloom.ingest.inspection import infer_types
 from starloom.session import materialize, run_together
 from starloom.sources.landing import open_landing
-from starloom.sources.schemas import RAW_PREFIX
+from starloom.sources.schemas import ARRIVAL, RAW_PREFIX
 from starloom.sources.warehouse import Warehouse
 
 
@@ -34,22 +34,19 @@ def column_names(header_names: Sequence[str], existing: Sequence[str] = ()) -> d
     owners = {name.lower(): name for name in existing}
     columns = {}
     for name in header_names:
-        is_free = bool(name) and owners.setdefault(name.lower(), name) == name
+        folded = name.lower()
+        is_free = folded not in ("", ARRIVAL) and owners.setdefault(folded, name) == name
         columns[name] = name if is_free else f"{name}_{zlib.crc32(name.encode()):08x}"
     return columns
 
 
 def write_tables(
-    staged: DataFrame,
-    warehouse: Warehouse,
-    types: Mapping[tuple[str, str], str] | None = None,
-    append_as: str | None = None,
+    staged: DataFrame, warehouse: Warehouse, types: Mapping[tuple[str, str], str] | None = None
 ) -> None:
-    """Write each stem's good records to its raw table, and the others to the quarantine.
+    """Replace each stem's raw table with its good records, and quarantine the others.
 
     Columns are text, unless `types` gives each stem and header name a type that all its cells fit.
-    Tables are replaced, unless the records are to be appended under the label `append_as`. All file
-    names and headers are settled before any table is written.
+    All file names and headers are settled before any table is written.
     """
     layouts = table_layouts(staged)
 
@@ -61,17 +58,10 @@ def write_tables(
         table = warehouse.table(RAW_PREFIX + stem)
         columns = column_names(layouts[stem], table.columns())
         cells = (cell(stem, name).alias(column) for name, column in columns.items())
-        write = table.append if append_as else table.replace
-        write(staging.accepted(staged, stem).select(*cells), append_as)
+        table.replace(staging.accepted(staged, stem).select(*cells, ARRIVAL))
 
-    def set_aside() -> None:
-        quarantine = warehouse.table(staging.QUARANTINE)
-        if append_as:
-            quarantine.append(staging.rejected(staged), append_as)
-        else:
-            staging.replace_entries(quarantine, layouts, staging.rejected(staged))
-
-    run_together(warehouse.spark, [set_aside, *(partial(load, stem) for stem in layouts)])
+    loads = [partial(load, stem) for stem in layouts]
+    run_together(warehouse.spark, [*staging.log_steps(staged, warehouse, layouts), *loads])
 
 
 def report_tables(staged: DataFrame) -> DataFrame:

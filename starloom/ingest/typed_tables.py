@@ -1,6 +1,7 @@
 """Loading landed files into their declared schemas, with a quarantine for what doesn't fit."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,78 +11,121 @@ from starloom.functions import csv
 from starloom.ingest import staging
 from starloom.operators.joins import union_all
 from starloom.session import run_together
-from starloom.sources.landing import Landing, open_landing
-from starloom.sources.schemas import ORDERS, RAW_EXPORTS, REVIEWS, Export
+from starloom.sources.landing import Landing, open_landing, stem_of
+from starloom.sources.schemas import ARRIVAL, ORDERS, RAW_EXPORTS, REVIEWS, Export
 from starloom.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 LOAD_REPORT = "load_report"
+FAULTS = {"timestamp": "bad_timestamp", "double": "bad_number", "bigint": "bad_integer"}
+
 
-# An unreadable time or amount would silently change lateness or revenue, so it rejects its record.
-# An unreadable count, such as a line number or a score, only becomes null.
-STRICT_TYPES = {"timestamp": "bad_timestamp", "double": "bad_number"}
+class NoKnownFilesError(ValueError):
+    """There are files to load, but none is named after a declared raw table."""
 
 
-def typed_columns(export: Export) -> list[Column]:
+def typed_columns(export: Export, strict: bool = False) -> list[Column]:
     """A record's cells as the declared columns; any others are ignored."""
     return [
-        csv.parsed(csv.cell_named(name), sql_type).alias(name)
+        csv.parsed(csv.cell_named(name), sql_type, signed=strict).alias(name)
         for name, sql_type in export.columns.items()
     ]
 
 
-def first_fault(export: Export) -> Column:
-    """The first way in which a record's cells break its declared schema, or null."""
-    faults = {}
-    if export.required:
-        faults[f"missing_{export.required}"] = csv.filled(csv.cell_named(export.required)).isNull()
-    for sql_type, fault in STRICT_TYPES.items():
+def typed_row(export: Export, strict: bool = False) -> list[Column | str]:
+    """A record as a row of its declared table."""
+    return ["file_id", *typed_columns(export, strict), ARRIVAL]
+
+
+def first_fault(export: Export, strict: bool = False) -> Column:
+    """The first way in which a record's cells break its declared schema, or null.
+
+    An unreadable time or amount would silently change lateness or revenue, so it is always a fault.
+    An unreadable count, such as a line number or a score, only becomes null, unless the check is
+    `strict`. Then every column of a required key must be filled, too.
+    """
+    keys = [export.required, *(export.grain if strict else ())] if export.required else []
+    faults = {f"missing_{name}": csv.filled(csv.cell_named(name)).isNull() for name in keys}
+    for sql_type, fault in FAULTS.items():
         names = [name for name, declared in export.columns.items() if declared == sql_type]
-        if names:
+        if names and (strict or sql_type != "bigint"):
             faults[fault] = _any_unreadable(names, sql_type)
     return F.coalesce(*(F.when(applies, fault) for fault, applies in faults.items()), F.lit(None))
 
 
 def _any_unreadable(names: Sequence[str], sql_type: str) -> Column:
-    cells = F.array(*map(csv.cell_named, names))
-    return F.exists(
-        cells, lambda cell: csv.parsed(cell, sql_type).isNull() & csv.filled(cell).isNotNull()
-    )
+    def is_unreadable(cell: Column) -> Column:
+        return csv.parsed(cell, sql_type, signed=True).isNull() & csv.filled(cell).isNotNull()
 
+    return F.exists(F.array(*map(csv.cell_named, names)), is_unreadable)
 
-def load_typed_tables(
-    landing: Landing, warehouse: Warehouse, exports: Sequence[Export], run_id: str | None = None
-) -> None:
-    """Replace the tables of `exports`, the quarantine and the load report.
 
-    The report is written last, so a restart under the same `run_id` can skip a finished load.
-    """
-    report = warehouse.table(LOAD_REPORT)
-    if report.has_applied(run_id):
-        return
-    stems = [export.stem for export in exports]
+def stage_typed(records: DataFrame, exports: Sequence[Export], strict: bool = False) -> DataFrame:
+    """Stage the records for `exports` with their faults, and just the headers of other files."""
     table_name = F.col("table_name")
-    faults = (F.when(table_name == export.stem, first_fault(export)) for export in exports)
-    staged = staging.stage(landing.records.where(table_name.isin(stems)), F.coalesce(*faults))
+    faults = (F.when(table_name == export.stem, first_fault(export, strict)) for export in exports)
+    is_wanted = table_name.isin([export.stem for export in exports]) | F.col("is_header")
+    return staging.stage(records.where(is_wanted), F.coalesce(*faults))
+
+
+def replace_typed_tables(
+    staged: DataFrame, warehouse: Warehouse, exports: Sequence[Export], strict: bool = False
+) -> None:
+    """Replace the tables of `exports` with their good records, and quarantine the others."""
 
     def load(export: Export) -> None:
-        rows = staging.accepted(staged, export.stem).select("file_id", *typed_columns(export))
+        rows = staging.accepted(staged, export.stem).select(*typed_row(export, strict))
         warehouse.table(export.name).replace(rows)
 
-    quarantine = warehouse.table(staging.QUARANTINE)
-    set_aside = partial(staging.replace_entries, quarantine, stems, staging.rejected(staged))
-    run_together(warehouse.spark, [set_aside, *(partial(load, export) for export in exports)])
+    logs = staging.log_steps(staged, warehouse, [export.stem for export in exports])
+    run_together(warehouse.spark, [*logs, *(partial(load, export) for export in exports)])
 
-    # A table that no file names is reported too.
-    one_row = warehouse.spark.range(0, 1, numPartitions=1)
-    tables = one_row.select(F.explode(F.lit(stems)).alias("table_name"))
-    counts = union_all([staged, tables]).groupBy("table_name").agg(*staging.outcome_counts())
-    staging.replace_entries(report, stems, counts, run_id)
 
+def load_typed_tables(
+    landing: Landing, warehouse: Warehouse, exports: Sequence[Export], run_id: str | None = None
+) -> None:
+    """Replace the tables of `exports`, the quarantine and the load report.
 
-def load_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    A table without files keeps its rows, or starts empty. Stems that name no declared table are
+    logged, and if there are only such, nothing is written. The report is written last, so a restart
+    under the same `run_id` can skip a finished load.
+    """
+    report = warehouse.table(LOAD_REPORT)
+    if report.has_applied(run_id):
+        return
+    staged = stage_typed(landing.records, exports)
+    found = _declared_tables(staged)
+    due = [e for e in exports if e.stem in found or not warehouse.table(e.name).exists()]
+    replace_typed_tables(staged, warehouse, due)
+
+    stems = [export.stem for export in due]
+    entries = union_all([staged, staging.listed_tables(warehouse.spark, stems)])
+    tables = entries.where(F.col("table_name").isin(stems)).groupBy("table_name")
+    staging.replace_entries(report, stems, tables.agg(*staging.outcome_counts()), run_id)
+
+
+def _declared_tables(staged: DataFrame) -> set[str]:
+    headers = staged.where("is_header").select(stem_of("file_name"), "table_name")
+    tables = dict(headers.distinct().collect())
+    declared = {export.stem for export in RAW_EXPORTS} & set(tables.values())
+    unmatched = ", ".join(sorted(stem for stem in tables if tables[stem] not in declared))
+    if unmatched and not declared:
+        raise NoKnownFilesError(f"No raw table takes the stems {unmatched}; pass a mapping.")
+    if unmatched:
+        logger.warning("No raw table takes the files with these stems: %s", unmatched)
+    return declared
+
+
+def load_report(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    mapping: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Load all declared raw tables from the landed files, and count their good and bad rows."""
     warehouse = Warehouse(spark, target)
-    load_typed_tables(open_landing(spark, source), warehouse, RAW_EXPORTS)
+    load_typed_tables(open_landing(spark, source).mapped(mapping), warehouse, RAW_EXPORTS)
     return warehouse.table(LOAD_REPORT).read()
 
 
@@ -93,7 +137,7 @@ def load_orders_validated(spark: SparkSession, source: str, target: str | None =
     quarantined = quarantine.where(F.col("table_name") == ORDERS.stem)
     return union_all(
         [
-            warehouse.table(ORDERS.name).read(),
+            warehouse.table(ORDERS.name).read().drop(ARRIVAL),
             quarantined.select("file_id", *typed_columns(ORDERS), "reject_reason"),
         ]
     )
@@ -105,7 +149,7 @@ def load_reviews_text(spark: SparkSession, source: str, target: str | None = Non
     The text is what matters here, so a bad score or time becomes null and the review stays.
     """
     records = open_landing(spark, source).records.where(F.col("table_name") == REVIEWS.stem)
-    readable = records.where(~F.col("is_header") & ~staging.has_surplus_fields())
-    reviews = readable.select("file_id", *typed_columns(REVIEWS))
-    stored = Warehouse(spark, target).publish(REVIEWS.name, reviews)
-    return stored.drop("review_creation_date", "review_answer_timestamp")
+    warehouse = Warehouse(spark, target)
+    replace_typed_tables(staging.stage(records), warehouse, [REVIEWS])
+    stored = warehouse.table(REVIEWS.name).read()
+    return stored.drop("review_creation_date", "review_answer_timestamp", ARRIVAL)

@@ -2,12 +2,16 @@
 
 They come from folders, each of which is one delivery, or from an archive table with one row per
 file. A file is loadable if it lies directly in its folder and has a plain name that ends in a
-lower-case '.csv'. That name's lower-cased stem is its `table_name`. In folders, Spark doesn't list
-empty files, or names that start with '.' or '_'.
+lower-case '.csv'. That name's lower-cased stem is its `table_name`. In folders, empty files
+aren't seen, nor are names that start with '.', or with '_' unless they end in '.csv'.
 """
 
-from collections.abc import Sequence
+import re
+import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +22,10 @@ from starloom.session import SKEW_SETTINGS, materialize, set_defaults
 from starloom.sources.filesystem import Folder
 from starloom.sources.lines import first_records, join_lines, number_records
 from starloom.sources.raw import read_export
-from starloom.sources.schemas import LANDING_FILES
+from starloom.sources.schemas import ARRIVAL, LANDING_FILES, RAW_EXPORTS
 
 LOADABLE_NAME = r"\A([A-Za-z0-9_]+)\.csv\z"
-FILE_COLUMNS = ("file_id", "folder", "file_name", "table_name", "header")
+FILE_COLUMNS = ("file_id", "folder", "file_name", "landed_at", "table_name", "header")
 
 # A text of more bytes than this is cut into blocks of records, which different tasks parse.
 BLOCK_BYTES = 1 << 20
@@ -35,13 +39,25 @@ LARGE_FILE_BYTES = 64 << 20
 class Landing:
     """`files` has the `FILE_COLUMNS` of every file; `table_name` is null unless it is loadable.
 
-    `records` has those columns and the array `cells` for each record of the loadable files. That
-    includes the first, which `is_header`, so that one pass also sees the files without data.
+    `records` has those columns, the array `cells` and the `ARRIVAL` for each record of the loadable
+    files. That includes the first, which `is_header`, so that one pass sees files without data too.
     """
 
     files: DataFrame
     records: DataFrame
 
+    def mapped(self, mapping: Mapping[str, str] | None) -> "Landing":
+        """Send the stems in `mapping` to the raw tables that it names, and others nowhere."""
+        if mapping is None:
+            return self
+        stems = {export.name: export.stem for export in RAW_EXPORTS}
+        if unknown := set(mapping.values()) - set(stems):
+            raise ValueError(f"No raw table is called {', '.join(sorted(unknown))}.")
+        pairs = chain.from_iterable((old.lower(), stems[new]) for old, new in mapping.items())
+        name = F.create_map(*map(F.lit, pairs)).cast("map<string, string>")[F.col("table_name")]
+        parts = (self.files, self.records)
+        return Landing(*(rows.withColumn("table_name", name) for rows in parts))
+
 
 def is_archive(spark: SparkSession, source: str) -> bool:
     """Whether `source` is a folder of tables that holds the archive of landed files."""
@@ -60,46 +76,103 @@ def from_archive(archive: DataFrame) -> Landing:
     body = F.col("body")
     header = F.when(F.isnotnull("table_name"), csv.split_cells(csv.first_record(body)))
     files = (
-        archive.withColumn("table_name", _table_name())
+        archive.withColumn("table_name", stem_of("file_name"))
         .withColumn("body", csv.without_byte_order_mark(body))
         .withColumn("header", header)
     )
     is_long = F.octet_length(body) > BLOCK_BYTES
     pieces = F.when(is_long, csv.split_blocks(body, BLOCK_RECORDS)).otherwise(F.array(body))
+    earlier_records = F.col("block_no").cast("long") * BLOCK_RECORDS
     # Parsing costs far more than moving the text, so blocks are spread evenly before it.
     records = (
         files.where(F.isnotnull("table_name"))
         .select(*FILE_COLUMNS, F.posexplode(pieces).alias("block_no", "block"))
         .repartition("file_id", "block_no")
         .select("*", F.posexplode(csv.split_records("block")).alias("record_no", "record"))
+        .withColumn("record_no", earlier_records + F.col("record_no"))
     )
-    is_header = F.col("block_no") + F.col("record_no") == 0
-    return Landing(files.select(*FILE_COLUMNS), _with_cells(records, is_header))
+    return Landing(files.select(*FILE_COLUMNS), _with_cells(records, F.col("record_no") == 0))
 
 
 def from_folders(
     spark: SparkSession,
     deliveries: str,
-    paths: Sequence[str] | None = None,
+    uris: Sequence[str] | None = None,
     large_file_bytes: int = LARGE_FILE_BYTES,
 ) -> Landing:
-    """Parse the UTF-8 files in the folders that `deliveries` matches, or just those in `paths`."""
+    """Parse the UTF-8 files in the folders that `deliveries` matches, or just those at `uris`."""
     set_defaults(spark, SKEW_SETTINGS)
-    paths = [str(deliveries)] if paths is None else list(paths)
-    identity = _file_identity(Folder(spark, deliveries).depth())
+    if uris is None:
+        paths, unlisted = [str(deliveries)], unlisted_files(spark, deliveries)
+    else:
+        unlisted = [uri for uri in uris if _is_unlisted(uri)]
+        listed = (unquote(uri) for uri in uris if not _is_unlisted(uri))
+        paths = [re.sub(r"([*?\[\]{}\\])", r"\\\1", path) for path in listed]
+    sources = [_Files(paths, {}, F.col("_metadata.file_path"))] if paths else []
+    sources += [_under_plain_names(unlisted)] if unlisted else []
+    depth = Folder(spark, deliveries).depth()
+    parts = [part for files in sources for part in _parse(spark, files, depth, large_file_bytes)]
+    return Landing(union_all(p.files for p in parts), union_all(p.records for p in parts))
+
+
+def unlisted_files(spark: SparkSession, deliveries: str) -> list[str]:
+    """The URIs of the CSV files that Spark's readers hide because their names start with '_'."""
+    return Folder(spark, deliveries).file_uris("_*.csv")
+
+
+def stem_of(file_name: str) -> Column:
+    """The stem of a loadable file, and null for any other."""
+    return F.nullif(F.lower(F.regexp_extract(file_name, LOADABLE_NAME, 1)), F.lit(""))
+
+
+def file_id(uri: Column | str) -> Column:
+    """The id of a file in a folder."""
+    return F.xxhash64(_path(uri)).alias("file_id")
+
+
+@dataclass(frozen=True)
+class _Files:
+    """What a reader needs to open some files, and each one's true `uri`."""
+
+    paths: list[str]
+    options: dict[str, str]
+    uri: Column
+
+
+def _is_unlisted(uri: str) -> bool:
+    return uri.rpartition("/")[2].startswith("_")
+
+
+def _under_plain_names(uris: list[str]) -> _Files:
+    """Mount files in a Hadoop view under names that Spark lists. Tasks read them where they lie."""
+    view = f"landing-{uuid.uuid4().hex}"
+    links = {f"fs.viewfs.mounttable.{view}.link./{n}.csv": uri for n, uri in enumerate(uris)}
+    number = F.substring_index("_metadata.file_name", ".", 1).cast("int")
+    paths = [f"viewfs://{view}/{n}.csv" for n in range(len(uris))]
+    return _Files(paths, links, F.lit(uris)[number])
+
+
+def _parse(spark: SparkSession, files: _Files, depth: int, large_file_bytes: int) -> list[Landing]:
+    """The small files, each read whole, and any large ones, read line by line."""
+    names = F.split(_path(files.uri), "/", depth + 2)
+    identity = (
+        file_id(files.uri),
+        names[depth].alias("folder"),
+        names[depth + 1].alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+    )
     is_large = F.col("_metadata.file_size") > large_file_bytes
+    options = {**files.options, "recursiveFileLookup": "true"}
 
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    listed = spark.read.load(files.paths, "binaryFile", **options)
     body = F.col("content").cast("string").alias("body")
     small = from_archive(listed.where(~is_large).select(*identity, body))
-    large_files = listed.where(is_large).select(*identity).withColumn("table_name", _table_name())
-    if large_files.isEmpty():
-        return small
-
-    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    lines = text.where(is_large).select(_file_id(), "_metadata.file_block_start", "value")
-    large = _from_lines(large_files, lines.toDF("file_id", "block", "line"))
-    return Landing(union_all([small.files, large.files]), union_all([small.records, large.records]))
+    large = listed.where(is_large).select(*identity).withColumn("table_name", stem_of("file_name"))
+    if large.isEmpty():
+        return [small]
+    text = spark.read.load(files.paths, "text", lineSep="\n", pathGlobFilter="*.csv", **options)
+    lines = text.where(is_large).select(file_id(files.uri), "_metadata.file_block_start", "value")
+    return [small, _from_lines(large, lines.toDF("file_id", "block", "line"))]
 
 
 def _from_lines(files: DataFrame, lines: DataFrame) -> Landing:
@@ -119,24 +192,11 @@ def _from_lines(files: DataFrame, lines: DataFrame) -> Landing:
 def _with_cells(records: DataFrame, is_header: Column) -> DataFrame:
     # A filter can't pass a generator, so none gets to repeat the split for each cell that it tests.
     cells = F.explode(F.array(csv.split_cells(F.col("record"))))
-    return records.select(*FILE_COLUMNS, is_header.alias("is_header"), cells.alias("cells"))
-
-
-def _table_name() -> Column:
-    return F.nullif(F.lower(F.regexp_extract("file_name", LOADABLE_NAME, 1)), F.lit(""))
-
-
-def _file_id() -> Column:
-    return F.xxhash64("_metadata.file_path").alias("file_id")
+    arrival = F.struct("landed_at", "folder", "file_id", "record_no").alias(ARRIVAL)
+    parsed = (is_header.alias("is_header"), cells.alias("cells"))
+    return records.select(*FILE_COLUMNS, arrival, *parsed)
 
 
-def _file_identity(folder_depth: int) -> list[Column]:
-    """`file_id`, `folder` and `file_name` of a file whose delivery folder lies at a given depth."""
-    encoded = F.parse_url("_metadata.file_path", F.lit("PATH"))
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    names = F.split(path, "/", folder_depth + 2)
-    return [
-        _file_id(),
-        names[folder_depth].alias("folder"),
-        names[folder_depth + 1].alias("file_name"),
-    ]
+def _path(uri: Column | str) -> Column:
+    encoded = F.parse_url(uri, F.lit("PATH"))
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

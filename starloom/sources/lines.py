@@ -1,13 +1,14 @@
 """Finding the records of a CSV file whose blocks of lines are read by different tasks.
 
-A line break lies inside a cell if an odd number of quotes precede it. A task can't know whether its
-block starts inside one, so it counts records for both cases, and a table with one row per block
-then settles which holds. The quotes must be well formed.
+A task can't know whether its block starts inside a quoted cell, so it follows its lines for both
+cases, and a table with one row per block then settles which holds. The rule for quotes is that of
+`functions.csv`, so a file has the same records as when it is read whole.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starloom.functions import csv
 from starloom.functions.measures import or_zero
 from starloom.operators.joins import lookup, union_all
 from starloom.session import materialize
@@ -15,30 +16,35 @@ from starloom.session import materialize
 BLOCK = ("file_id", "block")
 RECORD = ("file_id", "record_no")
 
+# Where a line or block starts or ends. Arrays hold one value for each way to start.
+OUTSIDE, INSIDE = STATES = (0, 1)
+
 
 def number_records(lines: DataFrame) -> DataFrame:
-    """Add `record_no` and `is_whole` to each `line` of a `file_id` and `block`, as just read."""
-    local = materialize(_count_within_blocks(lines), "lines")
-    blocks = local.groupBy(*BLOCK).agg(
-        F.sum("flips").alias("flips"), *(F.max(name).alias(name) for name in ("odd", "even"))
-    )
-    earlier = Window.partitionBy("file_id").orderBy("block")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    begun = F.when(F.col("block_parity") == 1, F.col("odd")).otherwise(F.col("even"))
-    starts = blocks.withColumn("block_parity", or_zero(F.sum("flips").over(earlier)) % 2).select(
-        *BLOCK, "block_parity", or_zero(F.sum(begun).over(earlier)).alias("begun_earlier")
-    )
-    return lookup(local, materialize(starts, "block_starts"), *BLOCK).withColumns(
-        {
-            "record_no": F.col("begun_earlier") + begun,
-            "is_whole": (F.col("parity") == F.col("block_parity")) & (F.col("flips") == 0),
-        }
+    """Number each `line` of a `file_id` and `block`, as just read, and say if it `is_whole`.
+
+    `line_no` counts through the file, and `record_no` is that of the record's first line.
+    """
+    local = materialize(_follow_within_blocks(lines), "lines")
+    placed = lookup(local, materialize(_settle_blocks(local), "block_starts"), *BLOCK)
+    line_no = _in_file(F.col("line_no"))
+    # A quote that is never closed is plain text, so no cell goes on past the last closing quote.
+    continues = (_settled("starts") == INSIDE) & (line_no <= F.col("last_closer"))
+    goes_on = (_settled("ends") == INSIDE) & (line_no < F.col("last_closer"))
+    first_line = F.coalesce(_in_file(_settled("begun")), "begun_earlier")
+    return placed.select(
+        "file_id",
+        "line",
+        line_no.alias("line_no"),
+        F.when(continues, first_line).otherwise(line_no).alias("record_no"),
+        (~continues & ~goes_on).alias("is_whole"),
+        F.col("line").isin("", "\r").alias("is_empty"),
     )
 
 
 def join_lines(numbered: DataFrame) -> DataFrame:
     """Each `record` that isn't an empty line. Only records of several lines are shuffled."""
-    in_order = F.sort_array(F.collect_list(F.struct("block", "read_no", "line")))["line"]
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     pieces = numbered.where(~F.col("is_whole"))
     rejoined = pieces.groupBy(*RECORD).agg(F.array_join(in_order, "\n").alias("line"))
     records = union_all([numbered.where(F.col("is_whole") & ~F.col("is_empty")), rejoined])
@@ -52,19 +58,71 @@ def first_records(numbered: DataFrame) -> DataFrame:
     return join_lines(lookup(numbered, materialize(firsts, "firsts"), *RECORD, how="left_semi"))
 
 
-def _count_within_blocks(lines: DataFrame) -> DataFrame:
-    """Add the `parity` of the quotes before each line, and how often it was `odd` or `even`."""
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    so_far = Window.partitionBy(*BLOCK).orderBy("read_no")
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    parity = F.col("parity")
-    return (
-        lines.withColumns({"read_no": F.monotonically_increasing_id(), "flips": quotes % 2})
-        .withColumn("parity", (F.sum("flips").over(so_far) - F.col("flips")) % 2)
-        .withColumns({"odd": F.sum(parity).over(so_far), "even": F.sum(1 - parity).over(so_far)})
-        .withColumn("is_empty", F.col("line").isin("", "\r"))
+def _follow_within_blocks(lines: DataFrame) -> DataFrame:
+    """Per start of its block: where a line `starts` and `ends`, and its record has `begun`."""
+    line, in_order = F.col("line"), Window.partitionBy(*BLOCK).orderBy("read_no")
+    texts = (line, F.concat(F.lit('"'), line))
+    moves = F.array(*(csv.ends_inside_quotes(text).cast("int") for text in texts))
+    read = lines.withColumns({"read_no": F.monotonically_increasing_id(), "moves": moves})
+    followed = read.withColumns(
+        {
+            "line_no": F.row_number().over(in_order),
+            "starts": F.array(*(_state_before(in_order, start) for start in STATES)),
+        }
+    )
+    starts = [F.col("starts")[start] for start in STATES]
+    begun = (F.max(F.when(state == OUTSIDE, F.col("line_no"))).over(in_order) for state in starts)
+    ends = (F.col("moves")[state] for state in starts)
+    return followed.withColumns({"begun": F.array(*begun), "ends": F.array(*ends)})
+
+
+def _settle_blocks(local: DataFrame) -> DataFrame:
+    """Each block's true `start`, and what it needs to know of the rest of its file."""
+    last_line = F.max(F.struct("line_no", "ends", "begun"))
+    blocks = local.groupBy(*BLOCK).agg(
+        F.count("*").alias("lines"),
+        last_line["ends"].alias("moves"),
+        last_line["begun"].alias("begun"),
+        F.max(F.when(csv.can_close_quotes("line"), F.col("line_no"))).alias("closer"),
+    )
+    in_file = Window.partitionBy("file_id")
+    in_order = in_file.orderBy("block")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    started = blocks.withColumns(
+        {
+            "start": _state_before(in_order, OUTSIDE),
+            "lines_before": or_zero(F.sum("lines").over(earlier)),
+        }
+    )
+    return started.select(
+        *BLOCK,
+        "start",
+        "lines_before",
+        F.max(_in_file(_settled("begun"))).over(earlier).alias("begun_earlier"),
+        or_zero(F.max(_in_file(F.col("closer"))).over(in_file)).alias("last_closer"),
     )
 
 
+def _state_before(in_order: WindowSpec, first: int) -> Column:
+    """The state before each row, where a row's `moves` say what it makes of either state.
+
+    A row keeps the state, flips it, or sets it whatever it was. So the state is the last one that
+    was set, flipped once for each flip since.
+    """
+    from_outside, from_inside = (F.col("moves")[state] for state in STATES)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    flips = F.count_if(from_outside > from_inside).over(earlier)
+    last_set = F.last(F.when(from_outside == from_inside, from_outside + flips), ignorenulls=True)
+    return ((F.coalesce(last_set.over(earlier), F.lit(first)) + flips) % 2).cast("int")
+
+
+def _settled(name: str) -> Column:
+    return F.col(name)[F.col("start")]
+
+
+def _in_file(line_no: Column) -> Column:
+    return F.col("lines_before") + line_no
+
+
 def _without_carriage_return(text: Column) -> Column:
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)

@@ -15,14 +15,13 @@ from starloom.functions import csv
 from starloom.session import SKEW_SETTINGS, set_defaults
 from starloom.sources import schemas
 from starloom.sources.filesystem import Folder
-from starloom.sources.schemas import RAW_PREFIX, Export
+from starloom.sources.schemas import ARRIVAL, RAW_PREFIX, Export
 from starloom.sources.warehouse import Warehouse
 
 
 def _table(export: Export, is_keyed: bool = False) -> property:
     def rows(raw: "RawTables") -> DataFrame:
-        stored = raw.read(export)
-        return _one_row_per_key(stored, export) if is_keyed and raw.keys_repeat else stored
+        return raw.read_latest(export) if is_keyed else raw.read(export)
 
     return property(rows, doc=f"The rows of {export.name}.")
 
@@ -31,12 +30,12 @@ def _table(export: Export, is_keyed: bool = False) -> property:
 class RawTables:
     """The raw tables by name. `read` gives all stored rows of one, and opens it only then.
 
-    Jobs rely on one row per order, customer, product and seller. Exports have that; where
-    `keys_repeat`, as in landed files, one row is picked.
+    Jobs rely on one row per order, customer, product and seller. Exports have that, but landed
+    files may send a row again, so `read_latest` gives each key's last one.
     """
 
     read: Callable[[Export], DataFrame]
-    keys_repeat: bool = False
+    read_latest: Callable[[Export], DataFrame]
 
     orders = _table(schemas.ORDERS, is_keyed=True)
     customers = _table(schemas.CUSTOMERS, is_keyed=True)
@@ -55,7 +54,8 @@ def open_raw(spark: SparkSession, source: str) -> RawTables:
     set_defaults(spark, SKEW_SETTINGS)
     if _is_warehouse(spark, source):
         return open_loaded(Warehouse(spark, source))
-    return RawTables(partial(read_export, spark, source))
+    read = partial(read_export, spark, source)
+    return RawTables(read, read)
 
 
 def open_loaded(warehouse: Warehouse) -> RawTables:
@@ -66,7 +66,14 @@ def open_loaded(warehouse: Warehouse) -> RawTables:
         rows = warehouse.table(export.name).read()
         return rows.select(*(_as_declared(rows, *column) for column in export.columns.items()))
 
-    return RawTables(read, keys_repeat=True)
+    def read_latest(export: Export) -> DataFrame:
+        rows = warehouse.table(export.name).read()
+        row = F.struct(ARRIVAL, *(_as_declared(rows, *column) for column in export.columns.items()))
+        copies = rows.select(row.alias("row")).groupBy(*(f"row.{name}" for name in export.grain))
+        latest = copies.agg(F.max("row").alias("row"))
+        return latest.select(*(n if n in export.grain else f"row.{n}" for n in export.columns))
+
+    return RawTables(read, read_latest)
 
 
 def read_export(spark: SparkSession, source: str, export: Export) -> DataFrame:
@@ -91,9 +98,3 @@ def _as_declared(rows: DataFrame, name: str, sql_type: str) -> Column:
     if stored_type == "string" and sql_type != "string":
         return csv.parsed(F.col(name), sql_type).alias(name)
     return (F.col(name) if stored_type else F.lit(None)).cast(sql_type).alias(name)
-
-
-def _one_row_per_key(rows: DataFrame, export: Export) -> DataFrame:
-    """Of the rows that share a key, the greatest, so that every run picks the same."""
-    picked = rows.groupBy(*export.grain).agg(F.max(F.struct(*export.columns)).alias("row"))
-    return picked.select(*(n if n in export.grain else f"row.{n}" for n in export.columns))

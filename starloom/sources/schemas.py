@@ -4,6 +4,9 @@ from dataclasses import dataclass
 
 RAW_PREFIX = "raw_"
 
+# The column of a loaded table that says when and where a row landed. Later rows are greater in it.
+ARRIVAL = "_arrival"
+
 
 @dataclass(frozen=True)
 class Export:

@@ -1,54 +1,137 @@
 """Loading CSV files continuously, as they land."""
 
-import re
-from collections.abc import Callable
+import zlib
+from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starloom.ingest.staging import outcome_counts, stage
-from starloom.ingest.text_tables import write_tables
-from starloom.sources.landing import Landing, from_archive, from_folders, is_archive
-from starloom.sources.schemas import LANDING_FILES
+from starloom.functions.measures import or_zero
+from starloom.ingest.appending import append_records, not_yet_loaded
+from starloom.ingest.staging import LOADED_FILES
+from starloom.operators.joins import union_all
+from starloom.sources import landing
+from starloom.sources.schemas import ARRIVAL, LANDING_FILES, RAW_PREFIX
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.runner import ANY_FILE_AGE, catch_up, for_each_batch, read_stream
 
-LOADED_FILES = "loaded_files"
+STREAM = "csv_ingest"
+PLANNED_FILES = "planned_files"
+BACKFILL_FILES = "backfill_files"
 MAX_FILES_PER_BATCH = 10_000
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _arrivals(spark: SparkSession, source: str) -> tuple[DataFrame, Callable[[DataFrame], Landing]]:
-    """A stream with one row per arriving file, and the way to parse a batch of it."""
-    if is_archive(spark, source):
-        return read_stream(spark, source, LANDING_FILES), from_archive
+def maintain_raw_tables(source: str, warehouse: Warehouse) -> DataStreamWriter:
+    """Append each arriving file to its raw table exactly once, and note it in `loaded_files`.
+
+    Files that a batch load has put into the warehouse are skipped. Spark doesn't watch for names
+    that start with '_', so such a file is loaded with the next batch and doesn't start one.
+    """
+    spark = warehouse.spark
+
+    def store_bodies(batch: DataFrame, label: str) -> None:
+        records = landing.from_archive(not_yet_loaded(batch, warehouse)).records
+        append_records(records, warehouse, label)
 
-    def parse(batch: DataFrame) -> Landing:
-        literal = [re.sub(r"([*?\[\]{}\\])", r"\\\1", path) for (path,) in batch.collect()]
-        return from_folders(spark, source, literal)
+    def store_named(batch: DataFrame, _: str) -> None:
+        append_files(source, warehouse, [uri for (uri,) in batch.collect()])
 
+    if landing.is_archive(spark, source):
+        bodies = read_stream(spark, source, LANDING_FILES)
+        return for_each_batch(bodies, warehouse, STREAM, store_bodies)
     # The stream carries only names, so that a large file can still be read by many tasks.
     reader = spark.readStream.format("binaryFile").options(
         recursiveFileLookup=True, maxFilesPerTrigger=MAX_FILES_PER_BATCH, maxFileAge=ANY_FILE_AGE
     )
-    return reader.schema(BINARY_FILE_SCHEMA).load(str(source)).select("path"), parse
+    names = reader.schema(BINARY_FILE_SCHEMA).load(str(source)).select("_metadata.file_path")
+    return for_each_batch(names, warehouse, STREAM, store_named)
 
 
-def maintain_raw_tables(source: str, warehouse: Warehouse) -> DataStreamWriter:
-    """Append each arriving file to its raw table exactly once, and note it in `loaded_files`."""
-    files, parse = _arrivals(warehouse.spark, source)
+def append_files(deliveries: str, warehouse: Warehouse, uris: Sequence[str] = ()) -> None:
+    """Append those of `uris`, and of the files that Spark doesn't list, that aren't loaded yet.
+
+    The choice is stored before any of it is loaded, and a choice that a stop has cut short is
+    finished first. So each table gets the same files, whatever has landed since.
+    """
+    spark, plan = warehouse.spark, warehouse.table(PLANNED_FILES)
 
-    def store(batch: DataFrame, label: str) -> None:
-        staged = stage(parse(batch).records)
-        write_tables(staged, warehouse, append_as=label)
-        per_file = staged.groupBy("file_id", "folder", "table_name")
-        warehouse.table(LOADED_FILES).append(per_file.agg(*outcome_counts()), label)
+    def finish_plan() -> None:
+        label = f"{STREAM}:{plan.version()}"
+        if plan.exists() and not warehouse.table(LOADED_FILES).has_applied(label):
+            if due := [row.uri for row in not_yet_loaded(plan.read(), warehouse).collect()]:
+                records = landing.from_folders(spark, deliveries, due).records
+                append_records(records, warehouse, label)
 
-    return for_each_batch(files, warehouse, "csv_ingest", store)
+    finish_plan()
+    if offered := [(uri,) for uri in (*uris, *landing.unlisted_files(spark, deliveries))]:
+        files = spark.createDataFrame(offered, "uri string").select("uri", landing.file_id("uri"))
+        if not (new := not_yet_loaded(files, warehouse)).isEmpty():
+            plan.replace(new)
+            finish_plan()
 
 
 def stream_csv_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Catch up with the landed files, and count the good and bad rows of each loaded so far."""
     warehouse = Warehouse(spark, target)
     catch_up(maintain_raw_tables(source, warehouse))
+    if not landing.is_archive(spark, source):
+        append_files(source, warehouse)
     return warehouse.table(LOADED_FILES).read()
+
+
+def live_raw_tables(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    view_database: str | None = None,
+    hand_over: datetime | None = None,
+) -> DataFrame:
+    """Backfill the raw tables in one batch, stream the later files, and keep all live by name.
+
+    The batch takes the files landed up to `hand_over`, by default midway through the landings, and
+    runs once per target. The tables show in `view_database`, by default one named after the target.
+    """
+    warehouse = Warehouse(spark, target)
+    database = view_database or f"landed_{zlib.crc32(warehouse.path.encode()):08x}"
+    backfill = warehouse.table(BACKFILL_FILES)
+    if not backfill.exists():
+        landed = landing.open_landing(spark, source)
+        until = F.lit(hand_over) if hand_over else _midway(landed.files)
+        early = landed.records.where(F.col(ARRIVAL)["landed_at"] <= until)
+        append_records(not_yet_loaded(early, warehouse), warehouse, "backfill")
+        backfill.replace(landed.files.where(F.col("landed_at") <= until).select("file_id"))
+    warehouse.register_views(database)
+    loaded = stream_csv_ingest(spark, source, warehouse.path)
+
+    visible = (
+        spark.table(f"{database}.{name}").select(
+            F.lit(name.removeprefix(RAW_PREFIX)).alias("table_name"), F.count("*").alias("visible")
+        )
+        for name in warehouse.table_names()
+        if name.startswith(RAW_PREFIX)
+    )
+    marked = loaded.join(backfill.read().withColumn("way", F.lit("backfill")), "file_id", "left")
+    files = marked.fillna("stream", "way").withColumn("visible", F.lit(0))
+    return _compare_ways(union_all([files, *visible]))
+
+
+def _midway(files: DataFrame) -> Column:
+    moment = F.unix_micros("landed_at")
+    first, last = files.where(F.isnotnull("table_name")).agg(F.min(moment), F.max(moment)).first()
+    return F.timestamp_micros(F.lit(((first or 0) + (last or 0)) // 2))
+
+
+def _compare_ways(counts: DataFrame) -> DataFrame:
+    def figures(way: str) -> list[Column]:
+        rows = F.when(F.col("way") == way, F.col("rows_loaded"))
+        return [F.count(rows).alias(f"{way}_files"), or_zero(F.sum(rows)).alias(f"{way}_rows")]
+
+    return counts.groupBy("table_name").agg(
+        *figures("backfill"),
+        *figures("stream"),
+        or_zero(F.sum("rows_rejected")).alias("rows_rejected"),
+        F.sum("visible").alias("visible_rows"),
+    )

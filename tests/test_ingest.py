@@ -2,6 +2,8 @@
 
 import csv
 import io
+import os
+import random
 import re
 import shutil
 from collections import Counter, defaultdict
@@ -13,13 +15,20 @@ import pytest
 
 from starloom.functions.csv import NULL_MARKS
 from starloom.ingest.inspection import infer_csv_schemas, landing_file_audit
+from starloom.ingest.mapped_exports import load_mapped_exports
 from starloom.ingest.text_tables import load_csv_folders, load_detected_tables
-from starloom.ingest.typed_tables import load_orders_validated, load_report, load_reviews_text
+from starloom.ingest.typed_tables import (
+    NoKnownFilesError,
+    load_orders_validated,
+    load_report,
+    load_reviews_text,
+)
 from starloom.plans.rebuild import csv_to_growth_report, full_refresh
 from starloom.quality.stored_star import star_integrity
 from starloom.quality.tables import grain_audit, raw_column_profile
 from starloom.sources import landing
-from starloom.sources.schemas import ITEMS, ORDERS, RAW_EXPORTS, REVIEWS, Export
+from starloom.sources.raw import open_raw
+from starloom.sources.schemas import ARRIVAL, ITEMS, ORDERS, RAW_EXPORTS, REVIEWS, Export
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.files import stream_csv_ingest
 from tests.support import (
@@ -29,6 +38,7 @@ from tests.support import (
     by,
     read_source,
     settings,
+    stopping_at,
     write_source,
 )
 
@@ -106,6 +116,10 @@ def unpack(source: str, folder: Path) -> str:
     return f"{folder}/*"
 
 
+def in_order(landed: landing.Landing) -> list:
+    return landed.records.coalesce(1).sortWithinPartitions(ARRIVAL).drop(ARRIVAL).collect()
+
+
 @pytest.fixture(params=["sample", "odd_source"])
 def source(request):
     return request.getfixturevalue(request.param)
@@ -118,7 +132,7 @@ def test_text_load_keeps_every_cell_and_reports_it(spark, source, tmp_path):
     for stem, files in loadable_files(source).items():
         names = {name for file in files for name in file.header}
         rows = [row for file in files for row in file.rows]
-        stored = warehouse.table(f"raw_{stem}").read()
+        stored = warehouse.table(f"raw_{stem}").read().drop(ARRIVAL)
         headers = [re.sub(r"_[0-9a-f]{8}$", "", column) for column in stored.columns]
         cells = [dict(zip(headers, row)) for row in stored.collect()]
         assert_same_rows(cells, [dict.fromkeys(names) | row for row in rows])
@@ -155,7 +169,7 @@ def test_detected_types_lose_no_cell(spark, spread_out, sample, tmp_path):
     assert "customer_zip_code_prefix string" in report["customers"]["column_types"]
     seen = set()
     for stem, files in loadable_files(sample).items():
-        stored = Warehouse(spark, tmp_path).table(f"raw_{stem}").read()
+        stored = Warehouse(spark, tmp_path).table(f"raw_{stem}").read().drop(ARRIVAL)
         assert report[stem]["column_types"] == ", ".join(sorted(map(" ".join, stored.dtypes)))
         rows = (row for file in files for row in file.rows)
         expected = [{n: typed(row.get(n), kind) for n, kind in stored.dtypes} for row in rows]
@@ -260,7 +274,7 @@ def test_files_read_by_many_tasks_give_the_same_records(spark, spread_out, odd_s
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "7000"}):
         split = landing.from_folders(spark, deliveries, large_file_bytes=30)
         assert_same_rows(split.files, whole.files)
-        assert_same_rows(split.records, whole.records)
+        assert in_order(split) == in_order(whole)
 
 
 def test_a_cell_may_span_whole_blocks_of_a_large_file(spark, tmp_path):
@@ -281,3 +295,103 @@ def test_a_huge_cell_and_a_long_file_survive_whole(spark, tmp_path):
     landed = {"file_id": 1, "file_name": "order_reviews.csv", "body": text.getvalue()}
     reviews = load_reviews_text(spark, write_source(tmp_path, landing_files=[landed])).collect()
     assert Counter(row.review_comment_message for row in reviews) == {message: 1, "x\ny": 9_000}
+
+
+def test_stray_quotes_give_the_same_records_at_any_size(spark, tmp_path):
+    disks = "".join(f'{n},5" disk\n' if n == 1 else f"{n},plain\n" for n in range(1_000))
+    (tmp_path / "disks.csv").write_text(disks)
+    # Made up for the test: files with quotes in all the wrong places.
+    dice, pieces = random.Random(0), ['"', '"', '""', ",", "\n", "\n", "\r\n", "\r", "a"]
+    for number in range(150):
+        text = "h\n" + "".join(dice.choices(pieces, k=dice.randrange(60)))
+        (tmp_path / f"{'_' * (number % 50 == 0)}f{number}.csv").write_bytes(text.encode())
+    (tmp_path / "long.csv").write_bytes("".join(["h\n", *dice.choices(pieces, k=9_000)]).encode())
+
+    whole = in_order(landing.from_folders(spark, tmp_path))
+    assert sum(row.table_name == "disks" for row in whole) == 1_000
+    assert len({row.table_name for row in whole}) == 152
+    sizes = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}
+    with settings(spark, sizes):
+        assert in_order(landing.from_folders(spark, tmp_path, large_file_bytes=1)) == whole
+
+
+def land(folder: Path, name: str, *lines: str, day: int = 1) -> None:
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_text("\n".join(lines))
+    os.utime(folder / name, (0, at(f"2018-01-{day:02}").timestamp()))
+
+
+def test_names_with_a_leading_underscore_load_in_batch_and_stream(spark, tmp_path):
+    deliveries, warehouse = f"{tmp_path}/in/*", Warehouse(spark, tmp_path / "mart")
+    land(tmp_path / "in/day 1", "_extra.csv", "id", "1")
+    assert landing_file_audit(spark, deliveries).first().table_name == "_extra"
+    assert load_csv_folders(spark, deliveries, warehouse.path).first()[:4] == ("_extra", 1, 1, 1)
+    land(tmp_path / "in/day [2]", "_extra.csv", "id", "2")
+    for _ in range(2):
+        loaded = stream_csv_ingest(spark, deliveries, warehouse.path)
+        assert sorted(row.folder for row in loaded.collect()) == ["day 1", "day [2]"]
+    assert sorted(row.id for row in warehouse.table("raw__extra").read().collect()) == ["1", "2"]
+
+
+@pytest.mark.parametrize(
+    ("load", "prices"),
+    [
+        (load_csv_folders, ["1.5", "2.5", "many"]),
+        (load_detected_tables, [1.5, 2.5]),
+        (load_report, [1.5, 2.5]),
+    ],
+)
+def test_a_stream_adds_only_new_files_to_a_batch_load(spark, tmp_path, load, prices):
+    deliveries, warehouse = f"{tmp_path}/in/*", Warehouse(spark, tmp_path / "mart")
+    land(tmp_path / "in/day 1", "order_items.csv", "order_id,price", "a,1.5")
+    load(spark, deliveries, warehouse.path)
+    land(tmp_path / "in/day 2", "order_items.csv", "price,order_id", "2.5,b", "many,c")
+    with stopping_at("loaded_files"):
+        stream_csv_ingest(spark, deliveries, warehouse.path)
+    assert stream_csv_ingest(spark, deliveries, warehouse.path).count() == 2
+    items = warehouse.table("raw_order_items").read()
+    assert sorted(row.price for row in items.collect()) == prices
+    assert warehouse.table("quarantine").read().count() == 3 - len(prices)
+
+
+@pytest.mark.parametrize("load", [load_csv_folders, load_orders_validated])
+def test_the_latest_copy_of_a_resent_order_wins(spark, tmp_path, load):
+    header = "order_id,order_status"
+    land(tmp_path / "in/z", "orders.csv", header, "a,shipped", "b,delivered", day=1)
+    land(tmp_path / "in/y", "orders.csv", header, "a,delivered", "b,shipped", "b,canceled", day=2)
+    load(spark, f"{tmp_path}/in/*", tmp_path / "mart")
+    orders = open_raw(spark, str(tmp_path / "mart")).orders.select("order_id", "order_status")
+    assert dict(orders.collect()) == {"a": "delivered", "b": "canceled"}
+
+
+def test_other_file_names_need_a_mapping_and_give_the_same_report(spark, odd_source, tmp_path):
+    deliveries, target = unpack(odd_source, tmp_path / "in"), tmp_path / "mart"
+    for file in list(tmp_path.glob("in/*/*.csv")):
+        file.rename(file.with_stem(f"shop_{file.stem}_dump"))
+    with pytest.raises(NoKnownFilesError, match="shop_orders_dump"):
+        csv_to_growth_report(spark, deliveries, target)
+    assert not target.exists()
+    mapping = {f"shop_{export.stem}_dump": export.name for export in RAW_EXPORTS}
+    report = csv_to_growth_report(spark, deliveries, target, mapping=mapping)
+    assert_same_rows(report, csv_to_growth_report(spark, odd_source))
+
+
+def test_a_mapped_load_reports_every_stem_and_spares_tables_without_files(spark, tmp_path):
+    warehouse, inbox = Warehouse(spark, tmp_path / "mart"), tmp_path / "in"
+    land(inbox, "Lines.csv", "order_id,order_item_id", "a,-1", "b,two", "c,", "d,1,surplus")
+    land(inbox, "shops.csv", "seller_id", "s")
+    unmatched = load_mapped_exports(spark, inbox, warehouse.path)
+    assert Counter(row.status for row in unmatched.collect()) == {"unmatched": 2, "no_file": 9}
+    assert warehouse.table_names() == []
+
+    load_mapped_exports(spark, inbox, warehouse.path, {"shops": "raw_sellers"})
+    report = load_mapped_exports(spark, inbox, warehouse.path, {"lines": ITEMS.name}).collect()
+    assert len(report) == 10 and set(report) >= {
+        ("lines", "raw_order_items", "loaded", 1, 1, 3),
+        ("shops", None, "unmatched", 1, 0, 0),
+        (None, "raw_sellers", "no_file", 0, 0, 0),
+    }
+    assert warehouse.table(ITEMS.name).read().first().order_item_id == -1
+    assert warehouse.table("raw_sellers").read().count() == 1
+    reasons = {row.reject_reason for row in warehouse.table("quarantine").read().collect()}
+    assert reasons == {"bad_integer", "missing_order_item_id", "surplus_fields"}

@@ -9,7 +9,7 @@ from starloom.functions.orders import ESTIMATE, PURCHASE
 from starloom.ingest.text_tables import load_csv_folders
 from starloom.jobs import JOBS
 from starloom.sources.warehouse import Warehouse
-from starloom.streaming.files import maintain_raw_tables, stream_csv_ingest
+from starloom.streaming.files import live_raw_tables, maintain_raw_tables, stream_csv_ingest
 from starloom.streaming.order_feed import stream_overdue_orders
 from starloom.streaming.sessions import stream_purchase_sessions
 from tests.marketplace import odd_tables
@@ -76,6 +76,24 @@ def test_each_landed_file_is_appended_exactly_once(spark, odd_source, tmp_path):
         assert_same_rows(streamed.table(name).read(), whole.table(name).read())
 
 
+def test_a_backfill_hands_over_to_the_stream_and_the_tables_stay_live(spark, tmp_path):
+    def landed(day: int, name: str, body: str) -> dict:
+        when = at(f"2018-01-0{day}")
+        return {"file_id": day, "folder": "f", "file_name": name, "landed_at": when, "body": body}
+
+    files = [landed(day, "a.csv", "x\n1\n1\n1,2") for day in (1, 2, 3)] + [landed(9, "a.txt", "")]
+    source, target = write_source(tmp_path / "source", landing_files=files), tmp_path / "target"
+    with stopping_at("backfill_files"):
+        live_raw_tables(spark, source, target, "live")
+    assert live_raw_tables(spark, source, target, "live").collect() == [("a", 2, 4, 1, 2, 3, 6)]
+
+    later = [landed(4, "A.csv", "y\n2"), landed(5, "b.csv", "z")]
+    add_file(tmp_path / "source", "landing_files", later)
+    report = sorted(live_raw_tables(spark, source, target, "live").collect())
+    assert report == [("a", 2, 4, 2, 3, 3, 7), ("b", 0, 0, 1, 0, 0, 0)]
+    assert spark.table("live.raw_a").where("y = '2'").count() == 1
+
+
 def test_item_rows_are_not_appended_to_a_fact_that_has_them_already(spark, odd_source, tmp_path):
     JOBS["fact_order_items"](spark, odd_source, tmp_path)
     with pytest.raises(ValueError, match="double its rows"):
@@ -98,6 +116,7 @@ def test_a_running_stream_leaves_no_staged_copies_behind(spark, tmp_path):
     inbox.mkdir()
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("*/*"))
+    warehouse.register_views("running")
     query = maintain_raw_tables(str(inbox), warehouse).start()
     try:
         for number, name in enumerate(["first.csv", "second.csv"], 1):
@@ -106,7 +125,7 @@ def test_a_running_stream_leaves_no_staged_copies_behind(spark, tmp_path):
             # The first wait may end with a listing that began before the file landed.
             for _ in range(2):
                 query.processAllAvailable()
-            assert warehouse.table("loaded_files").read().count() == number
+            assert spark.table("running.loaded_files").count() == number
             assert set(shared.glob("*/*")) == before
     finally:
         query.stop()
