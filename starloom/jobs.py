@@ -2,7 +2,7 @@
 
 from starloom.baskets import affinity, centrality
 from starloom.geography import centres, cities, distances
-from starloom.ingest import inspection, text_tables, typed_tables
+from starloom.ingest import inspection, mapped_exports, text_tables, typed_tables
 from starloom.models import (
     anomalies,
     category_guess,
@@ -14,11 +14,12 @@ from starloom.models import (
     review_risk,
 )
 from starloom.plans import dashboard, incremental, order_merge, rebuild
-from starloom.quality import attributes, orders, stored_star, tables
+from starloom.quality import attributes, feed_drift, orders, stored_star, tables
 from starloom.reports import (
     customers,
     delivery,
     estimates,
+    growth_bridge,
     products,
     reviews,
     sales,
@@ -54,6 +55,7 @@ JOBS_BY_AREA = {
         typed_tables.load_report,
         typed_tables.load_orders_validated,
         typed_tables.load_reviews_text,
+        mapped_exports.load_mapped_exports,
     ),
     "Refreshing": (
         rebuild.full_refresh,
@@ -63,6 +65,7 @@ JOBS_BY_AREA = {
         incremental.incremental_fact_orders,
         incremental.restate_monthly,
         incremental.incremental_dim_customers,
+        incremental.feed_to_growth_report,
     ),
     "Audits": (
         orders.orphan_items,
@@ -70,6 +73,7 @@ JOBS_BY_AREA = {
         orders.timestamp_order_audit,
         orders.payment_reconciliation,
         orders.gmv_reconciliation,
+        feed_drift.export_feed_drift,
         tables.grain_audit,
         tables.broken_references,
         tables.raw_column_profile,
@@ -83,6 +87,7 @@ JOBS_BY_AREA = {
         timeline.daily_sales_calendar,
         customers.realised_ltv,
         customers.cohort_retention,
+        growth_bridge.gmv_growth_bridge,
         customers.customer_rfm,
         customers.customer_order_sequence,
         delivery.delivery_timing,
@@ -123,6 +128,7 @@ JOBS_BY_AREA = {
     ),
     "Streams": (
         files.stream_csv_ingest,
+        files.live_raw_tables,
         order_feed.stream_order_state,
         order_feed.stream_hourly_status,
         order_feed.stream_overdue_orders,
