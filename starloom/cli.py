@@ -28,14 +28,17 @@ OPTION_HELP = {
 }
 
 
-def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
+def parse_arguments(
+    argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS
+) -> argparse.Namespace:
     """Read a job's name, its source, and the options that its function takes."""
     parser = argparse.ArgumentParser(prog="starloom", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("source", help="the folder of raw tables or of CSV files")
+        command.set_defaults(function=job)
+        command.add_argument("source", help="the folder of source tables or of CSV files")
         command.add_argument("--output", help="write the result to this new Parquet folder")
         for option in _options(job):
             command.add_argument(
@@ -55,7 +58,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the job, and write its result or show the first rows."""
     size_shuffles(spark, arguments.source)
-    job = JOBS[arguments.job]
+    job = arguments.function
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
     result = job(spark, arguments.source, **options)
     if getattr(arguments, "database", None):
@@ -66,9 +69,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(PREVIEW_ROWS, truncate=False)
 
 
-def main() -> None:
+def main(jobs: Mapping[str, Callable] = JOBS) -> None:
     """The `starloom` command."""
-    arguments = parse_arguments()
+    arguments = parse_arguments(jobs=jobs)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
     with build_session() as spark:

@@ -24,7 +24,7 @@ def test_empty_tables(spark, empty_source, job):
     result = JOBS[job](spark, empty_source)
     if job in CHECKED:
         assert_matches_sql(result, job, empty_source)
-    elif job == "load_report":
+    elif job in ("load_report", "load_mapped_exports"):
         assert {(row.rows_loaded, row.rows_rejected) for row in result.collect()} == {(0, 0)}
     elif job == "dashboard_refresh":
         assert result.where("row_count > 0").collect() == [("month_spine", 36)]
