@@ -7,6 +7,7 @@ Each stage takes a session, the documents that its predecessor kept, and the sou
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.cli import main
 from starloom.llm.corpus import read_table, unwrap, wrap
 from starloom.llm.decontamination import drop_contaminated
 from starloom.llm.jaccard_join import drop_near_duplicates
@@ -61,3 +62,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    main({"run": run})

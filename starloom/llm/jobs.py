@@ -18,11 +18,12 @@ from starloom.llm.line_dedup import drop_repeated_lines
 from starloom.llm.packing import pack
 from starloom.llm.quality import KEEP_FROM_SCORE, fit_quality_model, measure_corpus, quality_score
 from starloom.llm.sharding import interleave
+from starloom.llm.simhash import count_near_documents, simhash
 from starloom.llm.tokens import token_pieces
 from starloom.llm.toxicity import fit_toxicity_model, score_toxicity
 from starloom.llm.warc import header_field, page_records, read_warc_files, write_warc_files
 from starloom.operators.joins import union_all
-from starloom.session import shared_path
+from starloom.session import materialize, shared_path
 from starloom.sources.filesystem import Folder
 
 SHARDS = 8
@@ -106,6 +107,13 @@ def packed_pieces(spark: SparkSession, source: str, tokenizer_dir: str | None =
     return pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), SEQUENCE_TOKENS)
 
 
+def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and how many others lie within three bits of it."""
+    documents = read_table(spark, source, "documents")
+    fingerprinted = documents.select("doc_id", simhash("text").alias("fingerprint"))
+    return count_near_documents(materialize(fingerprinted, "fingerprinted"))
+
+
 def near_duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
     """Each document's class of exact and near copies, and its number of links."""
     return jaccard_classes(read_table(spark, source, "documents"))

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.llm import jobs
 from starloom.llm import simhash as module
 from starloom.llm.simhash import (
     block_masks,
@@ -82,3 +83,10 @@ def test_near_documents_are_counted_with_their_copies(spark, spread_out):
 
 def test_keys_grow_with_the_corpus():
     assert [len(block_masks(3, count)) for count in (10**5, 10**8, 3 * 10**10)] == [4, 10, 20]
+
+
+def test_the_job_counts_like_a_comparison_of_all_pairs(spark, sample):
+    rows = rows_of(jobs.document_fingerprints(spark, sample))
+    values = np.array([row["fingerprint"] for row in rows]).view(np.uint64)
+    near = (np.bitwise_count(values[:, None] ^ values) <= 3).sum(axis=1) - 1
+    assert [row["n_near"] for row in rows] == near.tolist() and near.any()
