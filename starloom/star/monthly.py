@@ -125,7 +125,7 @@ def rebuild_monthly(warehouse: Warehouse, version: int, label: str | None = None
 def refresh_monthly(warehouse: Warehouse) -> None:
     """Bring the monthly aggregate level with the stored order fact, reading only changed months."""
     facts, table = order_fact_table(warehouse), monthly_table(warehouse)
-    if not table.exists() or not table.commit().based_on:
+    if not table.exists() or (table.commit().based_on or 0) < facts.commit().origin:
         rebuild_monthly(warehouse, facts.version())
     elif months := facts.changed_since(table.commit().based_on) - {UNDATED}:
         starts = F.lit([f"{month}-01" for month in months]).cast("array<date>")
