@@ -2,12 +2,14 @@
 
 Each stage takes a session, the documents that its predecessor kept, and the source folder with the
 `labels` and `benchmark` tables. All but the last return the columns that they were given.
+
+Every stage takes a null text as empty, reads long texts whole, and gives no rows for no rows.
+Repeated rows and rows without an id go no further than the removal of near duplicates.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.cli import main
 from starloom.llm.corpus import read_table, unwrap, wrap
 from starloom.llm.decontamination import drop_contaminated
 from starloom.llm.jaccard_join import drop_near_duplicates
@@ -26,10 +28,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that an earlier document has, and recount `n_chars`. All rows stay."""
-    others = F.col("row").dropFields("text").alias("row")
+    others = F.col("row").withField("text", F.lit("")).alias("row")
     cleaned = drop_repeated_lines(wrap(docs).select("row.doc_id", "row.text", others))
-    recounted = unwrap(cleaned, text=F.col("text"), n_chars=F.length("text").cast("long"))
-    return recounted.select(docs.columns)
+    recounted = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
+    return unwrap(cleaned, text=F.col("text"), **recounted)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,4 +67,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 if __name__ == "__main__":
+    from starloom.cli import main
+
     main({"run": run})

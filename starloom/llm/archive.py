@@ -44,12 +44,21 @@ class Archive:
     def captures(self) -> DataFrame:
         """Like `records`, but a revisit has the payload of the record that it refers to.
 
-        Adds `payload_bytes` and `payload_digest` (base32 SHA-1), both measured on the stored bytes.
-        All three are null for a revisit whose original isn't in the archive.
+        Adds `payload_bytes` and `payload_digest` (base32 SHA-1), both measured on the stored bytes,
+        and `digest_agrees` if the header declares a SHA-1. All of them are null for a revisit whose
+        original isn't in the archive.
         """
-        joined = self._with_payloads("full_address")
-        digest = base32("sha1").alias("payload_digest")
-        return joined.select("file", "position", "header", "payload", "payload_bytes", digest)
+        declared = F.upper(header_field("WARC-Payload-Digest"))
+        agrees = F.substr(declared, F.lit(6)).isin(base32("sha1"), F.upper("sha1"))
+        return self._with_payloads("full_address").select(
+            "file",
+            "position",
+            "header",
+            "payload",
+            "payload_bytes",
+            base32("sha1").alias("payload_digest"),
+            F.when(declared.startswith("SHA1:"), agrees).alias("digest_agrees"),
+        )
 
     def _write(self, rows: DataFrame, table: str) -> None:
         rows.write.parquet(f"{self.path}/{table}", mode="errorifexists", compression="zstd")

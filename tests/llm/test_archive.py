@@ -33,11 +33,13 @@ def foreign_record(kind: str, block: bytes, *fields: str) -> bytes:
 
 
 IMAGE = b"HTTP/1.1 200 OK\r\nX-Name: \xff\r\n\r\n" + bytes(range(256))
+IMAGE_DIGEST = base64.b32encode(hashlib.sha1(bytes(range(256))).digest()).decode()
+HTTP, DECLARED = "Content-Type: application/http", "WARC-Payload-Digest: sha1:"
 FOREIGN_RECORDS = [
     foreign_record("warcinfo", b"software: invented\r\n"),
-    foreign_record("response", IMAGE, "WARC-Record-ID: <urn:a>", "Content-Type: application/http"),
-    foreign_record("response", IMAGE, "WARC-Record-ID: <urn:b>", "Content-Type: application/http"),
-    foreign_record("revisit", b"", "WARC-Refers-To: <urn:b>"),
+    foreign_record("response", IMAGE, "WARC-Record-ID: <urn:a>", HTTP, DECLARED + "A" * 32),
+    foreign_record("response", IMAGE, "WARC-Record-ID: <urn:b>", HTTP),
+    foreign_record("revisit", b"", "WARC-Refers-To: <urn:b>", DECLARED + IMAGE_DIGEST),
     foreign_record("revisit", b"", "WARC-Refers-To: <urn:elsewhere>"),
 ]
 
@@ -103,8 +105,8 @@ def test_records_of_another_writer_come_back_byte_for_byte(foreign_archive):
     assert [bytes(row[0]) for row in restored] == FOREIGN_RECORDS
 
     captures = rows_of(foreign_archive.captures().orderBy("position"))
-    digest = base64.b32encode(hashlib.sha1(bytes(range(256))).digest()).decode()
-    assert [row["payload_digest"] for row in captures[1:]] == [digest, digest, digest, None]
+    assert [row["payload_digest"] for row in captures[1:]] == [*[IMAGE_DIGEST] * 3, None]
+    assert [row["digest_agrees"] for row in captures] == [None, False, None, True, None]
 
 
 def test_damaged_and_missing_payloads_are_noticed(spark, foreign_archive, tmp_path):
