@@ -33,19 +33,34 @@ LATE_DELIVERY_MODEL = "late_delivery_model"
 # A seller's pace is judged as if they also had this many orders of average pace.
 SELLER_PRIOR_ORDERS = 3
 
-NUMBERS = ("seller_pace", "distance", "root_distance", "promise", "deadline", "weight", "freight")
+NUMBERS = (
+    "seller_pace",
+    "lead_pace",
+    "distance",
+    "lead_distance",
+    "root_distance",
+    "promise",
+    "deadline",
+    "weight",
+    "freight",
+)
 
 
 def order_sellers(raw: RawTables) -> DataFrame:
-    """Each order with each of its sellers, once."""
-    return raw.items.select("order_id", "seller_id").dropna().distinct()
+    """Each order with each of its sellers, once, and the seller's `first_line` in it."""
+    sold = raw.items.where(F.isnotnull("seller_id")).groupBy("order_id", "seller_id")
+    return sold.agg(F.min("order_item_id").alias("first_line"))
+
+
+def _of_lead_seller(value: Column | str) -> Column:
+    return F.min_by(value, F.struct("first_line", "seller_id"))
 
 
 def describe_shipments(orders: DataFrame, raw: RawTables) -> DataFrame:
     """One row per dated order: what is known of it at purchase, and apart from that its `outcome`.
 
-    An order is whole only when its last parcel arrives, so its farthest seller gives its distance
-    and origin, and its latest deadline counts.
+    An order is whole only when its last parcel arrives, so the farthest of all its sellers and its
+    latest deadline count, beside the lead seller, who has its first line.
     """
     parcels = (
         salted_lookup(raw.items, raw.products, "product_id")
@@ -70,14 +85,15 @@ def describe_shipments(orders: DataFrame, raw: RawTables) -> DataFrame:
         .groupBy("order_id")
         .agg(
             (F.max(km) / 1000).alias("distance"),
-            F.max(F.struct(F.round(km, 3), "seller_state"))["seller_state"].alias("seller_state"),
+            (_of_lead_seller(km) / 1000).alias("lead_distance"),
+            _of_lead_seller("seller_state").alias("seller_state"),
             F.every(F.col("customer_state") == F.col("seller_state")).alias("in_state"),
         )
     )
     for details in (parcels, payments, routes):
         orders = orders.join(details, "order_id", "left")
 
-    timing, distance = timing_columns(), F.col("distance")
+    timing = timing_columns()
     outcome = F.struct(
         utc_date(DELIVERY).alias("arrival"),
         timing["days_to_deliver_actual"].alias("days"),
@@ -87,8 +103,9 @@ def describe_shipments(orders: DataFrame, raw: RawTables) -> DataFrame:
     return orders.select(
         "order_id",
         timing["purchase_date"].alias("purchase_date"),
-        distance,
-        F.sqrt(distance).alias("root_distance"),
+        "distance",
+        "lead_distance",
+        F.sqrt("lead_distance").alias("root_distance"),
         log_size(timing["days_promised"]).alias("promise"),
         log_size(hours_between(PURCHASE, "shipping_limit_date")).alias("deadline"),
         "weight",
@@ -155,7 +172,7 @@ def _seller_records(delivered: DataFrame, raw: RawTables) -> DataFrame:
 def _with_pace(
     shipments: DataFrame, raw: RawTables, records: DataFrame, own_handoff: Column
 ) -> DataFrame:
-    """Add `seller_pace`, that of the order's slowest seller.
+    """Add `seller_pace`, that of the order's slowest seller, and the `lead_pace`.
 
     An `own_handoff` that went into the records is taken out, as it would give the outcome away.
     """
@@ -165,8 +182,10 @@ def _with_pace(
     orders = shipments.select("order_id", own_handoff.alias("own"))
     sent = lookup(order_sellers(raw), orders, "order_id", how="inner")
     known = salted_lookup(sent, records, "seller_id", hot=hot_keys(raw.items, "seller_id"))
-    slowest = known.groupBy("order_id").agg(F.max(pace).alias("seller_pace"))
-    return shipments.join(slowest, "order_id", "left")
+    paces = known.groupBy("order_id").agg(
+        F.max(pace).alias("seller_pace"), _of_lead_seller(pace).alias("lead_pace")
+    )
+    return shipments.join(paces, "order_id", "left")
 
 
 def shipments_around(raw: RawTables, cutoff: date) -> tuple[DataFrame, DataFrame]:

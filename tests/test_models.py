@@ -320,5 +320,5 @@ def test_every_seller_of_an_order_counts(spark, tmp_path):
     )
     raw = open_raw(spark, source)
     shipment = delivery_time.describe_shipments(raw.orders, raw).first()
-    assert shipment.distance == pytest.approx(1.0, abs=0.01)
-    assert {"origin=far", "in_state=false"} <= set(shipment.tags)
+    assert (shipment.distance, shipment.lead_distance) == pytest.approx((1, 0), abs=0.01)
+    assert {"origin=near", "in_state=false"} <= set(shipment.tags)
