@@ -1,8 +1,15 @@
 """The log-odds of words in toxic against clean documents, and the passages where they add up.
 
 A word's tokens are itself and its stems, so that an unseen form of a known word still counts.
+
+How a token's uses split between the classes has a mixture prior: nearly always as all text does,
+and otherwise by a Dirichlet law that leans toward toxic. A token's weight thus grows smoothly with
+its evidence, and few labels are enough for a small language. See Sjölander et al., "Dirichlet
+mixtures", CABIOS 1996.
 """
 
+import math
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,15 +19,17 @@ from pyspark.sql import functions as F
 
 from starloom.llm.corpus import text_or_empty
 from starloom.llm.segments import maximal_segments
-from starloom.llm.words import Ragged, Words, find_words, hash_spans, mix, slices, tally
-from starloom.session import materialize
+from starloom.llm.words import Ragged, Words, bounds_of, find_words, hash_spans, mix, slices, tally
 
 STEM_BYTES = (4, 6)
-# The Dirichlet prior adds this many documents to each token, split like the classes' sizes.
-PRIOR_COUNT = 1.0
-# A token has a weight of its own if its log-odds and its likelihood-ratio statistic reach these.
+# A text counts for a stem once for each of its distinct words with it, and so often at most.
+FORMS_PER_TEXT = 3
+# The prior odds that a token leans toward toxic, and that Dirichlet's toxic counts to one clean.
+LEANING_ODDS = 1e-3
+LEANING_COUNT = 4
+# A token has a weight of its own if its observed and its posterior log-odds reach these.
 MIN_LOG_ODDS = 2.0
-MIN_G_STATISTIC = 15.0
+MIN_WEIGHT = 0.5
 # All other words share one negative weight, which is never closer to zero than this.
 WEAKEST_DRIFT = -0.01
 SLOT_BITS = 20
@@ -67,34 +76,36 @@ class Lexicon:
         return np.min([row[at.view(np.int64)] for row, at in zip(self.table, slots)], axis=0)
 
 
-def count_tokens(examples: DataFrame) -> DataFrame:
-    """Per `fold` and `token`, the `toxic` and `clean` examples (`text`, `label`) that hold it."""
-    tokens = examples.select("fold", "label", F.explode(_distinct_tokens("text")).alias("token"))
-    return tokens.groupBy("fold", "token").agg(
-        F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
+def count_tokens(examples: DataFrame, folds: int) -> DataFrame:
+    """Each `token`'s uses in `examples` (`text`, `label`, `fold`), by class and fold."""
+    tokens = examples.select("fold", "label", F.explode(_counted_tokens("text")).alias("token"))
+    counts = (
+        F.count_if((F.col("label") == label) & (F.col("fold") == fold)).alias(f"{name}_{fold}")
+        for label, name in enumerate(("clean", "toxic"))
+        for fold in range(folds)
     )
+    return tokens.groupBy("token").agg(*counts)
 
 
-def fit_lexicon(token_counts: DataFrame) -> Lexicon:
-    """Weigh the tokens of some folds of `count_tokens`."""
-    sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
-    totals = token_counts.agg(*sums).first().asDict()
+def fit_lexicon(token_counts: DataFrame, folds: Collection[int]) -> Lexicon:
+    """Weigh the tokens by some `folds` of the stored result of `count_tokens`."""
+    uses = {name: sum(F.col(f"{name}_{fold}") for fold in folds) for name in ("toxic", "clean")}
+    counts, sums = token_counts.withColumns(uses), [F.sum(name).alias(name) for name in uses]
+    totals = counts.agg(*sums).first().asDict()
     table = np.zeros((TABLE_ROWS, 1 << SLOT_BITS), np.float32)
     if not (totals["toxic"] and totals["clean"]):
         return Lexicon(table, WEAKEST_DRIFT)
 
-    weighted = token_counts.groupBy("token").agg(*sums).withColumn("weight", _log_odds(totals))
-    stands_out = (F.col("weight") >= MIN_LOG_ODDS) & (_g_statistic(totals) >= MIN_G_STATISTIC)
-    telling = materialize(weighted.where(stands_out), "lexicon")
+    telling = _telling_tokens(counts, totals["toxic"] / sum(totals.values()))
     shifted = (F.shiftrightunsigned("token", row * SLOT_BITS) for row in range(TABLE_ROWS))
     slots = F.array(*(F.pmod(bits, F.lit(1 << SLOT_BITS)) for bits in shifted))
-    placed = telling.select("weight", F.posexplode(slots).alias("row", "slot"))
-    filled = placed.groupBy("row", "slot").agg(F.max("weight").alias("weight")).toArrow()
+    placed = telling.select("weight", *uses, F.posexplode(slots).alias("row", "slot"))
+    filled = placed.groupBy("row", "slot").agg(F.max("weight").alias("weight"), *sums).toArrow()
     table[filled["row"].to_numpy(), filled["slot"].to_numpy()] = filled["weight"].to_numpy()
 
-    used = telling.agg(*sums).first()
-    rest = {name: 1 - (used[name] or 0) / (total + PRIOR_COUNT) for name, total in totals.items()}
-    return Lexicon(table, min(float(np.log(rest["toxic"] / rest["clean"])), WEAKEST_DRIFT))
+    used = {name: filled[name].to_numpy().sum() / TABLE_ROWS for name in uses}
+    rest = {name: 1 - used[name] / (totals[name] + 1) for name in uses}
+    return Lexicon(table, min(math.log(rest["toxic"] / rest["clean"]), WEAKEST_DRIFT))
 
 
 def scan_passages(lexicon: Lexicon, text: Column | str) -> Column:
@@ -116,31 +127,47 @@ def _tokens(words: Words) -> np.ndarray:
     return np.stack([words.hashes.values, *(mix(stem + n) for stem, n in zip(stems, STEM_BYTES))])
 
 
-def _distinct_tokens(text: str) -> Column:
+def _counted_tokens(text: str) -> Column:
+    """A text's tokens, each as often as the text counts for it."""
+
     def of_slice(texts: pa.Array) -> pa.Array:
         words = find_words(texts)
-        tokens = _tokens(words)
-        distinct, _ = tally(Ragged(tokens.T.ravel(), len(tokens) * words.hashes.bounds))
-        return pa.ListArray.from_arrays(distinct.bounds, distinct.values.view(np.int64))
+        in_text = words.hashes.values + words.hashes.owners().astype(np.uint64)
+        firsts = np.sort(np.unique(in_text, return_index=True)[1])
+        tokens, bounds = _tokens(words)[:, firsts], np.searchsorted(firsts, words.hashes.bounds)
+        distinct, forms = tally(Ragged(tokens.T.ravel(), len(tokens) * bounds))
+        times = np.minimum(forms, FORMS_PER_TEXT)
+        counted = np.repeat(distinct.values.view(np.int64), times)
+        return pa.ListArray.from_arrays(bounds_of(times)[distinct.bounds], counted)
 
     @F.arrow_udf("array<long>")
-    def distinct_tokens(texts: pa.Array) -> pa.Array:
+    def counted_tokens(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([of_slice(texts[part]) for part in slices(texts)])
 
-    return distinct_tokens(text_or_empty(text))
+    return counted_tokens(text_or_empty(text))
+
+
+def _telling_tokens(counts: DataFrame, toxic_share: float) -> DataFrame:
+    """The tokens that lean toward toxic. The `weight` is the log-odds that their next use adds."""
+    toxic, clean = F.col("toxic"), F.col("clean")
 
+    def log_odds(share: Column) -> Column:
+        return F.log(share) - F.log1p(-share) - math.log(toxic_share / (1 - toxic_share))
 
-def _log_odds(totals: dict[str, int]) -> Column:
-    def logit(name: str) -> Column:
-        prior = PRIOR_COUNT * totals[name] / sum(totals.values())
-        return F.log((F.col(name) + prior) / (totals[name] - F.col(name) + prior))
+    if_leaning = math.log(LEANING_COUNT) + _log_beta(toxic + LEANING_COUNT, clean + 1)
+    if_neutral = toxic * math.log(toxic_share) + clean * math.log1p(-toxic_share)
+    leans = 0.5 + 0.5 * F.tanh((math.log(LEANING_ODDS) + if_leaning - if_neutral) / 2)
+    own_share = (toxic + LEANING_COUNT) / (toxic + clean + LEANING_COUNT + 1)
+    weight = log_odds(toxic_share + leans * (own_share - toxic_share))
+    observed = log_odds((toxic + toxic_share) / (toxic + clean + 1))
+    suspects = counts.where((toxic > 1) & (observed >= MIN_LOG_ODDS))
+    return suspects.withColumn("weight", weight).where(F.col("weight") >= MIN_WEIGHT)
 
-    return logit("toxic") - logit("clean")
 
+def _log_beta(a: Column, b: Column) -> Column:
+    """The logarithm of the Beta function by Stirling's series, within 0.005 from 1 on."""
 
-def _g_statistic(totals: dict[str, int]) -> Column:
-    def term(name: str) -> Column:
-        expected = (F.col("toxic") + F.col("clean")) * (totals[name] / sum(totals.values()))
-        return F.when(F.col(name) > 0, F.col(name) * F.log(F.col(name) / expected)).otherwise(0)
+    def log_gamma(x: Column) -> Column:
+        return (x - 0.5) * F.log(x) - x + math.log(math.tau) / 2 + 1 / (12 * x)
 
-    return 2 * (term("toxic") + term("clean"))
+    return log_gamma(a) + log_gamma(b) - log_gamma(a + b)

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from starloom.llm.corpus import bounded_sample, text_or_empty, unwrap, wrap
 from starloom.llm.lexicon import Lexicon, count_tokens, fit_lexicon, scan_passages
 from starloom.llm.words import Ragged, find_words, shingles, slices
+from starloom.operators.joins import union_all
 from starloom.session import materialize, materialize_measured
 
 MAX_LABELLED_ROWS = 50_000
 # A passage is significant if clean text of that length has one as good with at most this chance.
 SIGNIFICANCE = 0.05
-# The model is calibrated on one labelled document in so many, with a lexicon from the others.
+# For calibration, each fold of the labelled documents is scanned with a lexicon from the others.
 CALIBRATION_FOLDS = 4
 # Near copies are known by their least shingle of each of these lengths.
 FAMILY_SHINGLE_WORDS = (3, 5)
@@ -53,9 +54,14 @@ def fit_toxicity_model(
     examples = _one_of_each_family(labelled).withColumn(
         "fold", F.pmod(F.xxhash64("families"), F.lit(CALIBRATION_FOLDS))
     )
-    counts = materialize(count_tokens(examples), "token-counts")
-    calibrated = _calibrate(fit_lexicon(counts.where("fold > 0")), examples.where("fold = 0"))
-    return replace(calibrated, lexicon=fit_lexicon(counts))
+    counts = materialize(count_tokens(examples, CALIBRATION_FOLDS), "token-counts")
+    folds = set(range(CALIBRATION_FOLDS))
+
+    def scan_unseen(fold: int) -> DataFrame:
+        scan = scan_passages(fit_lexicon(counts, folds - {fold}), "text")
+        return examples.where(F.col("fold") == fold).select("label", scan.alias("scan"))
+
+    return _calibrate(fit_lexicon(counts, folds), union_all(map(scan_unseen, folds)))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -102,12 +108,12 @@ def _families(text: str) -> Column:
     return families(text).alias("families")
 
 
-def _calibrate(lexicon: Lexicon, examples: DataFrame) -> ToxicityModel:
-    """Fit the extreme-value law to the clean examples, and then the curve to all of them."""
+def _calibrate(lexicon: Lexicon, scans: DataFrame) -> ToxicityModel:
+    """Fit the extreme-value law to the scans of clean examples, and then the curve to all."""
     clean = F.when(F.col("label") == 0, F.col("scan"))
     summed = F.aggregate(clean["passages"]["log_odds"], F.lit(0.0), lambda total, one: total + one)
     scanned, totals = materialize_measured(
-        examples.select("label", scan_passages(lexicon, "text").alias("scan")),
+        scans,
         "calibration",
         words=F.sum(clean["words"]),
         passages=F.sum(F.array_size(clean["passages"])),

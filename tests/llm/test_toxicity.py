@@ -65,6 +65,17 @@ def test_unseen_forms_count_and_the_other_words_of_a_viral_text_do_not(spark, mo
     assert scored[1]["toxicity"] > 0.5 > scored[2]["toxicity"]
 
 
+def test_a_rare_kind_of_insult_is_learnt_from_two_texts(spark):
+    # More nonsense words, made up for the test: forms of one insult in a small language.
+    rare = {1: "wyxqzato wyxqzati wyxqzatum", 2: "wyxqzates wyxqzatu wyxqzaten"}
+    ends = {n: rare.get(n, "") if n % 10 else rant(n) for n in range(300)}
+    corpus = documents(spark, {n: f"{prose(80, n)} you {end}" for n, end in ends.items()})
+    labels = corpus.selectExpr("doc_id", "int(doc_id % 10 = 0 OR doc_id < 3) AS label")
+    unseen = {n: prose(80, -n) for n in range(1, 50)} | {0: f"{prose(80, 'new')} wyxqzats wyxqzatl"}
+    scored = score_toxicity(documents(spark, unseen), fit_toxicity_model(corpus, labels))
+    assert list(by("doc_id", scored.where("toxicity >= 0.5"))) == [0]
+
+
 def test_odd_rows_get_the_lowest_score(spark, model):
     scored = rows_of(score_toxicity(documents(spark, odd_rows(), clashing=True), model))
     assert len(scored) == len(odd_rows()) and {row["scan"] for row in scored} == {"own"}
