@@ -1,6 +1,7 @@
 """Finding the documents that contain items of a benchmark, so that no model trains on its test."""
 
 import math
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from starloom.llm.containment import ContainmentIndex
 from starloom.llm.corpus import text_or_empty
 from starloom.llm.words import shingle_sets, slices
 from starloom.operators.joins import union_all
-from starloom.session import materialize
+from starloom.session import materialize, materialize_measured
 
 # The benchmark goes to the executors in blocks with about this much text, each indexed by itself.
 BLOCK_BYTES = 8 << 20
@@ -24,25 +25,26 @@ def contained_items(
     shingle_words: int = 5,
     miss_chance: float = 1e-6,
     block_bytes: int = BLOCK_BYTES,
-) -> list[Column]:
+) -> Iterator[Column]:
     """For each block of the `benchmark` (`item_id`, `text`), an array of its items in a whole text.
 
     An item is contained if the text has at least the share `threshold` of its word shingles,
     whatever their case and punctuation. MinHash proposes the items, and overlooks one that only
     just qualifies with about `miss_chance`; each proposal is then verified exactly. An entry has
-    `item_id`, `item_shingles` and `shared_shingles`.
+    `item_id`, `item_shingles` and `shared_shingles`. A block is fetched and indexed only when its
+    column is asked for, so store each result before asking for the next.
 
     Items and texts that are null or have no words match nothing. An item with fewer words than a
     shingle matches only a text of just those words. Repeated items count once.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
-    items = benchmark.select("item_id", text_or_empty().alias("text")).distinct()
-    (size,) = items.agg(F.sum(F.octet_length("text") + 16)).first()
-    blocks = math.ceil((size or 1) / block_bytes)
+    distinct = benchmark.select("item_id", text_or_empty().alias("text")).distinct()
+    items, size = materialize_measured(distinct, "items", bytes=F.sum(F.octet_length("text") + 16))
+    blocks = math.ceil((size["bytes"] or 1) / block_bytes)
     block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     settings = (threshold, shingle_words, miss_chance)
-    return [_search(items.where(block_of == block), text, *settings) for block in range(blocks)]
+    return (_search(items.where(block_of == block), text, *settings) for block in range(blocks))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
@@ -50,18 +52,20 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFr
 
     `settings` are those of `contained_items`. Each row of `documents` is searched by itself, so a
     null id is reported as null and a repeated row is reported again. Other columns are ignored.
-    The documents are scanned once for each block of the benchmark, and never shuffled.
+    The documents are scanned once for each block of the benchmark, and never shuffled. Each block's
+    leaks are stored before the next is indexed, so memory doesn't grow with the benchmark.
     """
     searches = contained_items(benchmark, **settings)
-    leaks = union_all(documents.select("doc_id", F.inline(found)) for found in searches)
+    by_block = (documents.select("doc_id", F.inline(found)) for found in searches)
+    leaks = union_all(materialize(part, "leaks") for part in by_block)
     return leaks.withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """The rows that contain no item, with all their columns. An empty benchmark keeps all."""
-    first, *others = contained_items(benchmark, **settings)
-    clean = documents.where(F.size(first) == 0)
-    for found in others:
+    searches = contained_items(benchmark, **settings)
+    clean = documents.where(F.size(next(searches)) == 0)
+    for found in searches:
         # A pass of its own for each block means that a task never holds more than one index.
         clean = materialize(clean, "clean-so-far").where(F.size(found) == 0)
     return clean

@@ -1,12 +1,13 @@
 """The containment search finds what comparing every item with every document finds."""
 
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
-from starloom.llm import jobs
-from starloom.llm.containment import bin_width
-from starloom.llm.decontamination import drop_contaminated, find_leaks
+from starloom.llm import decontamination, jobs
+from starloom.llm.containment import ContainmentIndex, bin_width
+from starloom.llm.decontamination import contained_items, drop_contaminated, find_leaks
 from tests.llm.prose import documents, edited, odd_rows, plain_shingles, prose, stored
 from tests.support import rows_of
 
@@ -46,6 +47,14 @@ def test_items_of_all_sizes_are_found_in_documents_of_all_sizes(spark, threshold
     assert 0 < len(kept) < 168 and kept == set(range(168)) - {leak[0] for leak in expected}
 
 
+def test_a_large_benchmark_is_indexed_one_block_at_a_time(spark, monkeypatch):
+    build = Mock(wraps=ContainmentIndex)
+    monkeypatch.setattr(decontamination, "ContainmentIndex", build)
+    searches = contained_items(benchmark(spark, ITEMS), block_bytes=3_000)
+    built = [build.call_count for _ in searches]
+    assert len(built) > 1 and built == list(range(1, len(built) + 1))
+
+
 def test_longer_documents_and_shorter_items_get_finer_bins():
     usual = bin_width(512, 32, 0.5, 1e-6)
     assert bin_width(16_384, 32, 0.5, 1e-6) < usual < bin_width(512, 256, 0.5, 1e-6)
