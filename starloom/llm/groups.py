@@ -50,22 +50,53 @@ def with_rank(
     return ranked.withColumn("rank", F.col("_before") + F.col("rank")).drop("_block", "_before")
 
 
-def deal_into_tiles(members: DataFrame, bucket: str, member: str, load: Column) -> DataFrame:
+def deal_into_tiles(
+    members: DataFrame, bucket: str, member: str, load: Column, clique: str | None = None
+) -> DataFrame:
     """Deal each bucket's members into tiles of bounded size, so that any two meet in just one.
 
     A bucket is cut into parts whose `load` adds up to about 1, and a `tile` is a pair of parts.
     A member gets one row for each tile of its `part`, with the `partner` part that it meets there.
     A bucket that fits one part is a single tile, and one with a single member is left out.
+
+    Members with the same value in the column `clique`, other than null, needn't meet. A bucket's
+    heaviest clique gets parts of its own, and there is no tile for two of those.
     """
-    loads = members.groupBy(bucket).agg(
-        F.count("*").alias("size"), F.ceil(F.sum(load)).cast("int").alias("_parts")
-    )
-    shared = materialize(loads.where(F.col("size") > 1), "buckets")
-    parts = F.least("_parts", "size").cast("int")
+    known = F.col(clique) if clique else F.lit(None).cast("long")
+    shared = materialize(_count_parts(members, bucket, load, known), "buckets")
+    apart = F.coalesce(known == F.col("_clique"), F.lit(False))
+    open_parts, clique_parts = F.col("_open_parts"), F.col("_clique_parts")
+    drawn = F.pmod(F.xxhash64(member), F.when(apart, clique_parts).otherwise(open_parts))
+    partners = open_parts + F.when(apart, 0).otherwise(clique_parts)
     seats = join_groups(members, shared, bucket, member).select(
         *members.columns,
-        F.pmod(F.xxhash64(member), parts).cast("int").alias("part"),
-        F.explode(F.sequence(F.lit(0), parts - 1)).alias("partner"),
+        (drawn + F.when(apart, open_parts).otherwise(0)).cast("int").alias("part"),
+        F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"),
     )
     low, high = F.least("part", "partner"), F.greatest("part", "partner")
     return seats.withColumn("tile", F.shiftleft(high.cast("long"), 32) + low)
+
+
+def _count_parts(members: DataFrame, bucket: str, load: Column, clique: Column) -> DataFrame:
+    """Per bucket in which members must meet: the parts for its heaviest clique, and the others."""
+    cliques = members.groupBy(bucket, clique.alias("clique")).agg(
+        F.sum(load).alias("load"), F.count("*").alias("size")
+    )
+    heaviest = F.max(F.when(F.isnotnull("clique"), F.struct("load", "size", "clique")))
+    buckets = cliques.groupBy(bucket).agg(
+        F.sum("load").alias("load"), F.sum("size").alias("size"), heaviest.alias("main")
+    )
+    mixed = buckets.where(F.col("size") > F.coalesce("main.size", F.lit(1)))
+    main = F.when(F.col("load") > 1, F.col("main"))
+    main_load, main_size = (F.coalesce(main[name], F.lit(0)) for name in ("load", "size"))
+
+    def parts(weight: Column, size: Column) -> Column:
+        return F.least(F.ceil(weight), size).cast("int")
+
+    return mixed.select(
+        bucket,
+        "size",
+        main["clique"].alias("_clique"),
+        parts(main_load, main_size).alias("_clique_parts"),
+        parts(F.col("load") - main_load, F.col("size") - main_size).alias("_open_parts"),
+    )

@@ -3,9 +3,11 @@
 1. Equal texts are merged, and stand as one text with a number of copies.
 2. Texts that agree in a band of their MinHash signatures share a bucket. All buckets with the same
    smallest id form a cell, so a text travels once per cell instead of once per band.
-3. A cell is compared in tiles of bounded size. A pair belongs to the cell of the first band that it
+3. In a crowded cell, the texts close to the consensus form a core. An exact bound links them all,
+   so their links are counted at once, however many they are.
+4. The other pairs are compared in tiles of bounded size, each in the cell of the first band that it
    shares. It is dropped as soon as its MinHash values make a link improbable, or else verified.
-4. Pairs never become rows. A tile reports each text's number of links and one edge of a spanning
+5. Pairs never become rows. A tile reports each text's number of links and one edge of a spanning
    forest, and the classes are the connected components of those edges.
 """
 
@@ -15,10 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import content_key, text_or_empty, unwrap, wrap
+from starloom.llm.crowds import find_cores
 from starloom.llm.groups import deal_into_tiles, join_groups
 from starloom.llm.minhash import JaccardSearch, exact_jaccard, prune
 from starloom.llm.words import bounds_of, shingle_sets, slices
 from starloom.operators.components import connected_components
+from starloom.operators.joins import hot_groups, salted_lookup
 from starloom.session import materialize
 
 # A crowded cell is cut into parts with at most about this many texts and bytes. A tile has two.
@@ -71,25 +75,42 @@ def _classify(documents: DataFrame, search: JaccardSearch) -> DataFrame:
     )
     texts = materialize(copies, "texts")
 
+    cells = _cell_members(sketches, texts)
+    in_cells = rows.join(cells, ["doc_id", "content"], "semi").dropDuplicates(["doc_id", "content"])
+    candidates = materialize(in_cells.select("doc_id", "text"), "candidates")
+    cores = find_cores(cells, candidates, search)
+
     load = F.greatest(F.lit(1 / PART_ROWS), F.col("bytes") / PART_BYTES)
-    seats = deal_into_tiles(_cell_members(sketches, texts), "cell", "doc_id", load)
-    seated = seats.join(rows.dropDuplicates(["doc_id", "content"]), ["doc_id", "content"])
-    forest = materialize(_compare_tiles(seated, search), "forest")
+    marked = cells.join(cores.select("doc_id", "core"), "doc_id", "left")
+    seats = deal_into_tiles(marked, "cell", "doc_id", load, clique="core")
+    forest = materialize(_compare_tiles(seats.join(candidates, "doc_id"), search), "forest")
 
-    links = forest.groupBy("doc_id").agg(F.sum("links").alias("links"))
-    connected = links.join(_smallest_connected(forest), "doc_id")
-    related = texts.join(connected, "doc_id", "left").select(
-        "content",
-        F.col("copies").alias("size"),
-        F.coalesce("class_id", "doc_id").alias("class_id"),
-        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-    )
+    related = _relate(texts, cores, forest)
     linked = materialize(related.where(F.col("n_links") > 0), "linked-texts")
     return join_groups(members, linked, "content", "doc_id", how="left").withColumns(
         {"class_id": F.coalesce("class_id", "doc_id"), "n_links": F.coalesce("n_links", F.lit(0))}
     )
 
 
+def _relate(texts: DataFrame, cores: DataFrame, forest: DataFrame) -> DataFrame:
+    """Each distinct text's `class_id`, and its `n_links` to its copies, its core and the rest."""
+    links = forest.groupBy("doc_id").agg(F.sum("links").alias("links"))
+    counted = texts.join(cores, "doc_id", "left").join(links, "doc_id", "left")
+    hot = hot_groups(cores.where(F.col("doc_id") == F.col("core")), "core", "size")
+    nodes, classes = counted.withColumn("node", _node()), _smallest_connected(forest)
+    return salted_lookup(nodes, classes, "node", hot=hot, spread_by="doc_id").select(
+        "content",
+        F.col("copies").alias("size"),
+        F.coalesce("class_id", "node").alias("class_id"),
+        (F.col("copies") - 1 + F.zeroifnull("core_links") + F.zeroifnull("links")).alias("n_links"),
+    )
+
+
+def _node() -> Column:
+    """What stands for a text in the graph of links. A whole core is one node."""
+    return F.coalesce("core", "doc_id")
+
+
 def _band_keys(search: JaccardSearch) -> Column:
     """The keys of the bands of a `text`'s signature. A text without words has none."""
 
@@ -121,7 +142,7 @@ def _cell_members(sketches: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _compare_tiles(seated: DataFrame, search: JaccardSearch) -> DataFrame:
-    """Per tile and linked text: the documents that it `links` to there, and its tree's `root`."""
+    """Per tile and linked text: the documents that it `links` to, its `node`, and its `root`'s."""
     schedule = search.pruning_schedule()
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -129,23 +150,26 @@ def _compare_tiles(seated: DataFrame, search: JaccardSearch) -> DataFrame:
         pairs = _linked_pairs(tile, search, schedule)
         links = np.zeros(len(tile), np.int64)
         np.add.at(links, pairs, tile["copies"].to_numpy()[pairs[:, ::-1]])
-        roots = tile["doc_id"].take(_roots(len(tile), pairs))
-        return pa.table({"doc_id": tile["doc_id"], "root": roots, "links": links}).filter(links > 0)
+        edges = {"node": tile["node"], "root": tile["node"].take(_roots(len(tile), pairs))}
+        return pa.table({"doc_id": tile["doc_id"], **edges, "links": links}).filter(links > 0)
 
     id_type = seated.schema["doc_id"].dataType.simpleString()
-    tiles = seated.select("cell", "tile", "doc_id", "text", "copies", "bands", "part", "partner")
+    tiles = seated.withColumn("node", _node()).select(
+        "cell", "tile", "doc_id", "node", "text", "copies", "bands", "part", "partner"
+    )
     return tiles.groupBy("cell", "tile").applyInArrow(
-        compare, f"doc_id {id_type}, root {id_type}, links long"
+        compare, f"doc_id {id_type}, node {id_type}, root {id_type}, links long"
     )
 
 
 def _linked_pairs(tile: pa.Table, search: JaccardSearch, schedule: list[int]) -> np.ndarray:
-    """The pairs of rows that belong to this tile and reach the threshold."""
+    """The pairs of rows that belong to this tile and reach the threshold, but share no core."""
     sets = shingle_sets(tile["text"].combine_chunks(), search.shingle_words)
     signatures = search.signatures(sets)
     keys = search.band_keys(signatures)
     bands, part, partner = (tile[name].to_numpy() for name in ("bands", "part", "partner"))
-    meet = (bands[:, None] & bands != 0) & (partner[:, None] == part)
+    node = tile["node"].to_numpy()
+    meet = (bands[:, None] & bands != 0) & (partner[:, None] == part) & (node[:, None] != node)
     candidates = np.argwhere(np.triu(meet, 1))
 
     promising = []
@@ -170,10 +194,9 @@ def _roots(nodes: int, edges: np.ndarray) -> np.ndarray:
 
 
 def _smallest_connected(forest: DataFrame) -> DataFrame:
-    edges = forest.select(F.col("doc_id").alias("a"), F.col("root").alias("b"))
+    edges = forest.select(F.col("node").alias("a"), F.col("root").alias("b"))
     nodes = materialize(connected_components(edges), "components")
     smallest = nodes.groupBy("component").agg(
         F.min("node").alias("class_id"), F.count("*").alias("size")
     )
-    labelled = join_groups(nodes, smallest, "component", "node")
-    return labelled.select(F.col("node").alias("doc_id"), "class_id")
+    return join_groups(nodes, smallest, "component", "node").select("node", "class_id")
