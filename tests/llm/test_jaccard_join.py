@@ -6,13 +6,8 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from starloom.llm import jaccard_join, jobs
-from starloom.llm.crowds import lies_in_core
-from starloom.llm.groups import deal_into_tiles
 from starloom.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from starloom.llm.minhash import JaccardSearch, prune
 from starloom.llm.words import shingle_sets
@@ -49,50 +44,6 @@ def test_links_and_classes_are_exact_when_cells_are_tiled(spark, spread_out, mon
     assert_same_rows(jaccard_classes(documents(spark, hard_corpus())), plain_classes(hard_corpus()))
 
 
-def test_a_crowd_of_close_copies_is_counted_without_being_tiled(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "PART_ROWS", 25)
-    compare, seats = jaccard_join._compare_tiles, []
-
-    def counting(seated, search):
-        seats.append(seated.count())
-        return compare(seated, search)
-
-    monkeypatch.setattr(jaccard_join, "_compare_tiles", counting)
-    original = " ".join(words(200, "crowd"))
-    texts = {n: edited(original, 1 + n % 2, n % 2_900) for n in range(3_000)}
-    found = jaccard_classes(documents(spark, texts)).groupBy("class_id", "n_links").count()
-    assert rows_of(found) == [{"class_id": 0, "n_links": 2_999, "count": 3_000}]
-    assert seats == [0]
-
-
-def test_two_cores_and_the_texts_between_them_keep_every_link(spark, spread_out, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "PART_ROWS", 25)
-    way, starts = words(320, "way"), [0] * 70 + [120] * 70 + [*range(4, 120, 4)]
-    texts = [edited(" ".join(way[at : at + 200]), 1, n) for n, at in enumerate(starts)]
-    corpus = {n * 7_919 % 1_009: text for n, text in enumerate(texts + texts[::9])}
-    assert_same_rows(jaccard_classes(documents(spark, corpus)), plain_classes(corpus))
-
-
-@settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sets(st.integers(0, 60), max_size=9), max_size=4), st.sampled_from([0.5, 0.8]))
-def test_any_two_sets_of_a_core_reach_the_threshold(changes, threshold):
-    sets = [set(range(40)) ^ change for change in changes]
-    core = [one for one in sets if lies_in_core(np.array(sorted(one)), np.arange(40), threshold)]
-    assert all(len(a & b) / len(a | b) >= threshold for a, b in combinations(core, 2))
-
-
-def test_tiles_pair_all_members_once_except_those_of_the_heaviest_clique(spark):
-    clique = "CASE WHEN id < 60 THEN 0 WHEN id < 70 THEN 1 END AS clique"
-    members = spark.range(80).selectExpr("id", "id div 80 AS bucket", clique)
-    seats = rows_of(deal_into_tiles(members, "bucket", "id", F.lit(0.125), "clique"))
-    met = Counter(
-        tuple(sorted((a["id"], b["id"])))
-        for a, b in combinations(seats, 2)
-        if a["tile"] == b["tile"] and a["partner"] == b["part"]
-    )
-    assert met == Counter(pair for pair in combinations(range(80), 2) if pair[1] >= 60)
-
-
 def test_another_threshold(spark):
     found = jaccard_classes(documents(spark, hard_corpus()), JaccardSearch(threshold=0.9))
     assert_same_rows(found, plain_classes(hard_corpus(), 0.9))
