@@ -50,22 +50,40 @@ def with_rank(
     return ranked.withColumn("rank", F.col("_before") + F.col("rank")).drop("_block", "_before")
 
 
-def deal_into_tiles(members: DataFrame, bucket: str, member: str, load: Column) -> DataFrame:
-    """Deal each bucket's members into tiles of bounded size, so that any two meet in just one.
+def deal_into_parts(
+    members: DataFrame, bucket: str, member: str, load: Column, leads: Column | bool = True
+) -> DataFrame:
+    """Cut each bucket into `parts` whose `load` adds up to about 1, and give each member a `part`.
 
-    A bucket is cut into parts whose `load` adds up to about 1, and a `tile` is a pair of parts.
-    A member gets one row for each tile of its `part`, with the `partner` part that it meets there.
-    A bucket that fits one part is a single tile, and one with a single member is left out.
+    The members for which `leads` holds have the first `leading_parts` to themselves. A bucket with
+    a single member, or with none that leads, is left out.
     """
+
+    def parts_for(chosen: Column) -> Column:
+        return F.least(F.ceil(F.sum(F.when(chosen, load))), F.count_if(chosen)).cast("int")
+
+    leads, leading = F.lit(leads), F.col("leading_parts")
     loads = members.groupBy(bucket).agg(
-        F.count("*").alias("size"), F.ceil(F.sum(load)).cast("int").alias("_parts")
-    )
-    shared = materialize(loads.where(F.col("size") > 1), "buckets")
-    parts = F.least("_parts", "size").cast("int")
-    seats = join_groups(members, shared, bucket, member).select(
-        *members.columns,
-        F.pmod(F.xxhash64(member), parts).cast("int").alias("part"),
-        F.explode(F.sequence(F.lit(0), parts - 1)).alias("partner"),
+        F.count("*").alias("size"),
+        parts_for(leads).alias("leading_parts"),
+        (parts_for(leads) + parts_for(~leads)).alias("parts"),
     )
+    shared = materialize(loads.where((F.col("size") > 1) & (leading > 0)), "buckets")
+    first = F.when(leads, 0).otherwise(leading)
+    end = F.when(leads, leading).otherwise(F.col("parts"))
+    part = (first + F.pmod(F.xxhash64(member), end - first)).cast("int").alias("part")
+    sized = join_groups(members, shared, bucket, member)
+    return sized.select(*members.columns, part, "leading_parts", "parts")
+
+
+def seat_in_tiles(dealt: DataFrame) -> DataFrame:
+    """Seat `dealt` members in tiles of bounded size, where any two meet just once if either leads.
+
+    A `tile` is a pair of parts of one bucket. A member gets one row for each tile of its `part`,
+    with the `partner` part that it meets there. A bucket that fits one part is a single tile.
+    """
+    leading = F.col("leading_parts")
+    partners = F.when(F.col("part") < leading, F.col("parts")).otherwise(leading)
+    seats = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     low, high = F.least("part", "partner"), F.greatest("part", "partner")
     return seats.withColumn("tile", F.shiftleft(high.cast("long"), 32) + low)

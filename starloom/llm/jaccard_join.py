@@ -7,24 +7,33 @@
    shares. It is dropped as soon as its MinHash values make a link improbable, or else verified.
 4. Pairs never become rows. A tile reports each text's number of links and one edge of a spanning
    forest, and the classes are the connected components of those edges.
+5. In a crowded cell, the pairs that can't change the result are ruled out without a comparison.
 """
 
-import numpy as np
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.cells import (
+    MEMBER_COLUMNS,
+    TEXT_KEY,
+    compare_cells,
+    connected_classes,
+    deal_cells,
+)
 from starloom.llm.corpus import content_key, text_or_empty, unwrap, wrap
-from starloom.llm.groups import deal_into_tiles, join_groups
-from starloom.llm.minhash import JaccardSearch, exact_jaccard, prune
+from starloom.llm.crowds import count_links, loners, span_classes
+from starloom.llm.groups import join_groups
+from starloom.llm.minhash import JaccardSearch
 from starloom.llm.words import bounds_of, shingle_sets, slices
-from starloom.operators.components import connected_components
 from starloom.session import materialize
 
-# A crowded cell is cut into parts with at most about this many texts and bytes. A tile has two.
-PART_ROWS = 500
-PART_BYTES = 2 << 20
-PAIRS_AT_ONCE = 32_768
+# In a cell with more parts than this, ruling pairs out costs less than comparing them.
+CROWD_PARTS = 4
+
+_LinkCrowds = Callable[[DataFrame, DataFrame, JaccardSearch], DataFrame]
 
 
 def jaccard_classes(documents: DataFrame, search: JaccardSearch = JaccardSearch()) -> DataFrame:
@@ -38,7 +47,7 @@ def jaccard_classes(documents: DataFrame, search: JaccardSearch = JaccardSearch(
     fewer words than a shingle has one shingle. Rows without an id are left out, and rows with the
     same id are one document, which has one of their texts. Other columns are ignored.
     """
-    return _classify(documents, search).select("doc_id", "class_id", "n_links")
+    return _classify(documents, search, count_links).select("doc_id", "class_id", "n_links")
 
 
 def drop_near_duplicates(
@@ -46,9 +55,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each class of `jaccard_classes`: that of the smallest id, with all columns.
 
-    Rows without an id belong to no class, and are dropped.
+    No links are counted, so the near copies in a crowd are compared with a sample of it instead of
+    with each other. Rows without an id belong to no class, and are dropped.
     """
-    classes = _classify(documents, search)
+    classes = _classify(documents, search, span_classes)
     firsts = classes.where(F.col("doc_id") == F.col("class_id")).select("doc_id", "content")
     rows = wrap(documents).select(
         "row", "row.doc_id", content_key(text_or_empty("row.text")).alias("content")
@@ -58,7 +68,7 @@ def drop_near_duplicates(
     return unwrap(single.join(firsts, ["doc_id", "content"], "semi"))
 
 
-def _classify(documents: DataFrame, search: JaccardSearch) -> DataFrame:
+def _classify(documents: DataFrame, search: JaccardSearch, link_crowds: _LinkCrowds) -> DataFrame:
     rows = documents.where(F.isnotnull("doc_id")).select("doc_id", text_or_empty().alias("text"))
     rows = rows.withColumn("content", content_key(F.col("text")))
     sketched = rows.withColumns({"bytes": F.octet_length("text"), "keys": _band_keys(search)})
@@ -71,13 +81,9 @@ def _classify(documents: DataFrame, search: JaccardSearch) -> DataFrame:
     )
     texts = materialize(copies, "texts")
 
-    load = F.greatest(F.lit(1 / PART_ROWS), F.col("bytes") / PART_BYTES)
-    seats = deal_into_tiles(_cell_members(sketches, texts), "cell", "doc_id", load)
-    seated = seats.join(rows.dropDuplicates(["doc_id", "content"]), ["doc_id", "content"])
-    forest = materialize(_compare_tiles(seated, search), "forest")
-
+    forest = _forest(_cell_members(sketches, texts), rows, search, link_crowds)
     links = forest.groupBy("doc_id").agg(F.sum("links").alias("links"))
-    connected = links.join(_smallest_connected(forest), "doc_id")
+    connected = links.join(connected_classes(forest), "doc_id")
     related = texts.join(connected, "doc_id", "left").select(
         "content",
         F.col("copies").alias("size"),
@@ -120,60 +126,15 @@ def _cell_members(sketches: DataFrame, texts: DataFrame) -> DataFrame:
     return materialize(cells.join(texts.select("*", version), ["doc_id", "version"]), "cells")
 
 
-def _compare_tiles(seated: DataFrame, search: JaccardSearch) -> DataFrame:
-    """Per tile and linked text: the documents that it `links` to there, and its tree's `root`."""
-    schedule = search.pruning_schedule()
-
-    def compare(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("doc_id")
-        pairs = _linked_pairs(tile, search, schedule)
-        links = np.zeros(len(tile), np.int64)
-        np.add.at(links, pairs, tile["copies"].to_numpy()[pairs[:, ::-1]])
-        roots = tile["doc_id"].take(_roots(len(tile), pairs))
-        return pa.table({"doc_id": tile["doc_id"], "root": roots, "links": links}).filter(links > 0)
-
-    id_type = seated.schema["doc_id"].dataType.simpleString()
-    tiles = seated.select("cell", "tile", "doc_id", "text", "copies", "bands", "part", "partner")
-    return tiles.groupBy("cell", "tile").applyInArrow(
-        compare, f"doc_id {id_type}, root {id_type}, links long"
-    )
-
-
-def _linked_pairs(tile: pa.Table, search: JaccardSearch, schedule: list[int]) -> np.ndarray:
-    """The pairs of rows that belong to this tile and reach the threshold."""
-    sets = shingle_sets(tile["text"].combine_chunks(), search.shingle_words)
-    signatures = search.signatures(sets)
-    keys = search.band_keys(signatures)
-    bands, part, partner = (tile[name].to_numpy() for name in ("bands", "part", "partner"))
-    meet = (bands[:, None] & bands != 0) & (partner[:, None] == part)
-    candidates = np.argwhere(np.triu(meet, 1))
-
-    promising = []
-    for pairs in np.split(candidates, range(PAIRS_AT_ONCE, len(candidates), PAIRS_AT_ONCE)):
-        first_band = (keys[pairs[:, 0]] == keys[pairs[:, 1]]).argmax(axis=1)
-        belongs = bands[pairs[:, 0]] >> first_band & 1 == 1
-        promising.append(prune(signatures, pairs[belongs], schedule))
-    pairs = np.concatenate(promising)
-    return pairs[exact_jaccard(sets, pairs) >= search.threshold]
-
-
-def _roots(nodes: int, edges: np.ndarray) -> np.ndarray:
-    """The smallest node that each node is connected to, by hooking trees and halving paths."""
-    roots = np.arange(nodes)
-    while len(edges):
-        np.minimum.at(roots, edges.max(axis=1), edges.min(axis=1))
-        while not np.array_equal(roots, roots[roots]):
-            roots = roots[roots]
-        edges = roots[edges]
-        edges = edges[edges[:, 0] != edges[:, 1]]
-    return roots
-
-
-def _smallest_connected(forest: DataFrame) -> DataFrame:
-    edges = forest.select(F.col("doc_id").alias("a"), F.col("root").alias("b"))
-    nodes = materialize(connected_components(edges), "components")
-    smallest = nodes.groupBy("component").agg(
-        F.min("node").alias("class_id"), F.count("*").alias("size")
-    )
-    labelled = join_groups(nodes, smallest, "component", "node")
-    return labelled.select(F.col("node").alias("doc_id"), "class_id")
+def _forest(
+    members: DataFrame, rows: DataFrame, search: JaccardSearch, link_crowds: _LinkCrowds
+) -> DataFrame:
+    """Compare each ordinary cell whole. The crowds go to `link_crowds`, without their loners."""
+    dealt, is_crowded = deal_cells(members), F.col("parts") > CROWD_PARTS
+    forest = compare_cells(dealt.where(~is_crowded), rows.dropDuplicates(TEXT_KEY), search)
+    crowds = materialize(dealt.where(is_crowded).select(MEMBER_COLUMNS), "crowds")
+    if crowds.isEmpty():
+        return forest
+    texts = materialize(rows.join(crowds, TEXT_KEY, "semi").dropDuplicates(TEXT_KEY), "crowd-texts")
+    linkable = materialize(crowds.join(loners(texts, search), "doc_id", "anti"), "linkable")
+    return forest.union(link_crowds(linkable, texts, search))

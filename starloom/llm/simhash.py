@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import text_or_empty, unwrap, wrap
-from starloom.llm.groups import deal_into_tiles, join_groups
+from starloom.llm.groups import deal_into_parts, join_groups, seat_in_tiles
 from starloom.llm.words import find_words, shingles, slices, tally
 from starloom.operators.joins import union_all
 from starloom.session import materialize
@@ -64,7 +64,7 @@ def near_fingerprints(distinct: DataFrame, radius: int = 3) -> DataFrame:
     keys = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in masks))
     entries = distinct.select(F.struct("*").alias("row"), F.posexplode(keys).alias("table", "key"))
     members = entries.select("row", "row.fingerprint", F.struct("table", "key").alias("bucket"))
-    seats = deal_into_tiles(members, "bucket", "fingerprint", F.lit(1 / PART_ROWS))
+    seats = seat_in_tiles(deal_into_parts(members, "bucket", "fingerprint", F.lit(1 / PART_ROWS)))
     tiles = seats.groupBy("bucket", "tile").agg(
         F.collect_list(F.struct("fingerprint", "part", "partner", "row")).alias("seats")
     )

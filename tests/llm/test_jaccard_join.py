@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from starloom.llm import jaccard_join, jobs
+from starloom.llm import cells, crowds, jobs
+from starloom.llm.groups import seat_in_tiles
 from starloom.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from starloom.llm.minhash import JaccardSearch, prune
 from starloom.llm.words import shingle_sets
@@ -40,10 +41,46 @@ def hard_corpus() -> dict[int, str]:
 
 
 def test_links_and_classes_are_exact_when_cells_are_tiled(spark, spread_out, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "PART_ROWS", 25)
+    monkeypatch.setattr(cells, "PART_ROWS", 25)
     assert_same_rows(jaccard_classes(documents(spark, hard_corpus())), plain_classes(hard_corpus()))
 
 
+@pytest.fixture
+def crowd_seats(monkeypatch):
+    """Make parts small, and list how many seats in tiles each comparison of crowds takes."""
+    counts = []
+
+    def compare_counted(dealt, *others):
+        counts.append(seat_in_tiles(dealt).count())
+        return cells.compare_cells(dealt, *others)
+
+    monkeypatch.setattr(cells, "PART_ROWS", 10)
+    monkeypatch.setattr(crowds, "compare_cells", compare_counted)
+    return counts
+
+
+def test_texts_that_only_share_a_template_are_not_compared(spark, crowd_seats):
+    texts = {n: f"{prose(80, 'template')} {prose(21, n)}" for n in range(700)}
+    texts |= {700: prose(80, "template"), 701: f"{prose(80, 'template')} {prose(19, 701)}"}
+    texts |= {702: f"{texts[0]} more"}
+    assert_same_rows(jaccard_classes(documents(spark, texts)), plain_classes(texts))
+    assert 0 < sum(crowd_seats) < len(texts)
+
+
+def test_a_crowd_is_reduced_without_comparing_all_its_copies(spark, crowd_seats):
+    drawn = words(400, "original")
+    copies = [edited(" ".join(drawn[:300]), 1, n) for n in range(500)]
+    # Each of these is too far from the copies to be linked, except through the one before it.
+    chain = [" ".join(drawn[start : start + 300]) for start in (25, 50, 75)]
+    apart = [" ".join(words(36, "apart") + drawn[:end]) for end in (263, 264)]
+    texts = dict(enumerate([" ".join(drawn[:300]), *copies, *chain, *apart]))
+
+    kept = {row["doc_id"] for row in rows_of(drop_near_duplicates(documents(spark, texts)))}
+    assert kept == {row["class_id"] for row in plain_classes(texts)} == {0, 504}
+    seats_for_all_pairs = len(copies) ** 2 / cells.PART_ROWS
+    assert 0 < min(crowd_seats) and sum(crowd_seats) < seats_for_all_pairs / 10
+
+
 def test_another_threshold(spark):
     found = jaccard_classes(documents(spark, hard_corpus()), JaccardSearch(threshold=0.9))
     assert_same_rows(found, plain_classes(hard_corpus(), 0.9))
