@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from starloom.llm.containment import ContainmentIndex
-from starloom.llm.corpus import text_or_empty
+from starloom.llm.corpus import content_key, text_or_empty, unwrap, wrap
 from starloom.llm.words import shingle_sets, slices
 from starloom.operators.joins import union_all
 from starloom.session import materialize, materialize_measured
@@ -62,13 +62,19 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFr
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """The rows that contain no item, with all their columns. An empty benchmark keeps all."""
-    searches = contained_items(benchmark, **settings)
-    clean = documents.where(F.size(next(searches)) == 0)
-    for found in searches:
-        # A pass of its own for each block means that a task never holds more than one index.
-        clean = materialize(clean, "clean-so-far").where(F.size(found) == 0)
-    return clean
+    """The rows that contain no item, with all their columns. An empty benchmark keeps all.
+
+    Each row is judged by its text alone, whatever its id. The benchmark's first block is a filter.
+    Each further block has a scan of its own, so that a task never holds more than one index, and
+    stores just the keys of the rows that it rules out.
+    """
+    rows, searches = wrap(documents), contained_items(benchmark, "row.text", **settings)
+    key = F.struct("row.doc_id", content_key(text_or_empty("row.text")).alias("content"))
+    clean = rows.where(F.size(next(searches)) == 0)
+    by_block = (rows.where(F.size(found) > 0).select(key.alias("leak")) for found in searches)
+    if leaks := [materialize(part, "leaking-rows") for part in by_block]:
+        clean = clean.join(union_all(leaks), key == F.col("leak"), "anti")
+    return unwrap(clean)
 
 
 def _search(

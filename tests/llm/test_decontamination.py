@@ -9,7 +9,7 @@ from starloom.llm import decontamination, jobs
 from starloom.llm.containment import ContainmentIndex, bin_width
 from starloom.llm.decontamination import contained_items, drop_contaminated, find_leaks
 from tests.llm.prose import documents, edited, odd_rows, plain_shingles, prose, stored
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 ITEMS = [(n, prose(size, f"item {n}")) for n, size in enumerate([5, 6, 9, 14, 30, 60, 300] * 3)]
 
@@ -79,3 +79,12 @@ def test_the_sample_matches_the_plain_search(spark, sample):
     texts = [(row["doc_id"], row["text"]) for row in stored(sample, "documents").to_pylist()]
     items = [(row["item_id"], row["text"]) for row in stored(sample, "benchmark").to_pylist()]
     assert as_tuples(jobs.benchmark_leaks(spark, sample)) == sorted(plain_leaks(texts, items, 0.5))
+
+
+def test_every_block_drops_rows_by_their_text_whatever_their_id(spark):
+    items = [(n, prose(20, f"item {n}")) for n in range(12)]
+    leaking = [(None if n % 2 else 1, f"{prose(50, n)} {item}") for n, item in items]
+    clean = [(1, prose(50, "same id")), (None, prose(50, "no id")), (2, None), (2, None)]
+    corpus = documents(spark, leaking + clean, clashing=True)
+    kept = drop_contaminated(corpus, benchmark(spark, items), block_bytes=600)
+    assert_same_rows(kept, rows_of(documents(spark, clean, clashing=True)))
