@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import read_table, unwrap, wrap
-from starloom.llm.decontamination import drop_contaminated
+from starloom.llm.decontamination import PASSAGE_WORDS, drop_contaminated
 from starloom.llm.jaccard_join import drop_near_duplicates
 from starloom.llm.jobs import SEQUENCE_TOKENS, document_pieces, trusted_documents
 from starloom.llm.line_dedup import drop_repeated_lines
@@ -40,8 +40,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that contain an item of the benchmark."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the rows that contain an item of the benchmark, or a passage of one.
+
+    Passages count because line dedup may have left only the first and last lines of an item.
+    """
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return drop_contaminated(docs, benchmark, passage_words=PASSAGE_WORDS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

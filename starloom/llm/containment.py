@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from starloom.llm.words import Ragged, bounds_of, ranges
+from starloom.llm.words import Ragged, bounds_of, ranges, tally
 
 
 @dataclass(frozen=True)
@@ -83,6 +83,28 @@ class ContainmentIndex:
         return list(zip(items[contained].tolist(), shared[contained].tolist()))
 
 
+class PassageIndex(ContainmentIndex):
+    """Also finds an item by any one of its passages: the overlapping runs of `length` shingles.
+
+    `runs` has each item's shingles in the order of its text. The passages are indexed as further
+    sets after the items. An item is reported once, with the shingles that the whole of it shares.
+    """
+
+    def __init__(self, runs: Ragged, length: int, threshold: float, miss_chance: float):
+        sizes, starts = runs.sizes(), runs.bounds[:-1]
+        passages = np.where(sizes > length, sizes - length + 1, 0)
+        firsts = np.concatenate([starts, ranges(starts, passages)])
+        lengths = np.concatenate([sizes, np.full(passages.sum(), length)])
+        sets, _ = tally(Ragged(runs.values[ranges(firsts, lengths)], bounds_of(lengths)))
+        super().__init__(sets, threshold, miss_chance)
+        items = np.arange(len(sizes))
+        self.item_of = np.concatenate([items, np.repeat(items, passages)])
+
+    def _verify(self, document: np.ndarray, items: np.ndarray) -> list[tuple[int, int]]:
+        found = {int(self.item_of[entry]) for entry, _ in super()._verify(document, items)}
+        return [(item, int(np.isin(self.items.run(item), document).sum())) for item in found]
+
+
 def size_class(sizes: np.ndarray) -> np.ndarray:
     """The lower bound of each size's partition: the largest power of two that it reaches."""
     return 1 << np.log2(np.maximum(sizes, 1)).astype(np.int64)

@@ -8,14 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from starloom.llm.containment import ContainmentIndex
+from starloom.llm.containment import ContainmentIndex, PassageIndex
 from starloom.llm.corpus import content_key, text_or_empty, unwrap, wrap
-from starloom.llm.words import shingle_sets, slices
+from starloom.llm.words import find_words, shingle_sets, shingles, slices
 from starloom.operators.joins import union_all
 from starloom.session import materialize, materialize_measured
 
 # The benchmark goes to the executors in blocks with about this much text, each indexed by itself.
 BLOCK_BYTES = 8 << 20
+# A passage of this many words gives an item away, even where the rest of the item has been cut out.
+PASSAGE_WORDS = 13
 
 
 def contained_items(
@@ -25,6 +27,7 @@ def contained_items(
     shingle_words: int = 5,
     miss_chance: float = 1e-6,
     block_bytes: int = BLOCK_BYTES,
+    passage_words: int | None = None,
 ) -> Iterator[Column]:
     """For each block of the `benchmark` (`item_id`, `text`), an array of its items in a whole text.
 
@@ -34,16 +37,23 @@ def contained_items(
     `item_id`, `item_shingles` and `shared_shingles`. A block is fetched and indexed only when its
     column is asked for, so store each result before asking for the next.
 
+    With `passage_words`, it is also enough that the text has that share of any one passage, a run
+    of so many of the item's words. Half of a passage of 13 words takes nine words in a row. The
+    entry still counts the shingles of the whole item. Blocks are smaller, to hold the passages too.
+
     Items and texts that are null or have no words match nothing. An item with fewer words than a
     shingle matches only a text of just those words. Repeated items count once.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
+    if passage_words is not None and passage_words < shingle_words:
+        raise ValueError("A passage must have at least as many words as a shingle.")
+    passage_shingles = passage_words - shingle_words + 1 if passage_words else 0
     distinct = benchmark.select("item_id", text_or_empty().alias("text")).distinct()
     items, size = materialize_measured(distinct, "items", bytes=F.sum(F.octet_length("text") + 16))
-    blocks = math.ceil((size["bytes"] or 1) / block_bytes)
+    blocks = math.ceil((size["bytes"] or 1) * (1 + passage_shingles) / block_bytes)
     block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    settings = (threshold, shingle_words, miss_chance)
+    settings = (threshold, shingle_words, passage_shingles, miss_chance)
     return (_search(items.where(block_of == block), text, *settings) for block in range(blocks))
 
 
@@ -78,12 +88,21 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **settings) ->
 
 
 def _search(
-    block: DataFrame, text: Column | str, threshold: float, shingle_words: int, miss_chance: float
+    block: DataFrame,
+    text: Column | str,
+    threshold: float,
+    shingle_words: int,
+    passage_shingles: int,
+    miss_chance: float,
 ) -> Column:
     items = block.toArrow().sort_by("item_id")
     ids = items["item_id"].to_pylist()
-    sets = shingle_sets(items["text"].combine_chunks(), shingle_words)
-    index = ContainmentIndex(sets, threshold, miss_chance)
+    item_texts = items["text"].combine_chunks()
+    if passage_shingles:
+        runs = shingles(find_words(item_texts).hashes, shingle_words)
+        index = PassageIndex(runs, passage_shingles, threshold, miss_chance)
+    else:
+        index = ContainmentIndex(shingle_sets(item_texts, shingle_words), threshold, miss_chance)
     counts = {"item_shingles": pa.int64(), "shared_shingles": pa.int64()}
     kind = pa.list_(pa.struct({"item_id": items["item_id"].type, **counts}))
 

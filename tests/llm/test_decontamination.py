@@ -47,6 +47,27 @@ def test_items_of_all_sizes_are_found_in_documents_of_all_sizes(spark, threshold
     assert 0 < len(kept) < 168 and kept == set(range(168)) - {leak[0] for leak in expected}
 
 
+@pytest.mark.parametrize("block_bytes", [10**6, 30_000])
+def test_an_item_is_found_once_by_any_of_its_passages(spark, block_bytes):
+    def run(text: str, first: int, count: int) -> str:
+        return " ".join(text.split()[first : first + count])
+
+    quotes = (run(ITEMS[n % 21][1], n % 11, 5 + n % 16) for n in range(200))
+    texts = [(n, f"{prose(4 ** (n % 6), n)} {quote}") for n, quote in enumerate(quotes)]
+    held, expected = [(n, plain_shingles(text)) for n, text in texts], set()
+    for item_id, item in ITEMS:
+        whole, firsts = plain_shingles(item), range(len(item.split()) - 12)
+        parts = [whole, *(plain_shingles(run(item, first, 13)) for first in firsts)]
+        for n, text in held:
+            if any(2 * len(part & text) >= len(part) for part in parts):
+                expected.add((n, item_id, len(whole & text) / len(whole)))
+
+    corpus, items = documents(spark, texts), benchmark(spark, [*ITEMS, (30, None)])
+    found = find_leaks(corpus, items, passage_words=13, block_bytes=block_bytes)
+    assert as_tuples(found) == sorted(expected) and expected > plain_leaks(texts, ITEMS, 0.5)
+    assert find_leaks(corpus, benchmark(spark, []), passage_words=13).count() == 0
+
+
 def test_a_large_benchmark_is_indexed_one_block_at_a_time(spark, monkeypatch):
     build = Mock(wraps=ContainmentIndex)
     monkeypatch.setattr(decontamination, "ContainmentIndex", build)

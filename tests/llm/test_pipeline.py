@@ -40,6 +40,19 @@ def test_every_stage_takes_effect(spark, source):
     assert kept["decontamination"].keys() == kept["packing"].keys() == CLEAN.keys()
 
 
+def test_what_line_dedup_leaves_of_an_item_is_still_a_leak(spark, source):
+    # An item of three lines, made up for the test.
+    first, inner, last = (" ".join(words(size, f"line {size}")) for size in (14, 40, 4))
+    item = f"{first}\n{inner}\n{last}"
+    pq.write_table(pa.table({"item_id": [1], "text": [item]}), f"{source}/benchmark.parquet")
+    texts = {n: f"{prose(50, n)} {item} {prose(50, -n)}" for n in (1, 2)} | {3: prose(100, 3)}
+
+    cut = corpus_pipeline.remove_boilerplate(spark, documents(spark, texts), source)
+    remains = by("doc_id", cut)[2]["text"]
+    assert first in remains and inner not in remains
+    assert by("doc_id", corpus_pipeline.remove_benchmark_leaks(spark, cut, source)).keys() == {3}
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows(spark, source, name, stage):
     docs = documents(spark, odd_rows(), clashing=True)
