@@ -108,7 +108,7 @@ def packed_pieces(spark: SparkSession, source: str, tokenizer_dir: str | None =
 
 
 def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's SimHash fingerprint, and how many others lie within three bits of it."""
+    """Each document's SimHash fingerprint, and how many others lie within eight bits of it."""
     documents = read_table(spark, source, "documents")
     fingerprinted = documents.select("doc_id", simhash("text").alias("fingerprint"))
     return count_near_documents(materialize(fingerprinted, "fingerprinted"))

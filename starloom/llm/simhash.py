@@ -3,23 +3,31 @@
 See Manku, Jain and Das Sarma, "Detecting Near-Duplicates for Web Crawling", WWW 2007.
 """
 
+from collections.abc import Iterator
 from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from starloom.llm.corpus import text_or_empty, unwrap, wrap
 from starloom.llm.groups import deal_into_parts, join_groups, seat_in_tiles
-from starloom.llm.words import find_words, shingles, slices, tally
+from starloom.llm.words import bounds_of, find_words, shingles, slices, tally
 from starloom.operators.joins import union_all
 from starloom.session import materialize
 
 BITS = 64
+# Over nine in ten near copies (five-word Jaccard from 0.8) lie within so many bits of each other.
+# Two unrelated texts do with a chance of 3e-10.
+RADIUS = 8
 # A bucket of a block table is compared in parts of about this many fingerprints.
-PART_ROWS = 500
-# The tables get keys so long that a bucket holds at most about this many by chance.
+PART_ROWS = 4_096
+# So many fingerprints are compared with their tile at a time, which bounds the scratch arrays.
+PROBES_AT_ONCE = 128
+# The tables get keys so long that a bucket holds at most about this many by chance, and twice as
+# many for each bit of the radius, since the wider the radius, the more tables longer keys cost.
 CHANCE_BUCKET_ROWS = 16
 # Votes are counted for this many texts at a time, at 2 kB each.
 TEXTS_PER_VOTE = 2_048
@@ -52,7 +60,7 @@ def likeness(one: Column, other: Column) -> Column:
     return 1 - hamming_distance(one, other) / BITS
 
 
-def near_fingerprints(distinct: DataFrame, radius: int = 3) -> DataFrame:
+def near_fingerprints(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
     """For each `fingerprint` of a stored table, all others that differ in up to `radius` bits.
 
     The table must hold each fingerprint once, and no null. Returns `fingerprint` and `near`, a list
@@ -60,7 +68,7 @@ def near_fingerprints(distinct: DataFrame, radius: int = 3) -> DataFrame:
     none. A pair is listed by the first block table in which it shares a bucket, and crowded buckets
     are compared in tiles, so the search is exact.
     """
-    masks = [F.lit(mask) for mask in block_masks(radius, distinct.count())]
+    masks = block_masks(radius, distinct.count())
     keys = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in masks))
     entries = distinct.select(F.struct("*").alias("row"), F.posexplode(keys).alias("table", "key"))
     members = entries.select("row", "row.fingerprint", F.struct("table", "key").alias("bucket"))
@@ -68,22 +76,17 @@ def near_fingerprints(distinct: DataFrame, radius: int = 3) -> DataFrame:
     tiles = seats.groupBy("bucket", "tile").agg(
         F.collect_list(F.struct("fingerprint", "part", "partner", "row")).alias("seats")
     )
+    fields = [distinct.schema["fingerprint"], StructField("near", ArrayType(distinct.schema))]
 
-    def is_new_neighbour(other: Column) -> Column:
-        differing = F.col("fingerprint").bitwiseXOR(other["fingerprint"])
-        agrees = F.array(*(differing.bitwiseAND(mask) == 0 for mask in masks))
-        return (
-            F.bit_count(differing).between(1, radius)
-            & (other["part"] == F.col("partner"))
-            & (F.array_position(agrees, True) - 1 == F.col("bucket.table"))
-        )
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for table, tile in zip(batch["table"].to_pylist(), batch["seats"]):
+                yield from _compare_tile(tile.values, masks[:table], radius)
 
-    probes = tiles.select("bucket", "seats", F.inline("seats"))
-    near = F.filter("seats", is_new_neighbour)["row"].alias("near")
-    return probes.select("fingerprint", near).where(F.size("near") > 0)
+    return tiles.select("bucket.table", "seats").mapInArrow(compare, StructType(fields))
 
 
-def count_near_documents(fingerprinted: DataFrame, radius: int = 3) -> DataFrame:
+def count_near_documents(fingerprinted: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Add `n_near` to a stored table: the other rows with a `fingerprint` within `radius` bits.
 
     Also adds `first_near_id`, the smallest `doc_id` among them and the row itself. Equal
@@ -118,8 +121,8 @@ def block_masks(radius: int, fingerprints: int) -> list[int]:
     """
     if not 0 <= radius <= BITS // 8:
         raise ValueError(f"The radius must be from 0 to {BITS // 8}.")
-    blocks = radius + 1
-    while fingerprints > CHANCE_BUCKET_ROWS * 2 ** (BITS * (blocks - radius) / blocks):
+    blocks, bucket_rows = radius + 1, CHANCE_BUCKET_ROWS * 2**radius
+    while fingerprints > bucket_rows * 2 ** (BITS * (blocks - radius) / blocks):
         blocks += 1
     edges = [BITS * block // blocks for block in range(blocks + 1)]
     bits = [(1 << high) - (1 << low) for low, high in pairwise(edges)]
@@ -127,6 +130,27 @@ def block_masks(radius: int, fingerprints: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def _compare_tile(
+    seats: pa.StructArray, earlier_masks: list[int], radius: int
+) -> Iterator[pa.RecordBatch]:
+    """The near rows that each seat meets in a tile, without those that an earlier table lists."""
+    fingerprints, rows = seats.field("fingerprint"), seats.field("row")
+    values = fingerprints.to_numpy()
+    parts, partners = seats.field("part").to_numpy(), seats.field("partner").to_numpy()
+    for first in range(0, len(values), PROBES_AT_ONCE):
+        differing = (values[first : first + PROBES_AT_ONCE, None] ^ values).ravel()
+        close = np.flatnonzero(np.bitwise_count(differing.view(np.uint64)) <= radius)
+        for mask in earlier_masks:
+            close = close[differing[close] & mask != 0]
+        probes, others = first + close // len(values), close % len(values)
+        meet = (probes != others) & (parts[others] == partners[probes])
+        if meet.any():
+            found, counts = np.unique(probes[meet], return_counts=True)
+            bounds = pa.array(bounds_of(counts), pa.int32())
+            near = pa.ListArray.from_arrays(bounds, rows.take(others[meet]))
+            yield pa.record_batch({"fingerprint": fingerprints.take(found), "near": near})
+
+
 def _vote(texts: pa.Array, term_words: int) -> np.ndarray:
     terms, occurrences = tally(shingles(find_words(texts).hashes, term_words))
     # Whole weights add up exactly, so the order of summing can't flip a bit.

@@ -19,7 +19,7 @@ from starloom.llm.simhash import (
     simhash,
 )
 from starloom.llm.words import find_words, shingles
-from tests.llm.prose import documents, edited, odd_rows, prose
+from tests.llm.prose import documents, edited, odd_rows, plain_shingles, prose
 from tests.support import rows_of
 
 
@@ -57,7 +57,9 @@ def test_the_mean_distance_grows_with_the_edits(spark):
     assert 0 == mean[0] < mean[1] < 2 and 10 < mean[100] < 15 and 29 < mean[10_000] < 34
 
 
-@pytest.mark.parametrize("radius, chance_rows", [(0, 16), (3, 16), (3, 1e-6), (5, 16)])
+@pytest.mark.parametrize(
+    "radius, chance_rows", [(0, 16), (3, 16), (3, 1e-6), (3, 1e-7), (5, 16), (8, 16), (8, 1e-3)]
+)
 def test_every_near_pair_is_listed_once(spark, monkeypatch, radius, chance_rows):
     monkeypatch.setattr(module, "PART_ROWS", 20)
     monkeypatch.setattr(module, "CHANCE_BUCKET_ROWS", chance_rows)
@@ -71,7 +73,7 @@ def test_every_near_pair_is_listed_once(spark, monkeypatch, radius, chance_rows)
 def test_near_documents_are_counted_with_their_copies(spark, spread_out):
     rows = [*enumerate(clustered_fingerprints()), (500, None), (501, 7), (501, 7), (None, 6)]
     table = spark.createDataFrame(rows, "doc_id long, fingerprint long")
-    counted = rows_of(count_near_documents(table.withColumn("size", F.lit("own"))))
+    counted = rows_of(count_near_documents(table.withColumn("size", F.lit("own")), radius=3))
     assert len(counted) == len(rows) and {row["size"] for row in counted} == {"own"}
     for row in counted:
         own = row["fingerprint"]
@@ -81,6 +83,18 @@ def test_near_documents_are_counted_with_their_copies(spark, spread_out):
     assert count_near_documents(table.limit(0)).count() == 0
 
 
+def test_nine_in_ten_near_copies_are_counted(spark):
+    originals = [prose(500, n) for n in range(100)]
+    copies = [edited(text, 9, text) for text in originals]
+    for one, other in zip(map(plain_shingles, originals), map(plain_shingles, copies)):
+        assert 0.8 <= len(one & other) / len(one | other) < 0.9
+    table = documents(spark, enumerate(originals + copies))
+    rows = rows_of(count_near_documents(table.withColumn("fingerprint", simhash("text"))))
+    found = [row for row in rows if row["n_near"]]
+    assert len(found) >= 0.9 * len(rows)
+    assert all((row["n_near"], row["first_near_id"]) == (1, row["doc_id"] % 100) for row in found)
+
+
 def test_keys_grow_with_the_corpus():
     assert [len(block_masks(3, count)) for count in (10**5, 10**8, 3 * 10**10)] == [4, 10, 20]
 
@@ -88,5 +102,5 @@ def test_keys_grow_with_the_corpus():
 def test_the_job_counts_like_a_comparison_of_all_pairs(spark, sample):
     rows = rows_of(jobs.document_fingerprints(spark, sample))
     values = np.array([row["fingerprint"] for row in rows]).view(np.uint64)
-    near = (np.bitwise_count(values[:, None] ^ values) <= 3).sum(axis=1) - 1
+    near = (np.bitwise_count(values[:, None] ^ values) <= 8).sum(axis=1) - 1
     assert [row["n_near"] for row in rows] == near.tolist() and near.any()
