@@ -62,7 +62,10 @@ RULES = (
 # A scope ends at a blank line or at the heading of a section in a configuration file.
 SCOPE_BREAK = r"\n[ \t\r]*(?:\n|\[[^\[\]\n]+\])"
 
-_PART = "struct<start long, end long, kind string, role string, is_strong boolean, scope long>"
+_PART = (
+    "struct<start long, end long, kind string, role string, is_strong boolean, scope long,"
+    " match_start long>"
+)
 
 
 def find_credentials(
@@ -74,6 +77,7 @@ def find_credentials(
     overlap. A secret is linked to each identifier and endpoint of its scope that lies beside it
     within `reach` characters, and `linked_to` lists a part's partners. Strong parts are always
     reported, and weak ones only if they have a partner. The secrets themselves aren't returned.
+    `match_start` is where the rule's whole match begins: for an assignment, at the name.
 
     A null text has no parts. Parts of different texts are never linked, even under the same or a
     null id, and a repeated row is reported once. Other columns are ignored.
@@ -89,7 +93,7 @@ def find_credentials(
         for one, other in (("secret", "complement"), ("complement", "secret"))
     ]
     reported = union_all([*ends, parts.where("part.is_strong")]).groupBy("document", "part")
-    partner = F.col("partner").dropFields("role", "is_strong", "scope")
+    partner = F.col("partner").dropFields("role", "is_strong", "scope", "match_start")
     linked = reported.agg(F.sort_array(F.collect_set(partner)).alias("linked_to"))
     return linked.select("document.doc_id", "part.*", "linked_to").drop("scope")
 
@@ -120,7 +124,8 @@ def _parts(text: str, rules: Sequence[Rule]) -> Iterator[tuple]:
             start, end = span = found.span(1)
             if end - start >= rule.min_length and (rule.is_strong or span not in seen):
                 seen.add(span)
-                yield *span, rule.kind, rule.role, rule.is_strong, bisect.bisect(breaks, start)
+                scope = bisect.bisect(breaks, start)
+                yield *span, rule.kind, rule.role, rule.is_strong, scope, found.start()
 
 
 def _link(parts: DataFrame, reach: int) -> DataFrame:

@@ -120,7 +120,10 @@ def near_duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
 
 
 def leaked_secrets(spark: SparkSession, source: str) -> DataFrame:
-    """Per document, the counts and a digest of its strong spans, and all its spans as text."""
+    """Per document, the counts and a digest of its strong spans, and all its spans as text.
+
+    A strong span is its rule's whole match, so that of an assignment includes the name.
+    """
     documents = read_table(spark, source, "documents")
     listed = F.array_position(F.lit([rule.kind for rule in RULES]), F.col("kind"))
     span = F.struct("start", listed, F.concat_ws(":", "kind", "start", "end").alias("label"))
@@ -129,7 +132,9 @@ def leaked_secrets(spark: SparkSession, source: str) -> DataFrame:
     def joined(spans: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_list(spans))["label"], ",")
 
-    findings = union_all([documents.select("doc_id"), find_credentials(documents)])
+    start = F.when(F.col("is_strong"), F.col("match_start")).otherwise(F.col("start"))
+    parts = find_credentials(documents).withColumn("start", start)
+    findings = union_all([documents.select("doc_id"), parts])
     return findings.groupBy("doc_id").agg(
         *(F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in strong_kinds),
         F.sha2(joined(F.when(F.col("is_strong"), span)), 256).alias("base_sha256"),

@@ -44,7 +44,7 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
     assigned = r"""(?ia)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     rules = [("assign", assigned, 8), ("access", "(AKIA[A-Z0-9]+)", 16), ("hex", "([0-9a-f]+)", 32)]
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, pattern, least in rules
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least
@@ -76,6 +76,15 @@ def test_odd_rows_are_not_linked_with_each_other(spark):
     assert find_credentials(documents(spark, [])).count() == 0
 
 
+def test_the_job_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = {1: f'é😀 Token = "{HEX}"', 2: "user=ann db_password: abcdefgh"}
+    pq.write_table(documents(spark, texts).toArrow(), tmp_path / "documents.parquet")
+    report = by("doc_id", jobs.leaked_secrets(spark, str(tmp_path)))
+    assert report[1]["spans"] == "assign:3:44,hex:12:44"
+    assert report[2]["spans"] == "user:5:8,assign:12:30"
+    assert report[2]["base_sha256"] == hashlib.sha256(b"assign:12:30").hexdigest()
+
+
 def test_the_job_matches_a_plain_scan(spark, sample, tmp_path):
     texts = dict(enumerate([None, *CASES, *stored(sample, "documents")["text"].to_pylist()]))
     pq.write_table(documents(spark, texts).toArrow(), tmp_path / "documents.parquet")
