@@ -18,6 +18,9 @@ HOT_PARTITION_SHARE = 0.25
 # Hot keys are looked for in this share of a table's rows, unless one task can hold the table.
 SAMPLED_SHARE = 0.001
 SMALL_TABLE_BYTES = 16 << 20
+# A Bloom filter has at most this many words of 64 bits, and a key sets this many bits of one.
+FILTER_WORDS = 1 << 19
+FILTER_BITS = 4
 
 
 def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> DataFrame:
@@ -87,11 +90,38 @@ def without_keys(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> Da
     return rows.join(unwanted.select(*_fresh_keys(key)), _same_key(key), "left_anti")
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose key occurs in `wanted`, and some others, without shuffling `rows`.
+
+    Put it before an exact join. It broadcasts a Bloom filter of bounded size, which lets more of
+    the others through once `wanted` has many millions of keys. Null matches null.
+    """
+    return _join_bloom_filter(rows, wanted, key, "left_semi")
+
+
+def sieved_anti_join(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """An exact anti-join that reads `rows` twice, but shuffles only those that `sieve` keeps."""
+    cleared = _join_bloom_filter(rows, unwanted, key, "left_anti")
+    return cleared.unionByName(sieve(rows, unwanted, key).join(unwanted, key, "left_anti"))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames, matched by column name; a column that one lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def _join_bloom_filter(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
+    code = F.xxhash64(key)
+    word = F.pmod(code, F.lit(FILTER_WORDS))
+    places = (F.shiftrightunsigned(code, 58 - 6 * n) % 64 for n in range(FILTER_BITS))
+    one = F.lit(1).cast("long")
+    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+    return rows.join(F.broadcast(words), is_set, how)
+
+
 def _is_small(stored: DataFrame) -> bool:
     files = stored.inputFiles()
     sizes = (Folder(stored.sparkSession, unquote(file)).size() for file in files)

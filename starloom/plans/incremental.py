@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import utc_date, year_month
 from starloom.functions.measures import or_zero
 from starloom.functions.orders import PURCHASE, is_kept
-from starloom.operators.joins import lookup, salted_lookup, union_all, with_keys
+from starloom.operators.joins import sieve, sieved_anti_join, union_all, with_keys
 from starloom.session import materialize, run_together
 from starloom.sources.feed import latest_updates, surviving_orders
 from starloom.sources.raw import RawTables, open_raw
@@ -69,9 +69,9 @@ def apply_feed(source: str, table: Table, refresh: Callable[[RawTables, Change],
         seen = earlier = latest.limit(0)
         if applied.exists():
             seen, touched = applied.read(), applied.read_partitions(applied.partitions_of(latest))
-            earlier = materialize(touched.join(latest, "order_id", "semi"), "earlier_updates")
+            earlier = materialize(_named_in(touched, latest), "earlier_updates")
             latest = materialize(latest_updates(union_all([latest, earlier])), "latest_updates")
-        exported = raw.orders.join(latest, "order_id", "semi")
+        exported = _named_in(raw.orders, latest)
         refresh(raw, Change(latest, _after(exported, earlier), seen))
         applied.upsert(latest)
 
@@ -83,12 +83,13 @@ def _after(orders: DataFrame, changes: DataFrame) -> DataFrame:
     return orders.join(changes, "order_id", "anti").unionByName(surviving_orders(changes))
 
 
-def _of_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
-    return salted_lookup(rows, orders.select("order_id"), "order_id", how="left_semi")
+def _named_in(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    return sieve(orders, changes, "order_id").join(changes, "order_id", "left_semi")
 
 
 def _checkouts(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    return customers.join(orders.select("customer_id").distinct(), "customer_id", "left_semi")
+    ids = materialize(orders.select("customer_id").distinct(), "touched_checkouts")
+    return sieve(customers, ids, "customer_id").join(ids, "customer_id", "left_semi")
 
 
 def refresh_fact_orders(table: PartitionedTable, raw: RawTables, change: Change) -> None:
@@ -98,14 +99,15 @@ def refresh_fact_orders(table: PartitionedTable, raw: RawTables, change: Change)
     if not months:
         return
     orders = surviving_orders(change.latest)
+    # What a sieve lets through in excess finds no order to join.
     fresh = order_facts(
         orders,
-        customers=_checkouts(raw.customers, orders),
-        reviews=_of_orders(raw.reviews, orders),
-        payments=_of_orders(raw.payments, orders),
-        items=_of_orders(raw.items, orders),
+        customers=sieve(raw.customers, orders, "customer_id"),
+        reviews=sieve(raw.reviews, change.latest, "order_id"),
+        payments=sieve(raw.payments, change.latest, "order_id"),
+        items=sieve(raw.items, change.latest, "order_id"),
     )
-    unchanged = table.read_partitions(months).join(change.latest, "order_id", "left_anti")
+    unchanged = sieved_anti_join(table.read_partitions(months), change.latest, "order_id")
     table.replace_partitions(months, unchanged.unionByName(fresh))
 
 
@@ -160,17 +162,20 @@ def compare_months(before: DataFrame, after: DataFrame) -> DataFrame:
 def refresh_dim_customers(table: KeyedTable, raw: RawTables, change: Change) -> None:
     """Recompute, from their current orders, the persons who had or have a changed order."""
     persons = materialize(_owners(raw.customers, change.both_sides()), "touched_persons")
-    customers = materialize(with_keys(raw.customers, persons, [PERSON]), "touched_customers")
+    candidates = sieve(raw.customers, persons, PERSON)
+    customers = materialize(with_keys(candidates, persons, [PERSON]), "touched_customers")
 
+    # What a sieve lets through in excess finds no customer to join.
     def theirs(orders: DataFrame) -> DataFrame:
-        return lookup(orders, customers, "customer_id", how="left_semi")
+        return sieve(orders.select("order_id", "customer_id", PURCHASE), customers, "customer_id")
 
-    exported = materialize(theirs(raw.orders), "their_exported_orders")
-    overriding = change.applied.join(exported, "order_id", "semi")
-    standing = exported.join(overriding, "order_id", "anti")
+    exported = theirs(raw.orders)
+    standing = exported.join(sieve(change.applied, exported, "order_id"), "order_id", "anti")
     before = standing.unionByName(theirs(surviving_orders(change.applied)))
-    orders = materialize(theirs(_after(before, change.latest)), "their_orders")
-    table.upsert(build_dim_customers(customers, orders, _of_orders(raw.items, orders)))
+    untouched = before.join(change.latest, "order_id", "anti")
+    current = untouched.unionByName(theirs(surviving_orders(change.latest)))
+    orders = materialize(current, "their_orders")
+    table.upsert(build_dim_customers(customers, orders, sieve(raw.items, orders, "order_id")))
 
 
 def _owners(customers: DataFrame, orders: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Joining them to orders as they are would multiply the orders and count their value several times.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import item_value
@@ -32,21 +32,21 @@ def roll_up_payments(payments: DataFrame) -> DataFrame:
 def roll_up_items(items: DataFrame) -> DataFrame:
     """The size, variety and value of each order.
 
-    Sellers are counted apart, since two distinct counts in one aggregate make Spark triple every
-    item row. A report that doesn't read that count drops its scan and the join.
+    Products and sellers are counted as sets, which hold one order's distinct ids. That takes one
+    shuffle, where each distinct count would take two, or make Spark triple every item row.
     """
-    sellers = items.groupBy("order_id").agg(
-        F.count_distinct("seller_id").alias("unique_seller_count")
-    )
-    totals = items.groupBy("order_id").agg(
+
+    def variety(name: str) -> Column:
+        return F.size(F.collect_set(name)).cast("bigint")
+
+    return items.groupBy("order_id").agg(
         F.count("*").alias("item_count"),
-        F.count_distinct("product_id").alias("unique_product_count"),
+        variety("product_id").alias("unique_product_count"),
+        variety("seller_id").alias("unique_seller_count"),
         F.sum("price").alias("total_items_price"),
         F.sum("freight_value").alias("total_freight"),
         F.sum(item_value()).alias("total_order_value"),
     )
-    counts, values = totals.columns[:3], totals.columns[3:]
-    return totals.join(sellers, "order_id", "left").select(*counts, "unique_seller_count", *values)
 
 
 def order_values(items: DataFrame) -> DataFrame:
