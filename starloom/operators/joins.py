@@ -80,6 +80,12 @@ def hot_groups(groups: DataFrame, key: str, size: str) -> DataFrame:
     return _hot(sizes, HOT_PARTITION_SHARE)
 
 
+def split_hot(rows: DataFrame, key: str, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is in `hot`, which comes from `hot_keys`, and all other rows."""
+    hot, is_hot = F.broadcast(hot), F.xxhash64(key) == F.col("_hot")
+    return rows.join(hot, is_hot, "left_semi"), rows.join(hot, is_hot, "left_anti")
+
+
 def with_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `wanted`. Null matches null."""
     return rows.join(wanted.select(*_fresh_keys(key)), _same_key(key), "left_semi")

@@ -1,7 +1,7 @@
 """Storing the dashboard's reports, from the stored star schema.
 
 Run alone, a report joins just the raw tables that it needs. When many are due it is cheaper to let
-them all read the finished facts.
+them all read the finished facts, and to make the joins that several of them need only once.
 """
 
 from functools import partial
@@ -10,30 +10,55 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans.rebuild import manifest, stored_star
 from starloom.reports import delivery, products, reviews, sales, sellers, timeline
-from starloom.session import run_together
+from starloom.reports.shares import order_shares
+from starloom.session import materialize, run_together
 from starloom.sources.raw import open_raw
 from starloom.sources.warehouse import Warehouse
 from starloom.star.monthly import growth_by_state, month_over_month
+from starloom.star.persons import PERSON
+
+# The columns of the order fact that the reports on scores and those on items both read.
+ORDER_COLUMNS = (
+    "order_id",
+    "order_status",
+    "purchase_date",
+    "customer_state",
+    "is_late",
+    "total_order_value",
+)
+
+
+def _shared_joins(orders: DataFrame, items: DataFrame, raw_reviews: DataFrame) -> list[DataFrame]:
+    """Stored copies of the orders with their scores, and of their shares, without the order ids."""
+    for_scores = orders.select(*ORDER_COLUMNS, PERSON, "delay_bucket")
+    for_shares = orders.select(*ORDER_COLUMNS, "avg_review_score", "days_to_deliver_actual")
+    joins = {
+        "scored_orders": reviews.with_scores(for_scores, raw_reviews),
+        "order_shares": order_shares(items, for_shares, "product_category", "seller_state"),
+    }
+    steps = [partial(materialize, rows.drop("order_id"), name) for name, rows in joins.items()]
+    return run_together(orders.sparkSession, steps)
 
 
 def dashboard_reports(star: dict[str, DataFrame], raw_reviews: DataFrame) -> dict[str, DataFrame]:
     """The reports by table name. Those that weigh single scores also need the raw reviews."""
     orders, items, months = star["fact_orders"], star["fact_order_items"], star["agg_order_monthly"]
+    scored, shares = _shared_joins(orders, items, raw_reviews)
     return {
         "mom_revenue_growth": month_over_month(months),
         "mom_growth_by_state": growth_by_state(orders),
         "month_spine": timeline.lay_months_on_calendar(months, star["dim_date"]),
-        "kpi_cube": sales.build_kpi_cube(orders, raw_reviews),
+        "kpi_cube": sales.build_kpi_cube(scored),
         "payment_mix_monthly": sales.payment_mix(orders),
-        "weighted_review_monthly": reviews.monthly_review_means(orders, raw_reviews),
-        "delay_bucket_reviews": reviews.reviews_by_delay(orders, raw_reviews),
+        "weighted_review_monthly": reviews.monthly_review_means(scored),
+        "delay_bucket_reviews": reviews.reviews_by_delay(scored),
         "stage_hours_percentiles": delivery.stage_percentiles(orders),
         "late_stage_attribution": delivery.blame_late_stages(orders),
-        "orders_by_category": products.slice_orders_by_category(items, orders),
-        "category_monthly_sales": products.rank_categories_by_month(items, orders),
+        "orders_by_category": products.slice_orders_by_category(shares),
+        "category_monthly_sales": products.rank_categories_by_month(shares),
         "freight_by_volume": products.fit_freight_to_volume(items, star["dim_products"]),
         "seller_scorecard": sellers.score_sellers(items, orders, star["dim_sellers"]),
-        "state_trade_lanes": sellers.measure_lanes(items, orders),
+        "state_trade_lanes": sellers.measure_lanes(shares),
     }
 
 

@@ -1,10 +1,11 @@
-"""Reports by product and category. Their `items` have a `product_category`, like the item fact."""
+"""Reports by product and category. Their `shares` are `order_shares` by `product_category`."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import item_value, percent, revenue, to_cents
 from starloom.operators.joins import salted_lookup
+from starloom.reports.shares import counts_for, order_shares
 from starloom.session import materialize
 from starloom.sources.raw import open_raw
 from starloom.star.categories import translate_category, with_category
@@ -13,11 +14,10 @@ from starloom.star.facts import order_facts
 from starloom.star.monthly import measures, on_time_pct, per_month
 
 
-def slice_orders_by_category(items: DataFrame, facts: DataFrame) -> DataFrame:
+def slice_orders_by_category(shares: DataFrame) -> DataFrame:
     """Order-level measures per category; an order counts once, and whole, in each it touches."""
-    touched = items.select("order_id", "product_category").distinct()
     return (
-        touched.join(facts, "order_id")
+        shares.where(counts_for("product_category"))
         .groupBy("product_category")
         .agg(
             *measures("total_orders", "delivered_orders"),
@@ -28,15 +28,12 @@ def slice_orders_by_category(items: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def rank_categories_by_month(items: DataFrame, facts: DataFrame) -> DataFrame:
+def rank_categories_by_month(shares: DataFrame) -> DataFrame:
     """Each category's revenue per purchase month, with its share of the month and its rank."""
-    per_order = items.groupBy("order_id", "product_category").agg(
-        F.count("*").alias("rows"), F.sum(item_value()).alias("value")
-    )
     sales = per_month(
-        per_order.join(facts, "order_id"),
+        shares,
         F.sum("rows").alias("item_rows"),
-        F.count("*").alias("total_orders"),
+        F.count_if(counts_for("product_category")).alias("total_orders"),
         revenue("value").alias("revenue"),
         by=["product_category"],
     )
@@ -111,17 +108,17 @@ def fit_freight_to_volume(items: DataFrame, dim_products: DataFrame) -> DataFram
 def orders_by_category(spark: SparkSession, source: str) -> DataFrame:
     """Slice punctuality, reviews and order value by category, counting no order twice in one."""
     raw = open_raw(spark, source)
-    return slice_orders_by_category(
-        with_category(raw.items, raw.products, raw.translations),
-        order_facts(raw.orders, reviews=raw.reviews, items=raw.items),
-    )
+    items = with_category(raw.items, raw.products, raw.translations)
+    facts = order_facts(raw.orders, reviews=raw.reviews, items=raw.items)
+    return slice_orders_by_category(order_shares(items, facts, "product_category"))
 
 
 def category_monthly_sales(spark: SparkSession, source: str) -> DataFrame:
     """Give each category's sales by month, with its share of the month and its rank."""
     raw = open_raw(spark, source)
     items = with_category(raw.items, raw.products, raw.translations)
-    return rank_categories_by_month(items, order_facts(raw.orders))
+    shares = order_shares(items, order_facts(raw.orders), "product_category")
+    return rank_categories_by_month(shares)
 
 
 def top_products_per_category(spark: SparkSession, source: str) -> DataFrame:

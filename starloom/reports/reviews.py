@@ -31,10 +31,10 @@ def weighted_review() -> Column:
     return F.try_divide(F.sum("score_sum"), F.sum("scores")).alias("weighted_review")
 
 
-def monthly_review_means(facts: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Each month's mean score, once with equal weight per review and once per order."""
+def monthly_review_means(scored: DataFrame) -> DataFrame:
+    """Each month's mean score in `with_scores`, with equal weight per review and per order."""
     return per_month(
-        with_scores(facts, reviews),
+        scored,
         F.count("scores").alias("reviewed_orders"),
         or_zero(F.sum("scores")).alias("scored_reviews"),
         weighted_review(),
@@ -42,30 +42,26 @@ def monthly_review_means(facts: DataFrame, reviews: DataFrame) -> DataFrame:
     ).drop("month_start")
 
 
-def reviews_by_delay(facts: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The orders and scores of each delay bucket."""
+def reviews_by_delay(scored: DataFrame) -> DataFrame:
+    """The orders and scores of each delay bucket in `with_scores`."""
     total_orders = F.count("*")
     all_buckets = Window.partitionBy()
-    return (
-        with_scores(facts, reviews)
-        .groupBy("delay_bucket")
-        .agg(
-            total_orders.alias("total_orders"),
-            percent(total_orders, F.sum(total_orders).over(all_buckets)).alias("order_share_pct"),
-            or_zero(F.sum("scores")).alias("scored_reviews"),
-            weighted_review(),
-            percent(F.sum("low_scores"), F.sum("scores")).alias("low_score_pct"),
-        )
+    return scored.groupBy("delay_bucket").agg(
+        total_orders.alias("total_orders"),
+        percent(total_orders, F.sum(total_orders).over(all_buckets)).alias("order_share_pct"),
+        or_zero(F.sum("scores")).alias("scored_reviews"),
+        weighted_review(),
+        percent(F.sum("low_scores"), F.sum("scores")).alias("low_score_pct"),
     )
 
 
 def weighted_review_monthly(spark: SparkSession, source: str) -> DataFrame:
     """Give the monthly mean of all review scores beside the mean of the orders' own means."""
     raw = open_raw(spark, source)
-    return monthly_review_means(order_facts(raw.orders), raw.reviews)
+    return monthly_review_means(with_scores(order_facts(raw.orders), raw.reviews))
 
 
 def delay_bucket_reviews(spark: SparkSession, source: str) -> DataFrame:
     """Show what lateness costs in review scores, bucket by bucket."""
     raw = open_raw(spark, source)
-    return reviews_by_delay(order_facts(raw.orders), raw.reviews)
+    return reviews_by_delay(with_scores(order_facts(raw.orders), raw.reviews))

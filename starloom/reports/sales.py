@@ -24,15 +24,15 @@ def grouping_label(axes: Mapping[str, str]) -> Column:
     return F.when(labels == "", "all").otherwise(labels).alias("grouped_by")
 
 
-def build_kpi_cube(facts: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The headline figures for every subset of purchase year, customer state and order status.
+def build_kpi_cube(scored: DataFrame) -> DataFrame:
+    """The headline figures of `with_scores` for every subset of purchase year, state and status.
 
     A distinct count would shuffle each person once per subset. But most persons fall in a single
     cell of the cube and can simply be added up, so only the others are counted that way.
     """
     year = F.year("purchase_date").cast("bigint")
     cells = (
-        with_scores(facts.withColumn("purchase_year", year), reviews)
+        scored.withColumn("purchase_year", year)
         .groupBy(PERSON, *CUBE_AXES.values())
         .agg(
             *measures("total_orders", "delivered_orders", "gmv"),
@@ -100,7 +100,7 @@ def kpi_cube(spark: SparkSession, source: str) -> DataFrame:
     """Precompute the dashboard's figures for each mix of year, state and status, with totals."""
     raw = open_raw(spark, source)
     facts = order_facts(raw.orders, customers=raw.customers, items=raw.items)
-    return build_kpi_cube(facts, raw.reviews)
+    return build_kpi_cube(with_scores(facts, raw.reviews))
 
 
 def payment_mix_monthly(spark: SparkSession, source: str) -> DataFrame:

@@ -4,53 +4,57 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import item_value, percent, revenue, to_cents
-from starloom.functions.orders import CARRIER
-from starloom.operators.joins import salted_lookup
+from starloom.functions.orders import CARRIER, DELIVERED, has_status
+from starloom.operators.joins import hot_keys, salted_lookup, split_hot, union_all
 from starloom.operators.ordered import running
+from starloom.reports.shares import counts_for, order_shares
 from starloom.sources.raw import open_raw
 from starloom.star.facts import order_facts
 from starloom.star.monthly import measures
 
 
-def _order_counts() -> list[Column]:
-    return [*measures("total_orders", "delivered_orders"), F.sum("is_late").alias("late_orders")]
-
-
-def score_sellers(items: DataFrame, facts: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Sales and missed deadlines by item row; deliveries and reviews once per seller and order."""
-    sold = salted_lookup(items.where(F.isnotnull("seller_id")), facts, "order_id", how="inner")
-    per_order = sold.groupBy(
-        "seller_id", "order_id", "order_status", "is_late", "avg_review_score"
-    ).agg(
+def _seller_orders(sold: DataFrame) -> DataFrame:
+    return sold.groupBy("seller_id", "order_id", "order_status", "is_late", "avg_review_score").agg(
         F.count("*").alias("rows"),
         F.sum(item_value()).alias("value"),
         F.count_if(F.col(CARRIER) > F.col("shipping_limit_date")).alias("misses"),
     )
+
+
+def score_sellers(items: DataFrame, facts: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Sales and missed deadlines by item row; deliveries and reviews once per seller and order.
+
+    Ordinary orders are summed where the join leaves them. Only huge ones are salted, and so
+    shuffled a second time.
+    """
+    offered = items.where(F.isnotnull("seller_id"))
+    hot = hot_keys(offered, "order_id")
+    huge, ordinary = split_hot(offered, "order_id", hot)
+    huge_facts, _ = split_hot(facts, "order_id", hot)
+    spread = salted_lookup(huge, huge_facts, "order_id", how="inner", hot=hot)
+    per_order = union_all(map(_seller_orders, (ordinary.join(facts, "order_id"), spread)))
     figures = per_order.groupBy("seller_id").agg(
         F.sum("rows").alias("item_rows"),
         F.sum("value").alias("revenue"),
         F.sum("misses").alias("missed_deadlines"),
-        *_order_counts(),
+        *measures("total_orders", "delivered_orders"),
+        F.sum("is_late").alias("late_orders"),
         *measures("avg_review"),
     )
     located = figures.join(sellers, "seller_id", "left")
     return located.select("seller_id", "seller_state", *figures.columns[1:])
 
 
-def measure_lanes(items: DataFrame, facts: DataFrame) -> DataFrame:
-    """Freight and deliveries from each `seller_state` of `items` to each customer state."""
-    per_order = items.groupBy("order_id", "seller_state").agg(
-        F.count("*").alias("rows"), F.sum("freight_value").alias("freight")
-    )
-    return (
-        per_order.join(facts, "order_id")
-        .groupBy("seller_state", "customer_state")
-        .agg(
-            F.sum("rows").alias("item_rows"),
-            F.sum("freight").alias("total_freight"),
-            *_order_counts(),
-            F.avg("days_to_deliver_actual").alias("avg_days_to_deliver"),
-        )
+def measure_lanes(shares: DataFrame) -> DataFrame:
+    """Freight and deliveries from each `seller_state` of `order_shares` to each customer state."""
+    once = counts_for("seller_state")
+    return shares.groupBy("seller_state", "customer_state").agg(
+        F.sum("rows").alias("item_rows"),
+        F.sum("freight").alias("total_freight"),
+        F.count_if(once).alias("total_orders"),
+        F.count_if(once & has_status(DELIVERED)).alias("delivered_orders"),
+        F.sum(F.when(once, F.col("is_late"))).alias("late_orders"),
+        F.avg(F.when(once, F.col("days_to_deliver_actual"))).alias("avg_days_to_deliver"),
     )
 
 
@@ -84,7 +88,8 @@ def state_trade_lanes(spark: SparkSession, source: str) -> DataFrame:
     """Measure volume, freight and delivery speed from each seller state to each customer state."""
     raw = open_raw(spark, source)
     items = salted_lookup(raw.items, raw.sellers, "seller_id")
-    return measure_lanes(items, order_facts(raw.orders, customers=raw.customers))
+    facts = order_facts(raw.orders, customers=raw.customers)
+    return measure_lanes(order_shares(items, facts, "seller_state"))
 
 
 def seller_revenue_pareto(spark: SparkSession, source: str) -> DataFrame:

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrameWriter
 
 from starloom.functions.orders import PURCHASE
 from starloom.operators import joins
+from starloom.plans.dashboard import dashboard_refresh
 from starloom.plans.incremental import update_customers, update_order_fact
+from starloom.plans.rebuild import full_refresh
 from starloom.sources.warehouse import Warehouse
 from starloom.star.rollups import item_agg
-from tests.support import add_file, assert_same_rows, at, settings, write_source
+from tests.support import add_file, assert_matches_sql, assert_same_rows, at, settings, write_source
 
 ORDERS = 1_000
 
@@ -101,3 +103,14 @@ def test_one_update_shuffles_nothing_large_but_its_rewritten_month(spark, source
     assert facts.read().where("customer_unique_id = 'p1'").count() == 2
     moved = persons.read().where("total_orders != 1").select("customer_unique_id", "lifetime_value")
     assert dict(moved.collect()) == {"p0": None, "p1": 88.0}
+
+
+def test_the_dashboard_reports_share_their_joins_by_order(spark, source):
+    warehouse = Warehouse(spark)
+    full_refresh(spark, source, warehouse.path)
+    with large_shuffles(spark) as found:
+        dashboard_refresh(spark, source, warehouse.path)
+    # Both sides of the joins for scores, shares and sellers, and the sums that make the shares.
+    assert sum("order_id" in key for key in found) == 7
+    for name in ("orders_by_category", "category_monthly_sales", "state_trade_lanes"):
+        assert_matches_sql(warehouse.table(name).read(), name, source)
